@@ -1,0 +1,71 @@
+"""Fixed-size summaries of scores, from which ROC curves and areas can be estimated.
+
+A summary holds, per group and label, the exact number of cases and ``QUANTILES`` evenly spaced
+quantiles of their scores. Letting each quantile stand for an equal share of the cases misplaces
+at most ``0.5 / QUANTILES + 1 / ACCURACY`` of them, whatever the ties or the scale of the scores.
+An area is off by no more than that for each label: 0.0012 in all.
+
+To combine batches, ``union`` their summaries. A mixture is off by no more than its worst part,
+so the bound holds for any number of batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tipoff.operators.joins import lookup_join
+from tipoff.operators.roc import COUNTS, add_up_counts, auc_from_counts, with_counts_above
+
+QUANTILES = 1_000
+ACCURACY = 10_000
+
+
+def summarise_scores(cases: DataFrame, by: Sequence[str], score: str, label: str) -> DataFrame:
+    """One row per group and ``label``, with the number of ``cases`` and their ``quantiles``."""
+    midpoints = ", ".join(f"{(index + 0.5) / QUANTILES}D" for index in range(QUANTILES))
+    return cases.groupBy(*by, F.col(label).alias("label")).agg(
+        F.count("*").alias("cases"),
+        F.percentile_approx(score, F.expr(f"array({midpoints})"), ACCURACY).alias("quantiles"),
+    )
+
+
+def estimate_auc(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Exact ``positives`` and ``negatives`` per group, and ``approx_auc``."""
+    return auc_from_counts(_weighted_scores(summaries, by), by).selectExpr(
+        *by, *(f"{name} div {QUANTILES} AS {name}" for name in COUNTS), "auc AS approx_auc"
+    )
+
+
+def estimate_roc(summaries: DataFrame, by: Sequence[str], points: int) -> DataFrame:
+    """``points`` ROC points at even shares of the cases, for each group with both labels."""
+    steps = with_counts_above(_weighted_scores(summaries, by), by)
+    steps = lookup_join(steps, add_up_counts(steps, by), by, suffix="_total", match_nulls=True)
+    total = "(positives_total + negatives_total)"
+    above = "positives_above + negatives_above"
+    first_point = F.expr(f"int({points} * ({above}) div {total}) + 1")
+    last_point = F.expr(f"int({points} * ({above} + positives + negatives) div {total})")
+    return (
+        steps.where("positives_total > 0 AND negatives_total > 0")
+        .select(
+            *by,
+            F.explode(F.when(first_point <= last_point, F.sequence(first_point, last_point))),
+            "score",
+            F.expr("(negatives_above + negatives) / negatives_total"),
+            F.expr("(positives_above + positives) / positives_total"),
+        )
+        .toDF(*by, "point_no", "threshold", "fpr", "tpr")
+    )
+
+
+def _weighted_scores(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Counts per distinct score, multiplied by ``QUANTILES`` so that they stay integers."""
+    weighted = summaries.selectExpr(
+        *by,
+        "explode(quantiles) AS score",
+        "if(label = 1, cases, 0) AS positives",
+        "if(label = 0, cases, 0) AS negatives",
+    )
+    return add_up_counts(weighted, [*by, "score"])
