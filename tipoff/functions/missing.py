@@ -24,8 +24,8 @@ def is_missing(field: StructField) -> Column:
 
 def all_finite(columns: Iterable[str]) -> Column:
     """True where every numeric column is neither null, NaN nor infinite. Never null."""
-    zero_if_finite = " + ".join(f"`{name}` * 0D" for name in columns)
-    return F.expr(f"({zero_if_finite}) <=> 0D")
+    tests = (f"`{name}` IS NOT NULL AND abs(double(`{name}`)) < double('inf')" for name in columns)
+    return F.expr(" AND ".join(tests))
 
 
 def _has_value(field: StructField) -> str:

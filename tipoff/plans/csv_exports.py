@@ -97,16 +97,20 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file, how many lines load and why the others do not."""
     lines = read_input(spark, data_dir, "game_lines")
     headers = materialize(file_headers(lines))
-    accepted = F.col("reason").isNull()
-    counts = (
+    outcomes = (
         type_cells(bind_cells(lines, headers))
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("data_lines"),
-            *(F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS),
-            F.count_if(accepted).alias("accepted"),
-            F.count_if(accepted & ~is_complete(GAME_SCHEMA)).alias("incomplete"),
-        )
+        .groupBy("file_name", "reason", is_complete(GAME_SCHEMA).alias("complete"))
+        .count()
+    )
+    accepted = F.col("reason").isNull()
+    classes = {
+        "data_lines": F.lit(True),
+        **{reason: F.col("reason") == reason for reason in REASONS},
+        "accepted": accepted,
+        "incomplete": accepted & ~F.col("complete"),
+    }
+    counts = outcomes.groupBy("file_name").agg(
+        *(F.sum(F.when(test, F.col("count"))).alias(name) for name, test in classes.items())
     )
     return headers.select("file_name", "header_ok").join(counts, "file_name", "left").fillna(0)
 

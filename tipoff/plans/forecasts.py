@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.operators.cleaning import drop_incomplete
 from tipoff.operators.joins import lookup_join
 from tipoff.operators.ordering import number_rows, totals_before
 from tipoff.operators.roc import add_up_counts, area_under_roc, auc_from_counts, roc_points
@@ -28,7 +27,7 @@ def game_outcomes(games: DataFrame) -> DataFrame:
 
 def forecast_cases(forecasts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The forecasts, repeats included, that have a forecaster, a score and a known outcome."""
-    scored = drop_incomplete(forecasts, [FORECASTER, SCORE, "game_id"])
+    scored = forecasts.dropna(subset=[FORECASTER, SCORE, "game_id"])
     return lookup_join(scored, outcomes, ["game_id"], how="inner")
 
 
