@@ -8,19 +8,23 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tipoff.schemas import INPUT_SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
-    """Run ``sql`` in DuckDB, with each Parquet table of ``data_dir`` as a view."""
+    """Run ``sql`` in DuckDB, with each Parquet table of ``data_dir`` as a view.
+
+    The tables go through Arrow: Parquet statistics ignore NaN, and DuckDB would trust them and
+    skip ``isnan`` filters.
+    """
     with duckdb.connect() as connection:
         for table in INPUT_SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(table)
+                connection.register(table, pq.read_table(path))
         return pa.table(connection.sql(sql))
 
 

@@ -1,4 +1,4 @@
-"""Candidate thresholds for trees: each feature is cut into at most 256 bins of one byte."""
+"""Candidate thresholds for trees: each feature is cut into at most ``BINS`` bins."""
 
 from __future__ import annotations
 
@@ -9,32 +9,34 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BINS = 256
+BINS = 32
 SAMPLE_ROWS = 10_000
 
 
 def bin_edges(rows: DataFrame, features: str, id_column: str, count: int) -> list[list[float]]:
-    """Per feature, ascending thresholds that lie halfway between its distinct quantiles.
+    """Per feature, thresholds halfway between its quantiles, or its values if it has few.
 
-    Quantiles come from about ``SAMPLE_ROWS`` of the ``count`` rows, picked by a hash of their id
-    so that partitioning does not matter. Values that differ only by rounding count as one.
+    They come from about ``SAMPLE_ROWS`` of the ``count`` rows, picked by a hash of their id so
+    that partitioning does not matter. Values that differ only by rounding count as one.
     """
-    ranks = f"transform(sequence(0, {BINS - 1}), bin -> bin * (size(sample) - 1) div {BINS - 1})"
-    quantiles = (
+    rank = f"int((bin + 0.5) * size(sample) / {BINS})"
+    quantiles = f"transform(sequence(0, {BINS - 1}), bin -> sample[{rank}])"
+    centres = (
         rows.where(F.pmod(F.xxhash64(id_column), F.lit(count)) < SAMPLE_ROWS)
         .select(F.posexplode(vector_to_array(features)).alias("feature", "value"))
         .groupBy("feature")
         .agg(F.sort_array(F.collect_list("value")).alias("sample"))
-        .selectExpr("feature", f"transform({ranks}, rank -> sample[int(rank)])")
+        .withColumn("distinct_values", F.array_distinct("sample"))
+        .selectExpr("feature", f"if(size(distinct_values) > {BINS}, {quantiles}, distinct_values)")
         .collect()
     )
-    return [_midpoints(np.array(values)) for _, values in sorted(quantiles)]
+    return [_midpoints(np.array(values)) for _, values in sorted(centres)]
 
 
-def _midpoints(quantiles: np.ndarray) -> list[float]:
-    gaps = np.diff(quantiles)
-    is_real = gaps > 1e-12 * np.maximum(np.abs(quantiles[1:]), np.median(np.abs(quantiles)))
-    return (quantiles[:-1] + gaps / 2)[is_real].tolist()
+def _midpoints(centres: np.ndarray) -> list[float]:
+    gaps, sizes = np.diff(centres), np.abs(centres)
+    is_real = gaps > 1e-12 * np.maximum(sizes[1:], np.median(sizes))
+    return (centres[:-1] + gaps / 2)[is_real].tolist()
 
 
 def to_bins(edges: Sequence[Sequence[float]], features: np.ndarray) -> np.ndarray:

@@ -18,7 +18,8 @@ from tipoff.ml.kernel_svm import KernelSVC
 from tipoff.ml.linear import LinearDiscriminant
 from tipoff.ml.logistic import Logistic, TunedLogistic
 from tipoff.ml.neighbours import NearestNeighbours
-from tipoff.ml.stages import PROBABILITY, feature_stages, positive_probability
+from tipoff.ml.stages import PROBABILITY, count_labels, positive_probability, require_labels
+from tipoff.ml.standardiser import feature_stages
 from tipoff.operators.ordering import ORDINAL
 from tipoff.schemas import LABEL, ROW_NO
 from tipoff.sources.scratch import checkpoint_root, materialize
@@ -39,11 +40,17 @@ ESTIMATORS: dict[str, Callable[[], Estimator]] = {
     "logistic_cv": TunedLogistic,
     "nu_svc": partial(KernelSVC, nu=0.5),
     "svc": partial(KernelSVC, strength=1.0),
-    "boosted_trees": partial(GBTClassifier, maxIter=100, maxDepth=6, stepSize=0.3),
+    # MLlib does not shrink the values of small leaves, so leaves have a least size instead.
+    "boosted_trees": partial(
+        GBTClassifier, maxIter=100, maxDepth=6, stepSize=0.3, minInstancesPerNode=20
+    ),
 }
 CLASSIFIER_NAMES = tuple(ESTIMATORS)
 # These need a scaler in front of them. The linear models scale for themselves; trees need none.
 _NEEDS_SCALER = ("mlp", "knn", "nu_svc", "svc")
+# MLlib samples and batches by partition, so a seed repeats these fits only on the same layout.
+_NEEDS_FIXED_LAYOUT = ("mlp", "boosted_trees")
+_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 3_000, 250_000
 
 
 @dataclass(frozen=True)
@@ -80,9 +87,19 @@ class Classifier:
     def fit(self, rows: DataFrame, features: Sequence[str]) -> PipelineModel:
         """Fit a fresh model on ``features`` of ``rows``."""
         checkpoint_root(rows.sparkSession)
+        if self.name in _NEEDS_FIXED_LAYOUT:
+            rows = _in_fixed_layout(rows.select(ROW_NO, LABEL, *features))
         return self.pipeline(features).fit(rows)
 
 
+def _in_fixed_layout(rows: DataFrame) -> DataFrame:
+    """Deal rows out by id, over all cores as far as that leaves partitions a sensible size."""
+    counts, cores = count_labels(rows, LABEL), rows.sparkSession.sparkContext.defaultParallelism
+    require_labels(counts)
+    size = min(max(sum(counts) / cores, _MIN_PARTITION_ROWS), _MAX_PARTITION_ROWS)
+    return rows.repartition(max(round(sum(counts) / size), 1), ROW_NO).sortWithinPartitions(ROW_NO)
+
+
 def model_features(model: PipelineModel) -> list[str]:
     """The feature columns that a fitted pipeline reads, in order."""
     return model.stages[0].getInputCols()

@@ -46,12 +46,12 @@ def auc_per_group(
     over the cluster and share their passes. ``auc`` is null if either part lacks a label.
     """
     held_out = is_held_out()
-    labels_in = (F.size(F.collect_set(F.when(part, F.col(label)))) for part in (~held_out, held_out))
+    strata = [part & (F.col(label) == value) for part in (~held_out, held_out) for value in (0, 1)]
     sizes = materialize(
         split.groupBy(group).agg(
             F.count_if(~held_out).alias("train_rows"),
             F.count_if(held_out).alias("test_rows"),
-            (F.least(*labels_in) == 2).alias("has_labels"),
+            (F.least(*map(F.count_if, strata)) > 0).alias("has_labels"),
         )
     )
     rows = split.select(

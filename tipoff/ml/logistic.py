@@ -160,7 +160,8 @@ class LogisticFits:
     def rules(self, row_set: int, strength: int | np.ndarray = 0) -> LinearRules:
         """One rule per candidate, at one strength index or at one for each candidate."""
         candidates = np.arange(len(self.grid.candidates))
-        chosen, scaling = self.coefficients[row_set, strength, candidates], self.grid.scalings[row_set]
+        chosen = self.coefficients[row_set, strength, candidates]
+        scaling = self.grid.scalings[row_set]
         weights = np.zeros((len(candidates), len(scaling.mean)))
         weights[:, self.grid.shared] = chosen[:, 1:-1]
         weights[candidates, self.grid.candidates] = chosen[:, -1]

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasSeed
 from pyspark.sql import DataFrame, Window
@@ -28,6 +27,7 @@ from tipoff.sources.scratch import materialize
 
 # Every task holds all centroids, so their number is limited; cells grow and are sharded instead.
 MIN_CELLS, MAX_CELLS = 4, 16_384
+K_MEANS_PASSES = 4
 SAMPLED_ROWS_PER_CELL = 256
 QUERIES_PER_TASK = 16_384
 DISTANCES_PER_TILE = 2**20
@@ -46,11 +46,12 @@ class _Cells:
 
     centroids: np.ndarray
     sizes: np.ndarray
-    rows_per_shard: int
+    rows_per_cell: int
 
     @property
     def shards(self) -> np.ndarray:
-        return -(-self.sizes // self.rows_per_shard)
+        """A cell is split once it holds twice the rows it was meant to."""
+        return -(-self.sizes // (2 * self.rows_per_cell))
 
     @property
     def cell_of_shard(self) -> np.ndarray:
@@ -130,7 +131,7 @@ class NeighboursModel(TableModel):
 
     @property
     def _cells(self) -> _Cells:
-        return _Cells(np.array(self["centroids"]), np.array(self["cellSizes"]), 2 * self["rowsPerCell"])
+        return _Cells(np.array(self["centroids"]), np.array(self["cellSizes"]), self["rowsPerCell"])
 
     def _probe(self, queries: DataFrame, probes: int) -> DataFrame:
         cells, k = self._cells, self["k"]
@@ -197,35 +198,40 @@ class NearestNeighbours(Stage, HasIdCol, HasSeed, Estimator):
     defaults = {"k": 5, "rowsPerCell": 16_384, "seed": 0}
 
     def _fit(self, dataset: DataFrame) -> NeighboursModel:
-        features = self.getFeaturesCol()
-        with Blocks(dataset, features, self.getLabelCol(), self["idCol"]) as blocks:
+        with Blocks(dataset, self.getFeaturesCol(), self.getLabelCol(), self["idCol"]) as blocks:
             if not blocks.count:
                 raise ValueError("There are no training rows to index")
-            centroids = self._centroids(dataset.select(features), blocks.count)
-            sizes = blocks.total(
-                lambda block: np.bincount(
-                    squared_distances(block.features, centroids).argmin(1), None, len(centroids)
-                )
-            )
-            # A row that rounding tips into an otherwise empty cell must still find a shard there.
-            cells = _Cells(centroids[sizes > 0], sizes[sizes > 0], 2 * self["rowsPerCell"])
+            wanted = min(max(math.ceil(blocks.count / self["rowsPerCell"]), MIN_CELLS), MAX_CELLS)
+            centroids = _k_means(blocks, wanted, self.getSeed())
+            sizes, _ = blocks.total(lambda block: _sum_by_cell(block.features, centroids))
+            cells = _Cells(centroids[sizes > 0], sizes[sizes > 0], self["rowsPerCell"])
             table = materialize(blocks.map(cells.file, PARCELS, together=16))
         model = NeighboursModel(
             table, centroids=cells.centroids.tolist(), cellSizes=cells.sizes.tolist()
         )
         return self._copyValues(model)
 
-    def _centroids(self, points: DataFrame, count: int) -> np.ndarray:
-        cells = min(max(math.ceil(count / self["rowsPerCell"]), MIN_CELLS), MAX_CELLS)
-        sample = points.sample(min(SAMPLED_ROWS_PER_CELL * cells / count, 1.0), self.getSeed())
-        clustering = KMeans(
-            featuresCol=self.getFeaturesCol(),
-            k=cells,
-            initMode="random",
-            maxIter=6,
-            seed=self.getSeed(),
+
+def _k_means(blocks: Blocks, cells: int, seed: int) -> np.ndarray:
+    """Up to ``cells`` rough centroids. MLlib's ``KMeans`` fails when its seeds are all copies."""
+
+    def draw(block: Block, rows_per_cell: int) -> np.ndarray:
+        return block.features[uniform(seed, block.keys) * blocks.count < rows_per_cell * cells]
+
+    seeds = np.unique(blocks.total(lambda block: list(draw(block, 6))), axis=0)
+    centroids = np.random.default_rng(seed).permutation(seeds)[:cells]
+    for _ in range(K_MEANS_PASSES):
+        sizes, sums = blocks.total(
+            lambda block, old=centroids: _sum_by_cell(draw(block, SAMPLED_ROWS_PER_CELL), old)
         )
-        return np.array(clustering.fit(sample).clusterCenters())
+        centroids = sums[sizes > 0] / sizes[sizes > 0, None]
+    return centroids
+
+
+def _sum_by_cell(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    cell, sums = squared_distances(points, centroids).argmin(axis=1), np.zeros_like(centroids)
+    np.add.at(sums, cell, points)
+    return np.bincount(cell, minlength=len(centroids)), sums
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:

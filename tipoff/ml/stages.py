@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from typing import Any, ClassVar
 
 import numpy as np
-from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasProbabilityCol
@@ -42,16 +41,6 @@ def count_labels(rows: DataFrame, label: str) -> tuple[int, int]:
     return tuple(rows.select(*(F.count_if(F.col(label) == value) for value in (0, 1))).first())
 
 
-def feature_stages(features: Sequence[str], standardise: bool) -> list[Transformer | Estimator]:
-    """Stages that put ``features`` into the feature vector, centred and scaled if asked."""
-    if not standardise:
-        return [VectorAssembler(inputCols=list(features), outputCol=FEATURE_VECTOR)]
-    return [
-        VectorAssembler(inputCols=list(features), outputCol="unscaled_features"),
-        StandardScaler(inputCol="unscaled_features", outputCol=FEATURE_VECTOR, withMean=True),
-    ]
-
-
 def sigmoid(log_odds: Column) -> Column:
     """The probability that has the given log odds."""
     return 1 / (1 + F.exp(-log_odds))
@@ -76,7 +65,7 @@ def param(name: str, doc: str) -> Param:
 class Stage(
     HasFeaturesCol, HasLabelCol, HasProbabilityCol, DefaultParamsReadable, DefaultParamsWritable
 ):
-    """A binary classifier or its model, configured by keyword and saved through its parameters."""
+    """An estimator or a model that is configured by keyword and saved through its parameters."""
 
     defaults: ClassVar[dict[str, Any]] = {}
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.functions.missing import all_finite
-from tipoff.ml.stages import FEATURE_VECTOR, feature_stages
-from tipoff.operators.ordering import ORDINAL, number_rows
+from tipoff.ml.stages import FEATURE_VECTOR
+from tipoff.ml.standardiser import feature_stages
+from tipoff.operators.ordering import number_rows
 from tipoff.operators.splits import (
     FOLD,
     LABEL_ORDINAL,

@@ -39,7 +39,10 @@ FROM ({SPLIT_FEATURES})
 """
 
 SCALED_FEATURE_MATRIX = f"""
-WITH cells AS MATERIALIZED ({FEATURE_VALUES}), train AS (
+WITH cells AS MATERIALIZED (
+    SELECT * REPLACE (value - median(value) OVER (PARTITION BY feature) AS value)
+    FROM ({FEATURE_VALUES})
+), train AS (
     SELECT feature, avg(value) AS mean, stddev_samp(value) AS deviation,
         min(value) < max(value) AS varies
     FROM cells WHERE split_name = 'train' GROUP BY feature

@@ -71,8 +71,9 @@ def stream_forecast_auc(
     def apply(arrivals: DataFrame, number: int) -> None:
         new = materialize(count_by_score(forecast_cases(arrivals, outcomes), _MONTH, SCORE, LABEL))
         counts.upsert(new.withColumn("batch", F.lit(number).cast("bigint")))
-        touched = lookup_join(counts.read(), new.select(*_MONTH).distinct(), _MONTH, how="left_semi")
-        months.upsert(auc_from_counts(add_up_counts(touched, [*_MONTH, SCORE]), _MONTH))
+        touched = new.select(*_MONTH).distinct()
+        so_far = lookup_join(counts.read(), touched, _MONTH, how="left_semi")
+        months.upsert(auc_from_counts(add_up_counts(so_far, [*_MONTH, SCORE]), _MONTH))
 
     pace.for_each_batch(forecasts, apply, folder)
     return months.read(if_absent=local_table(spark, [], _MONTHLY_AUC))
