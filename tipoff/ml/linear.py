@@ -47,7 +47,7 @@ def discriminant_rules(moments: ClassMoments, subsets: Sequence[Sequence[int]])
     negative, positive, scaling = moments.negative, moments.positive, moments.overall.scaling()
     scatter = (negative.scatter + positive.scatter) * np.outer(scaling.factor, scaling.factor)
     covariance = scatter / max(negative.count + positive.count - 2, 1)
-    gap = (positive.mean - negative.mean) * scaling.factor
+    gap = negative.gap_to(positive) * scaling.factor
     weights = np.zeros((len(subsets), len(gap)))
     for rule, subset in enumerate(map(sorted, subsets)):
         variances, axes = np.linalg.eigh(covariance[np.ix_(subset, subset)])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator
@@ -25,13 +26,35 @@ from tipoff.operators.splits import FOLDS, LABEL_ORDINAL, assign_folds
 
 # The ten values of C that cross-validation chooses from, 1e-4 to 1e4.
 STRENGTH_GRID = tuple(10 ** (-4 + 8 * index / 9) for index in range(10))
-# A fit has converged when its last step moved the log odds of a typical row by about this much.
-TOLERANCE = 1e-7
+# A fit has converged when the log odds of a typical row have about this far left to move.
+TOLERANCE = 1e-9
 MAX_PASSES = 2_000
+# From a warm start, the curvature of the first pass serves this many passes.
+WARM_PASSES = 3
 # Candidates that are still moving after so many passes each get their own curvature.
 SHARED_PASSES = 15
 
 
+class _Curvature(NamedTuple):
+    """Hessians of the log loss for candidates that differ only in their last row and column."""
+
+    corner: np.ndarray
+    border: np.ndarray
+    own: np.ndarray
+
+    def part(self, sets: np.ndarray, models: tuple[np.ndarray, ...]) -> _Curvature:
+        return _Curvature(self.corner[sets], self.border[models], self.own[models])
+
+    def solve(self, gradient: np.ndarray, ridge: np.ndarray) -> np.ndarray:
+        """Newton steps by block elimination, so that one solve serves all candidates."""
+        corner = self.corner + ridge[..., None] * np.diag(np.arange(self.corner.shape[-1]) > 0)
+        sides = np.concatenate([gradient[..., :-1], self.border], axis=-2)
+        free, coupled = np.split(np.linalg.solve(corner, sides.mT).mT, 2, axis=-2)
+        unexplained = np.maximum(self.own - np.vecdot(self.border, coupled), 0) + ridge
+        own = ((gradient[..., -1] - np.vecdot(self.border, free)) / unexplained)[..., None]
+        return np.concatenate([free - coupled * own, own], axis=-1)
+
+
 @dataclass(frozen=True)
 class LogisticGrid:
     """One model for each row set, strength ``C`` and candidate feature.
@@ -69,7 +92,9 @@ class LogisticGrid:
         point = np.zeros((*shape, len(self.shared) + 2))
         if start is not None:
             point[..., :-1] = start[:, :, None, :]
-        step, lowest, moving = np.zeros_like(point), np.full(shape, np.inf), np.ones(shape, bool)
+        step, lowest = np.zeros_like(point), np.full(shape, np.inf)
+        moved, moving = np.zeros(shape), np.ones(shape, bool)
+        first_curvature = None
 
         for passes in range(MAX_PASSES):
             candidates = np.flatnonzero(moving.any(axis=(0, 1)))
@@ -79,14 +104,20 @@ class LogisticGrid:
                 candidates = candidates[:1]
             sets = np.flatnonzero(moving[:, :, candidates].any(axis=(1, 2)))
             part = np.ix_(sets, range(len(self.strengths)), candidates)
+            is_warm = start is not None and 0 < passes < WARM_PASSES
 
             trial = point[part] - step[part]
-            loss, newton_step, movement = self._part(sets, candidates)._newton(rows, trial)
+            loss, newton_step, size, curvature = self._part(sets, candidates)._newton(
+                rows, trial, first_curvature.part(sets, part) if is_warm else None
+            )
+            first_curvature = first_curvature or curvature
             overshot = loss > lowest[part] * (1 + 1e-10)
             point[part] = np.where(overshot[..., None], point[part], trial)
             step[part] = np.where(overshot[..., None], step[part] / 2, newton_step)
             lowest[part] = np.where(overshot, lowest[part], loss)
-            moving[part] = overshot | (movement > tolerance)
+            # The next step should be shorter than this one by as much as this is than the last.
+            moving[part] = overshot | (size**2 > tolerance * np.maximum(size, moved[part]))
+            moved[part] = np.where(overshot, 0, size)
         raise ArithmeticError(f"Logistic regression did not converge in {MAX_PASSES} passes")
 
     def _part(self, sets: np.ndarray, candidates: np.ndarray) -> LogisticGrid:
@@ -97,57 +128,62 @@ class LogisticGrid:
             candidates=[self.candidates[index] for index in candidates],
         )
 
-    def _newton(self, rows: Blocks | Block, point: np.ndarray) -> tuple[np.ndarray, ...]:
-        """One pass: each model's objective at ``point``, its Newton step and that step's size."""
+    def _newton(
+        self, rows: Blocks | Block, point: np.ndarray, known: _Curvature | None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, _Curvature]:
+        """One pass: each model's objective at ``point``, its Newton step and that step's size.
+
+        The curvature that was used comes last. It is measured unless a ``known`` one is given.
+        """
+        curved = known is None
         sums = rows.total(
             lambda block: {
-                index: self._derivatives(part, self.scalings[index], point[index])
+                index: self._derivatives(part, self.scalings[index], point[index], curved)
                 for index, part in members(block, self.row_sets)
             }
         )
         by_set = zip(*(sums[index] for index in range(len(self.row_sets))))
-        count, loss, gradient, curvature, own_curvature = map(np.array, by_set)
-
-        width = len(self.shared) + 1
-        ridge = 1 / np.array(self.strengths)[:, None]
-        penalised = np.arange(width + 1) > 0
-        loss = loss + ridge * (point**2 @ penalised) / 2
-        gradient = gradient + ridge[..., None] * point * penalised
-
-        # The candidates' Hessians differ only in their last row, so one solve serves them all.
-        corner = curvature[..., :width, :] + ridge[..., None] * np.diag(penalised[:width])
-        border = curvature[..., width:, :]
-        sides = np.concatenate([gradient[..., :-1], border], axis=-2).swapaxes(-1, -2)
-        free, coupled = np.split(np.linalg.solve(corner, sides).swapaxes(-1, -2), 2, axis=-2)
-        unexplained = np.maximum(own_curvature - (border * coupled).sum(axis=-1), 0) + ridge
-        own = ((gradient[..., -1] - (border * free).sum(axis=-1)) / unexplained)[..., None]
-        step = np.concatenate([free - coupled * own, own], axis=-1)
-        return loss, step, np.sqrt(np.abs((gradient * step).sum(axis=-1)) / count[:, None, None])
-
-    def _derivatives(self, block: Block, scaling: Scaling, point: np.ndarray) -> tuple:
-        """Row count, log loss, gradient and curvature of one row set's models on one block.
+        count, loss, gradient, *measured = map(np.array, by_set)
+        curvature = known or _Curvature(*measured)
+
+        ridge, penalised = 1 / np.array(self.strengths)[:, None], np.arange(point.shape[-1]) > 0
+        loss += ridge * (point**2 @ penalised) / 2
+        gradient += ridge[..., None] * point * penalised
+        step = curvature.solve(gradient, ridge)
+        size = np.sqrt(np.abs(np.vecdot(gradient, step)) / count[:, None, None])
+        return loss, step, size, curvature
+
+    def _derivatives(self, rows: Block, scaling: Scaling, point: np.ndarray, curved: bool) -> tuple:
+        """Row count, log loss, gradient and, if ``curved``, curvature of one row set's models.
 
         Gradients are exact. Row curvatures are averaged over the candidates, whose models are
         close to one another; that can slow convergence but does not move the minimum.
         """
-        sign = 2.0 * block.labels - 1
-        signed = scaling(block.features).T * sign
-        shared, own = np.vstack([sign, signed[list(self.shared)]]), signed[list(self.candidates)]
-        gradient = np.empty_like(point)
-        if not point[..., -1].any() and (point == point[:, :1]).all():
-            against = -point[:, :1, :-1] @ shared
-        else:
-            against = -point[..., :-1] @ shared
-            against -= point[..., -1:] * own
-        odds_against = np.exp(np.minimum(against, 700, out=against), out=against)
-        inverse_chance = 1 + odds_against
-        miss = odds_against / inverse_chance
-        gradient[..., :-1] = -(miss @ shared.T)
-        gradient[..., -1] = -np.einsum("pcn,cn->pc", miss, own)
-        variance = (miss / inverse_chance).mean(axis=1)
-        curvature = np.vstack([shared, own]) @ (variance[:, None, :] * shared).swapaxes(-1, -2)
-        loss = np.log(inverse_chance).sum(axis=-1) + np.zeros(point.shape[:2])
-        return len(sign), loss, gradient, curvature, variance @ (own * own).T
+        # With rows signed like this, a row's log odds are those of its label being missed.
+        sign = 1 - 2.0 * rows.labels
+        columns = scaling(rows.features).T[[*self.shared, *self.candidates]]
+        shared, own = np.split(np.vstack([sign, columns * sign]), [len(self.shared) + 1])
+        loss, gradient, variances = np.empty(point.shape[:2]), np.empty_like(point), []
+        all_alike = not point[..., -1].any() and (point == point[:, :1]).all()
+        # One strength at a time, and in place, so that the arrays stay in the processor's cache.
+        for index, models in enumerate(point[:, :1] if all_alike else point):
+            odds = models[:, :-1] @ shared
+            if not all_alike:
+                odds += models[:, -1:] * own
+            np.exp(np.minimum(odds, 700, out=odds), out=odds)
+            outcomes = odds + 1
+            miss = np.divide(odds, outcomes, out=odds)
+            gradient[index, :, :-1], gradient[index, :, -1] = miss @ shared.T, np.vecdot(miss, own)
+            if curved:
+                variances.append(np.divide(miss, outcomes, out=miss).mean(axis=0))
+            loss[index] = np.log(outcomes, out=outcomes).sum(axis=1)
+        curvatures = zip(*(_curvature(shared, own, variance) for variance in variances))
+        return len(sign), loss, gradient, *map(np.array, curvatures)
+
+
+def _curvature(shared: np.ndarray, own: np.ndarray, variance: np.ndarray) -> _Curvature:
+    weighted = (shared * variance).T
+    return _Curvature(shared @ weighted, own @ weighted, (own * own) @ variance)
 
 
 @dataclass(frozen=True)

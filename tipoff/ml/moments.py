@@ -31,27 +31,38 @@ class Scaling:
 class Moments:
     """Count, mean and centred scatter of some rows; ``+`` gives those of the union.
 
-    Every sum is taken about a mean (Chan, Golub and LeVeque, 1979), so ids in the billions lose
-    no precision and a constant feature has a scatter of exactly zero.
+    Every sum is taken about a mean (Chan, Golub and LeVeque, 1979), and the mean is kept as an
+    ``offset`` from one of the rows. Ids in the billions thus lose no precision, and a constant
+    feature has a scatter of exactly zero.
     """
 
     count: int
-    mean: np.ndarray
+    origin: np.ndarray
+    offset: np.ndarray
     scatter: np.ndarray
 
     @classmethod
     def of(cls, features: np.ndarray) -> Moments:
         """The moments of the rows of a non-empty matrix."""
-        shifted = features - features[0]
-        offset = shifted.mean(axis=0)
-        centred = shifted - offset
-        return cls(len(features), features[0] + offset, centred.T @ centred)
+        origin = features[0].copy()
+        offset = (features - origin).mean(axis=0)
+        centred = features - origin - offset
+        return cls(len(features), origin, offset, centred.T @ centred)
 
     def __add__(self, other: Moments) -> Moments:
-        count, gap = self.count + other.count, other.mean - self.mean
+        count, gap = self.count + other.count, self.gap_to(other)
         between = np.outer(gap, gap) * (self.count * other.count / count)
-        mean = self.mean + gap * (other.count / count)
-        return Moments(count, mean, self.scatter + other.scatter + between)
+        offset = self.offset + gap * (other.count / count)
+        return Moments(count, self.origin, offset, self.scatter + other.scatter + between)
+
+    def gap_to(self, other: Moments) -> np.ndarray:
+        """The other rows' mean less that of these."""
+        return (other.origin - self.origin) + (other.offset - self.offset)
+
+    @property
+    def mean(self) -> np.ndarray:
+        """The mean of each feature."""
+        return self.origin + self.offset
 
     @property
     def deviation(self) -> np.ndarray:

@@ -214,9 +214,10 @@ class NearestNeighbours(Stage, HasIdCol, HasSeed, Estimator):
 
 def _k_means(blocks: Blocks, cells: int, seed: int) -> np.ndarray:
     """Up to ``cells`` rough centroids. MLlib's ``KMeans`` fails when its seeds are all copies."""
+    cells_per_row = cells / blocks.count
 
     def draw(block: Block, rows_per_cell: int) -> np.ndarray:
-        return block.features[uniform(seed, block.keys) * blocks.count < rows_per_cell * cells]
+        return block.features[uniform(seed, block.keys) < rows_per_cell * cells_per_row]
 
     seeds = np.unique(blocks.total(lambda block: list(draw(block, 6))), axis=0)
     centroids = np.random.default_rng(seed).permutation(seeds)[:cells]
