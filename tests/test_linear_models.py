@@ -5,7 +5,7 @@ from pyspark.ml.classification import LogisticRegression
 from tests import brute_force
 from tests.examples import as_table, as_vectors, chances, noisy_problem, with_odd_features
 from tipoff.ml import blocks as blocks_module
-from tipoff.ml.blocks import Blocks
+from tipoff.ml.blocks import Blocks, feature_array
 from tipoff.ml.group_models import auc_per_group
 from tipoff.ml.linear import LinearDiscriminant, LinearRules
 from tipoff.ml.logistic import Logistic, TunedLogistic
@@ -82,6 +82,14 @@ def test_rule_aucs_are_exact_however_scores_are_cut(spark, rows_per_range):
     np.testing.assert_allclose(aucs, expected, atol=1e-12)
 
 
+def test_rule_aucs_with_more_equal_scores_than_one_run_holds(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 60_000)
+    rows = spark.range(60_000, numPartitions=1).selectExpr("id < 9 AS y", "id < 3 AS x")
+    rules = LinearRules(Scaling(np.zeros(1), np.ones(1)), np.ones((1, 1)), np.zeros(1))
+    with Blocks(rows, feature_array(["x"]), "y") as blocks:
+        assert rule_aucs(blocks, [all_rows], [rules]).item() == pytest.approx(2 / 3)
+
+
 @pytest.mark.parametrize("rows_per_task", [10**6, 150, 1])
 def test_group_models_are_the_same_in_one_task_and_across_tasks(spark, rows_per_task):
     x, y = noisy_problem(600, 3)

@@ -46,12 +46,13 @@ def test_candidates_that_separate_the_labels_still_converge(spark, folder):
     assert added[0] == 1 and scores.min() == 1
 
 
-def test_refitting_gives_the_scores_of_the_shared_passes(spark):
-    x, y = noisy_problem(200, 2)
-    arguments = folds_of(spark, x, y), feature_names(x), Classifier("logistic_cv")
+@pytest.mark.parametrize("name", ["logistic_cv", "adaboost"])
+def test_refitting_gives_the_scores_of_the_shared_passes(spark, name):
+    x, y = noisy_problem(400, 3)
+    arguments = folds_of(spark, x, y), feature_names(x), Classifier(name)
     with subset_scorer(*arguments) as scorer:
-        shared = scorer([1], [0], None).scores
-    assert RefitScorer(*arguments)([1], [0], None).scores == pytest.approx(shared)
+        shared = scorer([1], [2, 0], None).scores
+    assert RefitScorer(*arguments)([1], [0], None).scores == pytest.approx(shared[1:])
 
 
 def test_a_tree_finds_a_feature_that_no_line_can_use(spark, folder):

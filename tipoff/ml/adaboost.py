@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tipoff.ml.binning import BINS, bin_edges, to_bins
 from tipoff.ml.blocks import Block, Blocks
+from tipoff.ml.row_sets import RowSet, all_rows
 from tipoff.ml.stages import HasIdCol, Stage, count_labels, param, require_labels, shares, sigmoid
 
 # How near a leaf's share of label 1 may come to 0 or 1, which keeps its vote finite.
@@ -31,6 +33,44 @@ class Stump(NamedTuple):
     high: float
 
 
+Ensemble = tuple[Stump, ...]
+
+
+class Ensembles(tuple[Ensemble, ...]):
+    """Several ensembles that are applied to the same binned rows."""
+
+    def log_odds(self, bins: np.ndarray) -> np.ndarray:
+        """One row per ensemble and one column per row of ``bins``."""
+        columns = np.ascontiguousarray(bins.T)
+        return np.array([2 * _total_vote(stumps, columns) / len(stumps) for stumps in self])
+
+
+def boost(
+    blocks: Blocks, problems: Sequence[tuple[RowSet, Sequence[int]]], stump_count: int
+) -> list[Ensemble]:
+    """An ensemble for each row set and list of binned features; all gain a stump in each pass.
+
+    A row's weight follows from the stumps so far and is worked out afresh in every pass, so
+    there is no weight column to store and no lineage that grows. Problems that have had the same
+    rows and stumps so far share their sums.
+    """
+    ensembles: list[Ensemble] = [()] * len(problems)
+    for _ in range(stump_count):
+        sharing = defaultdict(list)
+        for index, (rows, _) in enumerate(problems):
+            sharing[rows, ensembles[index]].append(index)
+        requests = [
+            (rows, stumps, np.unique(np.concatenate([problems[index][1] for index in indices])))
+            for (rows, stumps), indices in sharing.items()
+        ]
+        sums = blocks.total(partial(_weigh_bins, requests))
+        for place, indices in enumerate(sharing.values()):
+            options = _best_stumps(sums[place], requests[place][2])
+            for index in indices:
+                ensembles[index] += (min(options[feature] for feature in problems[index][1])[1],)
+    return ensembles
+
+
 class AdaBoostModel(Stage, Model):
     """Scores rows by the mean vote of its stumps, as a column expression."""
 
@@ -53,11 +93,7 @@ class AdaBoostModel(Stage, Model):
 
 
 class AdaBoost(Stage, HasIdCol, HasMaxIter, Estimator):
-    """Adds ``maxIter`` weighted Gini stumps, each found in one pass.
-
-    A row's weight follows from the stumps so far and is worked out afresh in every pass, so
-    there is no weight column to store and no lineage that grows.
-    """
+    """Adds ``maxIter`` weighted Gini stumps, each found in one pass."""
 
     defaults = {"maxIter": 50}
 
@@ -66,10 +102,8 @@ class AdaBoost(Stage, HasIdCol, HasMaxIter, Estimator):
         counts = count_labels(dataset, label)
         require_labels(counts)
         edges = bin_edges(dataset, features, self["idCol"], sum(counts))
-        stumps: list[Stump] = []
         with Blocks(dataset, features, label, encode=partial(to_bins, edges)) as blocks:
-            for _ in range(self.getMaxIter()):
-                stumps.append(_best_stump(blocks.total(partial(_weigh_bins, tuple(stumps)))))
+            (stumps,) = boost(blocks, [(all_rows, range(len(edges)))], self.getMaxIter())
 
         splitting = [stump.feature for stump in stumps if stump.low != stump.high]
         model = AdaBoostModel(
@@ -82,30 +116,51 @@ class AdaBoost(Stage, HasIdCol, HasMaxIter, Estimator):
         return self._copyValues(model)
 
 
-def _weigh_bins(stumps: Sequence[Stump], block: Block) -> np.ndarray:
-    """The current weight of the rows in each (feature, bin, label)."""
-    bins, labels = block.features, block.labels
-    votes = np.zeros(len(labels))
-    for stump in stumps:
-        votes += np.where(bins[:, stump.feature] <= stump.threshold, stump.low, stump.high)
-    weights = np.exp(np.where(labels == 1, -votes, votes))
-    cells = bins.T.astype(np.intp, order="C") * 2 + labels
-    return np.array([np.bincount(row, weights, 2 * BINS) for row in cells]).reshape(-1, BINS, 2)
+def _total_vote(stumps: Ensemble, columns: np.ndarray) -> np.ndarray:
+    total = np.zeros(columns.shape[1])
+    for feature, votes in _votes_by_bin(stumps).items():
+        total += votes.take(columns[feature])
+    return total
 
 
-def _best_stump(weights: np.ndarray) -> Stump:
-    """The split with the least weighted Gini impurity, or a constant vote if there is none."""
+@lru_cache(maxsize=1_024)
+def _votes_by_bin(stumps: Ensemble) -> dict[int, np.ndarray]:
+    votes = defaultdict(lambda: np.zeros(BINS))
+    for stump in stumps:
+        votes[stump.feature][: stump.threshold + 1] += stump.low
+        votes[stump.feature][stump.threshold + 1 :] += stump.high
+    return votes
+
+
+def _weigh_bins(
+    requests: Sequence[tuple[RowSet, Ensemble, np.ndarray]], block: Block
+) -> dict[int, np.ndarray]:
+    """For each request, the current weight of its rows in each (feature, bin, label)."""
+    columns, labels = np.ascontiguousarray(block.features.T), block.labels
+    cells, against = 2 * columns.astype(np.intp) + labels, 1 - 2.0 * labels
+    masks = {rows: rows(block) for rows in {rows for rows, _, _ in requests}}
+    sums = {}
+    for place, (rows, stumps, features) in enumerate(requests):
+        if masks[rows].any():
+            weights = np.exp(against * _total_vote(stumps, columns) * masks[rows]) * masks[rows]
+            counts = [np.bincount(cells[feature], weights, 2 * BINS) for feature in features]
+            sums[place] = np.reshape(counts, (-1, BINS, 2))
+    return sums
+
+
+def _best_stumps(weights: np.ndarray, features: np.ndarray) -> dict[int, tuple[float, Stump]]:
+    """Per feature, the least weighted Gini impurity and its stump.
+
+    A feature that cannot be split has an infinite impurity, and a stump that votes alike for all.
+    """
     low = np.cumsum(weights, axis=1)[:, :-1]
     high = np.cumsum(weights[:, ::-1], axis=1)[:, ::-1][:, 1:]
-    splits = np.argwhere((low.sum(axis=-1) > 0) & (high.sum(axis=-1) > 0))
-    if not len(splits):
-        vote = _vote(weights[0].sum(axis=0))
-        return Stump(0, 0, vote, vote)
-    leaves = np.stack([low[tuple(splits.T)], high[tuple(splits.T)]])
-    best = (leaves.prod(axis=-1) / leaves.sum(axis=-1)).sum(axis=0).argmin()
-    return Stump(*splits[best].tolist(), _vote(leaves[0, best]), _vote(leaves[1, best]))
-
-
-def _vote(label_weights: np.ndarray) -> float:
-    against, in_favour = np.maximum(shares(label_weights), SHARE_FLOOR)
-    return float(np.log(in_favour / against) / 2)
+    leaves = np.stack([low, high], axis=2)
+    splits = (leaves.sum(axis=-1) > 0).all(axis=-1)
+    impurity = np.where(splits, (leaves[..., 0] * shares(leaves)[..., 1]).sum(axis=-1), np.inf)
+    best = np.arange(len(features)), impurity.argmin(axis=1)
+    chosen = np.where(splits[best][:, None, None], leaves[best], weights.sum(1, keepdims=True))
+    against, in_favour = np.maximum(shares(chosen), SHARE_FLOOR).T
+    votes = np.log(in_favour / against) / 2
+    stumps = map(Stump, features.tolist(), best[1].tolist(), *votes.tolist())
+    return {stump.feature: (least, stump) for least, stump in zip(impurity[best], stumps)}

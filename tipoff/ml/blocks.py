@@ -111,7 +111,7 @@ class Blocks:
 
     def _spread(self, partitions: int) -> None:
         """Inputs are partitioned by size, which leaves cores idle where work is heavy per byte."""
-        if partitions > self._partitions:
+        if partitions > 1.5 * self._partitions:
             crowded, self._packed = self._packed, self._packed.repartition(partitions).persist()
             self._packed.count()
             crowded.unpersist()

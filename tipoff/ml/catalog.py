@@ -68,8 +68,8 @@ class Classifier:
         if self.name not in ESTIMATORS:
             raise ValueError(f"Unknown classifier {self.name!r}; choose from {CLASSIFIER_NAMES}")
 
-    def pipeline(self, features: Sequence[str]) -> Pipeline:
-        """An unfitted pipeline that assembles ``features``, scales them if needed, and learns."""
+    def estimator(self, width: int) -> Estimator:
+        """The learning stage alone, for vectors of ``width`` features."""
         estimator = ESTIMATORS[self.name]()
         settings = {
             "labelCol": LABEL,
@@ -77,12 +77,16 @@ class Classifier:
             "orderCol": ORDINAL,
             "seed": self.seed,
             "standardization": self.standardise,
-            "layers": [len(features), HIDDEN_UNITS, 2],
+            "layers": [width, HIDDEN_UNITS, 2],
         }
         for name in filter(estimator.hasParam, settings):
             estimator.set(estimator.getParam(name), settings[name])
+        return estimator
+
+    def pipeline(self, features: Sequence[str]) -> Pipeline:
+        """An unfitted pipeline that assembles ``features``, scales them if needed, and learns."""
         scaled = self.standardise and self.name in _NEEDS_SCALER
-        return Pipeline(stages=[*feature_stages(features, scaled), estimator])
+        return Pipeline(stages=[*feature_stages(features, scaled), self.estimator(len(features))])
 
     def fit(self, rows: DataFrame, features: Sequence[str]) -> PipelineModel:
         """Fit a fresh model on ``features`` of ``rows``."""

@@ -80,10 +80,10 @@ def _fit_in_tasks(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _fit_group(rows: pa.Table) -> pa.Table:
     block = Block(as_matrix(rows["x"]), rows["label"].to_numpy(), rows["held_out"].to_numpy())
-    (rules,), test = fit_logistic_rules(block.take(block.keys == 0), [all_rows]), block.keys == 1
-    (scores,), wins = rules.log_odds(block.features[test]), block.labels[test] == 1
-    losses = np.count_nonzero(~wins)
-    auc = pairs_won(scores[~wins], np.ones(losses), scores[wins]).mean() / losses
+    train, test = block.take(block.keys == 0), block.take(block.keys == 1)
+    (rules,) = fit_logistic_rules(train, [all_rows])
+    won = pairs_won(rules.log_odds(test.features)[0], 2 * test.labels - 1)
+    auc = won / np.bincount(test.labels).prod()
     return pa.table({"group": rows["group"][:1], "auc": [auc]})
 
 

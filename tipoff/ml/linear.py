@@ -29,6 +29,9 @@ class LinearRules:
     weights: np.ndarray
     intercepts: np.ndarray
 
+    def __len__(self) -> int:
+        return len(self.intercepts)
+
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         """One row per rule and one column per row of ``features``.
 
@@ -36,9 +39,10 @@ class LinearRules:
         depending on where they lie, and so break ties that an exact AUC has to see.
         """
         scores = np.repeat(self.intercepts[:, None], len(features), axis=1)
-        for weights, values in zip(self.weights.T, np.ascontiguousarray(self.scaling(features).T)):
-            users = slice(None) if weights.all() else np.flatnonzero(weights)
-            scores[users] += np.outer(weights[users], values)
+        columns = np.ascontiguousarray(self.scaling(features).T)
+        for score, weights in zip(scores, self.weights):
+            for feature in np.flatnonzero(weights):
+                score += weights[feature] * columns[feature]
         return scores
 
 

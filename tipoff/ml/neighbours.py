@@ -30,10 +30,10 @@ MIN_CELLS, MAX_CELLS = 4, 16_384
 K_MEANS_PASSES = 4
 SAMPLED_ROWS_PER_CELL = 256
 QUERIES_PER_TASK = 16_384
-DISTANCES_PER_TILE = 2**20
+DISTANCES_PER_TILE = 2**21
 CALIBRATION_QUERIES = 1_000
-# Relative room for rounding in distances that come from a matrix product.
-SLACK = 1e-12
+# Relative room, per feature, for rounding in squared distances that come from a matrix product.
+DOUBLE_SLACK, SINGLE_SLACK = 1e-13, 4e-6
 
 _FOUND = "id bigint, neighbour_id bigint, distance double, neighbour_label int, cell bigint"
 
@@ -87,7 +87,7 @@ class _Cells:
         A cell lies wholly beyond the plane halfway between its centroid and the query's nearest.
         """
         own = self.centroids[to_centroids.argmin(axis=1)]
-        room = SLACK * to_centroids.max(axis=1, keepdims=True)
+        room = DOUBLE_SLACK * own.shape[1] * to_centroids.max(axis=1, keepdims=True)
         apart = np.sqrt(squared_distances(own, self.centroids) + room)
         farther = to_centroids - to_centroids.min(axis=1, keepdims=True)
         return farther <= 2 * apart * radius[:, None] + room
@@ -261,23 +261,28 @@ def _without_surplus_copies(rows: np.ndarray, k: int) -> np.ndarray:
 def _nearest_rows(queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Query index, row index and distance of each query's ``k`` nearest rows, earlier rows first.
 
-    A matrix product shortlists rows, with room for its rounding; their distances are then
-    computed directly, so that equal distances are equal in every shard.
+    A single-precision matrix product shortlists rows, with room for its rounding. Their distances
+    are then computed directly, so that equal distances are equal in every shard.
     """
     centre = rows.mean(axis=0)
-    norms = ((rows - centre) ** 2).sum(axis=1)
-    weights = np.vstack([-2 * (rows - centre).T, norms])
-    stretches = np.unique(np.linspace(0, len(rows), 8 * k, endpoint=False, dtype=int))
-    kth = min(k, len(stretches)) - 1
+    unit = max(np.abs(queries - centre).max(initial=0), np.abs(rows - centre).max()) or 1.0
+    # Rows are dealt into hands; the k-th nearest of the hands' best rows bounds the k nearest.
+    hands = min(16 * k, len(rows))
+    kth, dealt = min(k, hands) - 1, len(rows) // hands * hands
+    points = (rows - centre) / unit
+    weights = np.vstack([-2 * points.T, np.vecdot(points, points)]).astype(np.float32)
+    slack = SINGLE_SLACK * (len(centre) + 2)
+
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     step = max(DISTANCES_PER_TILE // len(rows), 1)
     for start in range(0, len(queries), step):
-        tile = queries[start : start + step] - centre
-        closeness = np.column_stack([tile, np.ones(len(tile))]) @ weights
-        # k different stretches each hold a row this near, so the k nearest are no farther.
-        limit = np.partition(np.minimum.reduceat(closeness, stretches, axis=1), kth)[:, kth]
-        limit += SLACK * ((tile**2).sum(axis=1) + norms.max())
-        query, row = np.divmod(np.flatnonzero(closeness <= limit[:, None]), len(rows))
+        tile = (queries[start : start + step] - centre) / unit
+        # Squared distances, less the query's own squared norm.
+        farness = np.column_stack([tile, np.ones(len(tile))]).astype(np.float32) @ weights
+        best_in_hand = farness[:, :dealt].reshape(len(tile), -1, hands).min(axis=1)
+        limit = np.partition(best_in_hand, kth)[:, kth]
+        limit += slack * (2 * np.vecdot(tile, tile) + limit) + np.finfo(np.float32).tiny
+        query, row = np.divmod(np.flatnonzero(farness <= limit[:, None]), len(rows))
         distance = np.sqrt(((queries[start + query] - rows[row]) ** 2).sum(axis=1))
         best = np.lexsort((row, distance, query))[_first_of_each(query, k)]
         found.append((start + query[best], row[best], distance[best]))
