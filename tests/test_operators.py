@@ -10,8 +10,14 @@ from tests import brute_force
 from tipoff.operators.joins import asof_lookup, lookup_join
 from tipoff.operators.ordering import number_rows, totals_before
 from tipoff.operators.roc import area_under_roc, roc_points
-from tipoff.operators.score_summaries import estimate_auc, estimate_roc, summarise_scores
 from tipoff.operators.splits import assign_folds, fold_statistics, split_in_order
+from tipoff.operators.summaries import (
+    estimate_auc,
+    estimate_percentiles,
+    estimate_roc,
+    summarise,
+    summarise_scores,
+)
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -168,3 +174,16 @@ def test_estimated_roc_points_lie_on_the_true_curve(spark, many_cases):
             assert reached.mean() + 0.002 >= point.point_no / 100
             rates = [reached[cases.label == label].mean() for label in (0, 1)]
             assert [point.fpr, point.tpr] == pytest.approx(rates, abs=0.002)
+
+
+def test_percentiles_of_an_input_that_is_summarised_in_parts(spark, many_cases, monkeypatch):
+    monkeypatch.setattr("tipoff.operators.summaries.PARTITIONS_PER_SUMMARY", 2)
+    cases = spark.createDataFrame(many_cases).repartition(6, "score")
+    summaries = summarise(cases, ["source"], "score")
+    assert summaries.where("source = 'smooth'").count() == 3
+    percentiles = estimate_percentiles(summaries, ["source"]).collect()
+    scores = {source: rows.score.to_numpy() for source, rows in many_cases.groupby("source")}
+    assert len({row[:2] for row in percentiles}) == len(percentiles) == 300
+    for source, pct, value in percentiles:
+        assert (scores[source] < value).mean() - 0.0006 <= pct / 100
+        assert (scores[source] <= value).mean() + 0.0006 >= pct / 100

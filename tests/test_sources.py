@@ -12,7 +12,12 @@ from tipoff.plans.features import matchup_features
 from tipoff.sources import outputs
 from tipoff.sources.inputs import SchemaError, read_input, read_input_stream
 from tipoff.sources.outputs import StoredTable, current_paths, read_csv_report, write_csv_report
-from tipoff.sources.scratch import CHECKPOINT_SETTING, materialize
+from tipoff.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_folder,
+    short_lived_scratch,
+)
 
 
 def export_csv(source_dir, table, target_dir):
@@ -79,6 +84,16 @@ def test_scratch_data_goes_to_the_configured_checkpoint_folder(spark, tmp_path,
     assert all(str(tmp_path) in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_scratch_made_inside_a_block_is_removed_with_it(spark, folder):
+    before = scratch_folder(spark)
+    with short_lived_scratch():
+        inside = scratch_folder(spark)
+        assert inside.exists()
+    folder.remove_temporary()
+    assert not inside.exists()
+    assert before.exists() and scratch_folder(spark).exists() and folder.exists()
+
+
 def pairs(spark, *rows):
     return spark.createDataFrame(list(rows), "key int, value string")
 

@@ -93,11 +93,10 @@ class ForestModel(TableModel):
         crown = from_parcels(parts.where(F.col("key") == _CROWN).toArrow(), _STORED_NODE)
         layout = np.dtype([("id", "i8"), ("bins", "u1", (len(self["edges"]),))])
 
-        def route(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        def route(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             rows = make_records(layout, id=block.keys, bins=block.features)
-            roots = (np.full(len(rows), root) for root in range(trees))
-            leaves = np.concatenate([descend(crown, at, block.features) for at in roots])
-            return leaves, np.tile(rows, trees)
+            for root in range(trees):
+                yield descend(crown, np.full(len(rows), root), block.features), rows
 
         def vote(leaf: int, subtree: pa.Table, guests: pa.Table) -> dict[str, np.ndarray]:
             nodes = from_parcels(subtree, _STORED_NODE) if len(subtree) else crown[leaf : leaf + 1]

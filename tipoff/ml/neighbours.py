@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ from tipoff.sources.scratch import materialize
 MIN_CELLS, MAX_CELLS = 4, 16_384
 K_MEANS_PASSES = 4
 SAMPLED_ROWS_PER_CELL = 256
-QUERIES_PER_TASK = 16_384
+QUERIES_PER_TASK = 8_192
+SHARDS_PER_BATCH = 64
 DISTANCES_PER_TILE = 2**21
 CALIBRATION_QUERIES = 1_000
 # Relative room, per feature, for rounding in squared distances that come from a matrix product.
@@ -53,7 +55,7 @@ class _Cells:
         """A cell is split once it holds twice the rows it was meant to."""
         return -(-self.sizes // (2 * self.rows_per_cell))
 
-    @property
+    @cached_property
     def cell_of_shard(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.sizes)), self.shards)
 
@@ -155,11 +157,13 @@ class NeighboursModel(TableModel):
     def _search(self, queries: Blocks, choose_cells: CellChoice) -> DataFrame:
         cells, k = self._cells, self["k"]
 
-        def route(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        def route(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             records = cells.records(block)
             chosen = choose_cells(block, squared_distances(records["x"], cells.centroids))
-            shard, row = np.nonzero(chosen.T[cells.cell_of_shard])
-            return shard, records.take(row)
+            visited = np.flatnonzero(chosen.any(axis=0)[cells.cell_of_shard])
+            for shards in np.array_split(visited, len(visited) // SHARDS_PER_BATCH + 1):
+                place, row = np.nonzero(chosen.T[cells.cell_of_shard[shards]])
+                yield shards[place], records.take(row)
 
         def meet(shard: int, stored: pa.Table, guests: pa.Table) -> dict[str, np.ndarray]:
             rows = _without_surplus_copies(from_parcels(stored, cells.layout), k)

@@ -56,27 +56,34 @@ def visit(
     hosts: DataFrame,
     *,
     host_count: int,
-    route: Callable[[Block], tuple[np.ndarray, np.ndarray]],
+    route: Callable[[Block], Iterator[tuple[np.ndarray, np.ndarray]]],
     meet: Callable[[int, pa.Table, pa.Table], Mapping[str, np.ndarray]],
     schema: str,
     visitors_per_task: int,
 ) -> DataFrame:
     """Bring rows to the parts of a model that is too large to broadcast.
 
-    ``hosts`` are parcels with keys below ``host_count``. ``route`` gives, for a block, host keys
+    ``hosts`` are parcels with keys below ``host_count``. ``route`` yields, for a block, host keys
     and the records to send there, which have an ``id``. ``meet`` gets a key, the host's parcels
     and the visitors' parcels, and returns columns of ``schema``.
 
     Traffic is counted first. A host with more than ``visitors_per_task`` is salted: it is copied
     into as many lanes as it needs, and its visitors are dealt among them.
     """
-    traffic = visitors.total(lambda block: np.bincount(route(block)[0], minlength=host_count))
+
+    def count(block: Block) -> np.ndarray:
+        arriving = np.zeros(host_count, np.int64)
+        for keys, _ in route(block):
+            np.add.at(arriving, keys, 1)
+        return arriving
+
+    traffic = visitors.total(count)
     lanes = np.zeros(host_count, np.int64) if traffic is None else -(-traffic // visitors_per_task)
 
     def send(block: Block) -> Iterator[pa.RecordBatch]:
-        keys, records = route(block)
-        lane = (uniform(keys, records["id"]) * lanes[keys]).astype(np.int64)
-        yield to_parcels(keys + lane * host_count, records)
+        for keys, records in route(block):
+            lane = (uniform(keys, records["id"]) * lanes[keys]).astype(np.int64)
+            yield to_parcels(keys + lane * host_count, records)
 
     def run(key: tuple[pa.Scalar, ...], host: pa.Table, guests: pa.Table) -> pa.Table:
         return pa.table(meet(key[0].as_py() % host_count, host, guests))

@@ -7,6 +7,7 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import Context
 from pathlib import Path
 from typing import TypeVar
 
@@ -34,7 +35,8 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        target = scratch_folder(spark) / _ARCHIVE
+        # An empty context, because executors that start later need this to outlive any block.
+        target = Context().run(scratch_folder, spark) / _ARCHIVE
         target.write_bytes(content.getvalue())
         context.addPyFile(target.path)
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tipoff.operators.joins import lookup_join
 from tipoff.operators.ordering import number_rows, totals_before
 from tipoff.operators.roc import add_up_counts, area_under_roc, auc_from_counts, roc_points
-from tipoff.operators.score_summaries import estimate_auc, estimate_roc, summarise_scores
 from tipoff.operators.splits import FOLD, FOLDS, fold_statistics
+from tipoff.operators.summaries import estimate_auc, estimate_roc, summarise_scores
 from tipoff.schemas import LABEL, ROW_NO
 from tipoff.sources.inputs import read_input
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.ml.blocks import Blocks, feature_array
 from tipoff.ml.moments import Moments
 from tipoff.operators.roc import add_up_counts, area_under_roc, auc_from_counts, count_by_score
 from tipoff.operators.splits import SPLIT, train_rows
+from tipoff.operators.summaries import estimate_percentiles, summarise
 from tipoff.plans.features import FEATURES
 from tipoff.plans.game_context import games_with_standings
 from tipoff.plans.holdout import split_features
@@ -22,8 +23,6 @@ from tipoff.sources.local import local_table
 # Scores are rounded so that means and differences that are equal on paper also tie.
 TIE_DECIMALS = 9
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
-# A quantile's rank is off by at most one in this many rows.
-QUANTILE_ACCURACY = 5_000
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +40,11 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC of each feature taken as a score on the train rows; below 0.5 means inverse."""
-    values = train_rows(split_features(spark, data_dir)).select(
-        F.posexplode(feature_array(FEATURES)).alias("feature_idx", "value"), LABEL
-    )
+    values = train_rows(split_features(spark, data_dir)).select(_feature_values(), LABEL)
     counts = count_by_score(values, ["feature_idx"], "value", LABEL)
     rounded = counts.withColumn("score", F.round("score", TIE_DECIMALS))
     areas = auc_from_counts(add_up_counts(rounded, ["feature_idx", "score"]), ["feature_idx"])
-    name = F.lit(list(FEATURES))[F.col("feature_idx")]
-    return areas.select("feature_idx", name.alias("feature"), "auc")
+    return areas.select("feature_idx", _feature_name(), "auc")
 
 
 def standings_baseline_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,17 +65,18 @@ def standings_baseline_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven percentiles of every feature in the train and the test period, to show drift."""
-    fractions = f"array({', '.join(f'{pct / 100}D' for pct in PERCENTILES)})"
-    profiles = (
-        f"struct('{name}' AS feature, "
-        f"percentile_approx(double({name}), {fractions}, {QUANTILE_ACCURACY}) AS quantiles)"
-        for name in FEATURES
-    )
-    by_pct = F.map_from_arrays(F.lit(list(PERCENTILES)), "quantiles")
+    values = split_features(spark, data_dir).select(SPLIT, _feature_values())
+    per_feature = [SPLIT, "feature_idx"]
     return (
-        split_features(spark, data_dir)
-        .groupBy(SPLIT)
-        .agg(F.expr(f"array({', '.join(profiles)})").alias("profiles"))
-        .select(SPLIT, F.inline("profiles"))
-        .select(SPLIT, "feature", F.explode(by_pct).alias("pct", "quantile_value"))
+        estimate_percentiles(summarise(values, per_feature, "value"), per_feature)
+        .where(F.col("pct").isin(*PERCENTILES))
+        .select(SPLIT, _feature_name(), "pct", F.col("value").alias("quantile_value"))
     )
+
+
+def _feature_values() -> Column:
+    return F.posexplode(feature_array(FEATURES)).alias("feature_idx", "value")
+
+
+def _feature_name() -> Column:
+    return F.lit(list(FEATURES))[F.col("feature_idx")].alias("feature")

@@ -68,6 +68,12 @@ class Folder:
         system.mkdirs(path)
         system.deleteOnExit(path)
 
+    def remove_temporary(self) -> None:
+        """Remove this folder early if, and only if, ``create_temporary`` made it."""
+        system, path = self._resolve()
+        if system.cancelDeleteOnExit(path):
+            system.delete(path, True)
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

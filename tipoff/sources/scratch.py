@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from tipoff.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_early_cleanup: ContextVar[ExitStack | None] = ContextVar("early_cleanup", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> Folder:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -32,9 +37,19 @@ def scratch_folder(spark: SparkSession) -> Folder:
     """A new, empty folder that is removed when the application ends."""
     folder = checkpoint_root(spark) / f"tipoff-{uuid.uuid4().hex}"
     folder.create_temporary()
+    if cleanup := _early_cleanup.get():
+        cleanup.callback(folder.remove_temporary)
     return folder
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, for use in long loops."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_early_cleanup.reset, _early_cleanup.set(cleanup))
+        yield
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> Folder:
     """Where a job stores its results: ``output_dir``, or scratch space if there is none."""
     return Folder(spark, str(output_dir)) if output_dir else scratch_folder(spark)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tipoff.sources.folders import Folder
 from tipoff.sources.inputs import read_input_stream
 from tipoff.sources.outputs import StoredTable
-from tipoff.sources.scratch import materialize
+from tipoff.sources.scratch import materialize, short_lived_scratch
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,8 @@ class Pace:
         """
 
         def handle(batch: DataFrame, number: int) -> None:
-            apply(materialize(batch, folder.spark), number)
+            with short_lived_scratch():
+                apply(materialize(batch, folder.spark), number)
 
         self.run(stream.writeStream.foreachBatch(handle), folder)
 
