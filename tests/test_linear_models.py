@@ -65,6 +65,15 @@ def test_totals_are_combined_in_a_tree_when_there_are_many_partitions(spark, mon
     assert moments.scatter / 499 == pytest.approx(np.cov((x - x[0]).T), abs=1e-6)
 
 
+def test_lost_blocks_are_rebuilt_with_the_same_rows(spark):
+    x, y = noisy_problem(6000, 60)
+    with Blocks(as_vectors(spark, x, y, partitions=1), "features", "label", "row_no") as blocks:
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        seen = blocks.total(lambda block: np.bincount(block.keys, 1 + block.labels, 6000))
+    assert seen.tolist() == (1 + y).tolist()
+
+
 @pytest.mark.parametrize("rows_per_range", [10**6, 37])
 def test_rule_aucs_are_exact_however_scores_are_cut(spark, rows_per_range):
     x, y = noisy_problem(600, 3)

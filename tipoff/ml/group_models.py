@@ -45,30 +45,32 @@ def auc_per_group(
     A group of up to ``rows_per_task`` rows is fitted inside one task. Larger ones stay spread
     over the cluster and share their passes. ``auc`` is null if either part lacks a label.
     """
-    held_out = is_held_out()
-    strata = [part & (F.col(label) == value) for part in (~held_out, held_out) for value in (0, 1)]
+    # Splitting ends in a join on the group, and Spark splits a hot key in neither of two such
+    # joins that follow each other directly.
+    rows = materialize(
+        split.select(
+            F.col(group).alias("group"),
+            feature_array(features).alias("x"),
+            F.col(label).alias("label"),
+            is_held_out().cast("int").alias("held_out"),
+        )
+    )
+    strata = (F.expr(f"held_out = {part} AND label = {y}") for part in (0, 1) for y in (0, 1))
     sizes = materialize(
-        split.groupBy(group).agg(
-            F.count_if(~held_out).alias("train_rows"),
-            F.count_if(held_out).alias("test_rows"),
+        rows.groupBy("group").agg(
+            F.sum(1 - F.col("held_out")).alias("train_rows"),
+            F.sum("held_out").alias("test_rows"),
             (F.least(*map(F.count_if, strata)) > 0).alias("has_labels"),
         )
     )
-    rows = split.select(
-        F.col(group).alias("group"),
-        feature_array(features).alias("x"),
-        F.col(label).alias("label"),
-        held_out.cast("int").alias("held_out"),
-    )
     is_small = F.col("train_rows") + F.col("test_rows") <= rows_per_task
-    small, large = (
-        sizes.where(F.col("has_labels") & size).select(F.col(group).alias("group"))
-        for size in (is_small, ~is_small)
-    )
+    fittable = sizes.where("has_labels")
+    small, large = (fittable.where(size).select("group") for size in (is_small, ~is_small))
     aucs = _fit_in_tasks(rows, small)
     if not large.isEmpty():
         aucs = aucs.unionByName(_fit_across_tasks(rows, large))
-    return lookup_join(sizes.drop("has_labels"), aucs, {group: "group"}, match_nulls=True)
+    judged = lookup_join(sizes.drop("has_labels"), aucs, ["group"], match_nulls=True)
+    return judged.withColumnRenamed("group", group)
 
 
 def _fit_in_tasks(rows: DataFrame, groups: DataFrame) -> DataFrame:

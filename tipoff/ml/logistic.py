@@ -136,25 +136,30 @@ class LogisticGrid:
         The curvature that was used comes last. It is measured unless a ``known`` one is given.
         """
         curved = known is None
+        # Before their first step, a set's candidates are all the same model: send it once.
+        all_alike = not point[..., -1].any() and (point == point[:, :, :1]).all()
+        models = point[:, :, :1].copy() if all_alike else point
         sums = rows.total(
             lambda block: {
-                index: self._derivatives(part, self.scalings[index], point[index], curved)
+                index: self._derivatives(part, self.scalings[index], models[index], curved)
                 for index, part in members(block, self.row_sets)
             }
         )
         by_set = zip(*(sums[index] for index in range(len(self.row_sets))))
-        count, loss, gradient, *measured = map(np.array, by_set)
+        count, loss, shared_slope, own_slope, *measured = map(np.array, by_set)
         curvature = known or _Curvature(*measured)
 
         ridge, penalised = 1 / np.array(self.strengths)[:, None], np.arange(point.shape[-1]) > 0
-        loss += ridge * (point**2 @ penalised) / 2
-        gradient += ridge[..., None] * point * penalised
+        loss = loss + ridge * (point**2 @ penalised) / 2
+        gradient = ridge[..., None] * point * penalised
+        gradient[..., :-1] += shared_slope
+        gradient[..., -1] += own_slope
         step = curvature.solve(gradient, ridge)
         size = np.sqrt(np.abs(np.vecdot(gradient, step)) / count[:, None, None])
         return loss, step, size, curvature
 
     def _derivatives(self, rows: Block, scaling: Scaling, point: np.ndarray, curved: bool) -> tuple:
-        """Row count, log loss, gradient and, if ``curved``, curvature of one row set's models.
+        """Row count, log loss, slopes and, if ``curved``, curvature of one row set's models.
 
         Gradients are exact. Row curvatures are averaged over the candidates, whose models are
         close to one another; that can slow convergence but does not move the minimum.
@@ -163,22 +168,19 @@ class LogisticGrid:
         sign = 1 - 2.0 * rows.labels
         columns = scaling(rows.features).T[[*self.shared, *self.candidates]]
         shared, own = np.split(np.vstack([sign, columns * sign]), [len(self.shared) + 1])
-        loss, gradient, variances = np.empty(point.shape[:2]), np.empty_like(point), []
-        all_alike = not point[..., -1].any() and (point == point[:, :1]).all()
+        per_strength = []
         # One strength at a time, and in place, so that the arrays stay in the processor's cache.
-        for index, models in enumerate(point[:, :1] if all_alike else point):
+        for models in point:
             odds = models[:, :-1] @ shared
-            if not all_alike:
+            if models[:, -1].any():
                 odds += models[:, -1:] * own
             np.exp(np.minimum(odds, 700, out=odds), out=odds)
             outcomes = odds + 1
             miss = np.divide(odds, outcomes, out=odds)
-            gradient[index, :, :-1], gradient[index, :, -1] = miss @ shared.T, np.vecdot(miss, own)
-            if curved:
-                variances.append(np.divide(miss, outcomes, out=miss).mean(axis=0))
-            loss[index] = np.log(outcomes, out=outcomes).sum(axis=1)
-        curvatures = zip(*(_curvature(shared, own, variance) for variance in variances))
-        return len(sign), loss, gradient, *map(np.array, curvatures)
+            curvature = _curvature(shared, own, (miss / outcomes).mean(axis=0)) if curved else ()
+            loss = np.log(outcomes, out=outcomes).sum(axis=1)
+            per_strength.append((loss, miss @ shared.T, np.vecdot(miss, own), *curvature))
+        return len(sign), *map(np.array, zip(*per_strength))
 
 
 def _curvature(shared: np.ndarray, own: np.ndarray, variance: np.ndarray) -> _Curvature:
