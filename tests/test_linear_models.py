@@ -4,8 +4,9 @@ from pyspark.ml.classification import LogisticRegression
 
 from tests import brute_force
 from tests.examples import as_table, as_vectors, chances, noisy_problem, with_odd_features
+from tipoff.functions.arrays import feature_array
 from tipoff.ml import blocks as blocks_module
-from tipoff.ml.blocks import Blocks, feature_array
+from tipoff.ml.blocks import Blocks
 from tipoff.ml.group_models import auc_per_group
 from tipoff.ml.linear import LinearDiscriminant, LinearRules
 from tipoff.ml.logistic import Logistic, TunedLogistic

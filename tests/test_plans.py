@@ -88,3 +88,13 @@ def test_scans_are_filtered_and_pruned(spark, league_dir):
     assert re.search(r"PushedFilters: \[IsNotNull", plan_of(standings))
     calendar = JOBS["calendar_features"](spark, league_dir)
     assert "ReadSchema: struct<row_no:bigint,game_date_est:int>" in plan_of(calendar)
+
+
+@pytest.mark.parametrize("job", ["scaled_feature_matrix", "clf_linear_discriminant"])
+def test_generated_methods_are_small_enough_to_be_compiled(
+    spark, league_dir, configure, written, capsys, job
+):
+    configure("spark.sql.adaptive.enabled", False)
+    for rows in [JOBS[job](spark, league_dir), *written]:
+        rows.explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000

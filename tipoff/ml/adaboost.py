@@ -12,9 +12,10 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param.shared import HasMaxIter
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tipoff.functions.arrays import literal_array
 from tipoff.ml.binning import BINS, bin_edges, to_bins
 from tipoff.ml.blocks import Block, Blocks
 from tipoff.ml.row_sets import RowSet, all_rows
@@ -83,11 +84,14 @@ class AdaBoostModel(Stage, Model):
         return DenseVector(self["importances"])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        votes = [
-            f"if(_x[{feature}] <= {threshold!r}D, {low!r}D, {high!r}D)"
-            for feature, threshold, low, high in self["stumps"]
-        ]
-        mean_vote = F.expr(" + ".join(votes)) / len(votes)
+        feature, threshold, low, high = map(literal_array, zip(*self["stumps"]))
+
+        def add_vote(total: Column, stump: Column) -> Column:
+            is_low = F.col("_x")[feature[stump].cast("int")] <= threshold[stump]
+            return total + F.when(is_low, low[stump]).otherwise(high[stump])
+
+        count = len(self["stumps"])
+        mean_vote = F.aggregate(F.expr(f"sequence(0, {count - 1})"), F.lit(0.0), add_vote) / count
         unpacked = dataset.withColumn("_x", vector_to_array(self.getFeaturesCol()))
         return self._with_probability(unpacked, sigmoid(2 * mean_vote)).drop("_x")
 

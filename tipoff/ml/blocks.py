@@ -118,11 +118,6 @@ class Blocks:
             self._partitions = partitions
 
 
-def feature_array(columns: Iterable[str]) -> Column:
-    """Numeric columns as one array of doubles."""
-    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})")
-
-
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a matrix with one row per list."""
     if isinstance(lists, pa.ChunkedArray):

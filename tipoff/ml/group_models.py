@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipoff.ml.blocks import Block, Blocks, as_matrix, feature_array
+from tipoff.functions.arrays import feature_array
+from tipoff.ml.blocks import Block, Blocks, as_matrix
 from tipoff.ml.logistic import fit_logistic_rules
 from tipoff.ml.row_sets import RowSet, all_rows, keys_equal
 from tipoff.ml.rule_auc import pairs_won, rule_aucs

@@ -12,6 +12,7 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipoff.functions.arrays import literal_array
 from tipoff.ml.blocks import Blocks
 from tipoff.ml.moments import ClassMoments, Moments, Scaling, class_moments
 from tipoff.ml.row_sets import all_rows
@@ -86,13 +87,11 @@ class LinearModel(Stage, Model):
         return DenseVector(shares(np.abs(self["coefficients"]) * self["deviations"]))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms = (
-            f"(_x[{index}] - ({centre!r}D)) * ({coefficient!r}D)"
-            for index, (centre, coefficient) in enumerate(zip(self["centre"], self["coefficients"]))
-        )
-        log_odds = F.expr(" + ".join(terms)) + self["intercept"]
-        unpacked = dataset.withColumn("_x", vector_to_array(self.getFeaturesCol()))
-        return self._with_probability(unpacked, sigmoid(log_odds)).drop("_x")
+        centre, coefficients = literal_array(self["centre"]), literal_array(self["coefficients"])
+        features = vector_to_array(self.getFeaturesCol())
+        terms = F.transform(features, lambda value, i: (value - centre[i]) * coefficients[i])
+        log_odds = F.aggregate(terms, F.lit(self["intercept"]), lambda total, term: total + term)
+        return self._with_probability(dataset, sigmoid(log_odds))
 
 
 class LinearDiscriminant(Stage, Estimator):

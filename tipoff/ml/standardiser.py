@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tipoff.functions.arrays import literal_array
 from tipoff.ml.stages import FEATURE_VECTOR, Stage, param
 
 
@@ -22,9 +23,10 @@ class StandardiserModel(Stage, Model):
     factor = param("factor", "1 / the sample standard deviation, or 0 for a constant feature")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        figures = enumerate(zip(self["origin"], self["offset"], self["factor"]))
-        terms = (f"(_x[{i}] - ({a!r}D) - ({b!r}D)) * {factor!r}D" for i, (a, b, factor) in figures)
-        return _rewrite_vector(dataset, self.getFeaturesCol(), terms)
+        origin, offset, factor = (literal_array(self[p]) for p in ("origin", "offset", "factor"))
+        name = self.getFeaturesCol()
+        scaled = _map_vector(name, lambda value, i: (value - origin[i] - offset[i]) * factor[i])
+        return dataset.withColumn(name, scaled)
 
 
 class Standardiser(Stage, Estimator):
@@ -37,9 +39,9 @@ class Standardiser(Stage, Estimator):
     def _fit(self, dataset: DataFrame) -> StandardiserModel:
         features = self.getFeaturesCol()
         origin = dataset.select(Summarizer.min(F.col(features))).first()[0].toArray().tolist()
-        terms = (f"_x[{index}] - ({least!r}D)" for index, least in enumerate(origin))
-        summary = Summarizer.metrics("mean", "std").summary(F.col(features))
-        means, deviations = _rewrite_vector(dataset, features, terms).select(summary).first()[0]
+        shifted = _map_vector(features, lambda value, i: value - literal_array(origin)[i])
+        summary = Summarizer.metrics("mean", "std").summary(shifted)
+        means, deviations = dataset.select(summary).first()[0]
         factor = [1 / spread if spread else 0.0 for spread in deviations.toArray().tolist()]
         model = StandardiserModel(origin=origin, offset=means.toArray().tolist(), factor=factor)
         return self._copyValues(model)
@@ -51,7 +53,5 @@ def feature_stages(features: Sequence[str], standardise: bool) -> list[Transform
     return [assembler, Standardiser()] if standardise else [assembler]
 
 
-def _rewrite_vector(rows: DataFrame, vector: str, terms: Iterable[str]) -> DataFrame:
-    """Replace a vector column by SQL ``terms`` over its elements ``_x[i]``."""
-    rewritten = array_to_vector(F.expr(f"array({', '.join(terms)})"))
-    return rows.withColumn("_x", vector_to_array(vector)).withColumn(vector, rewritten).drop("_x")
+def _map_vector(vector: str, change: Callable[[Column, Column], Column]) -> Column:
+    return array_to_vector(F.transform(vector_to_array(vector), change))

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tipoff.functions.arrays import literal_array
 from tipoff.operators.joins import lookup_join
 from tipoff.operators.ordering import totals_before
 from tipoff.operators.roc import COUNTS, add_up_counts, auc_from_counts, with_counts_above
@@ -28,8 +29,8 @@ PARTITIONS_PER_SUMMARY = 256
 
 def summarise(rows: DataFrame, by: Sequence[str | Column], value: str) -> DataFrame:
     """One or more rows per group, each with a number of ``cases`` and their ``quantiles``."""
-    midpoints = ", ".join(f"{(index + 0.5) / QUANTILES}D" for index in range(QUANTILES))
-    quantiles = F.percentile_approx(value, F.expr(f"array({midpoints})"), ACCURACY)
+    midpoints = literal_array((index + 0.5) / QUANTILES for index in range(QUANTILES))
+    quantiles = F.percentile_approx(value, midpoints, ACCURACY)
     return (
         rows.withColumn("_part", F.floor(F.spark_partition_id() / PARTITIONS_PER_SUMMARY))
         .groupBy(*by, "_part")

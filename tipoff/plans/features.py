@@ -31,7 +31,7 @@ from tipoff.plans.loads import (
     clean_standings,
     clean_teams,
 )
-from tipoff.schemas import AWAY, GAME_DATE, LABEL, ROW_NO
+from tipoff.schemas import AWAY, GAME_DATE, LABEL, ROW_NO, SIDES
 from tipoff.sources.inputs import read_input
 from tipoff.sources.scratch import materialize
 
@@ -56,6 +56,14 @@ FEATURE_FAMILIES = {
 FEATURES = tuple(name for family in FEATURE_FAMILIES.values() for name in family)
 # Ids stay integers in feature tables, so that they still join exactly. All else is double.
 ID_FEATURES = ("game_id", "home_team_id", "visitor_team_id", "team_id_away")
+# All features are finite exactly if these are. A difference is finite only if both its means are,
+# the calendar features are null together, and the rest are whole numbers from complete rows.
+FALLIBLE_FEATURES = (
+    *(f"w_pct{side.suffix}" for side in SIDES),
+    "weekday",
+    *HISTORY.difference,
+    *RECENT.difference,
+)
 
 _RECENT_MEANS = tuple(f"{mean}_recent" for mean in MEANS)
 
@@ -77,9 +85,9 @@ class Exports:
 
 
 def matched_games(games: DataFrame, teams: DataFrame, ranking: DataFrame) -> DataFrame:
-    """The clean games whose two teams are known and have earlier standings, with those attached."""
+    """The clean games between known, already ranked teams, with all features but the means."""
     context = _context_by_day(games, clean_teams(teams), clean_standings(ranking))
-    return attach_to_both_teams(clean_games(games), context, GAME_DATE, "inner")
+    return _match(clean_games(games), context, GAME_DATE)
 
 
 def games_with_features(exports: Exports) -> DataFrame:
@@ -96,7 +104,7 @@ def games_with_positional_features(exports: Exports) -> DataFrame:
     """``games_with_features`` with repeated games kept and standings matched by row position."""
     games = drop_incomplete(exports.games).drop(*UNUSED_GAME_COLUMNS)
     games = attach_standings_by_position(games, exports.ranking, "inner")
-    matched = materialize(attach_to_both_teams(games, clean_teams(exports.teams), how="inner"))
+    matched = materialize(_match(games, clean_teams(exports.teams)))
     return _add_features(matched, _team_form(matched, drop_incomplete(exports.games_recent)))
 
 
@@ -105,11 +113,6 @@ def feature_table(games: DataFrame) -> DataFrame:
     return games.selectExpr(ROW_NO, *_typed_features(), LABEL)
 
 
-def with_calendar(games: DataFrame) -> DataFrame:
-    """Add the calendar features of the game day."""
-    return games.withColumns(calendar_columns(serial_to_date(F.col(GAME_DATE))))
-
-
 @dataclass(frozen=True)
 class LeagueHistory:
     """What the exports say about each team. Played and planned games are described from it."""
@@ -134,16 +137,24 @@ class LeagueHistory:
         """The ``FEATURES`` of the complete planned games whose teams are known and ranked."""
         context = _context_by_day(planned, self.teams, self.standings)
         games = planned.withColumn(AWAY.box_score_key, F.col(AWAY.team_key))
-        matched = attach_to_both_teams(games, context, GAME_DATE, "inner")
+        matched = _match(games, context, GAME_DATE)
         return _add_features(matched, self.form).selectExpr(*_typed_features())
 
 
 def _context_by_day(games: DataFrame, teams: DataFrame, standings: DataFrame) -> DataFrame:
     """Record and attributes per team and game day.
 
-    Joining attributes here, where a team has one row a day, spares the games two shuffles.
+    Joining attributes here, where a team has one row a day, spares the games two shuffles. The
+    result is about as long as the games, which the planner cannot see, so it is never broadcast.
     """
-    return records_by_day(games, standings).drop("standingsdate").join(teams, "team_id")
+    records = records_by_day(games, standings).drop("standingsdate")
+    return records.join(teams, "team_id").hint("merge")
+
+
+def _match(games: DataFrame, lookup: DataFrame, time: str | None = None) -> DataFrame:
+    """The games whose two teams are in ``lookup``, with its columns and the calendar features."""
+    matched = attach_to_both_teams(games, lookup, time, "inner")
+    return matched.withColumns(calendar_columns(serial_to_date(F.col(GAME_DATE))))
 
 
 def _team_form(matched: DataFrame, recent_games: DataFrame) -> DataFrame:
@@ -156,7 +167,7 @@ def _team_form(matched: DataFrame, recent_games: DataFrame) -> DataFrame:
 
 def _add_features(matched: DataFrame, form: DataFrame) -> DataFrame:
     games = attach_sides(matched, form)
-    return with_calendar(name_means(name_means(games, HISTORY), RECENT, _RECENT_MEANS))
+    return name_means(name_means(games, HISTORY), RECENT, _RECENT_MEANS)
 
 
 def _typed_features() -> list[str]:

@@ -24,7 +24,7 @@ from tipoff.operators.splits import (
     split_in_order,
     train_rows,
 )
-from tipoff.plans.features import FEATURES, matchup_features
+from tipoff.plans.features import FALLIBLE_FEATURES, FEATURES, matchup_features
 from tipoff.plans.loads import clean_games
 from tipoff.schemas import GAME_DATE, LABEL, ROW_NO
 from tipoff.sources.folders import Folder
@@ -38,7 +38,7 @@ logger = logging.getLogger(__name__)
 TIME_ORDER = (GAME_DATE, "game_id", ROW_NO)
 
 
-def usable_rows(games: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def usable_rows(games: DataFrame, features: Sequence[str] = FALLIBLE_FEATURES) -> DataFrame:
     """The games that a model can learn from: finite ``features`` and a label of 0 or 1."""
     return games.where(all_finite(features) & F.col(LABEL).isin(0, 1))
 

@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.ml.blocks import Blocks, feature_array
+from tipoff.functions.arrays import feature_array
+from tipoff.ml.blocks import Blocks
 from tipoff.ml.moments import Moments
 from tipoff.operators.roc import add_up_counts, area_under_roc, auc_from_counts, count_by_score
 from tipoff.operators.splits import SPLIT, train_rows
