@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
-from pyspark.sql.pandas.functions import ArrowUDFType, arrow_udf
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
@@ -36,13 +36,14 @@ def slice_function(
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
-    def apply(batches):
+    @F.arrow_udf(data_type)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            columns = batch if isinstance(batch, tuple) else (batch,)
+            columns = batch.flatten()
             for rows in slices(columns[0]):
                 yield pa.array(compute(*(c[rows].to_pylist() for c in columns)), arrow_type)
 
-    return arrow_udf(apply, data_type, ArrowUDFType.SCALAR_ITER)
+    return lambda *columns: apply(F.struct(*(c.alias(f"_{i}") for i, c in enumerate(columns))))
 
 
 def row_function(spark: SparkSession, compute: Callable, returns: str) -> Callable[..., Column]:

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import logging
+import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipoff.llm import quality_rules
+from tipoff.llm import bpe, importance, quality_rules
+from tipoff.llm.decontamination import flag_contaminated
+from tipoff.llm.frames import lookup_table
+from tipoff.llm.html_extraction import extract_main_text
+from tipoff.llm.language_id import fit_language_model, identify_languages
 from tipoff.llm.line_dedup import drop_repeated_lines
 from tipoff.llm.pseudonyms import pseudonymise
 from tipoff.llm.simhash import near_duplicate_classes
+from tipoff.llm.substring_dedup import remove_repeated_passages
 from tipoff.sources.folders import Folder
 from tipoff.sources.scratch import materialize
 
@@ -18,6 +24,8 @@ logger = logging.getLogger(__name__)
 
 LINE_DEDUP = {"min_chars": 40, "min_documents": 5, "keep": "last"}
 SIMHASH = {"shingle_words": 3, "max_distance": 2}
+PASSAGE_WORDS = 35
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 PSEUDONYM_KEY_SETTING = "spark.tipoff.pseudonyms.secret"
 _EXAMPLE_KEY = "a public example key"
@@ -28,6 +36,16 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet((Folder(spark, str(data_dir)) / f"{table}.parquet").path)
 
 
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """The production vocabulary, in the given folder or else in ``$TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the fifth that the language model never learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+
+
 def line_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many widely shared lines each document loses, and a digest of what it keeps."""
     rewritten = drop_repeated_lines(read_table(spark, data_dir, "documents"), **LINE_DEDUP)
@@ -36,6 +54,15 @@ def line_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, from a model that has not seen the held-out ones."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_language_model(docs.where(~is_held_out()))
+    return identify_languages(docs, model).select(
+        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score"
+    )
+
+
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with its personal data replaced, under the key in ``PSEUDONYM_KEY_SETTING``."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
@@ -46,6 +73,20 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewritten.select("doc_id", "text", "n_replaced", kinds.alias("kinds"))
 
 
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight, and whether it is drawn.
+
+    The target is the documents labelled good and not toxic. The sample is as large a share of the
+    corpus as is labelled good among the labels, or all of it if there are none.
+    """
+    docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
+    is_exemplary = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    exemplary = lookup_table(labels.where(is_exemplary).select("doc_id").distinct())
+    log_ratios = importance.fit_log_ratios(docs.join(exemplary, "doc_id", "left_semi"), docs)
+    good_share = labels.agg(F.avg((F.col("quality") == 1).cast("int"))).first()[0]
+    return importance.resample(docs, log_ratios, 1.0 if good_share is None else good_share)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements, failure bits and verdict under the standard policy."""
     return quality_rules.apply_policy(_stored_ledger(spark, data_dir)).select(
@@ -67,11 +108,48 @@ def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.ablations(_stored_ledger(spark, data_dir))
 
 
+def substring_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeated passages, and a digest of the others."""
+    rewritten = remove_repeated_passages(read_table(spark, data_dir, "documents"), PASSAGE_WORDS)
+    kept_words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
+    return rewritten.select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id among its near duplicates."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"), **SIMHASH)
 
 
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of the text they decode to."""
+    path = tokenizer_path(tokenizer_dir)
+    encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), path)
+    return bpe.decode_documents(encoded, path).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, how many, and how closely."""
+    docs, benchmark = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark).select(
+        "doc_id", "contaminated", F.size("item_ids").cast("long").alias("n_items"), "edit_distance"
+    )
+
+
 def _stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return materialize(quality_rules.build_ledger(docs))
