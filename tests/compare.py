@@ -11,8 +11,6 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from tipoff.schemas import INPUT_SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run ``sql`` in DuckDB, with each Parquet table of ``data_dir`` as a view.
@@ -21,10 +19,9 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     skip ``isnan`` filters.
     """
     with duckdb.connect() as connection:
-        for table in INPUT_SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                connection.register(table, pq.read_table(path))
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.register(path.stem, pq.read_table(path))
         return pa.table(connection.sql(sql))
 
 
