@@ -147,3 +147,28 @@ def adaboost(x: np.ndarray, y: np.ndarray, stumps: int) -> tuple[np.ndarray, np.
             total[side] += vote
             weights[side] *= np.exp(np.where(y[side] == 1, -vote, vote))
     return sigmoid(2 * total / stumps), uses / stumps
+
+
+def newton_tree(x: np.ndarray, slope: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
+    """Each training row's leaf value in a regression tree with an L2 penalty of 1."""
+
+    def decrease(rows: np.ndarray | slice) -> float:
+        return slope[rows].sum() ** 2 / (curvature[rows].sum() + 1)
+
+    values = np.full(len(x), -slope.sum() / (curvature.sum() + 1))
+    cuts = [column <= threshold for column in x.T for threshold in np.unique(column)[:-1]]
+    if depth and cuts:
+        low = max(cuts, key=lambda cut: decrease(cut) + decrease(~cut))
+        if decrease(low) + decrease(~low) > decrease(slice(None)):
+            for side in (low, ~low):
+                values[side] = newton_tree(x[side], slope[side], curvature[side], depth - 1)
+    return values
+
+
+def boosted_trees(x: np.ndarray, y: np.ndarray, trees: int, depth: int) -> np.ndarray:
+    """Each training row's probability after so many steps of size 0.3."""
+    total = np.zeros(len(y))
+    for _ in range(trees):
+        chance = sigmoid(total)
+        total += 0.3 * newton_tree(x, chance - y, chance * (1 - chance), depth)
+    return sigmoid(total)

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.examples import as_table, chances, feature_names, noisy_problem
+from tipoff.ml.blocks import Block
 from tipoff.ml.catalog import (
     CLASSIFIER_NAMES,
     Classifier,
@@ -10,6 +11,7 @@ from tipoff.ml.catalog import (
     model_features,
     predict_where_possible,
 )
+from tipoff.ml.perceptron import loss_and_gradients
 from tipoff.ml.stages import LabelError
 from tipoff.sources.outputs import load_model, save_model
 
@@ -44,13 +46,35 @@ def test_training_rows_with_one_label(spark, name):
             Classifier(name).fit(rows, feature_names(x))
 
 
-def test_a_seeded_network_does_not_depend_on_the_input_partitioning(spark):
-    x, y = noisy_problem(200, 3)
+@pytest.mark.parametrize(
+    ("name", "settings", "tolerance"),
+    [
+        ("decision_tree", {}, 0),
+        ("boosted_trees", {"maxIter": 12}, 0),
+        ("adaboost", {}, 1e-9),
+        ("mlp", {}, 1e-9),
+        ("svc", {}, 1e-4),
+    ],
+)
+def test_models_do_not_depend_on_the_partitioning(spark, name, settings, tolerance):
+    x, y = noisy_problem(12_000, 3)
+    pipeline = Classifier(name).pipeline(feature_names(x))
+    overrides = {pipeline.getStages()[-1].getParam(key): value for key, value in settings.items()}
     first, second = (
-        chances(Classifier("mlp").fit(rows, feature_names(x)), rows)
+        chances(pipeline.fit(rows, overrides), rows)
         for rows in (as_table(spark, x, y, 2), as_table(spark, x, y, 7))
     )
-    assert first == pytest.approx(second, abs=1e-4)
+    assert np.abs(first - second).max() <= tolerance
+
+
+def test_network_gradients_equal_finite_differences():
+    rng, block = np.random.default_rng(0), Block(*noisy_problem(30, 3), keys=None)
+    weights = [rng.normal(size=shape) for shape in ((3, 4), 4, 4, 1)]
+    for index, array in enumerate(weights):
+        before, *gradients = loss_and_gradients(weights, block)
+        array.flat[-1] += 1e-7
+        slope = (loss_and_gradients(weights, block)[0] - before) / 1e-7
+        assert slope == pytest.approx(gradients[index].flat[-1], rel=1e-4)
 
 
 def test_an_unknown_name_is_refused():

@@ -3,8 +3,13 @@ import pytest
 
 from tests import brute_force
 from tests.examples import as_vectors, chances
+from tipoff.ml.catalog import Classifier
 from tipoff.ml.kernel_svm import FourierMap, KernelSVC
 from tipoff.ml.stages import LabelError
+from tipoff.operators.splits import train_rows
+from tipoff.plans.classifiers import score_holdout
+from tipoff.plans.features import FEATURES
+from tipoff.plans.holdout import split_features
 
 
 def ring(rows):
@@ -15,7 +20,7 @@ def ring(rows):
 
 def test_fourier_features_estimate_the_radial_kernel():
     x, _ = ring(20)
-    mapped = FourierMap(width=2, components=20_000, gamma=0.3, seed=0)(x)
+    mapped = FourierMap(np.zeros(2), components=20_000, gamma=0.3, seed=0)(x)
     kernel = np.exp(-0.3 * ((x[:, None] - x) ** 2).sum(axis=2))
     assert mapped @ mapped.T == pytest.approx(kernel, abs=0.03)
 
@@ -36,3 +41,17 @@ def test_nu_may_not_exceed_twice_the_rarer_share(spark):
     x, _ = ring(100)
     with pytest.raises(LabelError, match="exceeds twice"):
         KernelSVC(nu=0.5).fit(as_vectors(spark, x, (np.arange(100) < 24).astype(int)))
+
+
+def test_half_of_the_training_games_lie_on_or_inside_the_margin(spark, sample_dir):
+    split = split_features(spark, sample_dir)
+    model = Classifier("nu_svc").fit(train_rows(split), FEATURES)
+    scores = score_holdout(model, split).toPandas()
+    assert model.stages[-1]["marginShare"] == pytest.approx(0.5, abs=0.01)
+    assert brute_force.auc(scores.probability.to_numpy(), scores.home_team_wins.to_numpy()) >= 0.63
+
+
+def test_a_share_that_is_out_of_reach_is_reported(spark, caplog):
+    x, _ = ring(600)
+    model = KernelSVC(nu=0.2, components=16).fit(as_vectors(spark, x, np.arange(600) % 2))
+    assert model["marginShare"] > 0.5 and "nearest to nu = 0.2" in caplog.text

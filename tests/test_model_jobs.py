@@ -3,14 +3,17 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import run_sql
-from tipoff.ml.catalog import model_features
+from tipoff.ml.catalog import CLASSIFIER_NAMES, model_features
+from tipoff.ml.tasks import run_concurrently
 from tipoff.plans import classifiers, feature_search, forecasts, screening, studies
 from tipoff.plans.features import FEATURE_FAMILIES, FEATURES, HISTORY
 from tipoff.plans.features_sql import MATCHUP_FEATURES, UPCOMING_FEATURES
 from tipoff.plans.forecasts_sql import ROC_AUC
+from tipoff.plans.holdout import split_features
 from tipoff.plans.scoring import PLANNED_GAME, score_upcoming_games
 from tipoff.plans.team_form_sql import POINT_IN_TIME_MEANS, TRAIN_ONLY_MEANS
 from tipoff.sources.folders import Folder
@@ -47,6 +50,28 @@ def test_linear_classifiers(spark, league_dir, train, test, job, learn):
     assert scores.probability.tolist() == pytest.approx(expected, abs=1e-6)
 
 
+def test_every_classifier_scores_each_test_game_without_seeing_its_label(
+    spark, league_dir, test, monkeypatch
+):
+    split = split_features(spark, league_dir)
+    flip = F.expr("if(split_name = 'test', 1 - home_team_wins, home_team_wins)")
+    splits = {"true": split, "flipped": split.withColumn("home_team_wins", flip)}
+    monkeypatch.setattr(classifiers, "split_features", lambda _, version: splits[version])
+
+    def run(case):
+        scores = getattr(classifiers, f"clf_{case[0]}")(spark, case[1]).drop("chosen_c")
+        assert [kind for _, kind in scores.dtypes] == ["bigint", "bigint", "int", "double"]
+        return scores.toPandas().sort_values("row_no")
+
+    cases = [(name, version) for name in reversed(CLASSIFIER_NAMES) for version in splits]
+    results = dict(zip(cases, run_concurrently(spark, run, cases)))
+    for name in CLASSIFIER_NAMES:
+        true, flipped = (results[name, version] for version in splits)
+        assert true.row_no.tolist() == test.row_no.tolist(), name
+        assert true.probability.between(0, 1).all() and true.probability.nunique() > 1, name
+        assert true.probability.tolist() == pytest.approx(flipped.probability.tolist()), name
+
+
 def test_nearest_games_and_their_vote(spark, league_dir, train, test):
     (x, y), ids = arrays(train), train.row_no.to_numpy()
     scale = brute_force.standardiser(x)

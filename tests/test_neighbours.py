@@ -2,9 +2,14 @@ import numpy as np
 import pytest
 
 from tests import brute_force
+from tests.compare import run_sql
 from tests.examples import as_vectors, chances, noisy_problem
 from tipoff.ml import neighbours
+from tipoff.ml.catalog import Classifier
 from tipoff.ml.neighbours import NearestNeighbours
+from tipoff.ml.shard_search import Shard
+from tipoff.plans.features import FEATURES
+from tipoff.plans.holdout_sql import SPLIT_FEATURES
 
 
 def clustered(rows, seed):
@@ -56,3 +61,23 @@ def test_approximate_search_reaches_its_recall_on_unstructured_rows(spark):
     assert found.groupby("id").neighbour_id.nunique().tolist() == [5] * 3000
     assert found.distance.tolist() == pytest.approx(true_distances)
     assert 0.93 < (true_distances <= fifth[found.id] + 1e-12).mean() < 1
+
+
+@pytest.mark.parametrize("problem", [clustered, on_a_grid, far_from_zero])
+@pytest.mark.parametrize("group_features", [[0], [0, 2]])
+def test_grouping_rows_changes_no_neighbour_and_no_tie(problem, group_features):
+    (x, _), (queries, _) = problem(600, 1), problem(150, 2)
+    ids = np.random.default_rng(0).permutation(600)
+    _, rows, _ = Shard(x, ids, 5, group_features).nearest(queries)
+    assert rows.tolist() == [row for query in queries for row in brute_force.nearest(x, ids, query)[0]]
+
+
+def test_few_training_games_are_compared_with_each_test_game(sample_dir):
+    games = run_sql(SPLIT_FEATURES, sample_dir).to_pandas()
+    x, is_train = games[list(FEATURES)].to_numpy(float), (games.split_name == "train").to_numpy()
+    x, ids = brute_force.standardiser(x[is_train])(x), games.row_no.to_numpy()[is_train]
+    train, queries = x[is_train], x[~is_train][::10]
+    shard = Shard(train, ids, 5, Classifier("knn").estimator(FEATURES)["groupFeatures"])
+    _, rows, _ = shard.nearest(queries)
+    assert rows.tolist() == [r for query in queries for r in brute_force.nearest(train, ids, query)[0]]
+    assert shard.compared < 0.05 * len(train) * len(queries)

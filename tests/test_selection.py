@@ -1,10 +1,12 @@
+from functools import partial
+
 import numpy as np
 import pytest
 
 from tests import brute_force
 from tests.examples import as_table, feature_names, noisy_problem, with_odd_features
-from tipoff.ml import selection
-from tipoff.ml.catalog import Classifier
+from tipoff.ml import selection, subset_scores
+from tipoff.ml.catalog import ESTIMATORS, Classifier
 from tipoff.ml.selection import Search, Step, forward_search, next_step
 from tipoff.ml.stages import LabelError
 from tipoff.ml.subset_scores import RefitScorer, Trials, subset_scorer
@@ -46,8 +48,23 @@ def test_candidates_that_separate_the_labels_still_converge(spark, folder):
     assert added[0] == 1 and scores.min() == 1
 
 
-@pytest.mark.parametrize("name", ["logistic_cv", "adaboost"])
-def test_refitting_gives_the_scores_of_the_shared_passes(spark, name):
+@pytest.mark.parametrize(
+    ("name", "settings", "can_broadcast"),
+    [
+        ("logistic_cv", {}, False),
+        ("adaboost", {}, False),
+        ("adaboost", {}, True),
+        ("decision_tree", {}, True),
+        ("random_forest", {"numTrees": 3}, True),
+        ("boosted_trees", {"maxIter": 11, "maxDepth": 2}, True),
+    ],
+)
+def test_refitting_gives_the_scores_of_the_shared_passes(
+    spark, monkeypatch, name, settings, can_broadcast
+):
+    monkeypatch.setitem(ESTIMATORS, name, partial(ESTIMATORS[name], **settings))
+    if not can_broadcast:
+        monkeypatch.setattr(subset_scores, "MAX_BROADCAST_BYTES", 0)
     x, y = noisy_problem(400, 3)
     arguments = folds_of(spark, x, y), feature_names(x), Classifier(name)
     with subset_scorer(*arguments) as scorer:

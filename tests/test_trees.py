@@ -1,3 +1,6 @@
+from functools import reduce
+from operator import add
+
 import numpy as np
 import pytest
 
@@ -5,6 +8,8 @@ from tests import brute_force
 from tests.examples import as_vectors, chances, noisy_problem
 from tipoff.ml import forest
 from tipoff.ml.adaboost import AdaBoost
+from tipoff.ml.binning import BINS, ValueRanges
+from tipoff.ml.boosting import BoostedTrees
 from tipoff.ml.forest import Forest
 
 
@@ -59,13 +64,15 @@ def test_a_forest_does_not_depend_on_how_its_work_is_cut(spark, monkeypatch, ran
     cut_up = fit(5, subtreeRows=150)
     assert cut_up["groveSizes"] == [2, 1]
     assert chances(cut_up, test).tolist() == expected
+    monkeypatch.setattr(forest, "MAX_BROADCAST_BYTES", 0)
+    assert chances(cut_up, test).tolist() == expected
     assert cut_up["importances"] == pytest.approx(whole["importances"])
 
 
-@pytest.mark.parametrize("estimator", [Forest, lambda **params: AdaBoost(maxIter=1, **params)])
+@pytest.mark.parametrize("estimator", [Forest(idCol="row_no"), AdaBoost(maxIter=1)])
 def test_constant_features_give_the_share_of_wins(spark, estimator):
     rows = as_vectors(spark, np.ones((8, 2)), np.array([1, 1, 1, 0] * 2))
-    model = estimator(idCol="row_no").fit(rows)
+    model = estimator.fit(rows)
     assert chances(model, rows) == pytest.approx([0.75] * 8)
     assert not model.featureImportances.toArray().any()
 
@@ -73,7 +80,7 @@ def test_constant_features_give_the_share_of_wins(spark, estimator):
 def test_adaboost_equals_boosting_with_stored_weights(spark):
     x, y = coarse_problem(800)
     rows = as_vectors(spark, x, y)
-    model = AdaBoost(idCol="row_no", maxIter=8).fit(rows)
+    model = AdaBoost(maxIter=8).fit(rows)
     expected, importances = brute_force.adaboost(x, y, 8)
     assert chances(model, rows) == pytest.approx(expected)
     assert model.featureImportances.toArray() == pytest.approx(importances)
@@ -82,4 +89,31 @@ def test_adaboost_equals_boosting_with_stored_weights(spark):
 def test_adaboost_stays_finite_when_one_stump_is_perfect(spark):
     y = np.array([0, 0, 1, 1])
     rows = as_vectors(spark, np.arange(4.0)[:, None], y, partitions=1)
-    assert chances(AdaBoost(idCol="row_no").fit(rows), rows) == pytest.approx(y, abs=1e-9)
+    assert chances(AdaBoost().fit(rows), rows) == pytest.approx(y, abs=1e-9)
+
+
+def test_boosted_trees_equal_boosting_with_stored_margins(spark):
+    x, y = coarse_problem(800)
+    rows = as_vectors(spark, x, y)
+    model = BoostedTrees(maxIter=12, maxDepth=3).fit(rows)
+    assert chances(model, rows) == pytest.approx(brute_force.boosted_trees(x, y, 12, 3), abs=1e-5)
+    assert model.featureImportances.toArray().argmax() == 1
+
+
+def test_a_tree_can_split_on_a_rare_flag_and_beside_a_dominant_value(spark):
+    x = np.zeros((400_000, 2))
+    x[:20, 0], x[-4000:, 1] = 1, np.arange(4000) % 100 + 1
+    y = x.any(axis=1).astype(int)
+    model = Forest(idCol="row_no").fit(as_vectors(spark, x, y))
+    some = np.r_[0:40, -4100:-3800]
+    assert chances(model, as_vectors(spark, x[some], y[some])).tolist() == y[some].tolist()
+
+
+@pytest.mark.parametrize("shift", [0, -3, 7.4e9])
+def test_thresholds_are_even_and_do_not_depend_on_how_values_are_cut_up(shift):
+    rng = np.random.default_rng(0)
+    values = np.append(rng.normal(shift, 1, 32_000), 1e15)
+    edges = ValueRanges.of(values).edges()
+    for arranged in (np.sort(values), rng.permutation(values)):
+        assert reduce(add, map(ValueRanges.of, np.array_split(arranged, 23))).edges() == edges
+    assert np.bincount(np.searchsorted(edges, values)) == pytest.approx([1000] * BINS, rel=0.3)

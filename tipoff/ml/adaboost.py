@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.functions.arrays import literal_array
-from tipoff.ml.binning import BINS, bin_edges, to_bins
+from tipoff.ml.binning import BINS, binned_blocks
 from tipoff.ml.blocks import Block, Blocks
 from tipoff.ml.row_sets import RowSet, all_rows
-from tipoff.ml.stages import HasIdCol, Stage, count_labels, param, require_labels, shares, sigmoid
+from tipoff.ml.stages import Stage, param, shares, sigmoid
 
 # How near a leaf's share of label 1 may come to 0 or 1, which keeps its vote finite.
 SHARE_FLOOR = np.finfo(float).eps
@@ -47,7 +47,7 @@ class Ensembles(tuple[Ensemble, ...]):
 
 
 def boost(
-    blocks: Blocks, problems: Sequence[tuple[RowSet, Sequence[int]]], stump_count: int
+    blocks: Blocks | Block, problems: Sequence[tuple[RowSet, Sequence[int]]], stump_count: int
 ) -> list[Ensemble]:
     """An ensemble for each row set and list of binned features; all gain a stump in each pass.
 
@@ -96,17 +96,20 @@ class AdaBoostModel(Stage, Model):
         return self._with_probability(unpacked, sigmoid(2 * mean_vote)).drop("_x")
 
 
-class AdaBoost(Stage, HasIdCol, HasMaxIter, Estimator):
+class AdaBoost(Stage, HasMaxIter, Estimator):
     """Adds ``maxIter`` weighted Gini stumps, each found in one pass."""
 
     defaults = {"maxIter": 50}
 
+    def score_subsets(
+        self, train: Block, test: np.ndarray, subsets: Sequence[Sequence[int]]
+    ) -> np.ndarray:
+        """For each subset of binned features, the test scores of a model fitted on it."""
+        problems = [(all_rows, subset) for subset in subsets]
+        return Ensembles(boost(train, problems, self.getMaxIter())).log_odds(test)
+
     def _fit(self, dataset: DataFrame) -> AdaBoostModel:
-        features, label = self.getFeaturesCol(), self.getLabelCol()
-        counts = count_labels(dataset, label)
-        require_labels(counts)
-        edges = bin_edges(dataset, features, self["idCol"], sum(counts))
-        with Blocks(dataset, features, label, encode=partial(to_bins, edges)) as blocks:
+        with binned_blocks(dataset, self.getFeaturesCol(), self.getLabelCol()) as (edges, blocks):
             (stumps,) = boost(blocks, [(all_rows, range(len(edges)))], self.getMaxIter())
 
         splitting = [stump.feature for stump in stumps if stump.low != stump.high]

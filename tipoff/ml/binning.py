@@ -1,42 +1,112 @@
-"""Candidate thresholds for trees: each feature is cut into at most ``BINS`` bins."""
+"""Candidate thresholds for trees: each feature is cut into at most ``BINS`` bins.
+
+Thresholds come from a summary of every row. The summary of a union does not depend on how it was
+cut up, so neither do the thresholds.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from tipoff.ml.blocks import Block, Blocks
+from tipoff.ml.parcels import run_starts
+from tipoff.ml.row_sets import RowSet, all_rows, members
+from tipoff.ml.stages import require_labels
 
 BINS = 32
-SAMPLE_ROWS = 10_000
+SUMMARY_RANGES = 1_024
 
+Edges = list[list[float]]
 
-def bin_edges(rows: DataFrame, features: str, id_column: str, count: int) -> list[list[float]]:
-    """Per feature, thresholds halfway between its quantiles, or its values if it has few.
 
-    They come from about ``SAMPLE_ROWS`` of the ``count`` rows, picked by a hash of their id so
-    that partitioning does not matter. Values that differ only by rounding count as one.
+@dataclass(frozen=True)
+class ValueRanges:
+    """The least value, greatest value and count of each occupied range of one feature.
+
+    A range holds the doubles that agree in all but their last ``ignored_bits``, which are as few
+    as leave ``SUMMARY_RANGES`` ranges. A feature with fewer values is thus counted exactly.
     """
-    rank = f"int((bin + 0.5) * size(sample) / {BINS})"
-    quantiles = f"transform(sequence(0, {BINS - 1}), bin -> sample[{rank}])"
-    centres = (
-        rows.where(F.pmod(F.xxhash64(id_column), F.lit(count)) < SAMPLE_ROWS)
-        .select(F.posexplode(vector_to_array(features)).alias("feature", "value"))
-        .groupBy("feature")
-        .agg(F.sort_array(F.collect_list("value")).alias("sample"))
-        .withColumn("distinct_values", F.array_distinct("sample"))
-        .selectExpr("feature", f"if(size(distinct_values) > {BINS}, {quantiles}, distinct_values)")
-        .collect()
+
+    lows: np.ndarray
+    highs: np.ndarray
+    counts: np.ndarray
+    ignored_bits: int
+
+    @classmethod
+    def of(cls, values: np.ndarray) -> ValueRanges:
+        """The summary of some finite values."""
+        distinct, counts = np.unique(values + 0.0, return_counts=True)
+        return cls._joined(distinct, distinct, counts, 0)
+
+    def __add__(self, other: ValueRanges) -> ValueRanges:
+        lows = np.append(self.lows, other.lows)
+        order = lows.argsort()
+        highs, counts = np.append(self.highs, other.highs), np.append(self.counts, other.counts)
+        ignored_bits = max(self.ignored_bits, other.ignored_bits)
+        return self._joined(lows[order], highs[order], counts[order], ignored_bits)
+
+    def edges(self) -> list[float]:
+        """Thresholds between all values if they are few, else at even shares of the rows.
+
+        A dominant value gets a bin to itself, and the other bins share the remaining rows. Values
+        that differ only by rounding count as one.
+        """
+        gaps, sizes = self.lows[1:] - self.highs[:-1], np.abs(self.lows)
+        is_real = gaps > 1e-12 * np.maximum(sizes[1:], np.median(sizes))
+        midpoints = (self.highs[:-1] + gaps / 2)[is_real]
+        if len(midpoints) < BINS:
+            return midpoints.tolist()
+        counts = np.add.reduceat(self.counts, np.flatnonzero(np.append(True, is_real)))
+        dominant = counts * BINS > 2 * counts.sum()
+        beside = np.flatnonzero(dominant[:-1] | dominant[1:])
+        others, parts = np.cumsum(counts * ~dominant), BINS - len(beside)
+        even = others.searchsorted(others[-1] * np.arange(1, parts) / parts)
+        return midpoints[np.union1d(beside, np.minimum(even, len(midpoints) - 1))].tolist()
+
+    @classmethod
+    def _joined(
+        cls, lows: np.ndarray, highs: np.ndarray, counts: np.ndarray, ignored_bits: int
+    ) -> ValueRanges:
+        bits = lows.view(np.uint64)
+        if len(bits) > SUMMARY_RANGES:
+            widest_closed_gap = np.sort(bits[1:] ^ bits[:-1])[-SUMMARY_RANGES]
+            ignored_bits = max(ignored_bits, int(widest_closed_gap).bit_length())
+        starts = run_starts(bits >> np.uint64(ignored_bits))
+        highs, counts = np.maximum.reduceat(highs, starts), np.add.reduceat(counts, starts)
+        return cls(lows[starts], highs, counts, ignored_bits)
+
+
+def bin_edges(rows: Blocks, row_sets: Sequence[RowSet] = (all_rows,)) -> list[Edges]:
+    """For each non-empty row set, the thresholds of every feature, from one pass."""
+    summaries = rows.total(
+        lambda block: {
+            index: tuple(map(ValueRanges.of, part.features.T))
+            for index, part in members(block, row_sets)
+        }
     )
-    return [_midpoints(np.array(values)) for _, values in sorted(centres)]
+    return [[ranges.edges() for ranges in summaries[index]] for index in range(len(row_sets))]
+
+
+@contextmanager
+def binned_blocks(
+    rows: DataFrame, features: str, label: str, key: str | None = None
+) -> Iterator[tuple[Edges, Blocks]]:
+    """The thresholds of training rows, which need both labels, and the rows as bin numbers."""
 
+    def encode(block: Block) -> Block:
+        return block._replace(features=to_bins(edges, block.features))
 
-def _midpoints(centres: np.ndarray) -> list[float]:
-    gaps, sizes = np.diff(centres), np.abs(centres)
-    is_real = gaps > 1e-12 * np.maximum(sizes[1:], np.median(sizes))
-    return (centres[:-1] + gaps / 2)[is_real].tolist()
+    with Blocks(rows, features, label, key) as raw:
+        require_labels(raw.label_counts)
+        (edges,) = bin_edges(raw)
+        binned = raw.mapped(encode, together=8)
+    with binned:
+        yield edges, binned
 
 
 def to_bins(edges: Sequence[Sequence[float]], features: np.ndarray) -> np.ndarray:

@@ -7,10 +7,11 @@ from its lineage like any cached partition.
 
 from __future__ import annotations
 
+import copy
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from contextlib import AbstractContextManager, nullcontext
 from itertools import islice
 from typing import Any, NamedTuple
 
@@ -20,11 +21,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipoff.ml.tasks import ship_package
+from tipoff.ml.tasks import settle_worker, ship_package
 
 BLOCK_BYTES = 512 * 1024
 # The most partial sums that one task, or the caller, has to add up.
-FAN_IN = 64
+FAN_IN = 16
+
+_PACKED = "data binary, n bigint, width bigint, positives bigint"
 
 
 class Block(NamedTuple):
@@ -42,12 +45,15 @@ class Block(NamedTuple):
         """As ``Blocks.total``, so that a group small enough for one task is fitted the same way."""
         return measure(self)
 
+    def mapped(self, change: Callable[[Block], Block]) -> AbstractContextManager[Block]:
+        """As ``Blocks.mapped``."""
+        return nullcontext(change(self))
+
 
 class Blocks:
     """The cached blocks of a DataFrame. Use it in a ``with`` statement to release them.
 
-    ``features`` names a vector column or is an array expression. ``encode`` can replace each
-    feature matrix before it is cached, for example by its bin numbers.
+    ``features`` names a vector column or is an array expression.
     """
 
     def __init__(
@@ -56,15 +62,13 @@ class Blocks:
         features: str | Column,
         label: str | None = None,
         key: str | None = None,
-        encode: Callable[[np.ndarray], np.ndarray] = np.asarray,
     ):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
-                whole = Block(encode(as_matrix(batch[0])), batch[1].to_numpy(), batch[2].to_numpy())
+                whole = Block(as_matrix(batch[0]), batch[1].to_numpy(), batch[2].to_numpy())
                 step = math.ceil(len(batch) / math.ceil(whole.features.nbytes / BLOCK_BYTES))
                 for start in range(0, len(batch), step):
-                    block = whole.take(slice(start, start + step))
-                    yield pa.record_batch({"data": [pickle.dumps(block)], "n": [len(block.keys)]})
+                    yield _packed(whole.take(slice(start, start + step)))
 
         self.spark = rows.sparkSession
         ship_package(self.spark)
@@ -73,12 +77,21 @@ class Blocks:
             (F.col(label) if label else F.lit(0)).cast("tinyint").alias("label"),
             (F.col(key) if key else F.lit(0)).cast("bigint").alias("key"),
         )
-        self._packed = columns.mapInArrow(pack, "data binary, n bigint").persist()
-        sizes = self._packed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("n")).collect()
-        self.count = sum(rows_in_partition for _, _, rows_in_partition in sizes)
-        self._partitions = len(sizes)
-        block_count = sum(blocks_in_partition for _, blocks_in_partition, _ in sizes)
-        self._spread(min(block_count, self.spark.sparkContext.defaultParallelism))
+        self._packed = columns.mapInArrow(pack, _PACKED).persist()
+        self.count, positives, self.width, block_count, used_partitions = (
+            self._packed.withColumn("p", F.spark_partition_id())
+            .selectExpr("sum(n)", "sum(positives)", "max(width)", "count(*)", "count(DISTINCT p)")
+            .fillna(0)
+            .first()
+        )
+        self.label_counts = (self.count - positives, positives)
+        # Inputs are partitioned by size, which leaves cores idle where work is heavy per byte.
+        wanted = min(block_count, self.spark.sparkContext.defaultParallelism)
+        if wanted > 1.5 * used_partitions:
+            crowded = self._packed
+            self._cache(crowded.repartition(wanted))
+            crowded.unpersist()
+        self._rdd = self._packed.select("data").rdd
 
     def __enter__(self) -> Blocks:
         return self
@@ -89,13 +102,18 @@ class Blocks:
     def total(self, measure: Callable[[Block], Any]) -> Any:
         """The sum of ``measure`` over all blocks, or None if there are none.
 
-        Tuples are added member by member and dicts key by key.
+        Tuples are added member by member and dicts key by key. Fits make hundreds of passes, so
+        this is a tree aggregate, as in MLlib, and no query has to be planned for it.
         """
-        sums, parts = _sum_per_partition(self._packed.select("data"), measure), self._partitions
-        while parts > FAN_IN:
-            parts = math.ceil(parts / FAN_IN)
-            sums = _sum_per_partition(sums.repartition(parts), lambda partial: partial)
-        return reduce(_add, _unpickled(sums.toArrow().to_batches()), None)
+
+        def measured(row: tuple[bytes]) -> Any:
+            settle_worker()
+            return measure(pickle.loads(row[0]))
+
+        if not self.count:
+            return None
+        depth = max(math.ceil(math.log(self._rdd.getNumPartitions(), FAN_IN)), 1)
+        return self._rdd.map(measured).treeReduce(_add, depth)
 
     def map(
         self, emit: Callable[[Block], Iterable[pa.RecordBatch]], schema: str, together: int = 1
@@ -103,19 +121,29 @@ class Blocks:
         """The rows that ``emit`` yields, given up to ``together`` blocks joined into one."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            settle_worker()
             blocks = _unpickled(batches)
             while some := list(islice(blocks, together)):
-                yield from emit(Block(*map(np.concatenate, zip(*some))))
+                yield from emit(_joined(some))
 
         return self._packed.select("data").mapInArrow(run, schema)
 
-    def _spread(self, partitions: int) -> None:
-        """Inputs are partitioned by size, which leaves cores idle where work is heavy per byte."""
-        if partitions > 1.5 * self._partitions:
-            crowded, self._packed = self._packed, self._packed.repartition(partitions).persist()
-            self._packed.count()
-            crowded.unpersist()
-            self._partitions = partitions
+    def mapped(self, change: Callable[[Block], Block], together: int = 1) -> Blocks:
+        """The same rows with other features or keys, in a cache of their own."""
+        result = copy.copy(self)
+        result._cache(self.map(lambda block: [_packed(change(block))], _PACKED, together))
+        result._rdd = result._packed.select("data").rdd
+        return result
+
+    def gathered(self, max_cells: int) -> Block | None:
+        """All rows as one block to broadcast, or None if they hold more than ``max_cells``."""
+        if not 0 < self.count * self.width <= max_cells:
+            return None
+        return _joined(_unpickled(self._packed.select("data").toArrow().to_batches()))
+
+    def _cache(self, packed: DataFrame) -> None:
+        self._packed = packed.persist()
+        self.width = packed.agg(F.max("width")).first()[0] or 0
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -125,13 +153,13 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _sum_per_partition(pickled: DataFrame, measure: Callable[[Any], Any]) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = reduce(_add, map(measure, _unpickled(batches)), None)
-        if total is not None:
-            yield pa.record_batch({"data": [pickle.dumps(total)]})
+def _packed(block: Block) -> pa.RecordBatch:
+    values = (pickle.dumps(block), *block.features.shape, int(block.labels.sum()))
+    return pa.record_batch([[value] for value in values], ["data", "n", "width", "positives"])
+
 
-    return pickled.mapInArrow(run, "data binary")
+def _joined(blocks: Iterable[Block]) -> Block:
+    return Block(*map(np.concatenate, zip(*blocks)))
 
 
 def _unpickled(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:

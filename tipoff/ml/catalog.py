@@ -7,30 +7,30 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.functions.missing import all_finite
 from tipoff.ml.adaboost import AdaBoost
+from tipoff.ml.boosting import BoostedTrees
 from tipoff.ml.forest import Forest
 from tipoff.ml.kernel_svm import KernelSVC
 from tipoff.ml.linear import LinearDiscriminant
 from tipoff.ml.logistic import Logistic, TunedLogistic
 from tipoff.ml.neighbours import NearestNeighbours
-from tipoff.ml.stages import PROBABILITY, count_labels, positive_probability, require_labels
+from tipoff.ml.perceptron import Perceptron
+from tipoff.ml.stages import PROBABILITY, positive_probability
 from tipoff.ml.standardiser import feature_stages
 from tipoff.operators.ordering import ORDINAL
-from tipoff.schemas import LABEL, ROW_NO
-from tipoff.sources.scratch import checkpoint_root, materialize
+from tipoff.schemas import LABEL, ROW_NO, SIDES
+from tipoff.sources.scratch import materialize
 
 DEFAULT_SEED = 0
-HIDDEN_UNITS = 100
 
 ESTIMATORS: dict[str, Callable[[], Estimator]] = {
     "extra_tree": partial(Forest, sampleFeatures=True, randomThresholds=True),
     "decision_tree": Forest,
-    "mlp": partial(MultilayerPerceptronClassifier, maxIter=100, tol=1e-4),
+    "mlp": partial(Perceptron, hiddenUnits=100, maxIter=200),
     "knn": partial(NearestNeighbours, k=5),
     "adaboost": partial(AdaBoost, maxIter=50),
     "bagging": partial(Forest, numTrees=10, bootstrap=True),
@@ -40,17 +40,12 @@ ESTIMATORS: dict[str, Callable[[], Estimator]] = {
     "logistic_cv": TunedLogistic,
     "nu_svc": partial(KernelSVC, nu=0.5),
     "svc": partial(KernelSVC, strength=1.0),
-    # MLlib does not shrink the values of small leaves, so leaves have a least size instead.
-    "boosted_trees": partial(
-        GBTClassifier, maxIter=100, maxDepth=6, stepSize=0.3, minInstancesPerNode=20
-    ),
+    "boosted_trees": partial(BoostedTrees, maxIter=100, maxDepth=6, stepSize=0.3),
 }
 CLASSIFIER_NAMES = tuple(ESTIMATORS)
 # These need a scaler in front of them. The linear models scale for themselves; trees need none.
 _NEEDS_SCALER = ("mlp", "knn", "nu_svc", "svc")
-# MLlib samples and batches by partition, so a seed repeats these fits only on the same layout.
-_NEEDS_FIXED_LAYOUT = ("mlp", "boosted_trees")
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS = 3_000, 250_000
+_TEAM_IDS = {key for side in SIDES for key in (side.team_key, side.box_score_key)}
 
 
 @dataclass(frozen=True)
@@ -68,8 +63,8 @@ class Classifier:
         if self.name not in ESTIMATORS:
             raise ValueError(f"Unknown classifier {self.name!r}; choose from {CLASSIFIER_NAMES}")
 
-    def estimator(self, width: int) -> Estimator:
-        """The learning stage alone, for vectors of ``width`` features."""
+    def estimator(self, features: Sequence[str]) -> Estimator:
+        """The learning stage alone, for vectors of ``features``."""
         estimator = ESTIMATORS[self.name]()
         settings = {
             "labelCol": LABEL,
@@ -77,7 +72,7 @@ class Classifier:
             "orderCol": ORDINAL,
             "seed": self.seed,
             "standardization": self.standardise,
-            "layers": [width, HIDDEN_UNITS, 2],
+            "groupFeatures": [index for index, name in enumerate(features) if name in _TEAM_IDS],
         }
         for name in filter(estimator.hasParam, settings):
             estimator.set(estimator.getParam(name), settings[name])
@@ -86,24 +81,13 @@ class Classifier:
     def pipeline(self, features: Sequence[str]) -> Pipeline:
         """An unfitted pipeline that assembles ``features``, scales them if needed, and learns."""
         scaled = self.standardise and self.name in _NEEDS_SCALER
-        return Pipeline(stages=[*feature_stages(features, scaled), self.estimator(len(features))])
+        return Pipeline(stages=[*feature_stages(features, scaled), self.estimator(features)])
 
     def fit(self, rows: DataFrame, features: Sequence[str]) -> PipelineModel:
         """Fit a fresh model on ``features`` of ``rows``."""
-        checkpoint_root(rows.sparkSession)
-        if self.name in _NEEDS_FIXED_LAYOUT:
-            rows = _in_fixed_layout(rows.select(ROW_NO, LABEL, *features))
         return self.pipeline(features).fit(rows)
 
 
-def _in_fixed_layout(rows: DataFrame) -> DataFrame:
-    """Deal rows out by id, over all cores as far as that leaves partitions a sensible size."""
-    counts, cores = count_labels(rows, LABEL), rows.sparkSession.sparkContext.defaultParallelism
-    require_labels(counts)
-    size = min(max(sum(counts) / cores, _MIN_PARTITION_ROWS), _MAX_PARTITION_ROWS)
-    return rows.repartition(max(round(sum(counts) / size), 1), ROW_NO).sortWithinPartitions(ROW_NO)
-
-
 def model_features(model: PipelineModel) -> list[str]:
     """The feature columns that a fitted pipeline reads, in order."""
     return model.stages[0].getInputCols()

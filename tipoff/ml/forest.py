@@ -4,7 +4,8 @@ A tree that is grown until its leaves are pure has about as many nodes as there
 builds and broadcasts every node from one process, which such trees outgrow early. Here only the
 *crown* of each tree is grown that way, level by level from counts summed over the cluster. Once
 a node's rows fit into a task they are shuffled there, and its *subtree* is finished and stored
-by that task (Panda et al., "PLANET", 2009). Scoring sends rows to the subtrees in the same way.
+by that task (Panda et al., "PLANET", 2009). Trees that prove small enough are broadcast for
+scoring; otherwise rows are sent to the subtrees in the same way.
 
 A crown has about one leaf per task's worth of rows. Trees are grown in *groves*, as many at a
 time as keeps their crowns together near ``LEAVES_PER_GROVE`` leaves.
@@ -13,31 +14,24 @@ time as keeps their crowns together near ``LEAVES_PER_GROVE`` leaves.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Estimator
 from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param.shared import HasSeed
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipoff.ml.binning import BINS, bin_edges, to_bins
+from tipoff.ml.binning import BINS, binned_blocks, to_bins
 from tipoff.ml.blocks import Block, Blocks
 from tipoff.ml.hashing import uniform
 from tipoff.ml.parcels import PARCELS, from_parcels, make_records, to_parcels, visit
-from tipoff.ml.stages import (
-    HasIdCol,
-    Stage,
-    TableModel,
-    count_labels,
-    param,
-    require_labels,
-    shares,
-)
+from tipoff.ml.stages import HasIdCol, Stage, TableModel, param, shares
 from tipoff.ml.tree_nodes import (
     NODE,
     ROUTING_FIELDS,
@@ -59,11 +53,13 @@ CELLS_PER_TASK = 4_000_000
 MAX_SUBTREE_SHARE = 1 / 3
 LEAVES_PER_GROVE = 100_000
 SCORED_ROWS_PER_TASK = 1_000_000
+MAX_BROADCAST_BYTES = 128 << 20
 # Votes are added as integers in units of 1 / VOTE_SCALE, so the order of addition cannot matter.
 VOTE_SCALE = 2**48
 
 _CROWN = -1
 _PARTS = "key bigint, records binary, tree bigint, gains array<double>"
+_VOTES = "id bigint, vote bigint"
 _STORED_NODE = np.dtype(ROUTING_FIELDS)
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(20)])
 
@@ -81,8 +77,7 @@ class ForestModel(TableModel):
         return DenseVector(self["importances"])
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        encode = partial(to_bins, self["edges"])
-        with Blocks(dataset, self.getFeaturesCol(), key=self["idCol"], encode=encode) as blocks:
+        with Blocks(dataset, self.getFeaturesCol(), key=self["idCol"]) as blocks:
             votes = [self._votes(blocks, *grove) for grove in enumerate(self["groveSizes"])]
             mean_vote = F.sum("vote") / (VOTE_SCALE * sum(self["groveSizes"]))
             chances = reduce(DataFrame.union, votes).groupBy("id").agg(mean_vote.alias("chance"))
@@ -90,19 +85,31 @@ class ForestModel(TableModel):
 
     def _votes(self, blocks: Blocks, grove: int, trees: int) -> DataFrame:
         parts = self.table.where(F.col("grove") == grove)
+        if parts.agg(F.sum(F.length("records"))).first()[0] > MAX_BROADCAST_BYTES:
+            return self._votes_by_shuffle(blocks, parts, trees)
+        shared, edges = blocks.spark.sparkContext.broadcast(_whole(parts.toArrow())), self["edges"]
+
+        def vote(block: Block) -> Iterator[pa.RecordBatch]:
+            bins = to_bins(edges, block.features)
+            total = sum(_leaf_votes(shared.value, root, bins) for root in range(trees))
+            yield pa.record_batch({"id": block.keys, "vote": total})
+
+        return blocks.map(vote, _VOTES, together=8)
+
+    def _votes_by_shuffle(self, blocks: Blocks, parts: DataFrame, trees: int) -> DataFrame:
         crown = from_parcels(parts.where(F.col("key") == _CROWN).toArrow(), _STORED_NODE)
-        layout = np.dtype([("id", "i8"), ("bins", "u1", (len(self["edges"]),))])
+        edges = self["edges"]
+        layout = np.dtype([("id", "i8"), ("bins", "u1", (len(edges),))])
 
         def route(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            rows = make_records(layout, id=block.keys, bins=block.features)
+            rows = make_records(layout, id=block.keys, bins=to_bins(edges, block.features))
             for root in range(trees):
-                yield descend(crown, np.full(len(rows), root), block.features), rows
+                yield descend(crown, np.full(len(rows), root), rows["bins"]), rows
 
         def vote(leaf: int, subtree: pa.Table, guests: pa.Table) -> dict[str, np.ndarray]:
             nodes = from_parcels(subtree, _STORED_NODE) if len(subtree) else crown[leaf : leaf + 1]
             rows = from_parcels(guests, layout)
-            share = nodes["share"][descend(nodes, np.zeros(len(rows), np.int64), rows["bins"])]
-            return {"id": rows["id"].copy(), "vote": np.rint(share * VOTE_SCALE).astype(np.int64)}
+            return {"id": rows["id"].copy(), "vote": _leaf_votes(nodes, 0, rows["bins"])}
 
         return visit(
             blocks,
@@ -110,7 +117,7 @@ class ForestModel(TableModel):
             host_count=len(crown),
             route=route,
             meet=vote,
-            schema="id bigint, vote bigint",
+            schema=_VOTES,
             visitors_per_task=SCORED_ROWS_PER_TASK,
         )
 
@@ -138,32 +145,45 @@ class Forest(Stage, HasIdCol, HasSeed, Estimator):
         "seed": 0,
     }
 
-    def _fit(self, dataset: DataFrame) -> ForestModel:
+    def score_subsets(
+        self, train: Block, test: np.ndarray, subsets: Sequence[Sequence[int]]
+    ) -> np.ndarray:
+        """For each subset of binned features, the test scores of a forest grown on it."""
+        scores = np.zeros((len(subsets), len(test)), np.int64)
+        for score, subset in zip(scores, subsets):
+            grove = _Grove(range(self["numTrees"]), self._rule(len(subset)), self["bootstrap"], 0)
+            for nodes in grove.grow_here(train._replace(features=train.features[:, subset])):
+                score += _leaf_votes(nodes, 0, test[:, subset])
+        return scores
+
+    def _rule(self, width: int) -> SplitRule:
         if self["maxDepth"] > MAX_DEPTH:
             raise ValueError(f"maxDepth must be at most {MAX_DEPTH}")
-        features, label, trees = self.getFeaturesCol(), self.getLabelCol(), range(self["numTrees"])
-        counts = count_labels(dataset, label)
-        require_labels(counts)
-        edges = bin_edges(dataset, features, self["idCol"], sum(counts))
-        width = len(edges)
         slots = math.isqrt(width) if self["sampleFeatures"] else width
-        rule = SplitRule(width, slots, self["randomThresholds"], self["maxDepth"], self.getSeed())
+        return SplitRule(width, slots, self["randomThresholds"], self["maxDepth"], self.getSeed())
+
+    def _groves(self, blocks: Blocks) -> list[_Grove]:
+        rule, trees = self._rule(blocks.width), range(self["numTrees"])
         subtree_rows = self["subtreeRows"] or min(
-            CELLS_PER_TASK // slots, math.ceil(sum(counts) * MAX_SUBTREE_SHARE)
+            CELLS_PER_TASK // rule.slots, math.ceil(blocks.count * MAX_SUBTREE_SHARE)
         )
-        per_grove = max(LEAVES_PER_GROVE * subtree_rows // (2 * sum(counts)), 1)
-        groves = [
+        per_grove = max(LEAVES_PER_GROVE * subtree_rows // (2 * blocks.count), 1)
+        return [
             _Grove(trees[first : first + per_grove], rule, self["bootstrap"], subtree_rows)
             for first in trees[::per_grove]
         ]
-        with Blocks(dataset, features, label, self["idCol"], partial(to_bins, edges)) as blocks:
+
+    def _fit(self, dataset: DataFrame) -> ForestModel:
+        columns = self.getFeaturesCol(), self.getLabelCol(), self["idCol"]
+        with binned_blocks(dataset, *columns) as (edges, blocks):
+            groves = self._groves(blocks)
             grown = [g.grow(blocks).withColumn("grove", F.lit(i)) for i, g in enumerate(groves)]
         parts = reduce(DataFrame.union, grown)
         model = ForestModel(
             parts.where(F.col("records").isNotNull()).select("grove", "key", "records"),
             edges=edges,
             groveSizes=[len(grove.trees) for grove in groves],
-            importances=_importances(parts, len(trees), width).tolist(),
+            importances=_importances(parts, self["numTrees"], len(edges)).tolist(),
         )
         return self._copyValues(model)
 
@@ -179,13 +199,7 @@ class _Grove:
 
     def grow(self, blocks: Blocks) -> DataFrame:
         """The grove's parts: its crown, its subtrees, and the gains that each tree made."""
-        weight, positives = blocks.total(self._weigh_roots)
-        roots = make_records(
-            NODE,
-            path=np.array(self.trees) * TREE_STRIDE + 1,
-            weight=weight,
-            share=positives / np.maximum(weight, 1),
-        )
+        roots = self._roots(blocks)
         crown = self.rule.grow(roots, partial(self._split_level, blocks), self.subtree_rows)
         subtrees = (
             blocks.map(partial(self._send_to_subtrees, crown), PARCELS)
@@ -198,6 +212,21 @@ class _Grove:
         ]
         return materialize(subtrees.union(local_table(blocks.spark, crown_parts, _PARTS)))
 
+    def grow_here(self, block: Block) -> Iterator[np.ndarray]:
+        """The same trees, one by one, for rows that all lie in this task."""
+        roots = self._roots(block)
+        for root, (_, sample) in zip(np.split(roots, len(roots)), self._samples(roots, block)):
+            yield self._finish(root, sample)
+
+    def _roots(self, rows: Blocks | Block) -> np.ndarray:
+        weight, positives = rows.total(self._weigh_roots)
+        return make_records(
+            NODE,
+            path=np.array(self.trees) * TREE_STRIDE + 1,
+            weight=weight,
+            share=positives / np.maximum(weight, 1),
+        )
+
     @property
     def _row_layout(self) -> np.dtype:
         return np.dtype([("bins", "u1", (self.rule.width,)), ("label", "u1"), ("weight", "u1")])
@@ -249,15 +278,18 @@ class _Grove:
             fits = crown["weight"][at] <= self.subtree_rows
             yield to_parcels(at[fits], sample.compress(fits))
 
-    def _grow_subtree(self, crown: np.ndarray, parcels: pa.Table) -> pa.Table:
-        leaf, rows = parcels["key"][0].as_py(), from_parcels(parcels, self._row_layout)
+    def _finish(self, root: np.ndarray, rows: np.ndarray) -> np.ndarray:
         at = np.zeros(len(rows), np.int64)
 
         def find_splits(nodes: np.ndarray, level: Level) -> Splits:
             cells = count_cells(level, descend(nodes, at, rows["bins"]), rows)
             return self.rule.best_splits(cells, nodes["path"][level.nodes])
 
-        nodes = self.rule.grow(crown[leaf : leaf + 1], find_splits)
+        return self.rule.grow(root, find_splits)
+
+    def _grow_subtree(self, crown: np.ndarray, parcels: pa.Table) -> pa.Table:
+        leaf = parcels["key"][0].as_py()
+        nodes = self._finish(crown[leaf : leaf + 1], from_parcels(parcels, self._row_layout))
         tree = crown["path"][leaf] // TREE_STRIDE
         part = {"key": leaf, "records": _stored(nodes), "tree": tree, "gains": self._gains(nodes)}
         return pa.Table.from_pylist([part])
@@ -266,6 +298,21 @@ class _Grove:
         return np.bincount(nodes["feature"], nodes["gain"], self.rule.width)
 
 
+def _leaf_votes(nodes: np.ndarray, root: int, bins: np.ndarray) -> np.ndarray:
+    share = nodes["share"][descend(nodes, np.full(len(bins), root), bins)]
+    return np.rint(share * VOTE_SCALE).astype(np.int64)
+
+
+def _whole(parts: pa.Table) -> np.ndarray:
+    """A grove as one array of nodes: its crown, with each subtree grafted onto its leaf."""
+    parts = parts.sort_by("key")
+    sizes = pc.binary_length(parts["records"]).to_numpy() // _STORED_NODE.itemsize
+    nodes, starts = from_parcels(parts, _STORED_NODE).copy(), np.cumsum(sizes) - sizes
+    nodes["left"] += np.repeat(starts, sizes) * (nodes["left"] > 0)
+    nodes[parts["key"].to_numpy()[1:]] = nodes[starts[1:]]
+    return nodes
+
+
 def _bigints(names: tuple[str, ...]) -> str:
     return ", ".join(f"{name} bigint" for name in names)
 

@@ -1,80 +1,77 @@
 """Support-vector classifiers with an approximate radial kernel and calibrated probabilities.
 
 An exact kernel machine compares all pairs of rows. Here each row is mapped to random Fourier
-features, whose dot products estimate the kernel (Rahimi and Recht, 2007). MLlib's ``LinearSVC``
-is fitted on those, and a sigmoid on its margins (Platt, 1999).
+features, whose dot products estimate the kernel (Rahimi and Recht, 2007). A linear machine is
+fitted on those, and a sigmoid on its margins (Platt, 1999). The mapped rows are many times larger
+than the rows, so each pass maps them afresh instead of storing them.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml import Estimator
 from pyspark.ml.param.shared import HasSeed
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from tipoff.ml.blocks import as_matrix
-from tipoff.ml.stages import LabelError, Stage, count_labels, param, require_labels, sigmoid
-from tipoff.ml.tasks import ship_package
-
-# The search for the C that gives a wanted share of margin rows: its range, and when it stops.
-STRENGTH_RANGE = (1e-3, 1e3)
+from pyspark.sql import DataFrame
+
+from tipoff.ml.blocks import Block, Blocks
+from tipoff.ml.logistic import fit_logistic_rules
+from tipoff.ml.moments import class_moments
+from tipoff.ml.row_sets import all_rows
+from tipoff.ml.stages import LabelError, LogOdds, MatrixModel, Stage, param
+
+logger = logging.getLogger(__name__)
+
+# The corner of the hinge is rounded over this distance on either side of the margin.
+SMOOTHING = 0.1
+# A fit has converged when its mean loss has about this much left to fall.
+LOSS_TOLERANCE = 1e-5
+MAX_PASSES = 500
+# The search for the C that gives a wanted share of margin rows: its stride, and when it stops.
+STRENGTH_STRIDE = 8
 SHARE_TOLERANCE = 0.005
-MAX_BISECTIONS = 10
+MAX_STRENGTHS = 20
 
 
 class FourierMap:
     """Maps rows so that dot products estimate ``exp(-gamma * squared distance)``."""
 
-    def __init__(self, width: int, components: int, gamma: float, seed: int):
+    def __init__(self, centre: np.ndarray, components: int, gamma: float, seed: int):
         # RandomState never changes its stream, so a saved model needs to store only the seed.
         random = np.random.RandomState(seed % 2**32)
-        self.frequencies = random.normal(0, math.sqrt(2 * gamma), (width, components))
-        self.phases = random.uniform(0, 2 * math.pi, components)
+        self.centre, self.scale = np.asarray(centre), math.sqrt(2 * gamma)
+        self.frequencies = random.normal(size=(len(centre), components)).astype(np.float32)
+        self.phases = random.uniform(0, 2 * math.pi, components).astype(np.float32)
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
-        return math.sqrt(2 / len(self.phases)) * np.cos(features @ self.frequencies + self.phases)
-
-    def vector(self, features: str) -> Column:
-        """The mapped rows of a vector column, as vectors."""
-
-        def mapped(rows: pa.Array) -> pa.Array:
-            values = self(as_matrix(rows))
-            offsets = np.arange(0, values.size + 1, values.shape[1], dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, values.ravel())
-
-        return array_to_vector(F.arrow_udf(mapped, "array<double>")(vector_to_array(features)))
+        mapped = ((features - self.centre) * self.scale).astype(np.float32) @ self.frequencies
+        mapped += self.phases
+        np.cos(mapped, out=mapped)
+        mapped *= math.sqrt(2 / len(self.phases))
+        return mapped
 
-    def dot(self, features: str, weights: np.ndarray) -> Column:
-        """The dot product of ``weights`` with the mapped rows of a vector column."""
+    def margins(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """A machine's output, in double precision. Its last weight is the intercept."""
+        angles = (features - self.centre) * self.scale @ self.frequencies + self.phases
+        return math.sqrt(2 / len(self.phases)) * (np.cos(angles) @ weights[:-1]) + weights[-1]
 
-        def product(rows: pa.Array) -> pa.Array:
-            return pa.array(self(as_matrix(rows)) @ weights)
 
-        return F.arrow_udf(product, "double")(vector_to_array(features))
-
-
-class KernelSVCModel(Stage, HasSeed, Model):
+class KernelSVCModel(MatrixModel, HasSeed):
     """Scores rows by a sigmoid of their margin."""
 
-    width = param("width", "number of input features")
+    centre = param("centre", "mean of the training rows")
     gamma = param("gamma", "width parameter of the radial kernel")
-    weights = param("weights", "log odds per unit of each Fourier feature")
-    intercept = param("intercept", "log odds where all Fourier features are zero")
+    weights = param("weights", "log odds per unit of each Fourier feature, then the intercept")
+    fittedStrength = param("fittedStrength", "the C that was used")
     marginShare = param("marginShare", "share of the training rows on or inside the margin")
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        ship_package(dataset.sparkSession)
+    def _log_odds(self) -> LogOdds:
         weights = np.array(self["weights"])
-        mapping = FourierMap(self["width"], len(weights), self["gamma"], self.getSeed())
-        log_odds = mapping.dot(self.getFeaturesCol(), weights) + self["intercept"]
-        return self._with_probability(dataset, sigmoid(log_odds))
+        mapping = FourierMap(self["centre"], len(weights) - 1, self["gamma"], self.getSeed())
+        return lambda features: mapping.margins(features, weights)
 
 
 class KernelSVC(Stage, HasSeed, Estimator):
@@ -82,70 +79,132 @@ class KernelSVC(Stage, HasSeed, Estimator):
 
     The kernel's gamma is 1 / (number of features x variance of all training values). If ``nu``
     is set, ``C`` is chosen to bring the share of rows on or inside the margin as near to it as
-    the approximate kernel allows.
+    the approximate kernel allows, with a warning if that is not near. A share below that of the
+    best possible classifier takes a model that can learn noise, and so ``components`` in
+    proportion to the rows.
     """
 
     components = param("components", "number of random Fourier features")
     strength = param("strength", "C, the weight of the summed hinge loss against the penalty")
     nu = param("nu", "wanted share of margin rows, or None to use the given strength")
-    defaults = {"components": 256, "strength": 1.0, "nu": None, "seed": 0}
+    defaults = {"components": 2_048, "strength": 1.0, "nu": None, "seed": 0}
 
     def _fit(self, dataset: DataFrame) -> KernelSVCModel:
-        ship_package(dataset.sparkSession)
-        features, nu = self.getFeaturesCol(), self["nu"]
-        counts = count_labels(dataset, self.getLabelCol())
-        require_labels(counts)
-        if nu is not None and nu * sum(counts) > 2 * min(counts):
-            raise LabelError(f"nu = {nu} exceeds twice the share of the rarer label")
-        width, gamma = _kernel_width(dataset, features, sum(counts))
-        mapping = FourierMap(width, self["components"], gamma, self.getSeed())
-        mapped = dataset.select(
-            mapping.vector(features).alias("features"), F.col(self.getLabelCol()).alias("label")
-        ).persist()
-        try:
-            if nu is None:
-                machine, share = _fit_hinge(mapped, sum(counts), self["strength"])
-            else:
-                machine, share = _fit_margin_share(mapped, sum(counts), nu)
-            calibration = LogisticRegression(featuresCol="margins", regParam=1 / sum(counts))
-            platt = calibration.fit(machine.transform(mapped).select("margins", "label"))
-        finally:
-            mapped.unpersist()
-        slope = float(platt.coefficients[1] - platt.coefficients[0])
+        nu = self["nu"]
+        with Blocks(dataset, self.getFeaturesCol(), self.getLabelCol()) as blocks:
+            moments = class_moments(blocks, [all_rows])[0].overall
+            if nu is not None and nu * blocks.count > 2 * min(blocks.label_counts):
+                raise LabelError(f"nu = {nu} exceeds twice the share of the rarer label")
+            variance = np.diag(moments.scatter).mean() / moments.count + moments.mean.var()
+            gamma = float(1 / (blocks.width * variance)) if variance else 1.0
+            mapping = FourierMap(moments.mean, self["components"], gamma, self.getSeed())
+            problem = _HingeProblem(blocks, mapping)
+            machine = problem.solve(self["strength"], np.zeros(self["components"] + 1))
+            if nu is not None:
+                machine = problem.solve_for_share(nu, machine)
+            weights = _calibrated(blocks, mapping, machine.weights)
         model = KernelSVCModel(
-            width=width,
+            centre=moments.mean.tolist(),
             gamma=gamma,
-            weights=(slope * machine.coefficients.toArray()).tolist(),
-            intercept=slope * machine.intercept + platt.intercept,
-            marginShare=share,
+            weights=weights.tolist(),
+            fittedStrength=machine.strength,
+            marginShare=machine.share,
         )
         return self._copyValues(model)
 
 
-def _kernel_width(rows: DataFrame, features: str, count: int) -> tuple[int, float]:
-    summary = Summarizer.metrics("mean", "variance").summary(F.col(features))
-    means, variances = (vector.toArray() for vector in rows.select(summary).first()[0])
-    variance = variances.mean() * (count - 1) / count + means.var()
-    return len(means), float(1 / (len(means) * variance)) if variance else 1.0
-
-
-def _fit_hinge(mapped: DataFrame, count: int, strength: float) -> tuple[LinearSVCModel, float]:
-    """The linear machine for one ``C``, and its share of rows on or inside the margin."""
-    penalty = 1 / (strength * count)
-    linear = LinearSVC(regParam=penalty, standardization=False, rawPredictionCol="margins")
-    machine = linear.fit(mapped)
-    signed_margin = vector_to_array("margins")[F.col("label").cast("int")]
-    share = machine.transform(mapped).select(F.avg((signed_margin <= 1).cast("int"))).first()[0]
-    return machine, share
-
-
-def _fit_margin_share(mapped: DataFrame, count: int, nu: float) -> tuple[LinearSVCModel, float]:
-    """Bisect on the logarithm of ``C``, as the share of margin rows falls when it rises."""
-    low, high = STRENGTH_RANGE
-    fits = [_fit_hinge(mapped, count, high)]
-    is_reachable = fits[0][1] < nu
-    while is_reachable and abs(fits[-1][1] - nu) > SHARE_TOLERANCE and len(fits) <= MAX_BISECTIONS:
-        middle = math.sqrt(low * high)
-        fits.append(_fit_hinge(mapped, count, middle))
-        low, high = (middle, high) if fits[-1][1] > nu else (low, middle)
-    return min(fits, key=lambda fit: abs(fit[1] - nu))
+class _Machine(NamedTuple):
+    strength: float
+    weights: np.ndarray
+    share: float
+
+
+class _HingeProblem:
+    """Fits by L-BFGS, starting from the mapped rows' second moments as the curvature."""
+
+    def __init__(self, blocks: Blocks, mapping: FourierMap):
+        def products(block: Block) -> np.ndarray:
+            mapped = np.pad(mapping(block.features), ((0, 0), (0, 1)), constant_values=1)
+            return mapped.T @ mapped
+
+        self.blocks, self.mapping = blocks, mapping
+        self.moments = blocks.total(products) / np.float64(blocks.count)
+
+    def solve(self, strength: float, weights: np.ndarray) -> _Machine:
+        """The machine for one ``C``, searched for from ``weights``."""
+        penalty = np.append(np.full(len(weights) - 1, 1 / (strength * self.blocks.count)), 0)
+        # The small constant outweighs the rounding of the single-precision moments.
+        inverse = np.linalg.inv(self.moments / 2 + np.diag(penalty + 1e-6))
+        loss, slope, share = self._measure(weights, penalty)
+        history: list[tuple[np.ndarray, np.ndarray]] = []
+        step = -inverse @ slope
+        for _ in range(MAX_PASSES):
+            if -step @ slope < 2 * LOSS_TOLERANCE:
+                break
+            new_loss, new_slope, new_share = self._measure(weights + step, penalty)
+            if new_loss > loss:
+                step = step / 4
+                continue
+            if step @ (new_slope - slope) > 0:
+                history.append((step, new_slope - slope))
+            weights, loss, slope, share = weights + step, new_loss, new_slope, new_share
+            step = -_apply_inverse_curvature(slope, history, inverse)
+        return _Machine(strength, weights, share)
+
+    def solve_for_share(self, nu: float, start: _Machine) -> _Machine:
+        """Stride through ``C`` until ``nu`` is bracketed or the weights settle; then interpolate."""
+        tried = [start]
+        while abs((last := tried[-1]).share - nu) > SHARE_TOLERANCE and len(tried) < MAX_STRENGTHS:
+            opposite = [machine for machine in tried if (machine.share > nu) != (last.share > nu)]
+            if opposite:
+                part = np.clip((nu - last.share) / (opposite[-1].share - last.share), 0.15, 0.85)
+                factor = float((opposite[-1].strength / last.strength) ** part)
+            elif len(tried) > 1 and last.weights is tried[-2].weights:
+                break
+            else:
+                factor = STRENGTH_STRIDE if last.share > nu else 1 / STRENGTH_STRIDE
+            tried.append(self.solve(last.strength * factor, last.weights))
+        best = min(tried, key=lambda machine: abs(machine.share - nu))
+        if abs(best.share - nu) > 2 * SHARE_TOLERANCE:
+            logger.warning("The margin share nearest to nu = %s is %.3f", nu, best.share)
+        return best
+
+    def _measure(self, weights: np.ndarray, penalty: np.ndarray) -> tuple[float, np.ndarray, float]:
+        """One pass: the objective per row, its gradient, and the share of margin rows."""
+        mapping, single = self.mapping, weights.astype(np.float32)
+
+        def measure(block: Block) -> tuple[float, np.ndarray, int]:
+            mapped, sign = mapping(block.features), 2.0 * block.labels - 1
+            shortfall = 1 - sign * (mapped @ single[:-1] + single[-1])
+            pull = np.clip((shortfall + SMOOTHING) / (2 * SMOOTHING), 0, 1)
+            slope = np.append((-sign * pull).astype(np.float32) @ mapped, -sign @ pull)
+            return pull @ (shortfall + SMOOTHING * (1 - pull)), slope, (shortfall >= 0).sum()
+
+        loss, slope, share = (total / self.blocks.count for total in self.blocks.total(measure))
+        return loss + penalty @ weights**2 / 2, slope + penalty * weights, float(share)
+
+
+def _apply_inverse_curvature(
+    vector: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]], initial: np.ndarray
+) -> np.ndarray:
+    """The two-loop recursion over past steps and their changes of slope (Nocedal, 1980)."""
+    parts = []
+    for step, change in reversed(history):
+        parts.append(step @ vector / (step @ change))
+        vector = vector - parts[-1] * change
+    vector = initial @ vector
+    for (step, change), part in zip(history, reversed(parts)):
+        vector += (part - change @ vector / (step @ change)) * step
+    return vector
+
+
+def _calibrated(blocks: Blocks, mapping: FourierMap, weights: np.ndarray) -> np.ndarray:
+    """``weights``, stretched and shifted so that margins become log odds."""
+
+    def margins(block: Block) -> Block:
+        return block._replace(features=mapping.margins(block.features, weights)[:, None])
+
+    with blocks.mapped(margins) as scored:
+        (rule,) = fit_logistic_rules(scored, [all_rows])
+    at_zero, at_one = rule.log_odds(np.array([[0.0], [1.0]]))[0]
+    return (at_one - at_zero) * weights + np.append(np.zeros(len(weights) - 1), at_zero)

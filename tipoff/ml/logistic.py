@@ -86,11 +86,14 @@ class LogisticGrid:
     ) -> LogisticFits:
         """Take damped Newton steps, dropping row sets and candidates from passes as they settle.
 
-        ``start`` holds an intercept and shared weights for each row set and strength.
+        ``start`` holds an intercept and shared weights for each row set and strength, or else the
+        coefficients of an earlier fit of this grid.
         """
         shape = (len(self.row_sets), len(self.strengths), len(self.candidates))
         point = np.zeros((*shape, len(self.shared) + 2))
-        if start is not None:
+        if start is not None and start.ndim == point.ndim:
+            point[...] = start
+        elif start is not None:
             point[..., :-1] = start[:, :, None, :]
         step, lowest = np.zeros_like(point), np.full(shape, np.inf)
         moved, moving = np.zeros(shape), np.ones(shape, bool)

@@ -2,7 +2,7 @@
 
 Training rows are stored by the cell of their nearest centroid, a crowded cell in several shards.
 A query is sent only to the cells it has to search, and each shard answers with its ``k`` best
-rows, so no list of all pairs is ever formed.
+rows, so no list of all pairs is ever formed. ``shard_search`` prunes the rows within a shard.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from tipoff.ml.blocks import Block, Blocks
 from tipoff.ml.hashing import uniform
-from tipoff.ml.parcels import PARCELS, from_parcels, make_records, run_starts, to_parcels, visit
+from tipoff.ml.parcels import PARCELS, from_parcels, make_records, to_parcels, visit
+from tipoff.ml.shard_search import Shard
 from tipoff.ml.stages import HasIdCol, Stage, TableModel, param
 from tipoff.sources.scratch import materialize
 
@@ -32,10 +33,9 @@ K_MEANS_PASSES = 4
 SAMPLED_ROWS_PER_CELL = 256
 QUERIES_PER_TASK = 8_192
 SHARDS_PER_BATCH = 64
-DISTANCES_PER_TILE = 2**21
 CALIBRATION_QUERIES = 1_000
 # Relative room, per feature, for rounding in squared distances that come from a matrix product.
-DOUBLE_SLACK, SINGLE_SLACK = 1e-13, 4e-6
+DOUBLE_SLACK = 1e-13
 
 _FOUND = "id bigint, neighbour_id bigint, distance double, neighbour_label int, cell bigint"
 
@@ -104,6 +104,7 @@ class NeighboursModel(TableModel):
 
     k = param("k", "number of neighbours")
     rowsPerCell = param("rowsPerCell", "number of training rows that a cell is meant to hold")
+    groupFeatures = param("groupFeatures", "indices of features, such as ids, that fix many others")
     centroids = param("centroids", "centre of each cell")
     cellSizes = param("cellSizes", "number of training rows in each cell")
 
@@ -155,7 +156,7 @@ class NeighboursModel(TableModel):
             return math.ceil(ranked.select(needed).first()[0] or 1)
 
     def _search(self, queries: Blocks, choose_cells: CellChoice) -> DataFrame:
-        cells, k = self._cells, self["k"]
+        cells, k, group_features = self._cells, self["k"], self["groupFeatures"]
 
         def route(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             records = cells.records(block)
@@ -166,9 +167,9 @@ class NeighboursModel(TableModel):
                 yield shards[place], records.take(row)
 
         def meet(shard: int, stored: pa.Table, guests: pa.Table) -> dict[str, np.ndarray]:
-            rows = _without_surplus_copies(from_parcels(stored, cells.layout), k)
-            asking = from_parcels(guests, cells.layout)
-            query, row, distance = _nearest_rows(asking["x"], rows["x"], k)
+            rows, asking = from_parcels(stored, cells.layout), from_parcels(guests, cells.layout)
+            index = Shard(rows["x"], rows["id"], k, group_features)
+            query, row, distance = index.nearest(asking["x"])
             return {
                 "id": asking["id"][query],
                 "neighbour_id": rows["id"][row],
@@ -192,14 +193,15 @@ class NeighboursModel(TableModel):
 
 
 class NearestNeighbours(Stage, HasIdCol, HasSeed, Estimator):
-    """Indexes rows for Euclidean search. The seed and the cell size never change exact results.
+    """Indexes rows for Euclidean search. Only ``k`` affects exact results; the rest is speed.
 
     Large cells suit exact search, which visits many of them; small ones suit approximate search.
     """
 
     k = param("k", "number of neighbours")
     rowsPerCell = param("rowsPerCell", "number of training rows that a cell is meant to hold")
-    defaults = {"k": 5, "rowsPerCell": 16_384, "seed": 0}
+    groupFeatures = param("groupFeatures", "indices of features, such as ids, that fix many others")
+    defaults = {"k": 5, "rowsPerCell": 16_384, "groupFeatures": [], "seed": 0}
 
     def _fit(self, dataset: DataFrame) -> NeighboursModel:
         with Blocks(dataset, self.getFeaturesCol(), self.getLabelCol(), self["idCol"]) as blocks:
@@ -245,49 +247,3 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     points, others = points - centre, others - centre
     norms = (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1)
     return np.maximum(norms - 2 * points @ others.T, 0)
-
-
-def _first_of_each(groups: np.ndarray, k: int) -> np.ndarray:
-    """Mark the first ``k`` members of each run of ``groups``."""
-    starts = run_starts(groups)
-    return np.arange(len(groups)) - np.repeat(starts, np.diff(starts, append=len(groups))) < k
-
-
-def _without_surplus_copies(rows: np.ndarray, k: int) -> np.ndarray:
-    """The rows in order of id, less those that ``k`` equal rows with smaller ids always beat."""
-    points = np.ascontiguousarray(rows["x"])
-    _, copy_of = np.unique(points.view(f"V{points[0].nbytes}").ravel(), return_inverse=True)
-    order = np.lexsort((rows["id"], copy_of))
-    kept = order[_first_of_each(copy_of[order], k)]
-    return rows.take(kept[rows["id"][kept].argsort()])
-
-
-def _nearest_rows(queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Query index, row index and distance of each query's ``k`` nearest rows, earlier rows first.
-
-    A single-precision matrix product shortlists rows, with room for its rounding. Their distances
-    are then computed directly, so that equal distances are equal in every shard.
-    """
-    centre = rows.mean(axis=0)
-    unit = max(np.abs(queries - centre).max(initial=0), np.abs(rows - centre).max()) or 1.0
-    # Rows are dealt into hands; the k-th nearest of the hands' best rows bounds the k nearest.
-    hands = min(16 * k, len(rows))
-    kth, dealt = min(k, hands) - 1, len(rows) // hands * hands
-    points = (rows - centre) / unit
-    weights = np.vstack([-2 * points.T, np.vecdot(points, points)]).astype(np.float32)
-    slack = SINGLE_SLACK * (len(centre) + 2)
-
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    step = max(DISTANCES_PER_TILE // len(rows), 1)
-    for start in range(0, len(queries), step):
-        tile = (queries[start : start + step] - centre) / unit
-        # Squared distances, less the query's own squared norm.
-        farness = np.column_stack([tile, np.ones(len(tile))]).astype(np.float32) @ weights
-        best_in_hand = farness[:, :dealt].reshape(len(tile), -1, hands).min(axis=1)
-        limit = np.partition(best_in_hand, kth)[:, kth]
-        limit += slack * (2 * np.vecdot(tile, tile) + limit) + np.finfo(np.float32).tiny
-        query, row = np.divmod(np.flatnonzero(farness <= limit[:, None]), len(rows))
-        distance = np.sqrt(((queries[start + query] - rows[row]) ** 2).sum(axis=1))
-        best = np.lexsort((row, distance, query))[_first_of_each(query, k)]
-        found.append((start + query[best], row[best], distance[best]))
-    return tuple(map(np.concatenate, zip(*found)))

@@ -51,8 +51,7 @@ class Stratified:
     @classmethod
     def of(cls, blocks: Blocks) -> Stratified:
         """All rows of ``blocks``."""
-        positives = blocks.total(lambda block: int(block.labels.sum())) or 0
-        return cls((blocks.count - positives, positives))
+        return cls(blocks.label_counts)
 
     def folds(self) -> list[Stratified]:
         """The rows of each fold."""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any, ClassVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params
@@ -19,8 +20,14 @@ from pyspark.ml.util import (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tipoff.ml.blocks import as_matrix
+from tipoff.ml.tasks import ship_package
+
 FEATURE_VECTOR = "features"
 PROBABILITY = "probability"
+SCORED_TOGETHER = 1_024
+
+LogOdds = Callable[[np.ndarray], np.ndarray]
 
 
 class LabelError(ValueError):
@@ -46,6 +53,11 @@ def sigmoid(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 
 
+def chance_of(log_odds: np.ndarray) -> np.ndarray:
+    """``sigmoid`` for arrays. It cannot overflow."""
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def positive_probability(vector: str = PROBABILITY) -> Column:
     """The chance of label 1 in a classifier's probability vector."""
     return vector_to_array(vector)[1]
@@ -84,6 +96,26 @@ class Stage(
         return rows.withColumn(name, chance).withColumn(name, both)
 
 
+class MatrixModel(Stage, Model):
+    """A model of bounded size that scores a matrix of rows at a time, without a shuffle."""
+
+    def _log_odds(self) -> LogOdds:
+        """The scoring function. It is sent to the executors, so it must not hold the model."""
+        raise NotImplementedError
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        ship_package(dataset.sparkSession)
+        log_odds = self._log_odds()
+
+        @F.arrow_udf("double")
+        def score(rows: pa.Array) -> pa.Array:
+            parts = np.array_split(as_matrix(rows), len(rows) // SCORED_TOGETHER + 1)
+            return pa.array(np.concatenate([log_odds(part) for part in parts]))
+
+        chance = sigmoid(score(vector_to_array(self.getFeaturesCol())))
+        return self._with_probability(dataset, chance)
+
+
 class HasIdCol(Params):
     """Mixin for stages that need to tell rows apart."""
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import Context
+from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
@@ -41,6 +43,15 @@ def ship_package(spark: SparkSession) -> None:
         context.addPyFile(target.path)
 
 
+@cache
+def settle_worker() -> None:
+    """Exempt what a Python worker has loaded so far from its garbage collection after each task.
+
+    Scanning the imported libraries takes longer than a short task does.
+    """
+    gc.freeze()
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
