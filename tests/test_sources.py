@@ -1,3 +1,5 @@
+import gzip
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -9,9 +11,12 @@ from tests.compare import assert_matches_sql
 from tests.league import write_tables
 from tipoff.plans import features_sql
 from tipoff.plans.features import matchup_features
+from tipoff.plans.loads import load_games
+from tipoff.schemas import GAME_COLUMNS
 from tipoff.sources import outputs
 from tipoff.sources.inputs import SchemaError, read_input, read_input_stream
 from tipoff.sources.outputs import StoredTable, current_paths, read_csv_report, write_csv_report
+from tipoff.sources.partitioned import PartitionedTable
 from tipoff.sources.scratch import (
     CHECKPOINT_SETTING,
     materialize,
@@ -58,6 +63,33 @@ def test_a_bad_number_in_a_csv_export_fails(spark, tmp_path):
         read_input(spark, tmp_path, "upcoming_games").collect()
 
 
+@pytest.mark.parametrize(
+    ("cells", "complaint"),
+    [
+        ({"pts_home": "12d"}, "pts_home: 12d"),
+        ({"ast_home": "0x1p3"}, "ast_home: 0x1p3"),
+        ({"game_id": "", "reb_away": "abc"}, "reb_away: abc"),
+    ],
+)
+def test_no_bad_number_slips_past_a_load(spark, tmp_path, cells, complaint):
+    # The corrupt cells are made up for the test.
+    row = dict.fromkeys(GAME_COLUMNS, "1") | {"fg_pct_home": "4.5E-1"} | cells
+    (tmp_path / "games.csv").write_text(f"{','.join(row)}\n{','.join(row.values())}")
+    with pytest.raises(PySparkException, match=complaint):
+        load_games(spark, tmp_path)
+
+
+def test_each_csv_file_binds_its_own_columns(spark, tmp_path):
+    (tmp_path / "games.csv").mkdir()
+    files = {"a 100% [x].csv": GAME_COLUMNS, "b.csv.gz": GAME_COLUMNS[::-1], "c.csv": GAME_COLUMNS}
+    for number, (name, columns) in enumerate(files.items()):
+        cells = (str(10 + number) if column == "game_id" else "1" for column in columns)
+        text = f"{','.join(columns)}\n{','.join(cells)}\n".encode()
+        (tmp_path / "games.csv" / name).write_bytes(gzip.compress(text) if "gz" in name else text)
+    rows = read_input(spark, tmp_path, "games").select("row_no", "game_id").collect()
+    assert sorted(rows) == [(0, 10), (1, 11), (2, 12)]
+
+
 def test_raw_files_are_read_as_numbered_lines(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "1k")
     files = {"a.csv": [f"line {number}\r" for number in range(900)], "b.csv": ["head", "", "x"]}
@@ -111,8 +143,25 @@ def test_upserts_replace_add_and_delete_keys_through_compaction(spark, folder, m
     assert first.count() == 4
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, folder):
-    table = StoredTable(folder, ["key"])
+def test_only_touched_partitions_are_read_and_compacted(spark, folder, monkeypatch):
+    monkeypatch.setattr(outputs, "MAX_CHANGE_SETS", 2)
+    table = PartitionedTable(folder, ["key"], "key div 10")
+    table.replace(pairs(spark, (1, "a"), (2, "b"), (11, "c"), (21, "d"), (31, "e")))
+    table.upsert(pairs(spark, (1, "f"), (11, "g"), (21, "h")))
+    batch = pairs(spark, (3, "i"), (11, None))
+    table.upsert(batch, delete=F.col("value").isNull())
+    assert sorted(table.read().collect()) == [(1, "f"), (2, "b"), (3, "i"), (21, "h"), (31, "e")]
+    assert [Path(path).name for path in folder.glob("*-compacted/part=*")] == ["part=0", "part=1"]
+
+    reopened = PartitionedTable(folder, ["key"], "0")
+    files = reopened.read(reopened.partitions_of(batch)).inputFiles()
+    assert files and all("-compacted/part=0/" in file for file in files)
+    assert reopened.read([7]).collect() == []
+
+
+@pytest.mark.parametrize("kind", [StoredTable, partial(PartitionedTable, partitioning="key")])
+def test_a_failed_write_leaves_the_table_as_it_was(spark, folder, kind):
+    table = kind(folder, ["key"])
     table.replace(pairs(spark, (1, "a")))
     broken = pairs(spark, (1, "b")).withColumn("value", F.raise_error("stop").cast("string"))
     for write in (table.replace, table.upsert):

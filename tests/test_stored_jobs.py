@@ -9,6 +9,7 @@ from tests.league import write_tables
 from tipoff.plans import csv_exports, csv_exports_sql, loads, loads_sql, result_feed_sql
 from tipoff.plans.result_feed import StoredMeans, refresh_recent_means, upsert_game_results
 from tipoff.sources.outputs import StoredTable, current_paths
+from tipoff.sources.partitioned import PartitionedTable
 
 MERGES = [
     (upsert_game_results, result_feed_sql.MERGED_GAME_RESULTS),
@@ -55,7 +56,7 @@ def test_batching_order_and_repeats_of_the_feed_do_not_matter(
 def test_a_refresh_that_stops_between_its_writes_can_be_rerun(
     spark, league_dir, tmp_path, monkeypatch
 ):
-    upsert = StoredTable.upsert
+    upsert = PartitionedTable.upsert
 
     def stop_before_games(table, *arguments, **options):
         if table.folder.path.endswith("games"):
@@ -63,7 +64,7 @@ def test_a_refresh_that_stops_between_its_writes_can_be_rerun(
         upsert(table, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "upsert", stop_before_games)
+        patch.setattr(PartitionedTable, "upsert", stop_before_games)
         refresh_recent_means(spark, league_dir, tmp_path)
     means = refresh_recent_means(spark, league_dir, tmp_path)
     assert_matches_sql(means, result_feed_sql.REFRESHED_RECENT_MEANS, league_dir)

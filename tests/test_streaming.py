@@ -4,12 +4,15 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.league import write_table, write_tables
 from tipoff.plans.result_feed_sql import LATEST_RESULTS
 from tipoff.plans.scoring import score_upcoming_games
+from tipoff.session import STREAM_SETTINGS
 from tipoff.sources.outputs import StoredTable
+from tipoff.sources.partitioned import PartitionedTable
 from tipoff.streaming import final_tables_sql as sql
 from tipoff.streaming import predictions, results, standings
 from tipoff.streaming.runner import Pace
@@ -32,6 +35,14 @@ def deliver(data_dir, league, tables, part):
         write_table(data_dir / f"{table}.parquet" / f"{part}.parquet", table, rows[part::3])
 
 
+def crashing_after(write):
+    def write_and_crash(*arguments, **options):
+        write(*arguments, **options)
+        raise InterruptedError
+
+    return write_and_crash
+
+
 def run_with_a_crash(stream, spark, league, tables, tmp_path, monkeypatch):
     """Run on a first delivery, crash right after a write of the second, and then resume."""
     data_dir, output_dir = tmp_path / "input", tmp_path / "output"
@@ -40,16 +51,14 @@ def run_with_a_crash(stream, spark, league, tables, tmp_path, monkeypatch):
     stream(spark, data_dir, output_dir)
     for part in (1, 2):
         deliver(data_dir, league, tables, part)
-    upsert = StoredTable.upsert
-
-    def write_and_crash(*arguments, **options):
-        upsert(*arguments, **options)
-        raise InterruptedError
-
-    if stream is not results.stream_clean_games:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(StoredTable, "upsert", write_and_crash)
-            stream(spark, data_dir, output_dir, FILE_BY_FILE)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        for kind in (StoredTable, PartitionedTable):
+            patch.setattr(kind, "upsert", crashing_after(kind.upsert))
+        if stream is results.stream_clean_games:
+            # This one writes through Spark's file sink, so it is stopped in mid-batch instead.
+            stop = F.assert_true(F.col("row_no") % 7 > 0).isNull()
+            patch.setattr(results, "drop_incomplete", lambda games: games.where(stop))
+        stream(spark, data_dir, output_dir, FILE_BY_FILE)
     return stream(spark, data_dir, output_dir, FILE_BY_FILE)
 
 
@@ -74,6 +83,12 @@ def test_before_any_file_has_arrived(spark, league, league_dir, tmp_path, stream
     assert_matches_sql(stream(spark, tmp_path), f"FROM ({expected}) LIMIT 0", league_dir)
 
 
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, league_dir, tmp_path):
+    results.stream_latest_results(spark, league_dir, tmp_path)
+    assert "RocksDB" in (tmp_path / "stream_latest_results/checkpoint/offsets/0").read_text()
+    assert not STREAM_SETTINGS.keys() & spark.conf.getAll.keys()
+
+
 def test_months_do_not_depend_on_the_time_zone(spark, league_dir, configure):
     configure("spark.sql.session.timeZone", "Pacific/Auckland")
     months = predictions.stream_forecast_auc(spark, league_dir)

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tipoff.operators.cleaning import drop_incomplete, latest_per_key
 from tipoff.operators.joins import lookup_join
-from tipoff.operators.team_means import average_box_scores, box_scores, team_means
+from tipoff.operators.team_means import average_box_scores, box_scores
 from tipoff.plans.loads import clean_recent_games
 from tipoff.schemas import BOX_SCORE_COLUMNS, GAME_COLUMNS, ROW_NO
 from tipoff.sources.folders import Folder
 from tipoff.sources.inputs import read_input
 from tipoff.sources.outputs import StoredTable
+from tipoff.sources.partitioned import PartitionedTable, hash_bucket
 from tipoff.sources.scratch import materialize, output_folder
 
 GAME_KEY = ("game_id",)
@@ -57,47 +58,67 @@ def merge_results(table: StoredTable, feed: DataFrame) -> None:
 
 @dataclass(frozen=True)
 class StoredMeans:
-    """Team means per side and ``per`` value, stored in ``folder`` with the games behind them."""
+    """Team means per side and ``per`` value, stored in ``folder`` with the games behind them.
+
+    The games are kept twice, by game and by team, so that a batch of messages reads only the
+    partitions of its own games and of their teams.
+    """
 
     folder: Folder
     per: Sequence[str] = ()
 
     @property
-    def means(self) -> StoredTable:
+    def means(self) -> PartitionedTable:
         """The table of means."""
-        return StoredTable(self.folder / "means", ("team_id", *self.per, "side"))
+        team = ("team_id", *self.per)
+        return PartitionedTable(self.folder / "means", (*team, "side"), hash_bucket(*team))
+
+    @property
+    def scores(self) -> PartitionedTable:
+        """The box scores that each mean stands on."""
+        means = self.means
+        return PartitionedTable(self.folder / "scores", (*means.key, *GAME_KEY), means.partitioning)
 
     @property
-    def games(self) -> StoredTable:
-        """The box scores that the means stand on, kept so that a correction can withdraw one."""
-        return StoredTable(self.folder / "games", GAME_KEY)
+    def games(self) -> PartitionedTable:
+        """The current version of each game, kept so that a correction can withdraw it."""
+        return PartitionedTable(self.folder / "games", GAME_KEY, hash_bucket(*GAME_KEY))
 
     def start_from(self, games: DataFrame) -> None:
         """Store exported ``games`` and their means."""
-        self.means.replace(team_means(games, self.per))
+        self.scores.replace(self._box_scores(games))
+        self.means.replace(average_box_scores(self.scores.read(), self.per))
         self.games.replace(games.selectExpr(*self._game_columns, *_NO_VERSION))
 
     def apply(self, feed: DataFrame) -> None:
         """Bring the means up to date with any part of the feed.
 
         Only the means that gain or lose a game are worked out again, from their games rather
-        than by subtraction, so no rounding error builds up. They are stored before the games:
-        if the job stops in between, the same messages still count as news on the rerun.
+        than by subtraction, so no rounding error builds up. The games are stored last: if the
+        job stops before, the same messages still count as news on the rerun.
         """
-        stored, key = self.games.read(), list(self.means.key)
+        stored = self.games.read(self.games.partitions_of(feed))
         versions = stored.select(*GAME_KEY, *VERSION).dropna()
         news = materialize(_news(feed, versions).select(*self._game_columns, *VERSION))
         if news.isEmpty():
             return
-        changed = news.select(*GAME_KEY)
-        withdrawn = lookup_join(stored, changed, GAME_KEY, how="left_semi")
-        remaining = lookup_join(stored, changed, GAME_KEY, how="left_anti")
-        touched = box_scores(news.unionByName(withdrawn), self.per).select(*key).distinct()
-        scores = box_scores(remaining.unionByName(news), self.per)
+        # Outdated messages are withdrawn too, in case a run that stopped had applied one.
+        known = stored.union(drop_incomplete(feed).select(*stored.columns))
+        withdrawn = lookup_join(known, news.select(*GAME_KEY), GAME_KEY, how="left_semi")
+        score_key, key = list(self.scores.key), list(self.means.key)
+        changed = self._box_scores(withdrawn).select(*score_key).distinct()
+        changed = materialize(changed.join(self._box_scores(news), score_key, "left"))
+        self.scores.upsert(changed, delete=F.col("pts").isNull())
+
+        touched = changed.select(*key).distinct()
+        scores = self.scores.read(self.scores.partitions_of(changed))
         fresh = average_box_scores(lookup_join(scores, touched, key, how="left_semi"), self.per)
         self.means.upsert(touched.join(fresh, key, "left"), delete=F.col("games").isNull())
         self.games.upsert(news)
 
+    def _box_scores(self, games: DataFrame) -> DataFrame:
+        return box_scores(games, [*GAME_KEY, *self.per])
+
     @property
     def _game_columns(self) -> tuple[str, ...]:
         return (*GAME_KEY, *self.per, *BOX_SCORE_COLUMNS)

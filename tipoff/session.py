@@ -15,7 +15,9 @@ SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # The JVM only interprets longer methods, which is slower than not fusing their operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streams keep state without a watermark, so it must be able to outgrow the heap.
+}
+# Streams keep state without a watermark, so it must be able to outgrow the heap.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

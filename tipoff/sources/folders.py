@@ -60,6 +60,15 @@ class Folder:
         with closing(system.open(path)) as stream:
             return bytes(stream.readAllBytes())
 
+    def first_line(self) -> str | None:
+        """The first non-empty line of the text file at this path, which may be compressed."""
+        (system, path), jvm = self._resolve(), self.spark._jvm
+        codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
+        codec, stream = codecs.getCodec(path), system.open(path)
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream)
+        with closing(jvm.java.io.BufferedReader(text)) as lines:
+            return next(filter(None, iter(lines.readLine, None)), None)
+
     def create_temporary(self) -> None:
         """Create this folder, which must be new, and remove it when the application ends."""
         system, path = self._resolve()

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +24,12 @@ from pyspark.sql.types import (
 from tipoff.operators.ordering import ORDINAL, number_rows
 from tipoff.schemas import INPUT_SCHEMAS, ROW_NO
 from tipoff.sources.folders import Folder, escape_glob
+from tipoff.sources.scratch import materialize
+
+# What a CSV cell may hold for a whole number, and for a double as programs print one.
+_INTEGER = r"\A[-+]?\d+\z"
+_DOUBLE = r"(?i)\A(?:[-+]?(?:(?:\d++[.]?\d*|[.]\d+)(?:e[-+]?\d+)?|inf|infinity)|nan)\z"
+_PLACE = ("_file", "_split", "_read_order")
 
 
 class SchemaError(ValueError):
@@ -75,21 +84,30 @@ def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
 
 
 def read_headed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files that share a header, binding columns by name and failing on bad cells.
+    """Read CSV files, binding the columns of each by name and failing on any bad cell.
 
-    Only empty cells are null. If the schema has a ``row_no`` and the files do not, rows are
-    numbered in file order.
+    Only empty cells are null. If the schema has a ``row_no`` and not all files do, rows are
+    numbered in file order. The converted rows are stored at once, so that no later filter or
+    projection can pass over a bad cell, and the text is parsed only once.
     """
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
-    _require_columns([*text.columns, ROW_NO], schema.names, path)
-    if ROW_NO in schema.names and ROW_NO not in map(str.lower, text.columns):
-        text = _number_in_file_order(text, per_file=False).withColumnRenamed(ORDINAL, ROW_NO)
-    return text.select(*(_convert_or_fail(field, path) for field in schema))
+    files_by_header = defaultdict(list)
+    for file in map(unquote, spark.read.text(path).inputFiles()):
+        if header := Folder(spark, file).first_line():
+            files_by_header[header].append(file)
+    if not files_by_header:
+        raise SchemaError(f"{path}: no header")
+    parts = [_read_cells(spark, files, schema) for files in files_by_header.values()]
+    if ROW_NO in schema.names and not all(ROW_NO in part.columns for part in parts):
+        unnumbered = reduce(DataFrame.union, (part.drop(ROW_NO) for part in parts))
+        parts = [number_rows(unnumbered, _PLACE, name=ROW_NO)]
+    cells = reduce(DataFrame.union, parts)
+    return materialize(cells.select(*(_convert_or_fail(field, path) for field in schema)))
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read raw exports as ``file_name``, ``line_no`` (from 1) and ``line_text``."""
-    lines = _number_in_file_order(spark.read.text(path, lineSep="\n"), per_file=True)
+    placed = _with_place(spark.read.text(path, lineSep="\n"))
+    lines = number_rows(placed, _PLACE[1:], within=_PLACE[:1])
     return lines.select(
         F.col("_file").alias("file_name"),
         (F.col(ORDINAL) + 1).alias("line_no"),
@@ -97,16 +115,22 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _number_in_file_order(scan: DataFrame, per_file: bool) -> DataFrame:
-    placed = scan.select(
+def _read_cells(spark: SparkSession, files: Sequence[str], schema: StructType) -> DataFrame:
+    """The declared columns, as text, of files that share a header."""
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    text = reader.csv(list(map(escape_glob, files)))
+    _require_columns([*text.columns, ROW_NO], schema.names, files[0])
+    present = [name for name in schema.names if name in map(str.lower, text.columns)]
+    return _with_place(text).select(*present, *_PLACE)
+
+
+def _with_place(scan: DataFrame) -> DataFrame:
+    return scan.select(
         "*",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_read_order"),
     )
-    if per_file:
-        return number_rows(placed, ["_split", "_read_order"], within=["_file"])
-    return number_rows(placed, ["_file", "_split", "_read_order"])
 
 
 def _require_columns(found: Iterable[str], declared: Iterable[str], source: str) -> None:
@@ -131,6 +155,9 @@ def _convert_or_fail(field: StructField, source: str) -> Column:
     if isinstance(field.dataType, StringType):
         return cell.alias(field.name)
     value = cell.try_cast(field.dataType)
+    if isinstance(field.dataType, NumericType):
+        pattern = _INTEGER if isinstance(field.dataType, IntegralType) else _DOUBLE
+        value = F.when(F.trim(cell).rlike(pattern), value)
     complaint = F.concat(F.lit(f"{source}: bad value in column {field.name}: "), cell)
     is_bad = cell.isNotNull() & value.isNull()
     return F.when(is_bad, F.raise_error(complaint)).otherwise(value).alias(field.name)

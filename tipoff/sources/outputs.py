@@ -23,6 +23,7 @@ from tipoff.sources.folders import Folder
 MARKER = "_PUBLISHED"
 FULL, CHANGES = "full", "changes"
 MAX_CHANGE_SETS = 16
+DELETED = "_deleted"
 
 
 def publish(output: Folder, write: Callable[[str], None], kind: str = FULL) -> None:
@@ -40,7 +41,8 @@ def current_paths(output: Folder) -> list[str]:
     return published[full[-1] :] if full else []
 
 
-def _required_paths(output: Folder) -> list[str]:
+def required_paths(output: Folder) -> list[str]:
+    """``current_paths`` of an output that must exist."""
     paths = current_paths(output)
     if not paths:
         raise FileNotFoundError(f"Nothing has been published in {output.path}")
@@ -69,7 +71,7 @@ class StoredTable:
         A row for which ``delete`` holds removes its key. Only the changes are written, so the
         cost follows their size; every ``MAX_CHANGE_SETS`` upserts they are folded into the table.
         """
-        changes = rows.withColumn("_deleted", F.lit(False) if delete is None else delete)
+        changes = mark_deleted(rows, delete)
         versions = len(current_paths(self.folder))
         if not versions:
             publish(self.folder, _without_deleted(changes).write.parquet)
@@ -82,24 +84,33 @@ class StoredTable:
         """The table as it stands now. Later writes do not affect the returned rows."""
         if if_absent is not None and not self.exists():
             return if_absent
-        full_path, *change_paths = _required_paths(self.folder)
+        full_path, *change_paths = required_paths(self.folder)
         spark = self.folder.spark
         full = spark.read.parquet(full_path)
-        if not change_paths:
-            return full
-        reader = spark.read.schema(StructType(list(full.schema)).add("_deleted", "boolean"))
-        change_sets = [
-            reader.parquet(path).withColumn("_version", F.lit(version))
-            for version, path in enumerate(change_paths)
-        ]
-        changes = reduce(DataFrame.union, change_sets)
-        newest = latest_per_key(changes, self.key, ["_version"]).drop("_version")
-        unchanged = full.join(changes.select(*self.key), list(self.key), "left_anti")
-        return _without_deleted(newest).unionByName(unchanged)
+        reader = spark.read.schema(StructType(list(full.schema)).add(DELETED, "boolean"))
+        return apply_changes(full, list(map(reader.parquet, change_paths)), self.key)
+
+
+def mark_deleted(rows: DataFrame, delete: Column | None) -> DataFrame:
+    """``rows`` as a change set, in which those for which ``delete`` holds remove their key."""
+    return rows.withColumn(DELETED, F.lit(False) if delete is None else delete)
+
+
+def apply_changes(
+    full: DataFrame, change_sets: Sequence[DataFrame], key: Sequence[str]
+) -> DataFrame:
+    """``full`` with each key's rows superseded by those of the last change set that has it."""
+    if not change_sets:
+        return full
+    numbered = (rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(change_sets))
+    changes = reduce(DataFrame.union, numbered)
+    newest = latest_per_key(changes, key, ["_version"]).drop("_version")
+    unchanged = full.join(changes.select(*key), list(key), "left_anti")
+    return _without_deleted(newest).unionByName(unchanged)
 
 
 def _without_deleted(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col("_deleted")).drop("_deleted")
+    return changes.where(~F.col(DELETED)).drop(DELETED)
 
 
 def write_csv_report(report: DataFrame, output: Folder) -> None:
@@ -115,7 +126,7 @@ def write_csv_report(report: DataFrame, output: Folder) -> None:
 
 def read_csv_report(output: Folder, schema: StructType) -> DataFrame:
     """Read back what ``write_csv_report`` published for a report with this schema."""
-    text = output.spark.read.csv(_required_paths(output), header=True, escape='"')
+    text = output.spark.read.csv(required_paths(output), header=True, escape='"')
     return text.select(
         *(
             F.from_json(field.name, field.dataType).alias(field.name)
@@ -133,4 +144,4 @@ def save_model(model: PipelineModel, output: Folder) -> None:
 
 def load_model(output: Folder) -> PipelineModel:
     """Load the pipeline that was last published in ``output``."""
-    return PipelineModel.load(_required_paths(output)[0])
+    return PipelineModel.load(required_paths(output)[0])

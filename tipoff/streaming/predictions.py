@@ -18,6 +18,7 @@ from tipoff.sources.folders import Folder
 from tipoff.sources.inputs import read_input
 from tipoff.sources.local import local_table
 from tipoff.sources.outputs import StoredTable, current_paths, load_model
+from tipoff.sources.partitioned import PartitionedTable
 from tipoff.sources.scratch import materialize, output_folder
 from tipoff.streaming.runner import CATCH_UP, Pace, no_rows
 
@@ -56,10 +57,12 @@ def stream_forecast_auc(
 ) -> DataFrame:
     """Keep each forecaster's exact AUC per month of issue, revising a month when scores come late.
 
-    Each batch stores its counts per score. Only the months it touches are then ranked again.
+    Each batch stores its counts per score, by quarter. Only the quarters it touches are read, and
+    only its months are ranked again.
     """
     folder = output_folder(spark, output_dir) / "stream_forecast_auc"
-    counts = StoredTable(folder / "score_counts", ("batch", *_MONTH, SCORE))
+    quarter = "year(month_start) * 10 + quarter(month_start)"
+    counts = PartitionedTable(folder / "score_counts", ("batch", *_MONTH, SCORE), quarter)
     months = StoredTable(folder / "monthly_auc", _MONTH)
     outcomes = materialize(game_outcomes(read_input(spark, data_dir, "games")))
     forecasts = (
@@ -72,7 +75,8 @@ def stream_forecast_auc(
         new = materialize(count_by_score(forecast_cases(arrivals, outcomes), _MONTH, SCORE, LABEL))
         counts.upsert(new.withColumn("batch", F.lit(number).cast("bigint")))
         touched = new.select(*_MONTH).distinct()
-        so_far = lookup_join(counts.read(), touched, _MONTH, how="left_semi")
+        nearby = counts.read(counts.partitions_of(new))
+        so_far = lookup_join(nearby, touched, _MONTH, how="left_semi")
         months.upsert(auc_from_counts(add_up_counts(so_far, [*_MONTH, SCORE]), _MONTH))
 
     pace.for_each_batch(forecasts, apply, folder)

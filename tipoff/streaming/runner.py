@@ -7,11 +7,13 @@ on a key that the batch determines, so that a second delivery changes nothing.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tipoff.session import STREAM_SETTINGS
 from tipoff.sources.folders import Folder
 from tipoff.sources.inputs import read_input_stream
 from tipoff.sources.outputs import StoredTable
@@ -34,10 +36,18 @@ class Pace:
         return read_input_stream(spark, data_dir, table, self.files_per_batch)
 
     def run(self, writer: DataStreamWriter, folder: Folder) -> None:
-        """Run ``writer`` with its checkpoint in ``folder``, resuming if there is one."""
+        """Run ``writer`` with its checkpoint in ``folder``, resuming if there is one.
+
+        The query gets those of ``STREAM_SETTINGS`` that its session leaves unset.
+        """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", (folder / "checkpoint").path)
-        query = writer.trigger(**trigger).start()
+        conf = folder.spark.conf
+        with ExitStack() as restore:
+            for name in STREAM_SETTINGS.keys() - conf.getAll.keys():
+                conf.set(name, STREAM_SETTINGS[name])
+                restore.callback(conf.unset, name)
+            query = writer.trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:

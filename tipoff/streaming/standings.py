@@ -14,10 +14,12 @@ from tipoff.plans.game_context import TEAM_KEYS, attach_to_both_teams, records_b
 from tipoff.plans.loads import clean_standings
 from tipoff.schemas import GAME_DATE, RECORD, ROW_NO, SIDES
 from tipoff.sources.outputs import StoredTable
+from tipoff.sources.partitioned import PartitionedTable, hash_bucket
 from tipoff.sources.scratch import materialize, output_folder
 from tipoff.streaming.runner import CATCH_UP, Pace, no_rows
 
 _GAME = (ROW_NO, "game_id", GAME_DATE, *TEAM_KEYS)
+_DAYS_PER_PARTITION = 365
 
 
 def stream_current_standings(
@@ -34,10 +36,15 @@ def stream_current_standings(
 def stream_standings_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Store each game with both teams' earlier standings, and revise it when better ones come."""
+    """Store each game with both teams' earlier standings, and revise it when better ones come.
+
+    Games are stored by year and standings by team. A batch reads only the years that follow its
+    standings, and the standings of its games' teams.
+    """
     folder = output_folder(spark, output_dir) / "stream_standings_lookup"
-    stored_games = StoredTable(folder / "games", [ROW_NO])
-    stored_standings = StoredTable(folder / "standings", [ROW_NO])
+    year = f"floor({GAME_DATE} / {_DAYS_PER_PARTITION})"
+    stored_games = PartitionedTable(folder / "games", [ROW_NO], year)
+    stored_standings = PartitionedTable(folder / "standings", [ROW_NO], hash_bucket("team_id"))
     games = drop_incomplete(pace.read(spark, data_dir, "games")).select(*_GAME)
     standings = clean_standings(pace.read(spark, data_dir, "ranking"))
 
@@ -45,20 +52,23 @@ def stream_standings_lookup(
         pending = arrivals.where("team_id IS NULL").select(*_GAME)
         new_standings = arrivals.where("team_id IS NOT NULL").select(*standings.columns)
         stored_standings.upsert(new_standings)
-        if stored_games.exists():
-            outdated = _possibly_outdated(stored_games.read(), new_standings)
+        if (earliest := new_standings.agg(F.min("standingsdate")).first()[0]) is not None:
+            later = [n for n in stored_games.partitions() if n >= earliest // _DAYS_PER_PARTITION]
+            outdated = _possibly_outdated(stored_games.read(later), new_standings)
             pending = materialize(pending.union(outdated).distinct())
-        stored_games.upsert(_look_up(pending, stored_standings.read()))
+        teams = pending.select(F.explode(F.array(*TEAM_KEYS)).alias("team_id")).distinct()
+        nearby = stored_standings.read(stored_standings.partitions_of(teams))
+        relevant = lookup_join(nearby, teams, ["team_id"], how="left_semi")
+        stored_games.upsert(_look_up(pending, relevant))
 
+    if not stored_games.exists():
+        stored_games.replace(_look_up(no_rows(games), no_rows(standings)))
     pace.for_each_batch(games.unionByName(standings, allowMissingColumns=True), apply, folder)
-    nothing = _look_up(no_rows(games), no_rows(standings))
-    return stored_games.read(if_absent=nothing).drop(*TEAM_KEYS)
+    return stored_games.read().drop(*TEAM_KEYS)
 
 
 def _look_up(games: DataFrame, standings: DataFrame) -> DataFrame:
-    teams = games.select(F.explode(F.array(*TEAM_KEYS)).alias("team_id")).distinct()
-    relevant = lookup_join(standings, teams, ["team_id"], how="left_semi")
-    return attach_to_both_teams(games, records_by_day(games, relevant), GAME_DATE)
+    return attach_to_both_teams(games, records_by_day(games, standings), GAME_DATE)
 
 
 def _possibly_outdated(games: DataFrame, new_standings: DataFrame) -> DataFrame:
