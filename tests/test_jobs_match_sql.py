@@ -13,6 +13,7 @@ from tipoff.plans import (
     holdout_sql,
     loads_sql,
     quality_sql,
+    reconciliation_sql,
     result_feed_sql,
     screening_sql,
     team_form_sql,
@@ -53,6 +54,7 @@ SQL = {
     "game_key_check": quality_sql.GAME_KEY_CHECK,
     "row_loss_funnel": quality_sql.ROW_LOSS_FUNNEL,
     "standings_staleness": quality_sql.STANDINGS_STALENESS,
+    "standings_reconciliation": reconciliation_sql.STANDINGS_RECONCILIATION,
     "roc_curve": forecasts_sql.ROC_CURVE,
     "roc_auc": forecasts_sql.ROC_AUC,
     "auc_by_home_team": forecasts_sql.AUC_BY_HOME_TEAM,

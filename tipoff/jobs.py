@@ -10,7 +10,10 @@ from tipoff.plans import (
     holdout,
     leaderboard,
     loads,
+    model_service,
+    outlook,
     quality,
+    reconciliation,
     result_feed,
     scoring,
     screening,
@@ -24,12 +27,15 @@ JOBS_BY_TOPIC = {
     "Training": (
         training.train_and_select,
         training.train_and_select_as_coded,
+        training.tree_feature_search,
         leaderboard.model_leaderboard,
         leaderboard.refit_best_model,
         feature_search.forward_selection,
         feature_search.refit_best_subset,
         feature_search.final_model_importance,
         scoring.score_upcoming_games,
+        model_service.retrain_and_promote,
+        outlook.season_outlook,
     ),
     "Loading": (
         loads.load_games,
@@ -48,6 +54,7 @@ JOBS_BY_TOPIC = {
         quality.game_key_check,
         quality.row_loss_funnel,
         quality.standings_staleness,
+        reconciliation.standings_reconciliation,
     ),
     "Features": (
         features.matchup_features,
@@ -97,6 +104,7 @@ JOBS_BY_TOPIC = {
         studies.leakage_gap,
         studies.season_backtest,
         studies.per_league_models,
+        model_service.holdout_calibration,
     ),
     "Outside forecasts": (
         forecasts.roc_curve,
