@@ -56,13 +56,14 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int =
         docs.sparkSession, partial(_weigh, log_ratios), "n_ngrams long, log_weight double"
     )
     weighed = docs.select(*row_key(), weigh(utf8()).alias("w")).select(*ROW_KEY, "w.*")
-    weighed = materialize(weighed)
+    # Numbering the copies of a row lets the sort split them, however many there are.
+    weighed = materialize(weighed.withColumn("copy", F.monotonically_increasing_id()))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ROW_KEY), 12) + 0.5) / (1 << 52)
     gumbel = -F.log(-F.log(uniform))
     drawn = weighed.withColumn("lateness", -(F.col("log_weight") + gumbel))
     rank = F.col(ORDINAL) + 1
     n_kept = math.ceil(round(share * weighed.count(), 6))
-    return number_rows(drawn, ["lateness", *ROW_KEY]).select(
+    return number_rows(drawn, ["lateness", *ROW_KEY, "copy"]).select(
         "doc_id", "n_ngrams", "log_weight", rank.alias("rank"), (rank <= n_kept).alias("kept")
     )
 
