@@ -77,21 +77,13 @@ class Blocks:
             (F.col(label) if label else F.lit(0)).cast("tinyint").alias("label"),
             (F.col(key) if key else F.lit(0)).cast("bigint").alias("key"),
         )
-        self._packed = columns.mapInArrow(pack, _PACKED).persist()
-        self.count, positives, self.width, block_count, used_partitions = (
-            self._packed.withColumn("p", F.spark_partition_id())
-            .selectExpr("sum(n)", "sum(positives)", "max(width)", "count(*)", "count(DISTINCT p)")
-            .fillna(0)
-            .first()
-        )
-        self.label_counts = (self.count - positives, positives)
+        block_count, used_partitions = self._cache(columns.mapInArrow(pack, _PACKED))
         # Inputs are partitioned by size, which leaves cores idle where work is heavy per byte.
         wanted = min(block_count, self.spark.sparkContext.defaultParallelism)
         if wanted > 1.5 * used_partitions:
             crowded = self._packed
             self._cache(crowded.repartition(wanted))
             crowded.unpersist()
-        self._rdd = self._packed.select("data").rdd
 
     def __enter__(self) -> Blocks:
         return self
@@ -132,7 +124,6 @@ class Blocks:
         """The same rows with other features or keys, in a cache of their own."""
         result = copy.copy(self)
         result._cache(self.map(lambda block: [_packed(change(block))], _PACKED, together))
-        result._rdd = result._packed.select("data").rdd
         return result
 
     def gathered(self, max_cells: int) -> Block | None:
@@ -141,9 +132,20 @@ class Blocks:
             return None
         return _joined(_unpickled(self._packed.select("data").toArrow().to_batches()))
 
-    def _cache(self, packed: DataFrame) -> None:
+    def _cache(self, packed: DataFrame) -> tuple[int, int]:
+        """Cache and measure ``packed``. Returns its numbers of blocks and of used partitions."""
         self._packed = packed.persist()
-        self.width = packed.agg(F.max("width")).first()[0] or 0
+        sums = ("sum(n)", "sum(positives)", "max(width)", "sum(length(data))")
+        self.count, positives, self.width, size, *layout = (
+            packed.withColumn("part", F.spark_partition_id())
+            .selectExpr(*sums, "count(*)", "count(DISTINCT part)")
+            .fillna(0)
+            .first()
+        )
+        self.label_counts = (self.count - positives, positives)
+        # A task for less than a block's worth of rows costs more than it saves.
+        self._rdd = packed.select("data").coalesce(size // BLOCK_BYTES + 1).rdd
+        return tuple(layout)
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

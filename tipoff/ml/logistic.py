@@ -82,12 +82,16 @@ class LogisticGrid:
         return cls(row_sets, scalings, strengths, shared, [last])
 
     def fit(
-        self, rows: Blocks | Block, start: np.ndarray | None = None, tolerance: float = TOLERANCE
+        self,
+        rows: Blocks | Block,
+        start: np.ndarray | None = None,
+        tolerance: float = TOLERANCE,
+        first_curvature: _Curvature | None = None,
     ) -> LogisticFits:
         """Take damped Newton steps, dropping row sets and candidates from passes as they settle.
 
         ``start`` holds an intercept and shared weights for each row set and strength, or else the
-        coefficients of an earlier fit of this grid.
+        coefficients of an earlier fit of this grid, whose ``first_curvature`` then serves again.
         """
         shape = (len(self.row_sets), len(self.strengths), len(self.candidates))
         point = np.zeros((*shape, len(self.shared) + 2))
@@ -97,20 +101,19 @@ class LogisticGrid:
             point[..., :-1] = start[:, :, None, :]
         step, lowest = np.zeros_like(point), np.full(shape, np.inf)
         moved, moving = np.zeros(shape), np.ones(shape, bool)
-        first_curvature = None
 
         for passes in range(MAX_PASSES):
             candidates = np.flatnonzero(moving.any(axis=(0, 1)))
             if not len(candidates):
-                return LogisticFits(self, point - step)
+                return LogisticFits(self, point - step, first_curvature)
             if passes >= SHARED_PASSES:
                 candidates = candidates[:1]
             sets = np.flatnonzero(moving[:, :, candidates].any(axis=(1, 2)))
             part = np.ix_(sets, range(len(self.strengths)), candidates)
-            is_warm = start is not None and 0 < passes < WARM_PASSES
+            is_warm = start is not None and first_curvature is not None and passes < WARM_PASSES
 
             trial = point[part] - step[part]
-            loss, newton_step, size, curvature = self._part(sets, candidates)._newton(
+            loss, newton_step, size, curvature = self.part(sets, candidates)._newton(
                 rows, trial, first_curvature.part(sets, part) if is_warm else None
             )
             first_curvature = first_curvature or curvature
@@ -123,7 +126,8 @@ class LogisticGrid:
             moved[part] = np.where(overshot, 0, size)
         raise ArithmeticError(f"Logistic regression did not converge in {MAX_PASSES} passes")
 
-    def _part(self, sets: np.ndarray, candidates: np.ndarray) -> LogisticGrid:
+    def part(self, sets: np.ndarray, candidates: np.ndarray) -> LogisticGrid:
+        """The grid of the row sets and candidates at these positions."""
         return replace(
             self,
             row_sets=[self.row_sets[index] for index in sets],
@@ -187,8 +191,8 @@ class LogisticGrid:
 
 
 def _curvature(shared: np.ndarray, own: np.ndarray, variance: np.ndarray) -> _Curvature:
-    weighted = (shared * variance).T
-    return _Curvature(shared @ weighted, own @ weighted, (own * own) @ variance)
+    shared, own = (columns * np.sqrt(variance) for columns in (shared, own))
+    return _Curvature(shared @ shared.T, own @ shared.T, np.vecdot(own, own))
 
 
 @dataclass(frozen=True)
@@ -197,6 +201,15 @@ class LogisticFits:
 
     grid: LogisticGrid
     coefficients: np.ndarray
+    first_curvature: _Curvature
+
+    def refined(self, rows: Blocks, candidates: np.ndarray) -> LogisticFits:
+        """The models of the candidates at these positions, solved to the full tolerance."""
+        sets = np.arange(len(self.grid.row_sets))
+        models = np.ix_(sets, range(len(self.grid.strengths)), candidates)
+        known = self.first_curvature.part(sets, models)
+        grid = self.grid.part(sets, candidates)
+        return grid.fit(rows, self.coefficients[models], first_curvature=known)
 
     def rules(self, row_set: int, strength: int | np.ndarray = 0) -> LinearRules:
         """One rule per candidate, at one strength index or at one for each candidate."""
