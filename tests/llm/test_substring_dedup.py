@@ -17,7 +17,7 @@ def brute_force(rows, window):
     windows = [[b" ".join(t[i : i + window]) for i in range(len(t) - window + 1)] for t in texts]
     counts = Counter(found for of_text in windows for found in of_text)
     for (doc_id, _), words, of_text in zip(rows, texts, windows):
-        gone = {i + j for i, found in enumerate(of_text) if counts[found] > 1 for j in range(window)}
+        gone = {i + j for i, run in enumerate(of_text) if counts[run] > 1 for j in range(window)}
         kept = b" ".join(word for place, word in enumerate(words) if place not in gone)
         yield doc_id, kept, len(words), len(gone)
 
@@ -69,9 +69,10 @@ def test_groups_stay_small_when_one_passage_is_everywhere(spark, documents):
     plan = plan_prefixes(texts, 35, group_bytes=20_000)
     parcels = _parcels(pa.concat_batches(texts.toArrow().to_batches()), plan, 35)
     sizes = [len(zstandard.decompress(packed)) for packed in parcels["stretches"].to_pylist()]
-    assert len(plan.heavy_slots) and max(sizes) < 2.5 * np.mean(sizes)
+    assert len(plan.heavy) and max(sizes) < 2.5 * np.mean(sizes)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "a b")]])
 def test_tables_without_a_window(documents, rows):
-    assert [r.n_removed for r in remove_repeated_passages(documents(rows)).collect()] == [0] * len(rows)
+    result = remove_repeated_passages(documents(rows)).collect()
+    assert [row.n_removed for row in result] == [0] * len(rows)

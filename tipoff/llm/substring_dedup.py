@@ -25,15 +25,16 @@ from xxhash import xxh3_64_intdigest
 from tipoff.llm.batches import ragged_range, row_function, slices
 from tipoff.llm.frames import ROW_KEY, attach, bind, row_key, spare_name, utf8, with_fields
 from tipoff.llm.suffix_tree import anchored_suffixes, maximal_repeats, prefix_lengths
+from tipoff.ml.hashing import uniform
 from tipoff.ml.tasks import ship_package
 from tipoff.sources.scratch import materialize
 
 GROUP_BYTES = 16 << 20
 GROUPS_PER_TASK = 8
 MAX_HEAVY_PREFIXES = 1 << 23
+# Prefixes are weighed in units of which a group holds this many.
+UNITS_PER_GROUP = 64
 
-# Stretches overlap, and add up to about this many times the text.
-_STRETCH_FACTOR = 3.3
 _PARCEL_TEXT_BYTES = 4 << 20
 _LEAF_FIELDS = (*ROW_KEY, "first", "lead", "size")
 _PARCELS = (
@@ -46,18 +47,17 @@ _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 
 @dataclass(frozen=True)
 class PrefixPlan:
-    """Which prefixes are too heavy to name a subtree. They are tallied by hash, in ``n_slots``."""
+    """How many groups there are, and the sorted hashes of the prefixes too heavy for one."""
 
     n_groups: int
-    n_slots: int
-    heavy_slots: np.ndarray
+    heavy: np.ndarray
 
     def groups(self, prefix_hashes: np.ndarray) -> np.ndarray:
         """Each suffix's group, by its shortest light prefix, or -1 if it has none."""
-        slots = prefix_hashes % self.n_slots
-        light = self.heavy_slots.searchsorted(slots) == self.heavy_slots.searchsorted(slots + 1)
+        below, up_to = (self.heavy.searchsorted(prefix_hashes, side) for side in ("left", "right"))
+        light = below == up_to
         chosen = prefix_hashes[light.argmax(axis=0), np.arange(light.shape[1])]
-        return np.where(light.any(axis=0), chosen // self.n_slots % self.n_groups, -1)
+        return np.where(light.any(axis=0), chosen % self.n_groups, -1)
 
 
 def remove_repeated_passages(
@@ -115,29 +115,31 @@ def repeated_spans(
 def plan_prefixes(texts: DataFrame, window: int, group_bytes: int) -> PrefixPlan:
     """Weigh the prefixes of all suffixes, and find those with over half a group under them.
 
-    That threshold rises if more than ``MAX_HEAVY_PREFIXES`` could pass it. Prefixes that share a
-    slot may be lengthened without need, which does no harm.
+    That threshold rises if more than ``MAX_HEAVY_PREFIXES`` could pass it. Tasks round their
+    weights up or down at random to whole units, which keeps the sums unbiased and the many rare
+    prefixes out of the shuffle. The plan decides how even the groups are, never what is found.
     """
-    text_bytes = texts.agg(F.sum(F.length("body"))).first()[0] or 0
-    n_groups = math.ceil(_STRETCH_FACTOR * text_bytes / group_bytes)
-    n_slots = 16 * len(prefix_lengths(window)) * n_groups + 1
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["body"], _PARCEL_TEXT_BYTES):
                 found = anchored_suffixes(batch["body"][rows].to_pylist(), window)
                 sizes = found.word_offsets[found.ends] - found.word_offsets[found.firsts]
-                slots, index = np.unique(found.prefix_hashes % n_slots, return_inverse=True)
-                totals = np.zeros(len(slots), np.int64)
-                np.add.at(totals, index.ravel(), np.tile(sizes, len(found.prefix_hashes)))
-                yield pa.record_batch([slots, totals], ["slot", "bytes"])
-
-    tallies = texts.select("body").mapInArrow(weigh, "slot long, bytes long")
-    weights = materialize(tallies.groupBy("slot").agg(F.sum("bytes").alias("bytes")))
-    total = weights.agg(F.sum("bytes")).first()[0] or 0
-    heavy = weights.where(F.col("bytes") > max(group_bytes / 2, total / MAX_HEAVY_PREFIXES))
-    heavy_slots = np.sort(heavy.select("slot").toArrow()["slot"].to_numpy())
-    return PrefixPlan(max(n_groups, _shuffle_partitions(texts)), n_slots, heavy_slots)
+                prefixes, index = np.unique(found.prefix_hashes.ravel(), return_inverse=True)
+                totals = np.bincount(index, np.tile(sizes, len(found.prefix_hashes)))
+                dither = uniform(xxh3_64_intdigest(found.text) >> 1, prefixes)
+                units = (totals * UNITS_PER_GROUP / group_bytes + dither).astype(np.int64)
+                yield pa.record_batch([prefixes, units], ["prefix", "units"]).filter(units > 0)
+
+    tallies = texts.select("body").mapInArrow(weigh, "prefix long, units long")
+    weights = materialize(tallies.groupBy("prefix").agg(F.sum("units").alias("units")))
+    total = weights.agg(F.sum("units")).first()[0] or 0
+    heavy = weights.where(F.col("units") > max(UNITS_PER_GROUP / 2, total / MAX_HEAVY_PREFIXES))
+    n_groups = math.ceil(total / len(prefix_lengths(window)) / UNITS_PER_GROUP)
+    return PrefixPlan(
+        max(n_groups, _shuffle_partitions(texts)),
+        np.sort(heavy.select("prefix").toArrow()["prefix"].to_numpy()),
+    )
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
