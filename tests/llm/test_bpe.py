@@ -57,7 +57,8 @@ def test_documents_equal_the_library_on_odd_rows(documents, name):
 def test_empty_table_and_null_ids(documents):
     assert encode_documents(documents([]), path(VOCABULARIES[0])).collect() == []
     ids = documents([(None,), (b"\xff\xff\xff\xff",)], "token_ids binary")
-    assert [row.decoded for row in decode_documents(ids, path(VOCABULARIES[0])).collect()] == ["", ""]
+    texts = decode_documents(ids, path(VOCABULARIES[0]))
+    assert [row.decoded for row in texts.collect()] == ["", ""]
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)

@@ -21,7 +21,8 @@ BENCHMARK = "item_id long, text string"
 
 def edited(rng, text, edits):
     for _ in range(edits):
-        place, (removed, added) = rng.randrange(len(text)), rng.choice([(1, ""), (0, "x"), (1, "y")])
+        place = rng.randrange(len(text))
+        removed, added = rng.choice([(1, ""), (0, "x"), (1, "y")])
         text = text[:place] + added + text[place + removed :]
     return text
 

@@ -34,7 +34,7 @@ def breaking_each_rule():
         "repeated_windows": " ".join(lines[:3] * 2),
         "many_symbols": prose(rng, 60).replace(" ", "# "),
         "repeated_lines": "\nmore\n".join(lines),
-        "odd_word_length": " ".join(line.replace(" ", "") + str(i) for i, line in enumerate(lines * 7)),
+        "odd_word_length": " ".join(prose(rng, 12).replace(" ", "") for _ in range(60)),
         "few_letters": prose(rng, 40) + " " + " ".join(map(str, range(100, 140))),
         "shouting": prose(rng, 60).upper(),
         "mostly_bullets": "\n".join(f"- {line}" for line in lines),
@@ -65,7 +65,7 @@ def test_each_rule_sets_its_own_bit(documents):
 
 def test_ablations_equal_reapplied_policies(documents):
     rng = random.Random(4)
-    rows = [(rng.getrandbits(11) & rng.getrandbits(11) & rng.getrandbits(11), 7) for _ in range(500)]
+    rows = [(sum(bit for bit in BITS.values() if rng.random() < 1 / 8), 7) for _ in range(500)]
     ledger = documents(rows, "failure_bits long, n_words long")
     report = {row[:2]: row for row in ablations(ledger).collect()}
     for policy in POLICIES:
