@@ -69,7 +69,7 @@ def test_grouping_rows_changes_no_neighbour_and_no_tie(problem, group_features):
     (x, _), (queries, _) = problem(600, 1), problem(150, 2)
     ids = np.random.default_rng(0).permutation(600)
     _, rows, _ = Shard(x, ids, 5, group_features).nearest(queries)
-    assert rows.tolist() == [row for query in queries for row in brute_force.nearest(x, ids, query)[0]]
+    assert rows.tolist() == [row for q in queries for row in brute_force.nearest(x, ids, q)[0]]
 
 
 def test_few_training_games_are_compared_with_each_test_game(sample_dir):
@@ -79,5 +79,5 @@ def test_few_training_games_are_compared_with_each_test_game(sample_dir):
     train, queries = x[is_train], x[~is_train][::10]
     shard = Shard(train, ids, 5, Classifier("knn").estimator(FEATURES)["groupFeatures"])
     _, rows, _ = shard.nearest(queries)
-    assert rows.tolist() == [r for query in queries for r in brute_force.nearest(train, ids, query)[0]]
+    assert rows.tolist() == [row for q in queries for row in brute_force.nearest(train, ids, q)[0]]
     assert shard.compared < 0.05 * len(train) * len(queries)

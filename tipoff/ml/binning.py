@@ -57,7 +57,7 @@ class ValueRanges:
         that differ only by rounding count as one.
         """
         gaps, sizes = self.lows[1:] - self.highs[:-1], np.abs(self.lows)
-        is_real = gaps > 1e-12 * np.maximum(sizes[1:], np.median(sizes))
+        is_real = self.highs[1:] - self.lows[:-1] > 1e-12 * np.maximum(sizes[1:], np.median(sizes))
         midpoints = (self.highs[:-1] + gaps / 2)[is_real]
         if len(midpoints) < BINS:
             return midpoints.tolist()

@@ -152,7 +152,7 @@ class _HingeProblem:
         return _Machine(strength, weights, share)
 
     def solve_for_share(self, nu: float, start: _Machine) -> _Machine:
-        """Stride through ``C`` until ``nu`` is bracketed or the weights settle; then interpolate."""
+        """Stride through ``C`` until the weights settle or ``nu`` is bracketed, then close in."""
         tried = [start]
         while abs((last := tried[-1]).share - nu) > SHARE_TOLERANCE and len(tried) < MAX_STRENGTHS:
             opposite = [machine for machine in tried if (machine.share > nu) != (last.share > nu)]
