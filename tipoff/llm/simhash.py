@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from functools import partial
 from itertools import combinations, repeat
 
@@ -79,19 +80,19 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, crowd: int = CROWD)
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
-    segments = _segments(fingerprints, max_distance // 2 + 1)
+    count = max_distance // 2 + 1
+    spans = [range(BITS * index // count, BITS * (index + 1) // count) for index in range(count)]
+    segments = _segments(fingerprints, spans)
     sizes = segments.groupBy("low", "value").count()
     crowds = materialize(sizes.where(F.col("count") > crowd))
     segments = materialize(segments.join(crowds, ["low", "value"], "left"))
     is_crowded = F.col("count").isNotNull()
 
-    probes = _variants(segments).toDF("a", "a_value", "low", "blank", "variant")
-    index = _variants(segments.where(~is_crowded)).toDF("b", "b_value", "low", "blank", "variant")
-    # Equal segments share all their variants, of which the first speaks for the rest.
-    is_first = (F.col("a_value") != F.col("b_value")) | (F.col("blank") == F.col("low"))
+    probes, index = _blanks(segments, "a"), _blanks(segments.where(~is_crowded), "b")
+    same_variant = "a_blank = b_blank AND a & ({0})[a_blank] = b & ({0})[b_blank]"
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    sparse = probes.join(index.drop("low"), ["blank", "variant"]).where(
-        is_first & distance.between(1, max_distance)
+    sparse = probes.join(index, F.expr(same_variant.format(_variant_masks(spans)))).where(
+        distance.between(1, max_distance)
     )
     dense = _halfway_pairs(segments.where(is_crowded).select("bits").distinct(), max_distance)
     pairs = sparse.select("a", "b").union(dense)
@@ -130,29 +131,29 @@ def _seniority() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("lacks_id"), *ROW_KEY)
 
 
-def _signed(mask: int) -> int:
-    return mask - (mask >> (BITS - 1) << BITS)
+def _mask(bits: Iterable[int]) -> str:
+    """The SQL literal of the long that has these bits set."""
+    mask = sum(1 << bit for bit in bits)
+    return f"{mask - (mask >> (BITS - 1) << BITS)}L"
 
 
-def _segments(fingerprints: DataFrame, count: int) -> DataFrame:
+def _segments(fingerprints: DataFrame, spans: Sequence[range]) -> DataFrame:
     """One row per fingerprint and segment: its bits ``low`` to ``high``, in place, as ``value``."""
-    cuts = [BITS * index // count for index in range(count + 1)]
-    segments = [
-        F.struct(
-            F.lit(low).alias("low"),
-            F.lit(end - 1).alias("high"),
-            F.col("bits").bitwiseAND(_signed((1 << end) - (1 << low))).alias("value"),
-        )
-        for low, end in zip(cuts, cuts[1:])
-    ]
-    return fingerprints.select("bits", F.inline(F.array(*segments)))
+    segments = (
+        f"struct({span[0]} AS low, {span[-1]} AS high, bits & {_mask(span)} AS value)"
+        for span in spans
+    )
+    return fingerprints.selectExpr("bits", f"inline(array({', '.join(segments)}))")
 
 
-def _variants(segments: DataFrame) -> DataFrame:
-    blanks = F.explode(F.sequence("low", "high")).alias("blank")
-    return segments.select("bits", "value", "low", blanks).withColumn(
-        "variant", F.expr("value & ~shiftleft(1L, blank)")
-    )
+def _blanks(segments: DataFrame, side: str) -> DataFrame:
+    """One row per variant. The variant follows from these two columns, so it is not shuffled."""
+    return segments.selectExpr(f"bits AS {side}", f"explode(sequence(low, high)) AS {side}_blank")
+
+
+def _variant_masks(spans: Sequence[range]) -> str:
+    """An SQL array that holds, for each bit, the other bits of its segment."""
+    return f"array({', '.join(_mask(set(span) - {bit}) for span in spans for bit in span)})"
 
 
 def _halfway_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -163,11 +164,7 @@ def _halfway_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """
 
     def around(name: str, radius: int) -> DataFrame:
-        flips = (
-            f"{_signed(sum(1 << bit for bit in bits))}L"
-            for size in range(radius + 1)
-            for bits in combinations(range(BITS), size)
-        )
+        flips = (_mask(bits) for n in range(radius + 1) for bits in combinations(range(BITS), n))
         flipped = fingerprints.selectExpr("bits", f"explode(array({', '.join(flips)})) AS flip")
         return flipped.selectExpr(f"bits AS {name}", "bits ^ flip AS halfway")
 
