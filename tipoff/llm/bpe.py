@@ -11,10 +11,9 @@ import json
 import re
 import struct
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property, lru_cache
 from itertools import chain, islice
-from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +31,8 @@ CACHED_WORDS = 1 << 19
 CACHED_WORD_CHARS = 40
 
 _STEP = 4096
+# Listing a text's words is faster than streaming them, so it is done up to this length.
+_LISTED_CHARS = 1 << 16
 # The split that a ByteLevel pre-tokenizer makes when it is told to use its own pattern.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _ODD_WHITE_SPACE = regex.compile(r"\s{2,}|[^\S ]")
@@ -64,7 +65,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def decode(packed: bytes | None) -> tuple[str]:
         ids = np.frombuffer(packed or b"", "<u4")
-        steps = (ids[start : start + _STEP].tolist() for start in range(0, len(ids), _STEP))
+        steps = (ids[start : start + _STEP] for start in range(0, len(ids), _STEP))
         return ("".join(shared.value.decode(steps)),)
 
     decoded = row_function(encoded.sparkSession, decode, "decoded string")
@@ -110,7 +111,9 @@ class Encoder:
             return self._words_by_format_tables(text)
         for normalise in self._normalisers:
             text = normalise(text)
-        return map(itemgetter(0), self._word.finditer(text))
+        if len(text) <= _LISTED_CHARS and not self._word.groups:
+            return self._word.findall(text)
+        return map(regex.Match.group, self._word.finditer(text))
 
     def _words_by_format_tables(self, text: str) -> Iterable[str]:
         """Unicode versions disagree on recent characters, so the format's own library cuts them."""
@@ -141,14 +144,18 @@ class Decoder:
             raise ValueError(f"Unsupported decoder: {kinds}")
         tokens = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
         spell = _spelled_bytes if kinds else str.encode
-        self._bytes = {number: spell(token) for token, number in tokens.items()}
+        # The last entry stays empty, and stands for all unknown ids.
+        self._bytes = np.full(max(tokens.values()) + 2, b"", object)
+        for token, number in tokens.items():
+            self._bytes[number] = spell(token)
         self._separator = b"" if kinds else b" "
 
-    def decode(self, steps: Iterable[Iterable[int]]) -> Iterator[str]:
+    def decode(self, steps: Iterable[Sequence[int]]) -> Iterator[str]:
         """The characters that each step of ids completes. Malformed bytes become U+FFFD."""
         unfinished, separator = b"", b""
         for ids in steps:
-            if data := self._separator.join(filter(None, map(self._bytes.get, ids))):
+            tokens = self._bytes.take(ids, mode="clip").tolist()
+            if data := self._separator.join(filter(None, tokens)):
                 data = unfinished + separator + data
                 text, used = codecs.utf_8_decode(data, "replace", False)
                 unfinished, separator = data[used:], self._separator
