@@ -87,7 +87,7 @@ def _training_sample(labelled: DataFrame, max_documents: int, seed: int) -> list
     start = draw % F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(1)) + 1
     excerpt = F.substr("text", start.cast("int"), F.lit(EXCERPT_CHARS)).cast("binary")
     return (
-        usable.where(rank < max_documents)
+        usable.where(rank < _quota([size for _, size in counts], max_documents))
         .select(rank.alias("rank"), "lang", excerpt.alias("excerpt"))
         .distinct()
         .orderBy("rank", "lang", "excerpt")
@@ -96,6 +96,13 @@ def _training_sample(labelled: DataFrame, max_documents: int, seed: int) -> list
     )
 
 
+def _quota(sizes: Sequence[int], total: int) -> float:
+    """The rows per language that add up to ``total``, given that small languages have fewer."""
+    ascending = np.sort(sizes)
+    left_over = total - (np.cumsum(ascending) - ascending)
+    return float((left_over / np.arange(len(sizes), 0, -1)).max())
+
+
 def _windows(bodies: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The texts that have a letter, in lower case and cut into rows, and the text of each row."""
     padded = []
