@@ -67,6 +67,7 @@ def test_empty_table_and_null_ids(documents):
 def test_any_text_is_encoded_as_by_the_library(name, text):
     encoder, _, library = tools(name)
     assert unpack(b"".join(encoder.encode(text))) == library.encode(text).ids
+    assert unpack(encoder.encode_utf8(text.encode())) == library.encode(text).ids
 
 
 @pytest.mark.parametrize("name", VOCABULARIES)

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cached_property, lru_cache
 from itertools import chain, islice
 from pathlib import Path
+from typing import AnyStr
 
 import numpy as np
 import regex
@@ -32,9 +33,11 @@ CACHED_WORD_CHARS = 40
 
 _STEP = 4096
 # Listing a text's words is faster than streaming them, so it is done up to this length.
-_LISTED_CHARS = 1 << 16
+_LISTED_CHARS = 1 << 18
 # The split that a ByteLevel pre-tokenizer makes when it is told to use its own pattern.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# A split that drops white space, so that the runs between it can be encoded independently.
+_SPACELESS_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _ODD_WHITE_SPACE = regex.compile(r"\s{2,}|[^\S ]")
 _BEYOND_LATIN = re.compile(r"[^\x00-\N{LATIN SMALL LETTER H WITH CARON}]")
 
@@ -48,7 +51,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(_read(tokenizer_path)))
 
     def encode(body: bytes) -> tuple[bytes, int]:
-        packed = b"".join(shared.value.encode(body.decode(errors="replace")))
+        packed = shared.value.encode_utf8(body)
         return packed, len(packed) // ID_BYTES
 
     encoded = row_function(docs.sparkSession, encode, "token_ids binary, n_tokens long")
@@ -96,6 +99,12 @@ class Encoder:
         self._word = regex.compile(_word_pattern(_steps(spec["pre_tokenizer"])))
         self._front_end = spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}
 
+    def encode_utf8(self, body: bytes) -> bytes:
+        """All packed ids of a text, from remembered runs of non-space where the split allows it."""
+        if self._word.pattern == _SPACELESS_SPLIT and len(body) <= _LISTED_CHARS:
+            return b"".join(map(self._run_ids.__getitem__, body.split()))
+        return b"".join(self.encode(body.decode(errors="replace")))
+
     def encode(self, text: str) -> Iterator[bytes]:
         """The packed ids of ``text``, a bounded number of words at a time."""
         for position, part in enumerate(self._special.split(text)):
@@ -107,7 +116,7 @@ class Encoder:
                 yield packed
 
     def _words(self, text: str) -> Iterable[str]:
-        if any(map(_is_recent, set(_BEYOND_LATIN.findall(text)))):
+        if (unusual := _BEYOND_LATIN.findall(text)) and any(map(_is_recent, set(unusual))):
             return self._words_by_format_tables(text)
         for normalise in self._normalisers:
             text = normalise(text)
@@ -121,11 +130,21 @@ class Encoder:
         words = splitter.pre_tokenize_str(normaliser.normalize_str(text) if normaliser else text)
         return (_spelled_bytes(word).decode() for word, _ in words)
 
+    def _encode_run(self, run: bytes) -> bytes:
+        text = run.decode(errors="replace")
+        if self._special.search(text):
+            return b"".join(self.encode(text))
+        return b"".join(map(self._word_ids.__getitem__, self._words(text)))
+
     def _encode_word(self, word: str) -> bytes:
         data = word.encode()
         symbols = chain(map(self._inner_ids.__getitem__, data[:-1]), [self._final_ids[data[-1]]])
         return _pack(list(self.transducer.transduce(symbols)))
 
+    @cached_property
+    def _run_ids(self) -> _WordCache:
+        return _WordCache(self._encode_run)
+
     @cached_property
     def _word_ids(self) -> _WordCache:
         return _WordCache(self._encode_word)
@@ -164,16 +183,17 @@ class Decoder:
 
 
 class _WordCache(dict):
-    """Remembers the ids of short words, and starts afresh when it is full."""
+    """Remembers the ids of short words. Common ones come early, so when full it drops the last."""
 
-    def __init__(self, encode: Callable[[str], bytes]) -> None:
+    def __init__(self, encode: Callable[[AnyStr], bytes]) -> None:
         super().__init__()
         self._encode = encode
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: AnyStr) -> bytes:
         packed = self._encode(word)
         if len(self) >= CACHED_WORDS:
-            self.clear()
+            for _ in range(CACHED_WORDS // 4):
+                self.popitem()
         if len(word) <= CACHED_WORD_CHARS:
             self[word] = packed
         return packed

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice, pairwise
 
@@ -15,7 +16,9 @@ class MergeTransducer:
     """
 
     def __init__(self, merges: Sequence[Merge]) -> None:
-        self._ranks = {(left, right): rank for rank, (left, right, _) in enumerate(merges)}
+        self._ranks: dict[int, dict[int, int]] = defaultdict(dict)
+        for rank, (left, right, _) in enumerate(merges):
+            self._ranks[left][right] = rank
         self._results = [result for _, _, result in merges]
         self._lengths = _token_lengths(merges)
         self.lookahead = _sufficient_lookahead(merges, self._lengths)
@@ -38,16 +41,16 @@ class MergeTransducer:
 
     def _merge(self, symbols: list[int]) -> list[int]:
         """Apply the best merge, leftmost first, until none applies."""
-        tokens, rank_of, never = list(symbols), self._ranks.get, len(self._results)
-        ranks = [rank_of(pair, never) for pair in pairwise(tokens)]
+        tokens, after, never = list(symbols), self._ranks, len(self._results)
+        ranks = [after[left].get(right, never) for left, right in pairwise(tokens)]
         while ranks and (best := min(ranks)) < never:
             at = ranks.index(best)
             tokens[at] = token = self._results[best]
             del tokens[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rank_of((tokens[at - 1], token), never)
+                ranks[at - 1] = after[tokens[at - 1]].get(token, never)
             if at < len(ranks):
-                ranks[at] = rank_of((token, tokens[at + 1]), never)
+                ranks[at] = after[token].get(tokens[at + 1], never)
         return tokens
 
 
