@@ -134,12 +134,11 @@ def plan_prefixes(texts: DataFrame, window: int, group_bytes: int) -> PrefixPlan
     tallies = texts.select("body").mapInArrow(weigh, "prefix long, units long")
     weights = materialize(tallies.groupBy("prefix").agg(F.sum("units").alias("units")))
     total = weights.agg(F.sum("units")).first()[0] or 0
-    heavy = weights.where(F.col("units") > max(UNITS_PER_GROUP / 2, total / MAX_HEAVY_PREFIXES))
-    n_groups = math.ceil(total / len(prefix_lengths(window)) / UNITS_PER_GROUP)
-    return PrefixPlan(
-        max(n_groups, _shuffle_partitions(texts)),
-        np.sort(heavy.select("prefix").toArrow()["prefix"].to_numpy()),
-    )
+    text_units = total / len(prefix_lengths(window))
+    n_groups = max(math.ceil(text_units / UNITS_PER_GROUP), _shuffle_partitions(texts))
+    threshold = max(text_units / n_groups / 2, total / MAX_HEAVY_PREFIXES, 1)
+    heavy = weights.where(F.col("units") > threshold).select("prefix")
+    return PrefixPlan(n_groups, np.sort(heavy.toArrow()["prefix"].to_numpy()))
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
