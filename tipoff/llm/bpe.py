@@ -28,7 +28,7 @@ from tipoff.llm.bpe_transducer import MergeTransducer
 from tipoff.llm.frames import utf8, with_fields
 
 ID_BYTES = 4
-CACHED_WORDS = 1 << 19
+CACHED_WORDS, CACHED_RUNS = 1 << 19, 1 << 17
 CACHED_WORD_CHARS = 40
 
 _STEP = 4096
@@ -67,14 +67,29 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(Decoder(_read(tokenizer_path)))
 
     def decode(packed: bytes | None) -> tuple[str]:
-        ids = np.frombuffer(packed or b"", "<u4")
-        steps = (ids[start : start + _STEP] for start in range(0, len(ids), _STEP))
-        return ("".join(shared.value.decode(steps)),)
+        return (shared.value.decode_packed(packed or b""),)
 
     decoded = row_function(encoded.sparkSession, decode, "decoded string")
     return with_fields(encoded, decoded(F.col("token_ids")))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, in one Python worker per task.
+
+    Chained, the two would take turns in a task's workers, and lose their caches at each turn.
+    """
+    spec = _read(tokenizer_path)
+    shared = docs.sparkSession.sparkContext.broadcast((Encoder(spec), Decoder(spec)))
+
+    def both(body: bytes) -> tuple[bytes, int, str]:
+        encoder, decoder = shared.value
+        packed = encoder.encode_utf8(body)
+        return packed, len(packed) // ID_BYTES, decoder.decode_packed(packed)
+
+    columns = "token_ids binary, n_tokens long, decoded string"
+    return with_fields(docs, row_function(docs.sparkSession, both, columns)(utf8()))
+
+
 class Encoder:
     """Cuts texts into words and feeds each word's bytes to the merge transducer."""
 
@@ -143,11 +158,11 @@ class Encoder:
 
     @cached_property
     def _run_ids(self) -> _WordCache:
-        return _WordCache(self._encode_run)
+        return _WordCache(self._encode_run, CACHED_RUNS)
 
     @cached_property
     def _word_ids(self) -> _WordCache:
-        return _WordCache(self._encode_word)
+        return _WordCache(self._encode_word, CACHED_WORDS)
 
     @cached_property
     def _library(self) -> tokenizers.Tokenizer:
@@ -169,6 +184,11 @@ class Decoder:
             self._bytes[number] = spell(token)
         self._separator = b"" if kinds else b" "
 
+    def decode_packed(self, packed: bytes) -> str:
+        """The whole text of some packed ids."""
+        ids = np.frombuffer(packed, "<u4")
+        return "".join(self.decode(ids[at : at + _STEP] for at in range(0, len(ids), _STEP)))
+
     def decode(self, steps: Iterable[Sequence[int]]) -> Iterator[str]:
         """The characters that each step of ids completes. Malformed bytes become U+FFFD."""
         unfinished, separator = b"", b""
@@ -185,14 +205,14 @@ class Decoder:
 class _WordCache(dict):
     """Remembers the ids of short words. Common ones come early, so when full it drops the last."""
 
-    def __init__(self, encode: Callable[[AnyStr], bytes]) -> None:
+    def __init__(self, encode: Callable[[AnyStr], bytes], capacity: int) -> None:
         super().__init__()
-        self._encode = encode
+        self._encode, self._capacity = encode, capacity
 
     def __missing__(self, word: AnyStr) -> bytes:
         packed = self._encode(word)
-        if len(self) >= CACHED_WORDS:
-            for _ in range(CACHED_WORDS // 4):
+        if len(self) >= self._capacity:
+            for _ in range(self._capacity // 4):
                 self.popitem()
         if len(word) <= CACHED_WORD_CHARS:
             self[word] = packed

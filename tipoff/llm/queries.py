@@ -132,9 +132,8 @@ def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    path = tokenizer_path(tokenizer_dir)
-    encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), path)
-    return bpe.decode_documents(encoded, path).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.encode_and_decode(docs, tokenizer_path(tokenizer_dir)).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
