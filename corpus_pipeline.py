@@ -18,6 +18,8 @@ from tipoff.llm.simhash import drop_near_duplicates
 from tipoff.sources.scratch import materialize
 
 MIN_LANGUAGE_SCORE = 0.5
+# Executors still hold the earlier stages' workers, so the tokenizer gets a small cache.
+CACHED_WORDS = 1 << 16
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and ``n_tokens``. A null text has none."""
-    return encode_documents(docs, queries.tokenizer_path()).drop("text")
+    return encode_documents(docs, queries.tokenizer_path(), CACHED_WORDS).drop("text")
 
 
 STAGES = [

@@ -28,7 +28,7 @@ from tipoff.llm.bpe_transducer import MergeTransducer
 from tipoff.llm.frames import utf8, with_fields
 
 ID_BYTES = 4
-CACHED_WORDS, CACHED_RUNS = 1 << 19, 1 << 17
+CACHED_WORDS = 1 << 19
 CACHED_WORD_CHARS = 40
 
 _STEP = 4096
@@ -42,13 +42,16 @@ _ODD_WHITE_SPACE = regex.compile(r"\s{2,}|[^\S ]")
 _BEYOND_LATIN = re.compile(r"[^\x00-\N{LATIN SMALL LETTER H WITH CARON}]")
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str, cached_words: int = CACHED_WORDS
+) -> DataFrame:
     """Add the ``token_ids`` of ``text`` and their number ``n_tokens``, without a shuffle.
 
     Nothing is truncated, padded or added, but special tokens that a text spells out get their own
     ids. A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD.
+    ``cached_words`` trades each worker's memory against speed, and never changes the ids.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Encoder(_read(tokenizer_path)))
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(_read(tokenizer_path), cached_words))
 
     def encode(body: bytes) -> tuple[bytes, int]:
         packed = shared.value.encode_utf8(body)
@@ -93,7 +96,8 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 class Encoder:
     """Cuts texts into words and feeds each word's bytes to the merge transducer."""
 
-    def __init__(self, spec: dict) -> None:
+    def __init__(self, spec: dict, cached_words: int = CACHED_WORDS) -> None:
+        self._cached_words = max(cached_words, 16)
         model, added = spec["model"], spec["added_tokens"]
         vocabulary, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         options = [model.get(o) for o in ("dropout", "continuing_subword_prefix", "ignore_merges")]
@@ -158,11 +162,11 @@ class Encoder:
 
     @cached_property
     def _run_ids(self) -> _WordCache:
-        return _WordCache(self._encode_run, CACHED_RUNS)
+        return _WordCache(self._encode_run, self._cached_words // 4)
 
     @cached_property
     def _word_ids(self) -> _WordCache:
-        return _WordCache(self._encode_word, CACHED_WORDS)
+        return _WordCache(self._encode_word, self._cached_words)
 
     @cached_property
     def _library(self) -> tokenizers.Tokenizer:
