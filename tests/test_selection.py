@@ -25,14 +25,20 @@ def search(spark, x, y, name, progress):
 
 
 @pytest.mark.parametrize(
-    ("name", "learn"),
+    ("name", "learn", "can_broadcast"),
     [
-        ("linear_discriminant", brute_force.discriminant),
-        ("logistic", brute_force.logistic),
-        ("logistic_cv", brute_force.tuned_logistic),
+        ("linear_discriminant", brute_force.discriminant, False),
+        ("logistic", brute_force.logistic, False),
+        ("logistic", brute_force.logistic, True),
+        ("logistic_cv", brute_force.tuned_logistic, False),
+        ("logistic_cv", brute_force.tuned_logistic, True),
     ],
 )
-def test_search_equals_refitting_every_subset(spark, folder, name, learn):
+def test_search_equals_refitting_every_subset(
+    spark, folder, monkeypatch, name, learn, can_broadcast
+):
+    if not can_broadcast:
+        monkeypatch.setattr(subset_scores, "MAX_BROADCAST_BYTES", 0)
     x, y = noisy_problem(313, 2)
     x = with_odd_features(x)
     added, scores = search(spark, x, y, name, folder)

@@ -12,6 +12,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, nullcontext
+from functools import reduce
 from itertools import islice
 from typing import Any, NamedTuple
 
@@ -50,6 +51,18 @@ class Block(NamedTuple):
         return nullcontext(change(self))
 
 
+class Pieces:
+    """Rows held by one task, summed in pieces that fit the processor's cache."""
+
+    def __init__(self, rows: Block):
+        step = max(2 * BLOCK_BYTES // rows.features[0].nbytes, 1)
+        self._pieces = [rows.take(slice(at, at + step)) for at in range(0, len(rows.keys), step)]
+
+    def total(self, measure: Callable[[Block], Any]) -> Any:
+        """As ``Blocks.total``."""
+        return reduce(_add, map(measure, self._pieces))
+
+
 class Blocks:
     """The cached blocks of a DataFrame. Use it in a ``with`` statement to release them.
 
