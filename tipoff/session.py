@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,9 @@ SETTINGS = {
     # The JVM only interprets longer methods, which is slower than not fusing their operators.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
+# Over TCP each Python task starts about 45 ms late. On a cluster, the executors' temporary folders
+# can have paths too long for a socket file, so this is left to its administrator there.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
 # Streams keep state without a watermark, so it must be able to outgrow the heap.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,7 +33,9 @@ def build_session(
     app_name: str = "tipoff", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    is_local = (master or "").partition("[")[0] == "local"
+    defaults = SETTINGS | LOCAL_SETTINGS if is_local else SETTINGS
+    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
