@@ -76,6 +76,25 @@ def test_equal_values_stay_linked_across_layouts_but_not_across_keys(documents):
     assert not set(one) & {new for _, new in rekeyed.replacements}
 
 
+def test_an_iban_ends_where_its_country_says(documents):
+    ibans = ["BE68 5390 0754 7034", "AT611904300234573201", "ES91 2100 0418 4502 0005 1332"]
+    cases = [(iban, after) for iban in ibans for after in (" BIC", " 100 EUR", " BANK", ".")]
+    for row, (iban, after) in zip(rewritten(documents, map("".join, cases)), cases, strict=True):
+        ((kind, new),) = row.replacements
+        assert (kind, row.text) == ("iban", new + after)
+        assert new != iban and layout(new) == layout(iban) and passes_mod_97(new)
+
+
+def test_dates_that_name_their_month_stay_linked_to_the_others(documents):
+    layouts = ["%Y-%m-%d", "%B %d, %Y", "%d %B %Y"]
+    text = "1987-03-05, March 5, 1987 or 5 March 1987, but not February 30, 1987 or May 1987"
+    hidden = pseudonymise(documents([(1, text)]), KEY)
+    values = [new for _, new in hidden.first().replacements]
+    (day,) = {datetime.strptime(*pair) for pair in zip(values, layouts, strict=True)}
+    assert day != datetime(1987, 3, 5)
+    assert restore(hidden, KEY).first().text == text
+
+
 def test_the_key_restores_every_text(documents):
     everything = " and ".join(value for _, value, _ in VALUES)
     very_long = "word " * 200_000 + " ".join(f"10.{i % 256}.{i // 256}.1" for i in range(2000))

@@ -8,7 +8,7 @@ lower case; whatever stands between them is layout, and is left alone.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column
@@ -20,16 +20,44 @@ from tipoff.llm.frames import bind
 FIRST_DAY = date(1900, 1, 1)
 DAY_RADICES = (17, 4297)
 
+# The number of symbols in an IBAN, and the countries that use it (ISO 13616).
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+
 
 @dataclass(frozen=True)
 class Format:
-    """One way of writing one kind of value. ``spell`` maps a value and new digits to symbols."""
+    """One way of writing one kind of value. ``spell`` maps a value and new digits to symbols.
+
+    If the format has no ``fixed_layout``, ``spell`` gives the whole new value instead.
+    """
 
     kind: str
     pattern: str
     is_valid: Callable[[Column], Column]
     places: Callable[[Column], Column]
     spell: Callable[[Column, Column], Column]
+    fixed_layout: bool = True
 
 
 def characters(value: Column) -> Column:
@@ -92,6 +120,16 @@ def _complete_card(value: Column, account: Column) -> Column:
     return F.concat(body, F.pmod(-_luhn_sum(F.concat(body, F.lit("0"))), 10).cast("string"))
 
 
+def _iban_pattern() -> str:
+    """A known country's length is tried first, so that a word like EUR is not taken for the end."""
+    known = (
+        rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+        for length, countries in IBAN_LENGTHS.items()
+    )
+    any_country = r".{4}(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(known)}|{any_country})"
+
+
 def _iban_remainder(country: Column, check: Column, account: Column) -> Column:
     return F.aggregate(
         characters(F.concat(account, country, check)),
@@ -149,14 +187,34 @@ def _spell_address(value: Column, digits: Column) -> Column:
     return F.concat_ws("", octets.cast("array<string>"))
 
 
-def _date_format(pattern: str, order: str) -> Format:
+def _numeric_dates(pattern: str, order: str) -> Format:
     """Dates whose year, month and day come in ``order``, such as ``"dMy"``."""
+
+    def fields(value: Column) -> list[Column]:
+        return [F.split(value, r"\D")[order.index(field)] for field in "yMd"]
+
+    return _dates(pattern, fields, "".join(f * (4 if f == "y" else 2) for f in order))
+
+
+def _worded_dates(pattern: str, layout: str) -> Format:
+    """Dates that name their ``{month}`` and do not pad their day, so their length may change."""
+
+    def fields(value: Column) -> list[Column]:
+        year, month, day = (
+            F.regexp_extract(value, part, 0) for part in (r"\d{4}", "[A-Za-z]+", r"\d+")
+        )
+        return [year, F.find_in_set(month, F.lit(",".join(MONTHS))).cast("string"), day]
+
+    pattern = pattern.replace("{month}", f"(?:{'|'.join(MONTHS)})")
+    return replace(_dates(pattern, fields, layout), fixed_layout=False)
+
+
+def _dates(pattern: str, fields: Callable[[Column], list[Column]], layout: str) -> Format:
+    """Dates that ``fields`` cuts into year, month and day, and that are written as ``layout``."""
     high, low = DAY_RADICES
-    layout = "".join(field * (4 if field == "y" else 2) for field in order)
 
     def day_number(value: Column) -> Column:
-        iso = F.concat_ws("-", *(F.split(value, r"\D")[order.index(field)] for field in "yMd"))
-        return F.datediff(iso.try_cast("date"), F.lit(FIRST_DAY))
+        return F.datediff(F.concat_ws("-", *fields(value)).try_cast("date"), F.lit(FIRST_DAY))
 
     def places(value: Column) -> Column:
         return bind(
@@ -181,7 +239,7 @@ EMAIL = _symbolwise(
 )
 IBAN = _symbolwise(
     "iban",
-    r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?",
+    _iban_pattern(),
     lambda value: _complete_iban(value, _iban_account(value)) == _symbols(value),
     _iban_account,
     _complete_iban,
@@ -215,10 +273,12 @@ IP_ADDRESS = Format(
     _address_places,
     _spell_address,
 )
-ISO_DATE = _date_format(r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", "yMd")
-DOTTED_DATE = _date_format(r"\d\d\.\d\d\.\d{4}", "dMy")
-MONTH_FIRST_DATE = _date_format(r"\d\d/\d\d/\d{4}", "Mdy")
-DAY_FIRST_DATE = _date_format(r"\d\d/\d\d/\d{4}", "dMy")
+ISO_DATE = _numeric_dates(r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", "yMd")
+DOTTED_DATE = _numeric_dates(r"\d\d\.\d\d\.\d{4}", "dMy")
+MONTH_FIRST_DATE = _numeric_dates(r"\d\d/\d\d/\d{4}", "Mdy")
+DAY_FIRST_DATE = _numeric_dates(r"\d\d/\d\d/\d{4}", "dMy")
+MONTH_NAME_FIRST_DATE = _worded_dates(r"{month} [1-9]\d?, \d{4}", "MMMM d, yyyy")
+MONTH_NAME_SECOND_DATE = _worded_dates(r"[1-9]\d? {month} \d{4}", "d MMMM yyyy")
 
 FORMATS = (
     EMAIL,
@@ -230,4 +290,6 @@ FORMATS = (
     ISO_DATE,
     DOTTED_DATE,
     MONTH_FIRST_DATE,
+    MONTH_NAME_FIRST_DATE,
+    MONTH_NAME_SECOND_DATE,
 )

@@ -24,9 +24,10 @@ _ENDS = r"(?:(?=T\d\d:)|(?![0-9A-Za-z]|\.\d))"
 
 
 def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Replace each valid value in ``text`` by another valid value of the same length and layout.
+    """Replace each valid value in ``text`` by another valid value of the same format.
 
     Adds ``n_replaced`` and ``replacements``, the ``kind`` and new ``value`` of each in text order.
+    Length and layout stay as they are, except in dates that name their month.
     A value keeps its pseudonym however it is laid out: with or without spaces, or as a date in
     another order. Lookalikes that fail validation stay, and a null text stays null. Rows are
     handled one by one, whatever their ids. Where formats overlap, the first listed applies.
@@ -85,7 +86,9 @@ def _rewrite(key: str, formats: Sequence[Format], direction: int) -> Column:
         places = by_format(lambda form: form.places(value))
         digits = bind(places, lambda bound: feistel(bound, key, kind, direction))
         symbols = bind(digits, lambda new: by_format(lambda form: form.spell(value, new)))
-        new_value = F.when(number.isNull(), value).otherwise(_in_layout_of(value, symbols))
+        is_fixed = by_format(lambda form: F.lit(form.fixed_layout))
+        spelled = bind(symbols, lambda s: F.when(is_fixed, _in_layout_of(value, s)).otherwise(s))
+        new_value = F.when(number.isNull(), value).otherwise(spelled)
         return F.struct(kind.alias("kind"), new_value.alias("value"))
 
     def assemble(converted: Column) -> Column:
