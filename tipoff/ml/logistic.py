@@ -17,7 +17,7 @@ from pyspark.ml import Estimator
 from pyspark.ml.param.shared import HasStandardization
 from pyspark.sql import DataFrame
 
-from tipoff.ml.blocks import Block, Blocks
+from tipoff.ml.blocks import Block, Blocks, Pieces
 from tipoff.ml.linear import LinearModel, LinearRules
 from tipoff.ml.moments import Scaling, class_moments
 from tipoff.ml.row_sets import RowSet, Stratified, all_rows, members
@@ -34,6 +34,8 @@ WARM_PASSES = 3
 # Candidates that are still moving after so many passes each get their own curvature.
 SHARED_PASSES = 15
 
+_FACTORS = 128
+
 
 class _Curvature(NamedTuple):
     """Hessians of the log loss for candidates that differ only in their last row and column."""
@@ -83,7 +85,7 @@ class LogisticGrid:
 
     def fit(
         self,
-        rows: Blocks | Block,
+        rows: Blocks | Block | Pieces,
         start: np.ndarray | None = None,
         tolerance: float = TOLERANCE,
         first_curvature: _Curvature | None = None,
@@ -136,7 +138,7 @@ class LogisticGrid:
         )
 
     def _newton(
-        self, rows: Blocks | Block, point: np.ndarray, known: _Curvature | None
+        self, rows: Blocks | Block | Pieces, point: np.ndarray, known: _Curvature | None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, _Curvature]:
         """One pass: each model's objective at ``point``, its Newton step and that step's size.
 
@@ -185,11 +187,18 @@ class LogisticGrid:
             outcomes = odds + 1
             miss = np.divide(odds, outcomes, out=odds)
             curvature = _curvature(shared, own, (miss / outcomes).mean(axis=0)) if curved else ()
-            loss = np.log(outcomes, out=outcomes).sum(axis=1)
+            loss = _summed_logs(outcomes)
             per_strength.append((loss, miss @ shared.T, np.vecdot(miss, own), *curvature))
         return len(sign), *map(np.array, zip(*per_strength))
 
 
+def _summed_logs(values: np.ndarray) -> np.ndarray:
+    """Per row of values of 1 or more. Logarithms are slow, so they are taken of products."""
+    with np.errstate(over="ignore"):
+        products = np.multiply.reduceat(values, range(0, values.shape[1], _FACTORS), axis=1)
+    return np.log(products if np.isfinite(products).all() else values).sum(axis=1)
+
+
 def _curvature(shared: np.ndarray, own: np.ndarray, variance: np.ndarray) -> _Curvature:
     shared, own = (columns * np.sqrt(variance) for columns in (shared, own))
     return _Curvature(shared @ shared.T, own @ shared.T, np.vecdot(own, own))
