@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tipoff.llm.sieve import Sieve
 from tipoff.sources.scratch import materialize
 
 ROW_KEY = ("doc_id", "text_hash")
@@ -32,9 +33,9 @@ def row_key() -> tuple[Column, Column]:
     return F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")
 
 
-def spare_name(rows: DataFrame) -> str:
-    """A name for a working column that ``rows`` does not have."""
-    taken = {name.lower() for name in rows.columns}
+def spare_name(rows: DataFrame, *reserved: str) -> str:
+    """A name for a working column that ``rows`` does not have and that is not ``reserved``."""
+    taken = {name.lower() for name in (*rows.columns, *reserved)}
     return next(name for number in count() if (name := f"_work{number}") not in taken)
 
 
@@ -72,8 +73,23 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 
 
 def attach(docs: DataFrame, facts: DataFrame, name: str) -> DataFrame:
-    """Give each document its row of ``facts``, found by ``ROW_KEY``, as a struct (or null)."""
-    packed = lookup_table(facts).select(F.struct("*").alias(name))
-    same_id = F.col("doc_id").cast("long").eqNullSafe(F.col(name)["doc_id"])
-    same_text = F.xxhash64(whole_text()) == F.col(name)["text_hash"]
-    return docs.join(packed, same_id & same_text, "left")
+    """Give each document its row of ``facts``, found by ``ROW_KEY``, as a struct (or null).
+
+    Facts that prove small are broadcast. Otherwise a sieve of their keys is, and only documents
+    that pass it are shuffled, at the price of a second scan. Beyond the sieve's bound, all are.
+    """
+    stored = materialize(facts)
+    packed = stored.select(F.struct("*").alias(name))
+    # With the key in a column of its own, a text is shuffled only if a later step reads it.
+    key_name = spare_name(docs, name)
+    keyed, key, fact = docs.withColumn(key_name, F.struct(*row_key())), F.col(key_name), F.col(name)
+    same_row = key["doc_id"].eqNullSafe(fact["doc_id"]) & (key["text_hash"] == fact["text_hash"])
+    if fits_broadcast(stored):
+        joined = keyed.join(F.broadcast(packed), same_row, "left")
+    elif sieve := Sieve.of(stored, F.xxhash64(*ROW_KEY)):
+        key_hash = F.xxhash64(*(key[field] for field in ROW_KEY))
+        passed, others = sieve.split(keyed, key_hash, name)
+        joined = passed.join(packed, same_row, "left").union(others.withColumn(name, F.lit(None)))
+    else:
+        joined = keyed.join(packed, same_row, "left")
+    return joined.drop(key_name)
