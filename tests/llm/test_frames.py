@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, assert_columns_carried, with_clashing_columns
 from tipoff.llm import sieve
-from tipoff.llm.frames import attach, row_key
+from tipoff.llm.frames import attach, row_key, sieved_join
 
 
 def test_a_sieve_passes_every_key_and_few_others(spark):
@@ -25,6 +25,22 @@ def test_a_sieve_never_outgrows_its_bound(spark, monkeypatch):
     assert sieve.Sieve.of(spark.range(1 << 15), F.xxhash64("id")) is None
 
 
+@pytest.mark.parametrize("max_bits", [sieve.MAX_BITS, 8, 0])
+def test_a_sieved_join_equals_the_plain_one(documents, either_join, monkeypatch, max_bits):
+    monkeypatch.setattr(sieve, "MAX_BITS", max_bits)
+    docs = with_clashing_columns(documents([*enumerate(ODD_TEXTS), (None, "one"), (5, "other")]))
+    partners = documents([(0, 1), (5, 1), (5, 2), (99, 1), (None, 1)], "doc_id int, fact int")
+    joined = sieved_join(docs, partners, "doc_id").collect()
+    assert Counter(joined) == Counter(docs.join(partners, "doc_id").collect()) and len(joined) == 5
+
+
+@pytest.mark.parametrize("either_join", ["shuffle"], indirect=True)
+def test_rows_are_sieved_before_they_are_shuffled(spark, either_join, capsys):
+    sieved_join(spark.range(1000), spark.range(10), "id").explain()
+    plan = capsys.readouterr().out
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hash") < plan.index("getbit")
+
+
 @pytest.mark.parametrize("max_bits", [sieve.MAX_BITS, 8, 0])
 def test_each_row_gets_its_own_facts(documents, either_join, monkeypatch, max_bits):
     monkeypatch.setattr(sieve, "MAX_BITS", max_bits)

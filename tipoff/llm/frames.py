@@ -72,6 +72,20 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
+def sieved_join(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """The inner join on a whole-number ``key``, for ``rows`` of which few have a partner.
+
+    Partners that prove small are broadcast. Otherwise a sieve of their keys is, and only the rows
+    that pass it are shuffled. Beyond the sieve's bound, all are.
+    """
+    stored, key_hash = materialize(partners), F.xxhash64(F.col(key).cast("long"))
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), key)
+    if sieve := Sieve.of(stored, key_hash):
+        rows, _ = sieve.split(rows, key_hash, spare_name(rows))
+    return rows.join(stored.hint("merge"), key)
+
+
 def attach(docs: DataFrame, facts: DataFrame, name: str) -> DataFrame:
     """Give each document its row of ``facts``, found by ``ROW_KEY``, as a struct (or null).
 

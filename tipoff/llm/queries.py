@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tipoff.llm import bpe, importance, quality_rules
 from tipoff.llm.decontamination import flag_contaminated
-from tipoff.llm.frames import lookup_table
+from tipoff.llm.frames import sieved_join
 from tipoff.llm.html_extraction import extract_main_text
 from tipoff.llm.language_id import fit_language_model, identify_languages
 from tipoff.llm.line_dedup import drop_repeated_lines
@@ -81,8 +81,8 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
     is_exemplary = (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
-    exemplary = lookup_table(labels.where(is_exemplary).select("doc_id").distinct())
-    log_ratios = importance.fit_log_ratios(docs.join(exemplary, "doc_id", "left_semi"), docs)
+    exemplary = labels.where(is_exemplary).select("doc_id").distinct()
+    log_ratios = importance.fit_log_ratios(sieved_join(docs, exemplary, "doc_id"), docs)
     good_share = labels.agg(F.avg((F.col("quality") == 1).cast("int"))).first()[0]
     return importance.resample(docs, log_ratios, 1.0 if good_share is None else good_share)
 
