@@ -67,6 +67,7 @@ class Node:
     role: str = ""
     children: list[Node] = field(default_factory=list)
     blocks: list[str] = field(default_factory=list)
+    own_chars: int = 0
     link_chars: int = 0
     shape: int = 0
     digest: int = 0
@@ -81,24 +82,28 @@ class Node:
 
     def n_chars(self) -> int:
         """The length of all text at or below this node."""
-        return sum(len(block) for node in self.walk() for block in node.blocks)
+        return sum(node.own_chars for node in self.walk())
 
     def outline(self) -> list:
-        """The tree without its text, as nested lists."""
-        return [self.tag, self.label, self.digest, [child.outline() for child in self.children]]
+        """The tree as nested lists, with the size and digest of each text in place of the text."""
+        text = (self.own_chars, self.link_chars, self.digest)
+        below = [child.outline() for child in self.children]
+        return [self.tag, self.label, self.role, *text, *below]
 
     @classmethod
     def from_outline(cls, outline: list) -> Node:
         """The tree that ``outline`` describes."""
-        tag, label, digest, children = outline
-        node = cls(tag, label, children=list(map(cls.from_outline, children)), digest=digest)
+        tag, label, role, own_chars, link_chars, digest, *below = outline
+        children = list(map(cls.from_outline, below))
+        node = cls(tag, label, role, children, [], own_chars, link_chars, digest=digest)
         node.seal()
         return node
 
     def seal(self) -> None:
-        """Work out the shape and digest, once those of the children are known."""
+        """Work out the shape, size and digest, once those of the children are known."""
         self.shape = hash((self.tag, self.label, *(child.shape for child in self.children)))
         if self.blocks:
+            self.own_chars = sum(map(len, self.blocks))
             self.digest = xxh3_64_intdigest("\n".join(self.blocks).encode())
 
 

@@ -3,7 +3,8 @@
 Each host has one *pivot* page, and every page of the host is aligned with it. A node of the pivot
 whose text most pages repeat is template. The other nodes are slots, and give the content unless
 their markup shows them to be furniture that happens to vary, like adverts and comments. Pages only
-ever meet the pivot and their votes are summed, so a host may be of any size.
+ever meet the pivot and their votes are summed, so a host may be of any size. Both the choice of
+pivots and the vote work on outlines, which hold no text, so no page is shuffled to learn from it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tipoff.llm.batches import row_function
 from tipoff.llm.dom import Node, align, parse
 from tipoff.llm.frames import lookup_table, spare_name, utf8, whole_text, with_fields
+from tipoff.sources.scratch import materialize
 
 # A page that shares more of its text than this with the pivot is a copy of it, and has no vote.
 COPY_SHARE = 0.9
@@ -59,14 +61,15 @@ def induce_wrappers(pages: DataFrame, min_share: float = 0.6, min_votes: int = 2
     )
     preference = F.struct(F.length("html") > PREFERRED_PIVOT_BYTES, F.xxhash64("html"))
     outline = row_function(spark, _outline, "string")(F.col("html"))
-    chosen = hosted.groupBy("host").agg(
-        F.min_by("html", preference).alias("html"), F.count("*").alias("n_pages")
+    outlines = materialize(
+        hosted.select("host", preference.alias("preference"), outline.alias("outline"))
     )
-    pivots = lookup_table(
-        chosen.where(F.col("n_pages") > min_votes).select("host", outline.alias("pivot"))
+    chosen = outlines.groupBy("host").agg(
+        F.min_by("outline", "preference").alias("pivot"), F.count("*").alias("n_pages")
     )
-    vote = row_function(spark, _agreeing_nodes, "array<int>")(F.col("html"), F.col("pivot"))
-    ballots = hosted.join(pivots, "host").select("host", vote.alias("nodes"))
+    pivots = lookup_table(chosen.where(F.col("n_pages") > min_votes).drop("n_pages"))
+    vote = row_function(spark, _agreeing_nodes, "array<int>")(utf8("outline"), F.col("pivot"))
+    ballots = outlines.join(pivots, "host").select("host", vote.alias("nodes"))
     votes = ballots.select("host", F.explode_outer("nodes").alias("node")).dropna()
     tallies = (
         votes.groupBy("host", "node")
@@ -102,12 +105,12 @@ def _constant_leaves(page: Node, pivot: str) -> dict[Node, int]:
     """Each leaf that says the same as its partner in the pivot, and that partner's number."""
     numbers = _numbered(pivot)
     pairs = align(page, next(iter(numbers)))
-    return {own: numbers[its] for own, its in pairs if own.blocks and own.digest == its.digest}
+    return {own: numbers[its] for own, its in pairs if own.own_chars and own.digest == its.digest}
 
 
-def _agreeing_nodes(html: bytes, pivot: str) -> list[int]:
+def _agreeing_nodes(outline: bytes, pivot: str) -> list[int]:
     """A page's ballot: the root, which counts the voters, and the nodes whose text it repeats."""
-    page = _tree(html)
+    page = Node.from_outline(json.loads(outline))
     constant = _constant_leaves(page, pivot)
     if constant:
         own, in_all = (_pruned(page, left_out).n_chars() for left_out in (set(constant), set()))
