@@ -17,6 +17,7 @@ from tipoff.llm.decontamination import (
 )
 
 BENCHMARK = "item_id long, text string"
+SCANNED, IN_BLOCKS, JOINED = {}, {"block_bytes": 2000}, {"max_scans": 0}
 
 
 def edited(rng, text, edits):
@@ -27,8 +28,8 @@ def edited(rng, text, edits):
     return text
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 2000])
-def test_recall_against_brute_force_at_the_most_edits_allowed(documents, block_bytes):
+@pytest.mark.parametrize("way", [SCANNED, IN_BLOCKS, JOINED])
+def test_recall_against_brute_force_at_the_most_edits_allowed(documents, way):
     rng = random.Random(1)
     items = [prose(rng, rng.randint(6, 60)) for _ in range(20)]
     copies = [edited(rng, item, len(item) // 10) for item in items * 15]
@@ -41,21 +42,23 @@ def test_recall_against_brute_force_at_the_most_edits_allowed(documents, block_b
         if (distance := infix_distance(item.encode(), normalise(text.encode()))) <= len(item) // 10
     }
     docs, benchmark = documents(enumerate(texts)), documents(enumerate(items), BENCHMARK)
-    matches = find_benchmark_items(docs, benchmark, block_bytes=block_bytes)
+    matches = find_benchmark_items(docs, benchmark, **way)
     found = set(map(tuple, matches.drop("text_hash").collect()))
     assert found <= truth and len(truth) >= 290
     assert len(found) >= 0.9 * len(truth)
 
 
-def test_exact_copies_are_found_wherever_they_lie(documents):
+@pytest.mark.parametrize("way", [SCANNED, JOINED])
+def test_exact_copies_are_found_wherever_they_lie(documents, way):
     rng = random.Random(2)
     items = [prose(rng, 60)[:size].strip() + "q" for size in (16, 20, 34, 35, 69, 70, 200)]
     texts = ["z" * shift + item for item in items for shift in range(33)]
     docs, benchmark = documents(enumerate(texts)), documents(enumerate(items), BENCHMARK)
-    assert drop_contaminated(docs, benchmark).collect() == []
+    assert drop_contaminated(docs, benchmark, **way).collect() == []
 
 
-def test_odd_rows_on_both_sides(documents, either_join):
+@pytest.mark.parametrize("way", [SCANNED, JOINED])
+def test_odd_rows_on_both_sides(documents, either_join, way):
     rng = random.Random(3)
     item = "Été, " + prose(rng, 25)
     benchmark = [(1, item), (1, item), (2, item + "?"), (3, None), (4, "one"), (None, "la " * 30)]
@@ -63,17 +66,18 @@ def test_odd_rows_on_both_sides(documents, either_join):
     rows = [*enumerate(ODD_TEXTS), (20, very_long), (21, item), (21, item), (21, "clean")]
     rows += [(None, item), (None, "clean"), (22, "la " * 3000)]
     docs = with_clashing_columns(documents(rows))
-    result = flag_contaminated(docs, documents(benchmark, BENCHMARK))
+    result = flag_contaminated(docs, documents(benchmark, BENCHMARK), **way)
     flagged = result.where("contaminated").orderBy("doc_id")["doc_id", "item_ids", "edit_distance"]
     assert flagged.collect() == [*((i, [1, 2], 0) for i in (None, 20, 21, 21)), (22, [], 0)]
     assert result.count() == len(rows)
     assert_columns_carried(result)
 
 
-def test_empty_tables(documents):
+@pytest.mark.parametrize("way", [SCANNED, JOINED])
+def test_empty_tables(documents, way):
     docs, benchmark = documents([(1, "a" * 40)]), documents([(1, "a" * 40)], BENCHMARK)
-    assert flag_contaminated(documents([]), benchmark).collect() == []
-    assert drop_contaminated(docs, documents([], BENCHMARK)).collect() == docs.collect()
+    assert flag_contaminated(documents([]), benchmark, **way).collect() == []
+    assert drop_contaminated(docs, documents([], BENCHMARK), **way).collect() == docs.collect()
 
 
 def test_keys_are_samples_of_the_step_by_step_embedding():

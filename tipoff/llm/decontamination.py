@@ -1,7 +1,8 @@
 """Finding the documents that contain a benchmark item, as it is or lightly edited.
 
 The benchmark is the query set. It is indexed in blocks of bounded size, and each block meets all
-documents in one scan, so no text is shuffled to be searched.
+documents in one scan, so no text is shuffled to be searched. A benchmark that would take too many
+scans stays on the executors, and is searched by the joins of ``item_join``.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipoff.llm.batches import slice_function
+from tipoff.llm.batches import row_function, slice_function
 from tipoff.llm.frames import ROW_KEY, attach, row_key, spare_name, utf8
-from tipoff.llm.item_index import ItemIndex, window_size
+from tipoff.llm.item_index import ItemIndex, allowed_edits, window_size
+from tipoff.llm.item_join import join_items
 from tipoff.sources.scratch import materialize
 
 BLOCK_BYTES = 256 << 10
+MAX_SCANS = 8
 
 _PUNCTUATION_TO_SPACE = bytes(b if b >= 128 or chr(b).isalnum() else ord(" ") for b in range(256))
 
@@ -60,6 +63,7 @@ def find_benchmark_items(
     target_recall: float = 0.9,
     min_item_bytes: int = 16,
     block_bytes: int = BLOCK_BYTES,
+    max_scans: int = MAX_SCANS,
     seed: int = 0,
 ) -> DataFrame:
     """One row per document and item in it: ``ROW_KEY``, ``item_id`` and ``edit_distance``.
@@ -71,18 +75,57 @@ def find_benchmark_items(
 
     Items shorter than ``min_item_bytes``, null ones among them, prove no leak and are ignored. Null
     or empty documents are clean. Ids on either side may be null or repeated.
+
+    A benchmark that measures more than ``max_scans`` blocks of ``block_bytes`` is joined instead.
     """
     if not (0 <= max_edit_rate < 0.5 and 0 < target_recall <= 1 and min_item_bytes > 0):
         raise ValueError("Expected a rate below 0.5, a recall up to 1 and a positive item size")
     spark = docs.sparkSession
-    match = f"item_id: {benchmark.select('item_id').dtypes[0][1]}, edit_distance: int"
+    items = materialize(_items(benchmark, max_edit_rate, min_item_bytes))
+    if (items.agg(F.sum(F.length("item"))).first()[0] or 0) <= max_scans * block_bytes:
+        return _scan_per_block(docs, items, block_bytes, max_edit_rate, target_recall, seed)
+    texts = docs.select(*row_key(), row_function(spark, normalise, "binary")(utf8()).alias("body"))
+    return join_items(texts, items, max_edit_rate, target_recall, seed)
+
+
+def normalise(body: bytes) -> bytes:
+    """UTF-8 in lower case, with one space for each run of ASCII punctuation and white space."""
+    folded = body.decode(errors="replace").casefold().encode()
+    return b" ".join(folded.translate(_PUNCTUATION_TO_SPACE).split())
+
+
+def _items(benchmark: DataFrame, max_edit_rate: float, min_bytes: int) -> DataFrame:
+    """Each distinct ``item_id`` and normalised ``item``, its ``edits`` allowed and ``window``."""
+
+    def describe(body: bytes) -> list[tuple[bytes, int, int]]:
+        if len(item := normalise(body)) < min_bytes:
+            return []
+        return [(item, allowed_edits(item, max_edit_rate), window_size(item, max_edit_rate))]
+
+    described = row_function(
+        benchmark.sparkSession, describe, "array<struct<item: binary, edits: int, window: int>>"
+    )
+    rows = benchmark.select("item_id", described(utf8()).alias("described"))
+    return rows.select("item_id", F.inline_outer("described")).dropna(subset="item").distinct()
+
+
+def _scan_per_block(
+    docs: DataFrame,
+    items: DataFrame,
+    block_bytes: int,
+    max_edit_rate: float,
+    target_recall: float,
+    seed: int,
+) -> DataFrame:
+    spark = docs.sparkSession
+    match = f"item_id: {dict(items.dtypes)['item_id']}, edit_distance: int"
     nothing = F.lit(None).cast(f"struct<{match}>").alias("match")
     results = [docs.select(*row_key(), nothing).limit(0)]
-    for block in _blocks(benchmark, min_item_bytes, block_bytes):
+    for block in _blocks(items, block_bytes):
         size = partial(window_size, max_edit_rate=max_edit_rate)
         indexes = [
-            ItemIndex(list(items), max_edit_rate, target_recall, seed)
-            for _, items in groupby(sorted(block, key=size), key=size)
+            ItemIndex(list(alike), max_edit_rate, target_recall, seed)
+            for _, alike in groupby(sorted(block, key=size), key=size)
         ]
         shared = spark.sparkContext.broadcast((indexes, block))
         search = slice_function(spark, partial(_search, shared), f"array<struct<{match}>>")
@@ -93,20 +136,12 @@ def find_benchmark_items(
     return reduce(DataFrame.union, results).select(*ROW_KEY, "match.*")
 
 
-def normalise(body: bytes) -> bytes:
-    """UTF-8 in lower case, with one space for each run of ASCII punctuation and white space."""
-    folded = body.decode(errors="replace").casefold().encode()
-    return b" ".join(folded.translate(_PUNCTUATION_TO_SPACE).split())
-
-
-def _blocks(benchmark: DataFrame, min_bytes: int, block_bytes: int) -> Iterator[dict[bytes, list]]:
+def _blocks(items: DataFrame, block_bytes: int) -> Iterator[dict[bytes, list]]:
     """Normalised items with their ids, ``block_bytes`` and one item at a time, in a fixed order."""
-    items = benchmark.select(utf8().alias("body"), "item_id").distinct().orderBy("body", "item_id")
     block, size = {}, 0
-    for body, item_id in items.toLocalIterator():
-        if len(item := normalise(body)) >= min_bytes:
-            block.setdefault(item, []).append(item_id)
-            size += len(item)
+    for item, item_id in items.select("item", "item_id").orderBy("item", "item_id").collect():
+        block.setdefault(item, []).append(item_id)
+        size += len(item)
         if size >= block_bytes:
             yield block
             block, size = {}, 0

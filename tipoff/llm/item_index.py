@@ -48,12 +48,12 @@ class ItemIndex:
         self.items = items
         self.edits = [allowed_edits(item, max_edit_rate) for item in items]
         self.window = min(window_size(item, max_edit_rate) for item in items)
-        windows, self._owners, self._offsets = _cut(items, self.window, stride=1)
+        windows, self._owners, self._offsets = cut_windows(items, self.window, stride=1)
 
         rng = np.random.default_rng(seed)
         originals = rng.integers(len(items), size=CALIBRATION_COPIES)
         copies = [self._trial_copy(original, rng) for original in originals]
-        trial_windows, trials, _ = _cut(copies, self.window, stride=self.window)
+        trial_windows, trials, _ = cut_windows(copies, self.window, stride=self.window)
         found = np.zeros(len(copies), bool)
         margin = 2 * math.sqrt(target_recall * (1 - target_recall) / len(copies))
         self.tables: list[_Table] = []
@@ -66,7 +66,7 @@ class ItemIndex:
 
     def search(self, texts: Sequence[bytes]) -> Iterator[tuple[int, int, int]]:
         """The positions of each text and item found in it, and their verified edit distance."""
-        windows, owners, offsets = _cut(texts, self.window, stride=self.window)
+        windows, owners, offsets = cut_windows(texts, self.window, stride=self.window)
         starts: dict[tuple[int, int], set[int]] = defaultdict(set)
         for table in self.tables:
             hits, entries = table.collisions(windows)
@@ -94,13 +94,13 @@ class _Table:
 
     def __init__(self, walk: Walk, windows: np.ndarray) -> None:
         keys = walk.keys(windows)
-        self._walk = walk
+        self.walk = walk
         self._entries = np.argsort(keys).astype(np.int32)
         self._keys = keys[self._entries]
 
     def collisions(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each pair of one of ``windows`` and an indexed window that have the same key."""
-        keys = self._walk.keys(windows)
+        keys = self.walk.keys(windows)
         hits = np.flatnonzero(self._low_bits_used[keys & (len(self._low_bits_used) - 1)])
         first = self._keys.searchsorted(keys[hits])
         known = self._keys.take(first, mode="clip") == keys[hits]
@@ -115,7 +115,7 @@ class _Table:
         return used
 
 
-def _cut(
+def cut_windows(
     texts: Sequence[bytes], window: int, stride: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Whole windows as the columns of a matrix, and the text and offset of each."""
