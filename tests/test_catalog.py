@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.examples import as_table, chances, feature_names, noisy_problem
+from tipoff.ml import blocks
 from tipoff.ml.blocks import Block
 from tipoff.ml.catalog import (
     CLASSIFIER_NAMES,
@@ -56,15 +57,17 @@ def test_training_rows_with_one_label(spark, name):
         ("svc", {}, 1e-4),
     ],
 )
-def test_models_do_not_depend_on_the_partitioning(spark, name, settings, tolerance):
+def test_models_do_not_depend_on_the_partitioning(spark, monkeypatch, name, settings, tolerance):
     x, y = noisy_problem(12_000, 3)
     pipeline = Classifier(name).pipeline(feature_names(x))
     overrides = {pipeline.getStages()[-1].getParam(key): value for key, value in settings.items()}
-    first, second = (
-        chances(pipeline.fit(rows, overrides), rows)
-        for rows in (as_table(spark, x, y, 2), as_table(spark, x, y, 7))
-    )
-    assert np.abs(first - second).max() <= tolerance
+
+    def fitted(partitions, one_task_cells):
+        monkeypatch.setattr(blocks, "ONE_TASK_CELLS", one_task_cells)
+        rows = as_table(spark, x, y, partitions)
+        return chances(pipeline.fit(rows, overrides), rows)
+
+    assert np.ptp([fitted(2, 0), fitted(7, 0), fitted(7, x.size)], axis=0).max() <= tolerance
 
 
 def test_network_gradients_equal_finite_differences():

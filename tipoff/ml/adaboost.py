@@ -110,7 +110,8 @@ class AdaBoost(Stage, HasMaxIter, Estimator):
 
     def _fit(self, dataset: DataFrame) -> AdaBoostModel:
         with binned_blocks(dataset, self.getFeaturesCol(), self.getLabelCol()) as (edges, blocks):
-            (stumps,) = boost(blocks, [(all_rows, range(len(edges)))], self.getMaxIter())
+            problems, count = [(all_rows, range(len(edges)))], self.getMaxIter()
+            (stumps,) = blocks.fitted(lambda rows: boost(rows, problems, count))
 
         splitting = [stump.feature for stump in stumps if stump.low != stump.high]
         model = AdaBoostModel(

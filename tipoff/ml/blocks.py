@@ -27,6 +27,8 @@ from tipoff.ml.tasks import settle_worker, ship_package
 BLOCK_BYTES = 512 * 1024
 # The most partial sums that one task, or the caller, has to add up.
 FAN_IN = 16
+# Up to this many values, starting a job takes longer than a light pass over all of them.
+ONE_TASK_CELLS = 1 << 21
 
 _PACKED = "data binary, n bigint, width bigint, positives bigint"
 
@@ -120,6 +122,19 @@ class Blocks:
         depth = max(math.ceil(math.log(self._rdd.getNumPartitions(), FAN_IN)), 1)
         return self._rdd.map(measured).treeReduce(_add, depth)
 
+    def fitted(self, fit: Callable[[Blocks | Block], Any]) -> Any:
+        """What a ``fit`` of many light passes makes of all rows.
+
+        Each pass is a job, unless the rows are within ``ONE_TASK_CELLS``: one task then makes all.
+        """
+
+        def in_task(rows: Iterable[tuple[bytes]]) -> list[Any]:
+            return [fit(_joined(pickle.loads(row[0]) for row in rows))]
+
+        if not 0 < self.count * self.width <= ONE_TASK_CELLS:
+            return fit(self)
+        return self._rdd.coalesce(1).mapPartitions(in_task).collect()[0]
+
     def map(
         self, emit: Callable[[Block], Iterable[pa.RecordBatch]], schema: str, together: int = 1
     ) -> DataFrame:

@@ -85,7 +85,7 @@ class BoostedTrees(Stage, HasMaxIter, HasStepSize, Estimator):
 
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
         with binned_blocks(dataset, self.getFeaturesCol(), self.getLabelCol()) as (edges, blocks):
-            trees = [[field.tolist() for field in tree] for tree in self._boost(blocks)]
+            trees = [[field.tolist() for field in tree] for tree in blocks.fitted(self._boost)]
         return self._copyValues(BoostedTreesModel(edges=edges, trees=trees))
 
     def _boost(self, rows: Blocks | Block) -> list[Tree]:

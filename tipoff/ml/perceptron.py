@@ -42,22 +42,28 @@ class Perceptron(Stage, HasMaxIter, HasSeed, HasStepSize, HasTol, Estimator):
     def _fit(self, dataset: DataFrame) -> PerceptronModel:
         with Blocks(dataset, self.getFeaturesCol(), self.getLabelCol()) as blocks:
             require_labels(blocks.label_counts)
-            weights = self._initial_weights(blocks.width)
-            moments, losses = [np.zeros((2, *array.shape)) for array in weights], []
-            for step in range(1, self.getMaxIter() + 1):
-                sums = blocks.total(partial(loss_and_gradients, weights))
-                loss, *gradients = (total / blocks.count for total in sums)
-                losses.append(float(loss))
-                if min(losses[:-PATIENCE], default=np.inf) - min(losses) < self.getTol():
-                    break
-                size = self.getStepSize() * np.sqrt(1 - SQUARE_DECAY**step) / (1 - MEAN_DECAY**step)
-                for array, gradient, (mean, square) in zip(weights, gradients, moments):
-                    mean += (1 - MEAN_DECAY) * (gradient - mean)
-                    square += (1 - SQUARE_DECAY) * (gradient**2 - square)
-                    array -= size * mean / (np.sqrt(square) + 1e-8)
+            weights, losses = blocks.fitted(partial(self._descend, blocks.count, blocks.width))
         model = PerceptronModel(weights=[array.tolist() for array in weights], losses=losses)
         return self._copyValues(model)
 
+    def _descend(
+        self, count: int, width: int, rows: Blocks | Block
+    ) -> tuple[list[np.ndarray], list[float]]:
+        weights = self._initial_weights(width)
+        moments, losses = [np.zeros((2, *array.shape)) for array in weights], []
+        for step in range(1, self.getMaxIter() + 1):
+            sums = rows.total(partial(loss_and_gradients, weights))
+            loss, *gradients = (total / count for total in sums)
+            losses.append(float(loss))
+            if min(losses[:-PATIENCE], default=np.inf) - min(losses) < self.getTol():
+                break
+            size = self.getStepSize() * np.sqrt(1 - SQUARE_DECAY**step) / (1 - MEAN_DECAY**step)
+            for array, gradient, (mean, square) in zip(weights, gradients, moments):
+                mean += (1 - MEAN_DECAY) * (gradient - mean)
+                square += (1 - SQUARE_DECAY) * (gradient**2 - square)
+                array -= size * mean / (np.sqrt(square) + 1e-8)
+        return weights, losses
+
     def _initial_weights(self, width: int) -> list[np.ndarray]:
         """Uniform within the bounds of Glorot and Bengio (2010)."""
         rng, units = np.random.default_rng(self.getSeed()), self["hiddenUnits"]
