@@ -1,8 +1,9 @@
 """Nearest-neighbour search over k-means cells, and the classifier that votes with it.
 
 Training rows are stored by the cell of their nearest centroid, a crowded cell in several shards.
-A query is sent only to the cells it has to search, and each shard answers with its ``k`` best
-rows, so no list of all pairs is ever formed. ``shard_search`` prunes the rows within a shard.
+A query is sent only to the cells it has to search, and each shard answers with those of its
+``k`` best rows that lie within the query's radius, so no list of all pairs is ever formed.
+``shard_search`` prunes the rows within a shard.
 """
 
 from __future__ import annotations
@@ -63,16 +64,23 @@ class _Cells:
     def layout(self) -> np.dtype:
         return np.dtype([("id", "i8"), ("label", "i8"), ("x", "f8", (self.centroids.shape[1],))])
 
-    def records(self, block: Block) -> np.ndarray:
-        points = block.features[:, : self.centroids.shape[1]]
-        return make_records(self.layout, id=block.keys, label=block.labels, x=points)
+    @property
+    def query_layout(self) -> np.dtype:
+        return np.dtype([("id", "i8"), ("radius", "f8"), ("x", self.layout["x"])])
+
+    def queries(self, block: Block) -> np.ndarray:
+        """Records of queries. A query's radius follows its features, or else is infinite."""
+        points, beyond = np.hsplit(block.features, [self.centroids.shape[1]])
+        radius = beyond.min(axis=1, initial=np.inf)
+        return make_records(self.query_layout, id=block.keys, radius=radius, x=points)
 
     def file(self, block: Block) -> Iterator[pa.RecordBatch]:
         """Parcels that put each training row into one shard of its cell."""
         cell = squared_distances(block.features, self.centroids).argmin(axis=1)
         first_shard = np.cumsum(self.shards) - self.shards
         shard = first_shard[cell] + (uniform(block.keys) * self.shards[cell]).astype(np.int64)
-        yield to_parcels(shard, self.records(block))
+        rows = make_records(self.layout, id=block.keys, label=block.labels, x=block.features)
+        yield to_parcels(shard, rows)
 
     def nearest(self, to_centroids: np.ndarray, probes: int, k: int) -> np.ndarray:
         """Mark each query's ``probes`` nearest cells, and more until they hold ``k`` rows."""
@@ -159,7 +167,7 @@ class NeighboursModel(TableModel):
         cells, k, group_features = self._cells, self["k"], self["groupFeatures"]
 
         def route(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            records = cells.records(block)
+            records = cells.queries(block)
             chosen = choose_cells(block, squared_distances(records["x"], cells.centroids))
             visited = np.flatnonzero(chosen.any(axis=0)[cells.cell_of_shard])
             for shards in np.array_split(visited, len(visited) // SHARDS_PER_BATCH + 1):
@@ -167,9 +175,12 @@ class NeighboursModel(TableModel):
                 yield shards[place], records.take(row)
 
         def meet(shard: int, stored: pa.Table, guests: pa.Table) -> dict[str, np.ndarray]:
-            rows, asking = from_parcels(stored, cells.layout), from_parcels(guests, cells.layout)
+            rows = from_parcels(stored, cells.layout)
+            asking = from_parcels(guests, cells.query_layout)
             index = Shard(rows["x"], rows["id"], k, group_features)
             query, row, distance = index.nearest(asking["x"])
+            near = distance <= asking["radius"][query]
+            query, row, distance = query[near], row[near], distance[near]
             return {
                 "id": asking["id"][query],
                 "neighbour_id": rows["id"][row],
