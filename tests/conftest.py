@@ -56,6 +56,8 @@ def folder(spark, tmp_path) -> Folder:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About 18,000 games of ten leagues."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

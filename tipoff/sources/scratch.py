@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,14 +21,16 @@ _early_cleanup: ContextVar[ExitStack | None] = ContextVar("early_cleanup", defau
 def checkpoint_root(spark: SparkSession) -> Folder:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="tipoff-")
+        own = tempfile.TemporaryDirectory(prefix="tipoff-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        root = own.name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return Folder(spark, root)
