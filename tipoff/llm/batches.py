@@ -15,6 +15,19 @@ from pyspark.sql.types import DataType
 from tipoff.ml.tasks import ship_package
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package, and bound the session's Arrow batches unless it already names a bound.
+
+    On its way to Python a batch is held several times over, outside the heap, so Spark's default
+    of 64 MB costs an executor hundreds.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -32,7 +45,7 @@ def slice_function(
 
     The first argument must be a binary column; its bytes decide how many rows a call gets.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 

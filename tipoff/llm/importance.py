@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tipoff.llm.batches import row_function, slices
+from tipoff.llm.batches import prepare_workers, row_function, slices
 from tipoff.llm.frames import ROW_KEY, row_key, utf8
-from tipoff.ml.tasks import ship_package
 from tipoff.operators.ordering import ORDINAL, number_rows
 from tipoff.sources.scratch import materialize
 
@@ -70,7 +69,7 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int =
 
 def bucket_counts(docs: DataFrame, n_buckets: int) -> np.ndarray:
     """How many n-grams of all texts fall into each bucket. A task sends one row per bucket."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_buckets, np.int64)

@@ -22,11 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tipoff.llm.batches import ragged_range, row_function, slices
+from tipoff.llm.batches import prepare_workers, ragged_range, row_function, slices
 from tipoff.llm.frames import ROW_KEY, attach, bind, row_key, spare_name, utf8, with_fields
 from tipoff.llm.suffix_tree import anchored_suffixes, maximal_repeats, prefix_lengths
 from tipoff.ml.hashing import uniform
-from tipoff.ml.tasks import ship_package
 from tipoff.sources.scratch import materialize
 
 GROUP_BYTES = 16 << 20
@@ -91,7 +90,7 @@ def repeated_spans(
     if not 1 <= window_words <= 10_000:
         raise ValueError("window_words must be from 1 to 10,000")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(*row_key(), utf8().alias("body"))
     plan = plan_prefixes(texts, window_words, group_bytes)
     shared_plan = spark.sparkContext.broadcast(plan)
