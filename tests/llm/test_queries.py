@@ -32,11 +32,15 @@ def beside_input(job, spark, sample_dir, name="documents"):
         (queries.line_dedup_digests, queries_sql.LINE_DEDUP_DIGESTS),
         (queries.substring_dedup_digests, queries_sql.SUBSTRING_DEDUP_DIGESTS),
         (queries.quality_verdicts, queries_sql.BASE_QUALITY_MEASURES),
+        (queries.source_divergence, queries_sql.SOURCE_DIVERGENCE),
+        (queries.license_findings, queries_sql.BASE_LICENSE_PHRASES),
+        (queries.benchmark_search, queries_sql.BENCHMARK_SEARCH),
     ],
-    ids=["lines", "substrings", "quality"],
+    ids=["lines", "substrings", "quality", "divergence", "licenses", "search"],
 )
 def test_job_matches_its_sql(spark, sample_dir, job, sql):
-    rows = job(spark, sample_dir).drop("kept", "failure_bits", "policy_version")
+    rows = job(spark, sample_dir).drop("kept", "failure_bits", "policy_version", "labels")
+    rows = rows.drop("score") if job is queries.license_findings else rows
     assert_matches_sql(rows, sql, sample_dir)
 
 

@@ -13,9 +13,12 @@ from tipoff.llm.decontamination import flag_contaminated
 from tipoff.llm.frames import sieved_join
 from tipoff.llm.html_extraction import extract_main_text
 from tipoff.llm.language_id import fit_language_model, identify_languages
+from tipoff.llm.lexical_search import rank_documents
+from tipoff.llm.license_scan import scan_licenses
 from tipoff.llm.line_dedup import drop_repeated_lines
 from tipoff.llm.pseudonyms import pseudonymise
 from tipoff.llm.simhash import near_duplicate_classes
+from tipoff.llm.source_divergence import audit_sources
 from tipoff.llm.substring_dedup import remove_repeated_passages
 from tipoff.sources.folders import Folder
 from tipoff.sources.scratch import materialize
@@ -149,6 +152,32 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: its distance from each other source, and its 50 most telling terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license labels, and how often and where the base phrases stand in it."""
+    base = F.filter("spans", lambda span: span["is_base"])
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).cast("long").alias("first_word"),
+        F.array_max(base["start"]).cast("long").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that BM25 ranks highest for each benchmark item."""
+    docs, benchmark = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return rank_documents(docs, benchmark)
+
+
 def _stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return materialize(quality_rules.build_ledger(docs))

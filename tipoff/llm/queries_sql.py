@@ -74,3 +74,86 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
+
+_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LETTER_TERMS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')"
+_TERMS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
+SOURCE_DIVERGENCE = f"""
+WITH texts AS (
+    SELECT row_number() OVER () AS number, coalesce(lang, '') AS lang,
+           coalesce(source, '') AS source, {_LETTER_TERMS} AS terms
+    FROM documents
+), uses AS (
+    SELECT number, lang, source, unnest(terms) AS term FROM texts
+), kept AS (
+    SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT number) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), counts AS (
+    SELECT lang, source, term, count(number) AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+), own AS (
+    SELECT *, 1 + 1000000000::HUGEINT * (n + 5) // sum(n + 5) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+), overall AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (n + 5) // sum(n + 5) OVER (PARTITION BY lang) AS q
+    FROM kept
+), gaps AS (
+    SELECT lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM own a JOIN own b USING (lang, term) GROUP BY ALL
+), parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM (SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang))
+    LEFT JOIN gaps USING (lang, source, item) WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q
+    FROM own JOIN overall USING (lang, term) WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 50
+"""
+
+BASE_LICENSE_PHRASES = f"""
+WITH texts AS (
+    SELECT doc_id, {_TERMS} AS words FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM texts
+), labelled AS (
+    SELECT doc_id, place, [word, lead(word) OVER ahead, lead(word, 2) OVER ahead] AS phrase,
+           CASE WHEN phrase[:2] = ['cc', 'by'] THEN 'cc-by'
+                WHEN phrase = ['general', 'public', 'license'] THEN 'gpl'
+                WHEN phrase = ['all', 'rights', 'reserved'] THEN 'reserved' END AS label
+    FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY label IS NOT NULL
+)
+SELECT doc_id, len(words) AS n_words, count(label) AS n_base,
+       min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN labelled USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
+BENCHMARK_SEARCH = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY doc_id) AS length
+    FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents) GROUP BY doc_id, term
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS n, sum(tf) AS total FROM postings
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * n + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, corpus GROUP BY term, n
+), scores AS (
+    SELECT item_id, doc_id,
+           sum(weight * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * length * n // total))))
+               AS score
+    FROM (SELECT item_id, unnest({_TERMS}) AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term), corpus
+    GROUP BY item_id, doc_id
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score::BIGINT AS score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
