@@ -108,7 +108,7 @@ def _spelled(words: Column, alphabet: Column) -> Column:
 
 
 def _patterns(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
-    """Each ``template``'s ``words``, their ``size``, its gram length ``k`` and allowed ``edits``."""
+    """Each ``template``'s ``words``, their ``size``, gram length ``k`` and allowed ``edits``."""
     rows = (
         F.struct(*(F.lit(value).alias(name) for name, value in template._asdict().items()))
         for template in templates
@@ -179,7 +179,8 @@ def _verify(texts: DataFrame, candidates: DataFrame, patterns: DataFrame) -> Dat
         diagonals = candidate["diagonals"]
         origin = F.greatest(F.array_min(diagonals), F.lit(0))
         passage = F.slice(words, origin + 1, F.array_max(diagonals) + candidate["size"] - origin)
-        return candidate.dropFields("size").withField("origin", origin).withField("passage", passage)
+        placed = candidate.dropFields("size").withField("origin", origin)
+        return placed.withField("passage", passage)
 
     excerpts = bind(
         _words(F.col("text")),

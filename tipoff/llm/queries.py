@@ -153,7 +153,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per language and source: its distance from each other source, and its 50 most telling terms."""
+    """Per language and source: its distance from each other source, and its 50 telling terms."""
     return audit_sources(read_table(spark, data_dir, "documents"))
 
 

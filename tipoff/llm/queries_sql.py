@@ -1,5 +1,7 @@
 """DuckDB statements of the corpus jobs whose results SQL can state."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORDS = r"""
     SELECT doc_id, coalesce(text, '') AS text,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
@@ -75,7 +77,7 @@ FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _LETTER_TERMS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')"
 _TERMS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 

@@ -155,9 +155,9 @@ def _one_row_per_term(tallies: list[pa.Table]) -> list[pa.RecordBatch]:
     by_source = pa.concat_tables(tallies).group_by(["lang", "term", "source"], use_threads=False)
     summed = by_source.aggregate([("documents", "sum"), ("count", "sum")])
     by_term = summed.group_by(["lang", "term"], use_threads=False)
-    nested = by_term.aggregate([("documents_sum", "sum"), ("source", "list"), ("count_sum", "list")])
+    lists = by_term.aggregate([("documents_sum", "sum"), ("source", "list"), ("count_sum", "list")])
     names = ["lang", "term", "documents", "sources", "counts"]
-    return nested.rename_columns(names).to_batches(max_chunksize=1 << 15)
+    return lists.rename_columns(names).to_batches(max_chunksize=1 << 15)
 
 
 def _group_totals(rows: DataFrame, counts: DataFrame) -> DataFrame:

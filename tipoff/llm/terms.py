@@ -37,8 +37,8 @@ class TermRule:
 
     def count(self, texts: pa.Array) -> TermCounts:
         """The terms of UTF-8 ``texts``, none of which is null."""
-        folded = pa.array([text.translate(self._folding) for text in texts.to_pylist()], pa.binary())
-        pieces = pc.ascii_split_whitespace(folded.view(pa.string()))
+        folded = [text.translate(self._folding) for text in texts.to_pylist()]
+        pieces = pc.ascii_split_whitespace(pa.array(folded, pa.binary()).view(pa.string()))
         words = pieces.flatten().view(pa.binary())
         is_term = pc.binary_length(words).to_numpy() > 0
         terms = pc.dictionary_encode(words.filter(is_term))
