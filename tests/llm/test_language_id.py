@@ -5,7 +5,12 @@ import pytest
 
 from tests.llm.texts import assert_columns_carried, prose, with_clashing_columns
 from tipoff.llm.byte_cnn import ByteCnn
-from tipoff.llm.language_id import fit_language_model, identify_languages
+from tipoff.llm.language_id import (
+    LanguageModel,
+    fit_language_model,
+    identify_languages,
+    training_sample,
+)
 from tipoff.sources.local import local_table
 
 # Made-up languages. The first two use the same letters, so only letter order tells them apart.
@@ -73,3 +78,44 @@ def test_gradients_equal_finite_differences():
         steepest, before = np.abs(gradient).argmax(), loss()
         parameter.flat[steepest] += 1e-7
         assert (loss() - before) / 1e-7 == pytest.approx(gradient.flat[steepest], rel=1e-3)
+
+
+def test_training_reads_windows_from_the_whole_of_a_long_text(documents):
+    text = "".join(letter * 50_000 for letter in "abcdefgh")
+    (row,) = training_sample(documents([(1, text, "aa")] * 3, LABELLED), 10, 96, seed=0)
+    assert len(row.windows) == 32 and set(b"".join(row.windows)) == set(b"abcdefgh")
+
+
+def plain_prediction(model, text):
+    """Convolution, pooling, softmax and the vote of the windows, one number at a time."""
+    body, network = f" {text.lower()} ".encode(), model.network
+    votes = np.zeros(len(model.languages))
+    for start in range(0, len(body), 128):
+        window = body[start : start + 128].ljust(128)
+        pooled = [
+            max(
+                max(0, sum(table[window[at + i], unit] for i, table in enumerate(kernel)))
+                for at in range(129 - len(kernel))
+            )
+            for kernel in network.kernels
+            for unit in range(kernel.shape[2])
+        ]
+        odds = np.exp(np.array(pooled, float) @ network.weights + network.bias)
+        votes += sum(byte >= 128 or chr(byte).isalpha() for byte in window) * odds / odds.sum()
+    return model.languages[votes.argmax()], pytest.approx(votes.max() / votes.sum(), abs=1e-5)
+
+
+def test_predictions_equal_plain_loops(documents, model):
+    rng = random.Random(5)
+    texts = [
+        " 42 ".join(prose(rng, rng.randint(0, 30), syllables) for syllables in SYLLABLES.values())
+        for _ in range(6)
+    ]
+    for row in identify_languages(documents(enumerate([*texts, "T"])), model).collect():
+        assert (row.lang_pred, row.score) == plain_prediction(model, row.text)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(model):
+    network = model.network
+    indifferent = ByteCnn(network.kernels, 0 * network.weights, np.array([0.0, 1.0, 1.0]))
+    assert LanguageModel(model.languages, indifferent).predict([b"tane"])[0][0] == "bb"

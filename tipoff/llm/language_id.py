@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tipoff.llm import byte_cnn
 from tipoff.llm.batches import slice_function
-from tipoff.llm.frames import utf8, whole_text, with_fields
+from tipoff.llm.frames import bind, utf8, whole_text, with_fields
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
-EXCERPT_CHARS = 1024
 MAX_LANGUAGES = 1000
 
 _IS_LETTER_BYTE = np.array([byte >= 128 or chr(byte).isalpha() for byte in range(256)])
@@ -45,15 +46,18 @@ class LanguageModel:
 def fit_language_model(
     labelled: DataFrame, max_documents: int = 8000, steps: int = 1000, seed: int = 0
 ) -> LanguageModel:
-    """Learn ``lang`` from ``text``, on one excerpt each of at most ``max_documents`` rows.
+    """Learn ``lang`` from ``text``, on a sample of at most ``max_documents`` rows.
 
-    Rows without a language or a letter are ignored. The sample gives each language an equal share
-    as far as it has the rows, and is drawn by content, so partitioning cannot change the model.
-    With nothing to learn from, the model calls every text ``und``.
+    Rows without a language or a letter are ignored, and a repeated text counts once. The sample
+    gives each language an equal share as far as it has the rows, and is drawn by content, so
+    partitioning cannot change the model. The windows that the ``steps`` will read are drawn evenly
+    from the sampled texts, each from its whole length. With nothing to learn from, as in an empty
+    table, the model calls every text ``und``.
     """
-    sample = _training_sample(labelled, max_documents, seed)
-    languages, labels = np.unique([row.lang for row in sample], return_inverse=True)
-    windows, owners = _windows([row.excerpt for row in sample])
+    sample = training_sample(labelled, max_documents, steps * byte_cnn.BATCH_WINDOWS, seed)
+    drawn = [(row.lang, window) for row in sample for window in row.windows]
+    languages, labels = np.unique([lang for lang, _ in drawn], return_inverse=True)
+    windows, owners = _windows([window for _, window in drawn])
     if not len(windows):
         return LanguageModel((), None)
     network = byte_cnn.train(windows, labels[owners], len(languages), steps, seed)
@@ -66,12 +70,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     The score is the language's mean probability over all windows of the text, weighted by their
     letters, so a mixed text scores about the share of its main language. A tie goes to the
     language that sorts first. A text that is null or has no letter is ``und`` with score 0.
+
+    Rows are judged one by one and whole, however long, so repeated rows get equal results and an
+    empty table stays empty. Columns named like the two new ones are replaced.
     """
     predict = slice_function(docs.sparkSession, model.predict, "lang_pred string, score double")
     return with_fields(docs, predict(utf8()))
 
 
-def _training_sample(labelled: DataFrame, max_documents: int, seed: int) -> list[Row]:
+def training_sample(
+    labelled: DataFrame, max_documents: int, n_windows: int, seed: int
+) -> list[Row]:
+    """Each sampled text's ``lang``, and its part of about ``n_windows`` ``windows`` in all."""
     usable = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
@@ -84,18 +94,31 @@ def _training_sample(labelled: DataFrame, max_documents: int, seed: int) -> list
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 12)
     # A uniform draw times its language's size is about the row's rank within that language.
     rank = draw / (1 << 52) * sizes[F.col("lang")]
-    start = draw % F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(1)) + 1
-    excerpt = F.substr("text", start.cast("int"), F.lit(EXCERPT_CHARS)).cast("binary")
+    per_text = math.ceil(n_windows / min(sum(size for _, size in counts), max_documents))
+    windows = bind(F.struct(utf8().alias("body"), draw.alias("draw")), partial(_spread, per_text))
     return (
         usable.where(rank < _quota([size for _, size in counts], max_documents))
-        .select(rank.alias("rank"), "lang", excerpt.alias("excerpt"))
+        .select(rank.alias("rank"), "lang", windows.alias("windows"))
         .distinct()
-        .orderBy("rank", "lang", "excerpt")
+        .orderBy("rank", "lang", "windows")
         .limit(max_documents)
         .collect()
     )
 
 
+def _spread(wanted: int, text: Column) -> Column:
+    """So many evenly spaced windows of a ``body``, or all it has; its ``draw`` picks the first."""
+    size = WINDOW_BYTES - len("  ")
+    available = F.ceil(F.length(text["body"]) / size)
+    taken, phase = F.least(available, F.lit(wanted)), text["draw"] % available
+    return F.transform(
+        F.sequence(F.lit(0), taken - 1),
+        lambda n: F.substr(
+            text["body"], F.floor((n * available + phase) / taken) * size + 1, F.lit(size)
+        ),
+    )
+
+
 def _quota(sizes: Sequence[int], total: int) -> float:
     """The rows per language that add up to ``total``, given that small languages have fewer."""
     ascending = np.sort(sizes)
@@ -107,7 +130,7 @@ def _windows(bodies: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The texts that have a letter, in lower case and cut into rows, and the text of each row."""
     padded = []
     for body in bodies:
-        text = body.decode(errors="replace")
+        text = body.decode(errors="ignore")
         folded = f" {text.lower()} ".encode() if any(map(str.isalpha, text)) else b""
         padded.append(folded + b" " * (-len(folded) % WINDOW_BYTES))
     counts = np.array([len(text) // WINDOW_BYTES for text in padded], int)
