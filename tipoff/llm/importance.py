@@ -47,7 +47,8 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int =
     Rows are ranked from 1 by log weight plus Gumbel noise, and exactly the first ``share`` of them,
     rounded up, are kept. The noise is a hash of the seed, the id (which may be null) and the text,
     so retries agree. Repeated rows tie and take adjacent ranks. A null or blank text has no
-    n-grams and a log weight of 0.
+    n-grams and a log weight of 0, and is ranked after all others. Texts of any length are weighed
+    whole. No other column is read, so none can clash, and an empty table gives no rows.
     """
     if not 0 <= share <= 1:
         raise ValueError("share must be from 0 to 1")
@@ -62,7 +63,7 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int =
     drawn = weighed.withColumn("lateness", -(F.col("log_weight") + gumbel))
     rank = F.col(ORDINAL) + 1
     n_kept = math.ceil(round(share * weighed.count(), 6))
-    return number_rows(drawn, ["lateness", *ROW_KEY, "copy"]).select(
+    return number_rows(drawn, [F.col("n_ngrams") == 0, "lateness", *ROW_KEY, "copy"]).select(
         "doc_id", "n_ngrams", "log_weight", rank.alias("rank"), (rank <= n_kept).alias("kept")
     )
 
