@@ -1,20 +1,17 @@
-"""Block-level trees of web pages, and their alignment by simple tree matching (Yang, 1991)."""
+"""Block-level trees of web pages. Nothing here recurses, so pages may nest to any depth."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 
-import numpy as np
 from xxhash import xxh3_64_intdigest
 
-# Deeper elements hand their text to their ancestor at this depth.
-MAX_DEPTH = 100
-
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 BLOCK_TAGS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p
@@ -28,10 +25,16 @@ FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies dialog footer menu modal nav navbar navigation
-    newsletter notice pagination popup promo related search share sidebar social sponsor sponsored
-    subscribe widget""".split()
+    newsletter notice pagination popup promo related replies responses search share sidebar social
+    sponsor sponsored subscribe widget""".split()
 )
 HEADER_WORDS = frozenset(("header", "masthead"))
+# A class or id counts only if all its other words are of these, unlike "no-ads" or "binary-search".
+QUALIFYING_WORDS = frozenset(
+    """area article articles bar block bottom box buttons container form global inner item items
+    left links list main outer page panel post posts primary reader right secondary section signup
+    site slot thread top unit user wrap wrapper""".split()
+)
 
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
@@ -51,6 +54,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _TELLING_ATTRIBUTE = re.compile(r"\s(?:class|id|role|style|hidden)\b", re.IGNORECASE)
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -60,51 +64,67 @@ class Node:
 
     A run of like siblings that hold only text, such as an article's paragraphs, is one leaf.
     ``shape`` is equal for subtrees of equal structure, and ``digest`` for leaves of equal text.
+    ``chars``, ``link_chars`` and ``size`` count the text and the nodes of the whole subtree.
     """
 
     tag: str
     label: str = ""
     role: str = ""
+    chars: int = 0
+    link_chars: int = 0
+    digest: int = 0
     children: list[Node] = field(default_factory=list)
     blocks: list[str] = field(default_factory=list)
-    own_chars: int = 0
-    link_chars: int = 0
     shape: int = 0
-    digest: int = 0
+    size: int = 1
+    has_title: bool = False
 
-    def walk(self) -> Iterator[Node]:
-        """This node and all below it, in page order."""
+    def walk(self, enters: Callable[[Node], bool] | None = None) -> Iterator[Node]:
+        """This node and all below it in page order, without the subtrees that ``enters`` denies."""
         pending = [self]
         while pending:
             node = pending.pop()
             yield node
-            pending.extend(reversed(node.children))
+            pending.extend(filter(enters, reversed(node.children)))
 
-    def n_chars(self) -> int:
-        """The length of all text at or below this node."""
-        return sum(node.own_chars for node in self.walk())
-
-    def outline(self) -> list:
-        """The tree as nested lists, with the size and digest of each text in place of the text."""
-        text = (self.own_chars, self.link_chars, self.digest)
-        below = [child.outline() for child in self.children]
-        return [self.tag, self.label, self.role, *text, *below]
+    def paths(self) -> frozenset[int]:
+        """A hash of each distinct chain of tags and labels below this node."""
+        found, pending = set(), [(self, 0)]
+        while pending:
+            node, path = pending.pop()
+            for child in node.children:
+                own = xxh3_64_intdigest(f"{child.tag} {child.label}".encode(), path)
+                found.add(own)
+                pending.append((child, own))
+        return frozenset(found)
+
+    def outline(self) -> list[list]:
+        """The nodes in page order, with the size and digest of each text in place of the text."""
+        return [
+            [n.tag, n.label, n.role, n.chars, n.link_chars, n.digest, len(n.children)]
+            for n in self.walk()
+        ]
 
     @classmethod
-    def from_outline(cls, outline: list) -> Node:
+    def from_outline(cls, outline: list[list]) -> Node:
         """The tree that ``outline`` describes."""
-        tag, label, role, own_chars, link_chars, digest, *below = outline
-        children = list(map(cls.from_outline, below))
-        node = cls(tag, label, role, children, [], own_chars, link_chars, digest=digest)
-        node.seal()
-        return node
+        built: list[Node] = []
+        for *fields, n_children in reversed(outline):
+            built.append(cls(*fields, children=[built.pop() for _ in range(n_children)]))
+            built[-1].seal()
+        return built[0]
 
     def seal(self) -> None:
-        """Work out the shape, size and digest, once those of the children are known."""
+        """Work out the shape, sizes and digest, once those of the children are known."""
         self.shape = hash((self.tag, self.label, *(child.shape for child in self.children)))
+        self.has_title = self.tag == "h1" or self.role == "main"
         if self.blocks:
-            self.own_chars = sum(map(len, self.blocks))
+            self.chars = sum(map(len, self.blocks))
             self.digest = xxh3_64_intdigest("\n".join(self.blocks).encode())
+        elif self.children:
+            sizes = zip(*((c.chars, c.link_chars, c.size, c.has_title) for c in self.children))
+            self.chars, self.link_chars, below, titles = map(sum, sizes)
+            self.size, self.has_title = below + 1, self.has_title or titles > 0
 
 
 def parse(html: str) -> Node:
@@ -123,69 +143,23 @@ def parse(html: str) -> Node:
     return builder.finish()
 
 
-def align(a: Node, b: Node, scores: dict | None = None) -> Iterator[tuple[Node, Node]]:
-    """The pairs of a heaviest matching of two trees that keeps ancestry and sibling order."""
-    scores = {} if scores is None else scores
-    yield a, b
-    for left, right in _match_children(a.children, b.children, scores):
-        yield from align(left, right, scores)
-
-
-def match_weight(a: Node, b: Node, scores: dict) -> int:
-    """The weight of that matching: 1 per pair of equal tags, and 2 if the labels agree too."""
-    if a.tag != b.tag:
-        return 0
-    key = (a.shape, b.shape)
-    if key not in scores:
-        pairs = _match_children(a.children, b.children, scores)
-        scores[key] = 1 + (a.label == b.label) + sum(match_weight(*p, scores) for p in pairs)
-    return scores[key]
-
-
-def _match_children(left: list[Node], right: list[Node], scores: dict) -> list[tuple[Node, Node]]:
-    # Equal shapes at the front can do no better than each other, which settles most pages.
-    pairs = []
-    for pair in zip(left, right):
-        if pair[0].shape != pair[1].shape:
-            break
-        pairs.append(pair)
-    left, right = left[len(pairs) :], right[len(pairs) :]
-    if not left or not right:
-        return pairs
-    weights: dict[int, np.ndarray] = {}
-    best = np.zeros((len(left) + 1, len(right) + 1), np.int32)
-    for i, node in enumerate(left):
-        if node.shape not in weights:
-            weights[node.shape] = np.array([match_weight(node, other, scores) for other in right])
-        with_node = np.maximum(best[i, 1:], best[i, :-1] + weights[node.shape])
-        best[i + 1, 1:] = np.maximum.accumulate(with_node)
-    i, j = len(left), len(right)
-    while best[i, j]:
-        if best[i, j] == best[i - 1, j]:
-            i -= 1
-        elif best[i, j] == best[i, j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((left[i], right[j]))
-    return pairs
-
-
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[str, str]:
     """An element's label, which is the words of its class, id and role, and what it is for."""
-    values = dict(_ATTRIBUTE.findall(attributes.lower()))
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = set(re.findall("[a-z]+", named))
-    label = " ".join(sorted(words))
-    if tag in CONTROL_TAGS or "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+    names = [set(map(str.lower, _NAME_WORD.findall(name))) for name in named.split()]
+    label, style = " ".join(sorted(set().union(*names))), values.get("style", "").lower()
+    if tag in CONTROL_TAGS or "hidden" in values or _INVISIBLE.search(style):
         return label, "hidden"
     for landmark in ("article", "main"):
-        if landmark in (tag, values.get("role", "").strip("\"'")):
+        if landmark in (tag, values.get("role", "").lower()):
             return label, landmark
-    if tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
+    telling = [words - QUALIFYING_WORDS for words in names if tag != "a" and tag not in HEADINGS]
+    if tag in FURNITURE_TAGS or any(words and words <= FURNITURE_WORDS for words in telling):
         return label, "furniture"
-    return label, "header" if tag == "header" or words & HEADER_WORDS else ""
+    is_header = tag == "header" or any(words and words <= HEADER_WORDS for words in telling)
+    return label, "header" if is_header else ""
 
 
 class _TreeBuilder:
@@ -213,7 +187,7 @@ class _TreeBuilder:
             self._end_block()
             while self.path[-1].tag == "p" or self.path[-1].tag in _ENDED_BY.get(tag, ()):
                 self._close()
-            if tag not in VOID_TAGS and len(self.path) < MAX_DEPTH:
+            if tag not in VOID_TAGS:
                 self.path.append(Node(tag, label, role))
                 self.open_blocks[tag] += 1
         elif tag == "br":

@@ -1,86 +1,109 @@
 """Main-text extraction by wrapper induction.
 
-Each host has one *pivot* page, and every page of the host is aligned with it. A node of the pivot
-whose text most pages repeat is template. The other nodes are slots, and give the content unless
-their markup shows them to be furniture that happens to vary, like adverts and comments. Pages only
-ever meet the pivot and their votes are summed, so a host may be of any size. Both the choice of
-pivots and the vote work on outlines, which hold no text, so no page is shuffled to learn from it.
+A host's pages are grouped by their structure, and the most typical page of each layout becomes its
+pivot. Every page is aligned with the pivot that it resembles most, and votes on its slots. From the
+summed votes a wrapper learns which slots are constant template and which one holds the article.
+Pages only ever meet pivots, so a host may be of any size. All learning works on outlines, which
+hold no text, so no page is shuffled for it.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import replace
-from functools import lru_cache
+from collections.abc import Sequence
+from functools import lru_cache, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipoff.llm.batches import row_function
-from tipoff.llm.dom import Node, align, parse
+from tipoff.llm.dom import Node, parse
 from tipoff.llm.frames import lookup_table, spare_name, utf8, whole_text, with_fields
+from tipoff.llm.markup_rules import marked_article
+from tipoff.llm.wrappers import (
+    LAYOUT_SIMILARITY,
+    ROOT,
+    Votes,
+    Wrapper,
+    ballot,
+    choose_pivots,
+    learn_wrapper,
+    similarity,
+)
 from tipoff.sources.scratch import materialize
 
-# A page that shares more of its text than this with the pivot is a copy of it, and has no vote.
-COPY_SHARE = 0.9
-# Outside an article, text with a larger share than this inside links is a menu.
-MENU_LINK_SHARE = 0.6
-PREFERRED_PIVOT_BYTES = 256 << 10
-
-_HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
-_ROOT = 0
+_BALLOTS = f"array<struct<layout int, slot int, {' long, '.join(Votes._fields)} long>>"
+_WRAPPER = "article int, constant array<int>, menus array<int>, beside array<int>"
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
-    """Add the article in ``html`` as ``text``, and its code points as ``n_chars``.
+    """Add the article in ``html`` as ``text``, its code points as ``n_chars``, and ``by_wrapper``.
 
     ``wrappers`` are induced from ``pages`` unless given. Character references are decoded, white
-    space in a block becomes one space, and blocks are joined by two line feeds. A null page or one
-    without an article gives an empty text. A page whose host has no template, or whose ``url`` is
-    null or has no host, is judged by its markup alone. Ids play no part.
+    space in a block becomes one space, and blocks are joined by two line feeds. A page that no
+    wrapper of its host fits, as where its ``url`` is null, is judged by its markup alone; of
+    wrappers that fit equally well, that of the more common layout applies.
+
+    A null page or one without an article gives an empty text. Pages of any length and depth are
+    read whole. Ids play no part, every row comes back once, and an empty table stays empty.
+    Columns named like the three new ones are replaced.
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     name = spare_name(pages)
-    wrapper = F.col(name)
     packed = lookup_table(wrappers).select(F.struct("*").alias(name))
-    extract = row_function(pages.sparkSession, _extract, "text string, n_chars long")
-    joined = pages.join(packed, _host() == wrapper["host"], "left")
-    article = extract(utf8("html"), wrapper["pivot"], wrapper["template"])
-    return with_fields(joined, article).drop(name)
+    returns = "text string, n_chars long, by_wrapper boolean"
+    article = row_function(pages.sparkSession, _extract, returns)(utf8("html"), F.col(name).layouts)
+    return with_fields(pages.join(packed, _host() == F.col(name).host, "left"), article).drop(name)
 
 
-def induce_wrappers(pages: DataFrame, min_share: float = 0.6, min_votes: int = 2) -> DataFrame:
-    """Each ``host`` that has a template: its ``pivot`` tree, and the ``template`` node numbers.
+def induce_wrappers(
+    pages: DataFrame, min_share: float = 0.6, min_votes: int = 2, pivot_choices: int = 32
+) -> DataFrame:
+    """Each ``host`` with wrappers, and its ``layouts``: a ``pivot`` outline and a ``wrapper`` each.
 
-    A node is template if at least ``min_votes`` pages, and ``min_share`` of all that vote, have
-    the same text in the node aligned with it.
+    A layout needs more than ``min_votes`` distinct pages. A slot is constant if that many, and
+    ``min_share`` of all but the pivot, repeat the pivot's text there. Pivots are picked among a
+    host's ``pivot_choices`` most frequent structures, and all its pages vote.
     """
     spark = pages.sparkSession
-    hosted = pages.select(_host().alias("host"), utf8("html").alias("html")).where(
-        (F.col("host") != "") & (F.length("html") > 0)
-    )
-    preference = F.struct(F.length("html") > PREFERRED_PIVOT_BYTES, F.xxhash64("html"))
-    outline = row_function(spark, _outline, "string")(F.col("html"))
-    outlines = materialize(
-        hosted.select("host", preference.alias("preference"), outline.alias("outline"))
-    )
-    chosen = outlines.groupBy("host").agg(
-        F.min_by("outline", "preference").alias("pivot"), F.count("*").alias("n_pages")
-    )
-    pivots = lookup_table(chosen.where(F.col("n_pages") > min_votes).drop("n_pages"))
-    vote = row_function(spark, _agreeing_nodes, "array<int>")(utf8("outline"), F.col("pivot"))
-    ballots = outlines.join(pivots, "host").select("host", vote.alias("nodes"))
-    votes = ballots.select("host", F.explode_outer("nodes").alias("node")).dropna()
+    hosted = pages.select(_host().alias("host"), utf8("html").alias("html")).where("host != ''")
+    described = row_function(spark, _describe, "outline string, structure long")(F.col("html"))
+    outlines = materialize(with_fields(hosted, described).drop("html").distinct())
+    pivots = lookup_table(_pivots(outlines, min_votes + 1, pivot_choices))
+
+    ballots = row_function(spark, _ballots, _BALLOTS)(utf8("outline"), F.col("pivots"))
     tallies = (
-        votes.groupBy("host", "node")
-        .count()
+        outlines.join(pivots, "host")
+        .select("host", F.inline_outer(ballots))
+        .groupBy("host", "layout", "slot")
+        .agg(F.array(*map(F.sum, Votes._fields)).alias("votes"))
+        .groupBy("host", "layout")
+        .agg(F.collect_list(F.struct("slot", "votes")).alias("tally"))
+        .dropna()
+        .join(pivots, "host")
+        .withColumn("pivot", F.col("pivots")[F.col("layout")])
+    )
+    learn = row_function(spark, partial(_learn, min_share, min_votes), f"struct<{_WRAPPER}>")
+    learned = tallies.withColumn("wrapper", learn(utf8("pivot"), F.col("tally")))
+    layout = F.when(F.col("wrapper.article").isNotNull(), F.struct("layout", "pivot", "wrapper"))
+    hosts = learned.groupBy("host").agg(F.sort_array(F.collect_list(layout)).alias("layouts"))
+    return hosts.where(F.size("layouts") > 0)
+
+
+def _pivots(outlines: DataFrame, min_pages: int, choices: int) -> DataFrame:
+    """The outlines of each host's ``pivots``. A structure is represented by its smallest page."""
+    smallest = F.min(F.struct(F.length("outline"), "outline"))["outline"]
+    by_frequency = Window.partitionBy("host").orderBy(F.desc("pages"), "structure")
+    frequent = (
+        outlines.groupBy("host", "structure")
+        .agg(F.count("*").alias("pages"), smallest.alias("outline"))
+        .withColumn("place", F.row_number().over(by_frequency))
+        .where(F.col("place") <= choices)
         .groupBy("host")
-        .agg(F.max("count").alias("voters"), F.collect_list(F.struct("node", "count")).alias("all"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "pages", "outline"))).alias("all"))
     )
-    needed = F.greatest(min_share * F.col("voters"), F.lit(min_votes))
-    constant = F.filter("all", lambda n: (n["node"] != _ROOT) & (n["count"] >= needed))["node"]
-    templates = tallies.select("host", F.sort_array(constant).alias("template"))
-    return templates.where(F.size("template") > 0).join(pivots, "host")
+    choose = row_function(outlines.sparkSession, partial(_choose, min_pages), "array<string>")
+    return frequent.select("host", choose(F.to_json("all").cast("binary")).alias("pivots"))
 
 
 def _host() -> Column:
@@ -92,91 +115,49 @@ def _tree(html: bytes) -> Node:
     return parse(html.decode("utf-8-sig", errors="replace"))
 
 
-def _outline(html: bytes) -> str:
-    return json.dumps(_tree(html).outline(), separators=(",", ":"))
+def _describe(html: bytes) -> tuple[str, int]:
+    page = _tree(html)
+    return json.dumps(page.outline(), separators=(",", ":")), sum(page.paths()) % 2**63
 
 
-@lru_cache(maxsize=128)
-def _numbered(pivot: str) -> dict[Node, int]:
-    return {node: n for n, node in enumerate(Node.from_outline(json.loads(pivot)).walk())}
+def _choose(min_pages: int, structures: bytes) -> list[str]:
+    outlines, pages = zip(*((each["outline"], each["pages"]) for each in json.loads(structures)))
+    trees = [Node.from_outline(json.loads(outline)) for outline in outlines]
+    return [outlines[index] for index in choose_pivots(trees, pages, min_pages)]
 
 
-def _constant_leaves(page: Node, pivot: str) -> dict[Node, int]:
-    """Each leaf that says the same as its partner in the pivot, and that partner's number."""
-    numbers = _numbered(pivot)
-    pairs = align(page, next(iter(numbers)))
-    return {own: numbers[its] for own, its in pairs if own.own_chars and own.digest == its.digest}
+@lru_cache(maxsize=128)
+def _pivot(outline: str | bytes) -> tuple[list[Node], frozenset[int]]:
+    """A pivot's slots and paths."""
+    tree = Node.from_outline(json.loads(outline))
+    return list(tree.walk()), tree.paths()
 
 
-def _agreeing_nodes(outline: bytes, pivot: str) -> list[int]:
-    """A page's ballot: the root, which counts the voters, and the nodes whose text it repeats."""
-    page = Node.from_outline(json.loads(outline))
-    constant = _constant_leaves(page, pivot)
-    if constant:
-        own, in_all = (_pruned(page, left_out).n_chars() for left_out in (set(constant), set()))
-        if own <= (1 - COPY_SHARE) * in_all:
-            return []
-    return [_ROOT, *constant.values()]
+def _layout_of(page: Node, pivots: Sequence[str]) -> int | None:
+    paths = page.paths()
+    suits = [similarity(paths, _pivot(pivot)[1]) for pivot in pivots]
+    return suits.index(max(suits)) if max(suits, default=0) >= LAYOUT_SIMILARITY else None
 
 
-def _extract(html: bytes, pivot: str | None, template: list[int] | None) -> tuple[str, int]:
-    page = _tree(html)
-    constant = _constant_leaves(page, pivot) if pivot else {}
-    numbers = set(template or ())
-    slots = _pruned(page, {leaf for leaf, number in constant.items() if number in numbers})
-    blocks = (block for part in _article(slots) for node in part.walk() for block in node.blocks)
-    text = "\n\n".join(blocks)
-    return text, len(text)
-
-
-def _pruned(page: Node, template: set[Node]) -> Node:
-    """The page without template, furniture and menus. An article's headings always stay."""
-
-    def wraps_article(node: Node) -> bool:
-        has_title = any(inner.tag == "h1" or inner.role == "main" for inner in node.walk())
-        return has_title and 2 * node.n_chars() > page.n_chars()
-
-    def stays(node: Node, in_article: bool) -> bool:
-        if node.role == "hidden":
-            return False
-        if node.role == "furniture" or (node.role == "header" and not in_article):
-            return wraps_article(node)
-        if node in template:
-            return in_article and node.tag in _HEADINGS
-        if in_article or node.tag in _HEADINGS or not node.link_chars:
-            return True
-        return node.link_chars <= MENU_LINK_SHARE * node.n_chars()
-
-    def copy(node: Node, in_article: bool) -> Node:
-        if not node.children:
-            return node
-        inside = in_article or node.role in ("article", "main")
-        return replace(node, children=[copy(c, inside) for c in node.children if stays(c, inside)])
-
-    return copy(page, False)
-
-
-def _article(slots: Node) -> list[Node]:
-    """The marked articles, else the main part, else what lies around the title, else all."""
-    total = slots.n_chars()
-
-    def has_title(node: Node) -> bool:
-        return any(inner.tag == "h1" for inner in node.walk())
-
-    def outermost(node: Node, role: str) -> list[Node]:
-        if node.role == role:
-            return [node]
-        return [found for child in node.children for found in outermost(child, role)]
-
-    for role in ("article", "main"):
-        marked = outermost(slots, role)
-        if titled := list(filter(has_title, marked)):
-            return titled
-        if 3 * sum(node.n_chars() for node in marked) > total:
-            return marked
-    region = slots
-    while inner := [c for c in region.children if c.children and 2 * c.n_chars() > total]:
-        if not has_title(inner[0]):
-            break
-        region = inner[0]
-    return [region]
+def _ballots(outline: bytes, pivots: list[str]) -> list[tuple]:
+    page = Node.from_outline(json.loads(outline))
+    if (layout := _layout_of(page, pivots)) is None:
+        return []
+    votes = ballot(page, _pivot(pivots[layout])[0])
+    return [(layout, slot, *own) for slot, own in votes.items()]
+
+
+def _learn(min_share: float, min_votes: int, pivot: bytes, tally: list[dict]) -> Wrapper | None:
+    votes = {entry["slot"]: Votes(*entry["votes"]) for entry in tally}
+    if votes[ROOT].pages <= min_votes:
+        return None
+    return learn_wrapper(_pivot(pivot)[0], votes, min_share, min_votes)
+
+
+def _extract(html: bytes, layouts: list[dict] | None) -> tuple[str, int, bool]:
+    page, blocks = _tree(html), []
+    if (layout := _layout_of(page, [each["pivot"] for each in layouts or ()])) is not None:
+        wrapper, slots = Wrapper(**layouts[layout]["wrapper"]), _pivot(layouts[layout]["pivot"])[0]
+        blocks = [block for node in wrapper.content(page, slots) for block in node.blocks]
+    text = "\n\n".join(blocks or (block for node in marked_article(page) for block in node.blocks))
+    return text, len(text), bool(blocks)
