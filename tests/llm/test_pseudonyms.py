@@ -1,11 +1,15 @@
 """All numbers, addresses and keys here are made up for the tests."""
 
+import hashlib
 import ipaddress
+import random
 import re
+import struct
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tests.llm.texts import ODD_TEXTS, assert_columns_carried, with_clashing_columns
 from tipoff.llm.pii_formats import DAY_FIRST_DATE
@@ -38,6 +42,9 @@ VALUES = [
     ("date", "2020-02-29", date.fromisoformat),
     ("date", "31.12.1999", lambda new: datetime.strptime(new, "%d.%m.%Y")),
     ("date", "12/31/2099", lambda new: datetime.strptime(new, "%m/%d/%Y")),
+    ("date", "25/12/1987", lambda new: datetime.strptime(new, "%d/%m/%Y")),
+    ("date", "3/5/1987", lambda new: datetime.strptime(new, "%m/%d/%Y")),
+    ("date", "5.3.1987", lambda new: datetime.strptime(new, "%d.%m.%Y")),
     ("email", "Ann.Lee42@mail3.example.com", lambda new: new.endswith("@mail3.example.com")),
 ]
 LOOKALIKES = (
@@ -86,8 +93,9 @@ def test_an_iban_ends_where_its_country_says(documents):
 
 
 def test_dates_that_name_their_month_stay_linked_to_the_others(documents):
-    layouts = ["%Y-%m-%d", "%B %d, %Y", "%d %B %Y"]
+    layouts = ["%Y-%m-%d", "%B %d, %Y", "%d %B %Y", "%b %d, %Y", "%B %d, %Y", "%m/%d/%Y"]
     text = "1987-03-05, March 5, 1987 or 5 March 1987, but not February 30, 1987 or May 1987"
+    text += "; also Mar 5, 1987, March 05, 1987 and 3/5/1987"
     hidden = pseudonymise(documents([(1, text)]), KEY)
     values = [new for _, new in hidden.first().replacements]
     (day,) = {datetime.strptime(*pair) for pair in zip(values, layouts, strict=True)}
@@ -134,3 +142,82 @@ def test_plan_is_native_and_columns_are_carried(documents):
     assert pseudonymise(documents([]), KEY).collect() == []
     with pytest.raises(ValueError):
         pseudonymise(documents([]), "")
+
+
+def test_a_pseudonym_does_not_depend_on_what_stands_beside_its_value(documents):
+    values = ["4111 1111 1111 1111", "+44 20 7946 0958", "+45 12 34 56 78", "25/12/1987"]
+    values += ["0123456789abcdef" * 2 + "0f0f0f0f", "0123456789ABCDEF" * 4]
+    frames = ["{}", "in 2024 {} paid", "{} 24 hours", "{} 2025", 'token = "{}"']
+    texts = [frame.format(value) for value in values for frame in frames]
+    hidden = pseudonymise(documents(enumerate(texts)), KEY)
+    found = [row.text for row in hidden.orderBy("doc_id").collect()]
+    assert found == [frame.format(new) for new in found[:: len(frames)] for frame in frames]
+    assert not set(found) & set(texts)
+    assert [row.text for row in restore(hidden, KEY).orderBy("doc_id").collect()] == texts
+
+
+def plain_feistel(digits, radices, kind):
+    secret = hashlib.sha256(KEY.encode()).hexdigest()
+    for step in range(10):
+        message = "|".join(map(str, (secret, kind, step, radices, digits[1 - step % 2 :: 2])))
+        seed = xxh64_intdigest(hashlib.sha256(message.encode()).hexdigest().encode(), 42)
+        for at in range(step % 2, len(digits), 2):
+            shift = xxh64_intdigest(struct.pack("<i", at), seed)
+            digits[at] = (digits[at] + shift - (shift >> 63 << 64)) % radices[at]
+    return digits
+
+
+def plain_choice(kind, values, domains):
+    """The pseudonyms of ``values``, each of which is one of its domain."""
+    ranks = [domain.index(value) for value, domain in zip(values, domains)]
+    new_ranks = plain_feistel(ranks, list(map(len, domains)), kind)
+    return [domain[rank] for rank, domain in zip(new_ranks, domains)]
+
+
+def plain_card(quads):
+    heads = [f"{number % 1000:03}" for number in range(200, 1200)]
+    domains = [heads[:500] if quad[0] in "23456" else heads[500:] for quad in quads]
+    domains[0] = [head for head in heads if head[0] == quads[0][0]]
+    new = []
+    for head, quad in zip(plain_choice("card", [quad[:3] for quad in quads], domains), quads):
+        filler = next(f"000{last}" for last in range(10) if passes_luhn(f"000{last}{quad}"))
+        new += [head + last for last in "0123456789" if passes_luhn(filler + head + last)]
+    return new
+
+
+def plain_word(word):
+    if re.fullmatch(r"\d+\.\d+\.\d+\.\d+", word) and max(map(int, word.split("."))) < 256:
+        octets = list(map(int, word.split(".")))
+        domains = [[n for n in range(256) if len(str(n)) == len(str(octet))] for octet in octets]
+        return ".".join(map(str, plain_choice("ip", octets, domains)))
+    try:
+        day = datetime.strptime(word, "%d.%m.%Y")
+    except ValueError:
+        return word
+
+    def traits(month, day):
+        return day > 9, day > 12, month > 9, month == 5
+
+    year = (date.fromordinal(number) for number in range(1, 366))
+    alike = [(d.month, d.day) for d in year if traits(d.month, d.day) == traits(day.month, day.day)]
+    values, domains = [day.year, (day.month, day.day)], [range(2099, 1899, -1), alike]
+    new_year, (new_month, new_day) = plain_choice("date", values, domains)
+    return f"{new_day}.{new_month}.{new_year}"
+
+
+def test_generated_texts_equal_a_plain_scanner_and_network(documents):
+    rng, texts, expected = random.Random(1), [], []
+    for _ in range(120):
+        words = [str(rng.randrange(1000, 10_000)) for _ in range(30)] + ["paid", "é"]
+        words.append(".".join(str(rng.randrange(300)) for _ in range(4)))
+        words.append(f"{rng.randint(1, 31)}.{rng.randint(1, 12)}.{rng.randrange(1901, 2099, 2)}")
+        rng.shuffle(words)
+        texts.append(" ".join(words))
+        new = []
+        while quads := words[len(new) : len(new) + 4]:
+            is_card = re.fullmatch(r"[2-6]\d{15}", "".join(quads)) and passes_luhn("".join(quads))
+            new += plain_card(quads) if is_card else [plain_word(quads[0])]
+        expected.append(" ".join(new))
+    hidden = pseudonymise(documents(enumerate(texts)), KEY)
+    assert [row.text for row in hidden.orderBy("doc_id").collect()] == expected
+    assert [row.text for row in restore(hidden, KEY).orderBy("doc_id").collect()] == texts

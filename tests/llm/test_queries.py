@@ -6,12 +6,15 @@ import re
 import struct
 import zlib
 
+import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.compare import assert_matches_sql
 from tipoff.llm import queries, queries_sql
+from tipoff.llm.html_extraction import extract_main_text
 
 
 def table(sample_dir, name):
@@ -53,7 +56,7 @@ def test_held_out_languages_are_predicted(spark, sample_dir):
 
 def test_no_contact_detail_survives(spark, sample_dir):
     rows = beside_input(queries.pseudonymised_documents, spark, sample_dir)
-    detail = re.compile(r"[\w.]+@[\w.]+|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+")
+    detail = re.compile(r"[\w.]+@[\w.]+|\(\d{3}\) \d{3}-\d{4}|\d+\.\d+\.\d+\.\d+|[0-9a-f]{40}")
     found = [(value, row) for row in rows.itertuples() for value in detail.findall(row.text)]
     assert len(found) > 20 and not any(value in row.text_out for value, row in found)
     assert (rows.text.str.len() == rows.text_out.str.len()).all()
@@ -81,6 +84,25 @@ def test_page_texts_are_the_articles(spark, sample_dir):
         assert (page.text, page.n_chars) == (expected, len(expected))
 
 
+def test_wrappers_find_the_same_articles_in_neutral_markup(spark, sample_dir):
+    pages = queries.read_table(spark, sample_dir, "pages")
+    neutral = F.regexp_replace("html", r"<(/?)(?:nav|article|footer|div)\b[^>]*>", "<$1div>")
+    expected = dict(queries.page_texts(spark, sample_dir).select("page_id", "text").collect())
+    wrapped = extract_main_text(pages.withColumn("html", neutral)).where("by_wrapper").collect()
+    assert len(wrapped) > 0.75 * len(expected)
+    assert all(page.text == expected[page.page_id] for page in wrapped)
+
+
+def test_copies_share_a_class_with_all_close_fingerprints(spark, sample_dir):
+    rows = beside_input(queries.simhash_classes, spark, sample_dir)
+    bits = np.array([int(fingerprint, 16) for fingerprint in rows.fingerprint], np.uint64)
+    is_linked, smallest = np.bitwise_count(bits[:, None] ^ bits) <= 2, rows.doc_id.to_numpy()
+    for _ in range(20):
+        smallest = np.where(is_linked, smallest, smallest.max()).min(axis=1)
+    assert rows.component_id.tolist() == smallest.tolist() != rows.doc_id.tolist()
+    assert rows.groupby("text").fingerprint.nunique().max() == 1
+
+
 def test_token_digests_equal_the_library(spark, sample_dir):
     library = Tokenizer.from_file(queries.tokenizer_path())
     for row in beside_input(queries.token_digests, spark, sample_dir).itertuples():

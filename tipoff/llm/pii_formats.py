@@ -8,17 +8,16 @@ lower case; whatever stands between them is layout, and is left alone.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tipoff.llm.frames import bind
 
-# Dates from 1900 to 2099 are permuted. These are their 73,049 days as a product of two radices.
-FIRST_DAY = date(1900, 1, 1)
-DAY_RADICES = (17, 4297)
+# The dates of these years are permuted.
+FIRST_YEAR, YEARS, LEAP_YEARS = 1900, 200, 49
 
 # The number of symbols in an IBAN, and the countries that use it (ISO 13616).
 IBAN_LENGTHS = {
@@ -44,6 +43,10 @@ MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
 
+_LEAP_DAY = 229
+_DATE_FIELD = "[0-9A-Za-z]+"
+_PHONE_DIGIT = r"(?:(?:[ -]| ?\(|\)[ -]?)?\d)"
+
 
 @dataclass(frozen=True)
 class Format:
@@ -65,6 +68,11 @@ def characters(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit("[0-9A-Za-z]"), 0)
 
 
+def interleave(gaps: Column, values: Column) -> Column:
+    """The strings of two arrays in turns, starting with the first gap."""
+    return F.concat_ws("", F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value)))
+
+
 def _symbols(value: Column) -> Column:
     return F.lower(F.regexp_replace(value, "[^0-9A-Za-z]", ""))
 
@@ -77,7 +85,7 @@ def _place(digit: Column, radix: Column | int) -> Column:
     return F.struct(digit.cast("int").alias("digit"), F.lit(radix).cast("int").alias("radix"))
 
 
-def _padded(number: Column, width: int) -> Column:
+def _padded(number: Column, width: Column | int) -> Column:
     return F.lpad(number.cast("string"), width, "0")
 
 
@@ -116,10 +124,50 @@ def _luhn_sum(digits: Column) -> Column:
 
 
 def _complete_card(value: Column, account: Column) -> Column:
-    body = F.concat(F.left(value, F.lit(1)), account)
+    body = F.concat(F.left(value, F.lit(4)), account)
     return F.concat(body, F.pmod(-_luhn_sum(F.concat(body, F.lit("0"))), 10).cast("string"))
 
 
+def _quads(value: Column) -> Column:
+    return F.regexp_extract_all(value, F.lit(r"\d{4}"), 0)
+
+
+def _quad_places(value: Column) -> Column:
+    """Each group of four digits keeps its Luhn sum, and whether a card can start with it.
+
+    Groups that stand beside a card then form no new valid number with a part of its pseudonym.
+    """
+    return F.transform(
+        _quads(value),
+        lambda quad, at: _place(_quad_rank(quad) % _quad_radix(at), _quad_radix(at)),
+    )
+
+
+def _spell_quads(value: Column, digits: Column) -> Column:
+    def spell(quad: Column, at: Column) -> Column:
+        rank = _quad_rank(quad)
+        body = _padded((rank - rank % _quad_radix(at) + digits[at] + 200) % 1000, 3)
+        last = F.pmod(_luhn_sum(quad) - _luhn_sum(F.concat(body, F.lit("0"))), 10)
+        return F.concat(body, last.cast("string"))
+
+    return F.concat_ws("", F.transform(_quads(value), spell))
+
+
+def _quad_rank(quad: Column) -> Column:
+    """The first three digits, counted so that those that can start a card lie below 500."""
+    return F.pmod(F.left(quad, F.lit(3)).cast("int") - 200, 1000)
+
+
+def _quad_radix(at: Column) -> Column:
+    """A card's very first digit names its network, and stays."""
+    return F.when(at == 0, 100).otherwise(500)
+
+
+def _spell_hex(value: Column, digits: Column) -> Column:
+    spelled = F.concat_ws("", F.transform(digits, F.hex))
+    return F.when(value.rlike("[A-F]"), spelled).otherwise(F.lower(spelled))
+
+
 def _iban_pattern() -> str:
     """A known country's length is tried first, so that a word like EUR is not taken for the end."""
     known = (
@@ -187,46 +235,79 @@ def _spell_address(value: Column, digits: Column) -> Column:
     return F.concat_ws("", octets.cast("array<string>"))
 
 
-def _numeric_dates(pattern: str, order: str) -> Format:
-    """Dates whose year, month and day come in ``order``, such as ``"dMy"``."""
-
-    def fields(value: Column) -> list[Column]:
-        return [F.split(value, r"\D")[order.index(field)] for field in "yMd"]
-
-    return _dates(pattern, fields, "".join(f * (4 if f == "y" else 2) for f in order))
-
-
-def _worded_dates(pattern: str, layout: str) -> Format:
-    """Dates that name their ``{month}`` and do not pad their day, so their length may change."""
+def _day_classes() -> list[list[int]]:
+    """The days of the year as ``100 * month + day``, grouped by what their spellings can show.
 
-    def fields(value: Column) -> list[Column]:
-        year, month, day = (
-            F.regexp_extract(value, part, 0) for part in (r"\d{4}", "[A-Za-z]+", r"\d+")
-        )
-        return [year, F.find_in_set(month, F.lit(",".join(MONTHS))).cast("string"), day]
+    Within a class, days have equally many digits, agree on whether day and month could be swapped,
+    and on whether their month has a short name. A date and its pseudonym are thus read alike.
+    """
+    classes: dict[tuple, list[int]] = {}
+    for day in (date(2000, 1, 1) + timedelta(days) for days in range(366)):
+        code = 100 * day.month + day.day
+        traits = (day.day > 9, day.day > 12, day.month > 9, day.month == 5, code == _LEAP_DAY)
+        classes.setdefault(traits, []).append(code)
+    return list(classes.values())
 
-    pattern = pattern.replace("{month}", f"(?:{'|'.join(MONTHS)})")
-    return replace(_dates(pattern, fields, layout), fixed_layout=False)
 
+def _dates(pattern: str, order: str) -> Format:
+    """Dates whose year, month and day come in ``order``. The pattern may name a ``{month}``."""
+    short_names = [name[:3] for name in MONTHS]
 
-def _dates(pattern: str, fields: Callable[[Column], list[Column]], layout: str) -> Format:
-    """Dates that ``fields`` cuts into year, month and day, and that are written as ``layout``."""
-    high, low = DAY_RADICES
+    def fields(value: Column) -> Column:
+        return F.regexp_extract_all(value, F.lit(_DATE_FIELD), 0)
 
-    def day_number(value: Column) -> Column:
-        return F.datediff(F.concat_ws("-", *fields(value)).try_cast("date"), F.lit(FIRST_DAY))
+    def parsed(value: Column) -> Column:
+        def number(field: Column) -> Column:
+            named = F.find_in_set(F.left(field, F.lit(3)), F.lit(",".join(short_names)))
+            return F.when(named > 0, named.cast("string")).otherwise(field)
 
-    def places(value: Column) -> Column:
         return bind(
-            day_number(value),
-            lambda day: F.array(_place(F.floor(day / low), high), _place(day % low, low)),
+            F.transform(fields(value), number),
+            lambda found: F.concat_ws("-", *(found[order.index(field)] for field in "yMd")),
+        ).try_cast("date")
+
+    def in_class(value: Column, body: Callable[..., Column]) -> Column:
+        """``body`` of the date's year, day code and class, and the step between such years."""
+        classes = F.from_json(F.lit(str(_day_classes())), "array<array<int>>")
+
+        def apply(day: Column) -> Column:
+            code = 100 * F.month(day) + F.day(day)
+            alike = F.filter(classes, lambda codes: F.array_contains(codes, code))[0]
+            return body(F.year(day), code, alike, F.when(code == _LEAP_DAY, 4).otherwise(1))
+
+        return bind(parsed(value), apply)
+
+    def places(year: Column, code: Column, alike: Column, step: Column) -> Column:
+        years = F.when(step == 1, YEARS).otherwise(LEAP_YEARS)
+        return F.array(
+            _place((FIRST_YEAR + YEARS - year) / step - 1, years),
+            _place(F.array_position(alike, code) - 1, F.size(alike)),
         )
 
-    def spell(_: Column, digits: Column) -> Column:
-        return F.date_format(F.date_add(F.lit(FIRST_DAY), digits[0] * low + digits[1]), layout)
+    def spell(value: Column, digits: Column) -> Column:
+        def numbers(_: Column, __: Column, alike: Column, step: Column) -> Column:
+            year, code = FIRST_YEAR + YEARS - (digits[0] + 1) * step, alike[digits[1]]
+            parts = {"y": year, "M": F.floor(code / 100).cast("int"), "d": code % 100}
+            return F.array(*map(parts.get, order))
+
+        def like(old: Column, number: Column) -> Column:
+            name = F.lit(MONTHS)[number - 1]
+            return (
+                F.when(old < "A", _padded(number, F.length(old)))
+                .when(F.length(old) == 3, F.left(name, F.lit(3)))
+                .otherwise(name)
+            )
+
+        spelled = F.zip_with(fields(value), in_class(value, numbers), like)
+        return interleave(F.split(value, _DATE_FIELD), spelled)
 
     return Format(
-        "date", pattern, lambda value: day_number(value).between(0, high * low - 1), places, spell
+        "date",
+        pattern.replace("{month}", rf"(?:{'|'.join(MONTHS)}|(?:{'|'.join(short_names)})\.?)"),
+        lambda value: F.year(parsed(value)).between(FIRST_YEAR, FIRST_YEAR + YEARS - 1),
+        lambda value: in_class(value, places),
+        spell,
+        fixed_layout=False,
     )
 
 
@@ -244,17 +325,27 @@ IBAN = _symbolwise(
     _iban_account,
     _complete_iban,
 )
-CARD = _symbolwise(
+CARD = Format(
     "card",
-    r"[2-6]\d{12,18}|[2-6]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+    r"[2-6]\d{15}|[2-6]\d{3}(?:[ -]\d{4}){3}",
     lambda value: _luhn_sum(value) % 10 == 0,
-    lambda value: F.regexp_replace(_symbols(value), "^.|.$", ""),
+    _quad_places,
+    _spell_quads,
+)
+CARD_OF_OTHER_LENGTH = _symbolwise(
+    "card",
+    r"[2-6](?:\d{12,14}|\d{16,18}|\d{3}[ -]\d{6}[ -]\d{4,5})",
+    CARD.is_valid,
+    lambda value: F.regexp_replace(_symbols(value), "^....|.$", ""),
     _complete_card,
 )
+# An international number ends with the group that brings it to eleven digits, or to ten for
+# Denmark, Norway and Singapore, so that a number standing after it is left alone.
 PHONE = _symbolwise(
     "phone",
     r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-    r"|\+[1-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ -]?\d){6,12}",
+    rf"|\+(?:45|47|65){_PHONE_DIGIT}{{8}}"
+    rf"|\+[1-9](?:{_PHONE_DIGIT}{{10}}\d{{0,4}}|{_PHONE_DIGIT}{{7,9}})",
     lambda value: F.length(_symbols(value)).between(8, 15),
     lambda value: F.substr(_symbols(value), _dialling_digits(value) + 1),
     lambda value, number: F.concat(F.left(_symbols(value), _dialling_digits(value)), number),
@@ -273,23 +364,28 @@ IP_ADDRESS = Format(
     _address_places,
     _spell_address,
 )
-ISO_DATE = _numeric_dates(r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", "yMd")
-DOTTED_DATE = _numeric_dates(r"\d\d\.\d\d\.\d{4}", "dMy")
-MONTH_FIRST_DATE = _numeric_dates(r"\d\d/\d\d/\d{4}", "Mdy")
-DAY_FIRST_DATE = _numeric_dates(r"\d\d/\d\d/\d{4}", "dMy")
-MONTH_NAME_FIRST_DATE = _worded_dates(r"{month} [1-9]\d?, \d{4}", "MMMM d, yyyy")
-MONTH_NAME_SECOND_DATE = _worded_dates(r"[1-9]\d? {month} \d{4}", "d MMMM yyyy")
+HEX_SECRET = Format(
+    "secret",
+    "[0-9a-f]{32,128}|[0-9A-F]{32,128}",
+    lambda value: value.rlike(r"\d") & value.rlike(r"\D"),
+    lambda value: F.transform(characters(value), lambda s: _place(F.conv(s, 16, 10), 16)),
+    _spell_hex,
+    fixed_layout=False,
+)
+ISO_DATE = _dates(r"\d{4}-\d\d?-\d\d?|\d{4}/\d\d?/\d\d?", "yMd")
+MONTH_FIRST_DATE = _dates(r"(?:\d\d?/\d\d?/|\d\d?-\d\d?-|{month} \d\d?,? )\d{4}", "Mdy")
+DAY_FIRST_DATE = _dates(r"\d\d?(?:/\d\d?/|-\d\d?-|\.\d\d?\.| {month},? )\d{4}", "dMy")
 
 FORMATS = (
     EMAIL,
+    HEX_SECRET,
     IBAN,
     CARD,
+    CARD_OF_OTHER_LENGTH,
     PHONE,
     SOCIAL_SECURITY_NUMBER,
     IP_ADDRESS,
     ISO_DATE,
-    DOTTED_DATE,
     MONTH_FIRST_DATE,
-    MONTH_NAME_FIRST_DATE,
-    MONTH_NAME_SECOND_DATE,
+    DAY_FIRST_DATE,
 )

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.llm.frames import bind, whole_text, with_fields
-from tipoff.llm.pii_formats import FORMATS, Format, characters
+from tipoff.llm.pii_formats import FORMATS, Format, characters, interleave
 
 FEISTEL_STEPS = 10
 
@@ -29,14 +29,23 @@ def pseudonymise(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
     Adds ``n_replaced`` and ``replacements``, the ``kind`` and new ``value`` of each in text order.
     Length and layout stay as they are, except in dates that name their month.
     A value keeps its pseudonym however it is laid out: with or without spaces, or as a date in
-    another order. Lookalikes that fail validation stay, and a null text stays null. Rows are
-    handled one by one, whatever their ids. Where formats overlap, the first listed applies.
+    another order, and whatever stands beside it. Candidates are listed at every place and then
+    validated, so a lookalike, which stays, cannot hide a value that it overlaps. Of valid ones that
+    overlap the earliest counts, in the first format that it fits.
+
+    A null text stays null. Rows are handled one by one and whole, whatever their ids and length,
+    so repeated rows get equal results and an empty table stays empty. Columns named like the two
+    new ones are replaced.
     """
     return with_fields(docs, _rewrite(key, formats, direction=1))
 
 
 def restore(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Undo ``pseudonymise`` with the same key and formats."""
+    """Undo ``pseudonymise`` with the same key and formats.
+
+    This can fail only where a pseudonym happens to make an overlapping lookalike of another kind
+    valid, such as an invalid IBAN that holds a card number.
+    """
     return with_fields(docs, _rewrite(key, formats, direction=-1))
 
 
@@ -72,11 +81,7 @@ def feistel(places: Column, key: str, tweak: Column, direction: int = 1) -> Colu
 def _rewrite(key: str, formats: Sequence[Format], direction: int) -> Column:
     if not key or not formats:
         raise ValueError("A key and at least one format are needed")
-    text = whole_text()
-    pattern = f"{_STARTS}(?:{'|'.join(form.pattern for form in formats)}){_ENDS}"
-
-    def convert(value: Column) -> Column:
-        return bind(_format_number(value, formats), lambda number: replacement(value, number))
+    candidate = f"{_STARTS}(?=((?:{'|'.join(form.pattern for form in formats)}){_ENDS}))"
 
     def replacement(value: Column, number: Column) -> Column:
         def by_format(part: Callable[[Format], Column]) -> Column:
@@ -88,21 +93,63 @@ def _rewrite(key: str, formats: Sequence[Format], direction: int) -> Column:
         symbols = bind(digits, lambda new: by_format(lambda form: form.spell(value, new)))
         is_fixed = by_format(lambda form: F.lit(form.fixed_layout))
         spelled = bind(symbols, lambda s: F.when(is_fixed, _in_layout_of(value, s)).otherwise(s))
-        new_value = F.when(number.isNull(), value).otherwise(spelled)
-        return F.struct(kind.alias("kind"), new_value.alias("value"))
+        return F.struct(kind.alias("kind"), spelled.alias("value"))
+
+    def judge(value: Column, piece: Column) -> Column:
+        number = _format_number(value, formats)
+        return F.struct(value.alias("value"), piece.alias("piece"), number.alias("number"))
 
-    def assemble(converted: Column) -> Column:
-        valid = F.filter(converted, lambda item: item["kind"].isNotNull())
-        new_text = _interleave(F.split(text, pattern), converted["value"])
+    def rewrite(found: Column, covered: Column) -> Column:
+        """A candidate's replacement if it is chosen, and what remains of its piece of the text."""
+        new = F.when(_is_chosen(found, covered), replacement(found["value"], found["number"]))
+        rest = F.substr(found["piece"], _taken(found, covered) + 1)
+        return F.struct(new.alias("new"), rest.alias("rest"))
+
+    def assemble(head: Column, parts: Column) -> Column:
+        chosen = F.array_compact(parts["new"])
+        new_text = F.concat(head, interleave(parts["new"]["value"], parts["rest"]))
         return F.struct(
-            F.when(F.size(valid) > 0, new_text).otherwise(F.col("text")).alias("text"),
-            F.size(valid).cast("long").alias("n_replaced"),
-            valid.alias("replacements"),
+            F.when(F.size(chosen) > 0, new_text).otherwise(F.col("text")).alias("text"),
+            F.size(chosen).cast("long").alias("n_replaced"),
+            chosen.alias("replacements"),
         )
 
-    # Every format holds a digit or an at sign, and looking for those is far cheaper.
-    searched = F.when(text.rlike("[0-9@]"), text).otherwise("")
-    return bind(F.transform(F.regexp_extract_all(searched, F.lit(pattern), 0), convert), assemble)
+    def from_pieces(pieces: Column) -> Column:
+        """The first piece leads up to the first candidate, and each other one starts with one."""
+        values = F.regexp_extract_all(searched, F.lit(candidate), 1)
+        judged = F.zip_with(values, F.slice(pieces, 2, F.size(pieces) - 1), judge)
+        parts = bind(judged, lambda found: F.zip_with(found, _covered(found), rewrite))
+        return bind(parts, lambda bound: assemble(F.substr(pieces[0], F.lit(2)), bound))
+
+    # Every format holds a digit or an at sign, and looking for those is far cheaper. The space in
+    # front gives even a candidate at the very start a piece before it.
+    searched = F.concat_ws("", F.lit(" "), F.when(whole_text().rlike("[0-9@]"), whole_text()))
+    return bind(F.split(searched, candidate), from_pieces)
+
+
+def _is_chosen(found: Column, covered: Column) -> Column:
+    return found["number"].isNotNull() & (covered == 0)
+
+
+def _taken(found: Column, covered: Column) -> Column:
+    """How many characters from a candidate's start on belong to a chosen value."""
+    return F.when(_is_chosen(found, covered), F.length(found["value"])).otherwise(covered)
+
+
+def _covered(candidates: Column) -> Column:
+    """Per candidate, how far an earlier chosen value reaches beyond its start.
+
+    The list grows as a string, which is far cheaper to extend than an array.
+    """
+
+    def advance(state: Column, found: Column) -> Column:
+        reach = F.greatest(_taken(found, state["reach"]) - F.length(found["piece"]), F.lit(0))
+        listed = F.concat_ws(" ", state["listed"], state["reach"].cast("string"))
+        return F.struct(reach.alias("reach"), listed.alias("listed"))
+
+    start = F.struct(F.lit(0), F.lit("")).cast("struct<reach: int, listed: string>")
+    listed = F.aggregate(candidates, start, advance)["listed"]
+    return F.regexp_extract_all(listed, F.lit(r"\d+"), 0).cast("array<int>")
 
 
 def _format_number(value: Column, formats: Sequence[Format]) -> Column:
@@ -121,8 +168,4 @@ def _in_layout_of(value: Column, symbols: Column) -> Column:
         characters(symbols),
         lambda old, new: F.when(old.between("A", "Z"), F.upper(new)).otherwise(new),
     )
-    return _interleave(F.split(value, "[0-9A-Za-z]"), cased)
-
-
-def _interleave(gaps: Column, values: Column) -> Column:
-    return F.concat_ws("", F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value)))
+    return interleave(F.split(value, "[0-9A-Za-z]"), cased)

@@ -67,13 +67,17 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text with its personal data replaced, under the key in ``PSEUDONYM_KEY_SETTING``."""
+    """Every text with its personal data replaced, under the key in ``PSEUDONYM_KEY_SETTING``.
+
+    Without that setting a public example key is used, and ``key_is_public`` is true in every row.
+    """
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
     if not key:
         logger.warning("%s is unset, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
     rewritten = pseudonymise(read_table(spark, data_dir, "documents"), key or _EXAMPLE_KEY)
     kinds = F.array_join(F.array_sort(F.array_distinct("replacements.kind")), ",")
-    return rewritten.select("doc_id", "text", "n_replaced", kinds.alias("kinds"))
+    is_public = F.lit(not key).alias("key_is_public")
+    return rewritten.select("doc_id", "text", "n_replaced", kinds.alias("kinds"), is_public)
 
 
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
