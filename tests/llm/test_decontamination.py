@@ -8,18 +8,24 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import ODD_TEXTS, assert_columns_carried, prose, with_clashing_columns
-from tipoff.llm.cgk import Walk, infix_distance
+from tipoff.llm import decontamination
+from tipoff.llm.cgk import Walk, bounded_distance, infix_distance
 from tipoff.llm.decontamination import (
     drop_contaminated,
     find_benchmark_items,
     flag_contaminated,
     normalise,
 )
+from tipoff.llm.item_index import ItemIndex
 
 BENCHMARK = "item_id long, text string"
 SCANNED, IN_BLOCKS, JOINED = {}, {"block_bytes": 2000}, {"max_scans": 0}
 
 
+def distance_in(item, text):
+    return infix_distance(item.encode(), b" " + normalise(text.encode()) + b" ")
+
+
 def edited(rng, text, edits):
     for _ in range(edits):
         place = rng.randrange(len(text))
@@ -39,7 +45,7 @@ def test_recall_against_brute_force_at_the_most_edits_allowed(documents, way):
         (doc_id, item_id, distance)
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
-        if (distance := infix_distance(item.encode(), normalise(text.encode()))) <= len(item) // 10
+        if (distance := distance_in(item, text)) <= len(item) // 10
     }
     docs, benchmark = documents(enumerate(texts)), documents(enumerate(items), BENCHMARK)
     matches = find_benchmark_items(docs, benchmark, **way)
@@ -68,7 +74,8 @@ def test_odd_rows_on_both_sides(documents, either_join, way):
     docs = with_clashing_columns(documents(rows))
     result = flag_contaminated(docs, documents(benchmark, BENCHMARK), **way)
     flagged = result.where("contaminated").orderBy("doc_id")["doc_id", "item_ids", "edit_distance"]
-    assert flagged.collect() == [*((i, [1, 2], 0) for i in (None, 20, 21, 21)), (22, [], 0)]
+    no_id, *others = ((i, [1, 2], 0) for i in (None, 20, 21, 21))
+    assert flagged.collect() == [no_id, (5, [4], 0), *others, (22, [], 0)]
     assert result.count() == len(rows)
     assert_columns_carried(result)
 
@@ -104,3 +111,61 @@ def test_infix_distance_equals_the_plain_table(pattern, text):
         for place, found in enumerate(text):
             row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (found != wanted)))
     assert infix_distance(pattern.encode(), text.encode()) == min(row)
+    assert bounded_distance(pattern.encode(), text.encode(), min(row)) == min(row)
+
+
+def found_pairs(documents, texts, items, **options):
+    docs, benchmark = documents(enumerate(texts)), documents(enumerate(items), BENCHMARK)
+    return sorted(find_benchmark_items(docs, benchmark, **options).drop("text_hash").collect())
+
+
+def test_scans_and_joins_find_the_same_edited_copies(documents):
+    rng = random.Random(5)
+    items = [prose(rng, rng.randint(4, 50)) for _ in range(30)]
+    texts = [f"{prose(rng, 9)} {edited(rng, item, len(item) // 10)}" for item in items * 20]
+    scanned, *others = (
+        found_pairs(documents, texts, items, target_recall=0.6, **way)
+        for way in (SCANNED, IN_BLOCKS, JOINED)
+    )
+    assert others == [scanned, scanned] and 200 < len(scanned) < 550
+
+
+@pytest.mark.parametrize("way", [SCANNED, JOINED])
+def test_short_items_are_found_as_whole_words(documents, way):
+    texts = ["What is 17 * 23?", "so: WHAT is 17*23, a or b", "somewhat is 17 23", "what is 17 230"]
+    found = found_pairs(documents, texts, ["What is 17 * 23?", "B", "?!"], **way)
+    assert found == [(0, 0, 0), (1, 0, 0), (1, 1, 0)]
+
+
+@pytest.mark.parametrize(("rate", "recall", "way"), [(0.1, 1.0, JOINED), (0.35, 0.99, SCANNED)])
+def test_a_recall_out_of_reach_gives_an_exact_search(documents, rate, recall, way):
+    rng = random.Random(6)
+    items = [prose(rng, 14) for _ in range(5)]
+    texts = [f"{prose(rng, 5)} {edited(rng, item, int(rate * len(item)))}" for item in items * 12]
+    truth = [
+        (doc_id, item_id, distance)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (distance := distance_in(item, text)) <= rate * len(item)
+    ]
+    options = {"max_edit_rate": rate, "target_recall": recall, **way}
+    assert found_pairs(documents, texts, items, **options) == truth and len(truth) >= 55
+
+
+@pytest.mark.parametrize("way", [SCANNED, JOINED])
+def test_an_instruction_that_items_share_proposes_no_pairs(documents, monkeypatch, way):
+    rng, indexes = random.Random(7), []
+    instruction = "read the following question with care and choose the one best answer"
+    items = [f"{instruction} {prose(rng, rng.randint(12, 25))}" for _ in range(400)]
+    clean = [f"{prose(rng, 30)} {instruction} {prose(rng, 30)}" for _ in range(20)]
+    copies = [f"{prose(rng, 6)} {edited(rng, item, len(item) // 11)}" for item in items[:200]]
+
+    def keep_index(*arguments):
+        indexes.append(ItemIndex(*arguments))
+        return indexes[-1]
+
+    monkeypatch.setattr(decontamination, "ItemIndex", keep_index)
+    found = found_pairs(documents, copies + clean, items, **way)
+    assert all(doc_id == item_id for doc_id, item_id, _ in found) and len(found) >= 180
+    proposed = sum(len(index.candidates([text.encode() for text in clean])) for index in indexes)
+    assert proposed < 0.03 * len(items) * len(clean)

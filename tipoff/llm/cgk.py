@@ -15,6 +15,7 @@ import numpy as np
 
 SAMPLED_STEPS = 14
 
+_GRAM_BYTES = 4
 _STATE_BITS = 16
 _CACHE_SIZED_WINDOWS = 8192
 
@@ -39,6 +40,11 @@ class Walk:
             codes[rng.choice(stratum)] = rng.integers(1 << 42, size=256)
         return cls(rng.random((n_steps, 256)) < 0.5, codes)
 
+    @classmethod
+    def straight(cls, window: int, rng: np.random.Generator) -> Walk:
+        """The walk that reads and samples every byte once, so that only equal windows agree."""
+        return cls(np.ones((window, 256), bool), rng.integers(1 << 40, size=(window, 256)))
+
     def keys(self, windows: np.ndarray) -> np.ndarray:
         """The key of each column of a matrix of bytes. Padding adds nothing to a key."""
         totals = np.zeros(windows.shape[1], np.int64)
@@ -61,6 +67,20 @@ class Walk:
         return table.ravel()
 
 
+def bounded_distance(pattern: bytes, text: bytes, edits: int) -> int | None:
+    """``infix_distance``, or None if it exceeds ``edits``.
+
+    An edit spoils only the few grams that hold it, so counting lost grams rules out most texts.
+    """
+    if pattern in text:
+        return 0
+    grams = {text[at : at + _GRAM_BYTES] for at in range(len(text))}
+    starts = range(len(pattern) - _GRAM_BYTES + 1)
+    if sum(pattern[at : at + _GRAM_BYTES] not in grams for at in starts) > _GRAM_BYTES * edits:
+        return None
+    return distance if (distance := infix_distance(pattern, text)) <= edits else None
+
+
 def infix_distance(pattern: bytes, text: bytes) -> int:
     """The least edit distance from ``pattern`` to any substring of ``text`` (Myers, 1999)."""
     if pattern in text:

@@ -7,21 +7,25 @@ scans stays on the executors, and is searched by the joins of ``item_join``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import ItemsView, Iterator, Mapping
 from functools import partial, reduce
-from itertools import groupby
 
+import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.llm.batches import row_function, slice_function
-from tipoff.llm.frames import ROW_KEY, attach, row_key, spare_name, utf8
-from tipoff.llm.item_index import ItemIndex, allowed_edits, window_size
+from tipoff.llm.frames import ROW_KEY, attach, lookup_table, row_key, spare_name, utf8
+from tipoff.llm.item_index import CALIBRATION_COPIES, MAX_WINDOW, Item, ItemIndex, Scheme
 from tipoff.llm.item_join import join_items
 from tipoff.sources.scratch import materialize
 
 BLOCK_BYTES = 256 << 10
 MAX_SCANS = 8
+# A phrase this long that more items than this hold, such as an instruction, is no part of a core.
+PHRASE_BYTES, SHARING_ITEMS = 16, 4
 
 _PUNCTUATION_TO_SPACE = bytes(b if b >= 128 or chr(b).isalnum() else ord(" ") for b in range(256))
 
@@ -30,6 +34,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     """Add ``contaminated``, the sorted ``item_ids`` found, and their least ``edit_distance``.
 
     A clean document has no ids and a null distance. ``options`` go to ``find_benchmark_items``.
+    Every row comes back once. Columns named like the three new ones are replaced.
     """
     findings = (
         find_benchmark_items(docs, benchmark, **options)
@@ -61,7 +66,7 @@ def find_benchmark_items(
     benchmark: DataFrame,
     max_edit_rate: float = 0.1,
     target_recall: float = 0.9,
-    min_item_bytes: int = 16,
+    min_edited_bytes: int = 16,
     block_bytes: int = BLOCK_BYTES,
     max_scans: int = MAX_SCANS,
     seed: int = 0,
@@ -72,20 +77,25 @@ def find_benchmark_items(
     them. An item is in a document if some substring is within ``max_edit_rate`` edits per byte of
     it. Every row returned is verified, every exact copy is found, and copies with the most edits
     allowed are found with a probability of ``target_recall``, averaged over the items.
+    Where that recall is out of the walks' reach, the search is exact instead.
 
-    Items shorter than ``min_item_bytes``, null ones among them, prove no leak and are ignored. Null
-    or empty documents are clean. Ids on either side may be null or repeated.
+    Items shorter than ``min_edited_bytes`` must stand in a document unedited and as whole words.
+    Null and empty items are never found, and such documents are clean. Texts of any length are
+    searched whole. Ids on either side may be null or repeated, no other column is read, and an
+    empty table on either side gives no rows.
 
-    A benchmark that measures more than ``max_scans`` blocks of ``block_bytes`` is joined instead.
+    A benchmark that measures more than ``max_scans`` blocks of ``block_bytes`` is joined instead,
+    with the same result.
     """
-    if not (0 <= max_edit_rate < 0.5 and 0 < target_recall <= 1 and min_item_bytes > 0):
-        raise ValueError("Expected a rate below 0.5, a recall up to 1 and a positive item size")
-    spark = docs.sparkSession
-    items = materialize(_items(benchmark, max_edit_rate, min_item_bytes))
-    if (items.agg(F.sum(F.length("item"))).first()[0] or 0) <= max_scans * block_bytes:
-        return _scan_per_block(docs, items, block_bytes, max_edit_rate, target_recall, seed)
-    texts = docs.select(*row_key(), row_function(spark, normalise, "binary")(utf8()).alias("body"))
-    return join_items(texts, items, max_edit_rate, target_recall, seed)
+    if not (0 <= max_edit_rate < 0.5 and 0 < target_recall <= 1 and 0 < min_edited_bytes < 126):
+        raise ValueError("Expected a rate below 0.5, a recall up to 1 and a size from 1 to 125")
+    items = materialize(_items(benchmark, max_edit_rate, min_edited_bytes))
+    sizes = dict(items.groupBy("kind").agg(F.sum(F.length("body"))).collect())
+    schemes = {kind: _scheme(items, kind, target_recall, seed) for kind in sizes}
+    if sum(sizes.values()) <= max_scans * block_bytes:
+        return _scan_per_block(docs, items, schemes, block_bytes)
+    text = row_function(docs.sparkSession, _searched, "binary")(utf8())
+    return join_items(docs.select(*row_key(), text.alias("text")), items, schemes)
 
 
 def normalise(body: bytes) -> bytes:
@@ -94,40 +104,91 @@ def normalise(body: bytes) -> bytes:
     return b" ".join(folded.translate(_PUNCTUATION_TO_SPACE).split())
 
 
-def _items(benchmark: DataFrame, max_edit_rate: float, min_bytes: int) -> DataFrame:
-    """Each distinct ``item_id`` and normalised ``item``, its ``edits`` allowed and ``window``."""
+def _searched(body: bytes) -> bytes:
+    """A normalised text with a space at each end, so that all its words stand between two."""
+    return b" " + normalise(body) + b" "
+
+
+def _items(benchmark: DataFrame, max_edit_rate: float, min_edited_bytes: int) -> DataFrame:
+    """Each distinct ``item_id`` and ``Item``, with its ``kind``.
+
+    That is the largest power of two such that the shortest copy of the core holds a whole window
+    of that size. A short item gets a space at each end, and minus its length as its kind.
+    """
+
+    def prepare(text: bytes) -> bytes:
+        body = normalise(text)
+        return _searched(text) if 0 < len(body) < min_edited_bytes else body
+
+    body = row_function(benchmark.sparkSession, prepare, "binary")(utf8())
+    bodies = materialize(benchmark.select("item_id", body.alias("body")).distinct())
+    size, core = F.length("body"), F.col("core_end") - F.col("core_start")
+    is_short = F.substring("body", 1, 1) == F.lit(b" ")
+    half_core = F.floor((core - F.floor(max_edit_rate * core) + 1) / 2)
+    sizes = (MAX_WINDOW >> shift for shift in range(MAX_WINDOW.bit_length()))
+    window = F.coalesce(*(F.when(half_core >= each, each) for each in sizes))
+    edits = F.floor(F.round(max_edit_rate * size, 6))
+    return _with_cores(bodies.where(size > 0)).withColumns(
+        {
+            "edits": F.when(is_short, 0).otherwise(edits).cast("int"),
+            "kind": F.when(is_short, -size).otherwise(window),
+        }
+    )
 
-    def describe(body: bytes) -> list[tuple[bytes, int, int]]:
-        if len(item := normalise(body)) < min_bytes:
-            return []
-        return [(item, allowed_edits(item, max_edit_rate), window_size(item, max_edit_rate))]
 
-    described = row_function(
-        benchmark.sparkSession, describe, "array<struct<item: binary, edits: int, window: int>>"
+def _with_cores(items: DataFrame) -> DataFrame:
+    """Add ``core_start`` and ``core_end``: the longest stretch without a shared phrase, or all."""
+    phrases = (
+        items.select("body")
+        .where(F.length("body") >= PHRASE_BYTES)
+        .selectExpr(
+            "xxhash64(body) AS item_hash",
+            f"""posexplode(transform(sequence(1, length(body) - {PHRASE_BYTES} + 1),
+                start -> xxhash64(substr(body, start, {PHRASE_BYTES})))) AS (start, phrase)""",
+        )
+    )
+    holders = phrases.groupBy("phrase").agg(F.count_distinct("item_hash").alias("items"))
+    shared = (
+        phrases.join(lookup_table(holders.where(F.col("items") > SHARING_ITEMS)), "phrase")
+        .groupBy("item_hash")
+        .agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    )
+    widest_gap = F.expr(
+        f"""array_max(zip_with(
+            array_prepend(transform(starts, start -> start + {PHRASE_BYTES}), 0),
+            array_append(starts, length(body)),
+            (start, end) -> named_struct('size', end - start, 'start', start, 'end', end)))"""
+    )
+    core = F.when(widest_gap["size"] >= PHRASE_BYTES, widest_gap)
+    return items.join(shared, F.xxhash64("body") == F.col("item_hash"), "left").select(
+        *items.columns,
+        F.coalesce(core["start"], F.lit(0)).alias("core_start"),
+        F.coalesce(core["end"], F.length("body")).alias("core_end"),
     )
-    rows = benchmark.select("item_id", described(utf8()).alias("described"))
-    return rows.select("item_id", F.inline_outer("described")).dropna(subset="item").distinct()
+
+
+def _scheme(items: DataFrame, kind: int, target_recall: float, seed: int) -> Scheme:
+    """The scheme of one kind. Its walks are calibrated on up to ``CALIBRATION_COPIES`` items."""
+    rng, alike = np.random.default_rng([seed, abs(kind), kind < 0]), items.where(f"kind = {kind}")
+    if kind < 0:
+        return Scheme.exact(-kind, rng, at_words=True)
+    sample = alike.select(*Item._fields).orderBy(F.xxhash64("body")).limit(CALIBRATION_COPIES)
+    if scheme := Scheme.calibrated(kind, [Item(*r) for r in sample.collect()], target_recall, rng):
+        return scheme
+    untouched = alike.agg(F.min(F.expr("length(body) div (edits + 1)"))).first()[0]
+    return Scheme.exact(min(untouched, MAX_WINDOW), rng)
 
 
 def _scan_per_block(
-    docs: DataFrame,
-    items: DataFrame,
-    block_bytes: int,
-    max_edit_rate: float,
-    target_recall: float,
-    seed: int,
+    docs: DataFrame, items: DataFrame, schemes: Mapping[int, Scheme], block_bytes: int
 ) -> DataFrame:
     spark = docs.sparkSession
     match = f"item_id: {dict(items.dtypes)['item_id']}, edit_distance: int"
     nothing = F.lit(None).cast(f"struct<{match}>").alias("match")
     results = [docs.select(*row_key(), nothing).limit(0)]
     for block in _blocks(items, block_bytes):
-        size = partial(window_size, max_edit_rate=max_edit_rate)
-        indexes = [
-            ItemIndex(list(alike), max_edit_rate, target_recall, seed)
-            for _, alike in groupby(sorted(block, key=size), key=size)
-        ]
-        shared = spark.sparkContext.broadcast((indexes, block))
+        indexes = [(ItemIndex([*ids], schemes[kind]), [*ids.values()]) for kind, ids in block]
+        shared = spark.sparkContext.broadcast(indexes)
         search = slice_function(spark, partial(_search, shared), f"array<struct<{match}>>")
         searched = docs.select(*row_key(), search(utf8()).alias("matches"))
         matches = searched.select(*ROW_KEY, F.explode_outer("matches").alias("match"))
@@ -136,24 +197,24 @@ def _scan_per_block(
     return reduce(DataFrame.union, results).select(*ROW_KEY, "match.*")
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[dict[bytes, list]]:
-    """Normalised items with their ids, ``block_bytes`` and one item at a time, in a fixed order."""
-    block, size = {}, 0
-    for item, item_id in items.select("item", "item_id").orderBy("item", "item_id").collect():
-        block.setdefault(item, []).append(item_id)
-        size += len(item)
+def _blocks(items: DataFrame, block_bytes: int) -> Iterator[ItemsView[int, dict[Item, list]]]:
+    """The ids of items by kind, ``block_bytes`` and one item at a time."""
+    block, size = defaultdict(dict), 0
+    rows = items.select("kind", "item_id", *Item._fields).collect()
+    for kind, item_id, *fields in sorted(rows, key=lambda row: (row.kind, row.body)):
+        block[kind].setdefault(item := Item(*fields), []).append(item_id)
+        size += len(item.body)
         if size >= block_bytes:
-            yield block
-            block, size = {}, 0
+            yield block.items()
+            block, size = defaultdict(dict), 0
     if block:
-        yield block
+        yield block.items()
 
 
-def _search(shared, bodies: list[bytes]) -> list[list[tuple]]:
-    indexes, item_ids = shared.value
-    texts = list(map(normalise, bodies))
+def _search(shared: Broadcast, bodies: list[bytes]) -> list[list[tuple]]:
+    texts = list(map(_searched, bodies))
     matches: list[list[tuple]] = [[] for _ in texts]
-    for index in indexes:
+    for index, item_ids in shared.value:
         for text, item, distance in index.search(texts):
-            matches[text] += [(item_id, distance) for item_id in item_ids[index.items[item]]]
+            matches[text] += [(item_id, distance) for item_id in item_ids[item]]
     return matches

@@ -1,92 +1,136 @@
 """An index of benchmark items that finds edited copies of them inside longer texts.
 
 A text is cut into adjacent windows, sized so that one at least lies wholly inside any copy of an
-item, and items are indexed by their windows at every offset. A window that shares a CGK key with
-an item's says where the copy would lie, and that item-sized stretch is compared exactly.
+item's *core*, the longest part of it that few other items share. Cores are indexed by their windows
+at every offset. A window that shares a CGK key with one of those says where the copy would lie, and
+that item-sized stretch is compared exactly.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
 from tipoff.llm.batches import ragged_range
-from tipoff.llm.cgk import Walk, infix_distance
+from tipoff.llm.cgk import Walk, bounded_distance
 
 # Longer windows hold so many edits that their keys would hardly ever agree.
 MAX_WINDOW = 32
+# Where the recall would take more walks, an exact search is the cheaper one.
 MAX_WALKS = 256
 CALIBRATION_COPIES = 1000
+# Matches that put an item's start into the same run of this many bytes are verified together.
+START_RUN_BYTES = 256
 
+Windows = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-def allowed_edits(item: bytes, max_edit_rate: float) -> int:
-    """How many edits a copy of ``item`` may have."""
-    return math.floor(round(max_edit_rate * len(item), 6))
 
+class Item(NamedTuple):
+    """A normalised item, the edits that a copy may have, and where its core lies."""
 
-def window_size(item: bytes, max_edit_rate: float) -> int:
-    """The largest power of two such that the shortest copy holds a whole window."""
-    half = (len(item) - allowed_edits(item, max_edit_rate) + 1) // 2
-    return min(MAX_WINDOW, 1 << (half.bit_length() - 1))
+    body: bytes
+    edits: int
+    core_start: int
+    core_end: int
 
 
-class ItemIndex:
-    """LSH tables over items of one window size.
+@dataclass(frozen=True)
+class Scheme:
+    """How items of one kind, and the texts searched for them, are cut into windows and keyed.
 
-    Tables are added until they find ``target_recall`` of trial copies, with two standard errors to
-    spare. Those copies have as many edits as are allowed, at random places; closer ones are found
-    more often, and exact ones always.
+    An *exact* scheme cuts whole items into more adjacent windows than they may have edits, so that
+    one is in every copy, and looks for those at every offset, or at every space if ``at_words``.
     """
 
-    def __init__(
-        self, items: Sequence[bytes], max_edit_rate: float, target_recall: float, seed: int
-    ) -> None:
-        self.items = items
-        self.edits = [allowed_edits(item, max_edit_rate) for item in items]
-        self.window = min(window_size(item, max_edit_rate) for item in items)
-        windows, self._owners, self._offsets = cut_windows(items, self.window, stride=1)
-
-        rng = np.random.default_rng(seed)
-        originals = rng.integers(len(items), size=CALIBRATION_COPIES)
-        copies = [self._trial_copy(original, rng) for original in originals]
-        trial_windows, trials, _ = cut_windows(copies, self.window, stride=self.window)
+    window: int
+    walks: tuple[Walk, ...]
+    is_exact: bool = False
+    at_words: bool = False
+
+    @classmethod
+    def exact(cls, window: int, rng: np.random.Generator, at_words: bool = False) -> Scheme:
+        """The scheme that misses no copy."""
+        return cls(window, (Walk.straight(window, rng),), True, at_words)
+
+    @classmethod
+    def calibrated(
+        cls, window: int, items: Sequence[Item], target_recall: float, rng: np.random.Generator
+    ) -> Scheme | None:
+        """Add walks until they find ``target_recall`` of trial copies; None if that takes too many.
+
+        Two standard errors are to spare. The copies have as many edits as are allowed, at random
+        places; closer ones are found more often, and exact ones always.
+        """
+        scheme, originals = cls(window, ()), rng.integers(len(items), size=CALIBRATION_COPIES)
+        windows, owners, _ = scheme.item_windows(items)
+        copies = [_trial_copy(items[original], window, rng) for original in originals]
+        trial_windows, trials, _ = scheme.text_windows(copies)
         found = np.zeros(len(copies), bool)
         margin = 2 * math.sqrt(target_recall * (1 - target_recall) / len(copies))
-        self.tables: list[_Table] = []
-        while found.mean() < min(target_recall + margin, 1):
-            if len(self.tables) == MAX_WALKS:
-                raise ValueError("target_recall is out of reach at this max_edit_rate")
-            self.tables.append(_Table(Walk.random(self.window, rng), windows))
-            hits, entries = self.tables[-1].collisions(trial_windows)
-            found[trials[hits][self._owners[entries] == originals[trials[hits]]]] = True
+        while found.mean() < target_recall + margin or target_recall == 1:
+            if len(scheme.walks) == MAX_WALKS or target_recall + margin >= 1:
+                return None
+            scheme = replace(scheme, walks=(*scheme.walks, Walk.random(window, rng)))
+            hits, entries = _Table(scheme.walks[-1], windows).collisions(trial_windows)
+            found[trials[hits][owners[entries] == originals[trials[hits]]]] = True
+        return scheme
+
+    def text_windows(self, texts: Sequence[bytes]) -> Windows:
+        """As ``cut_windows``, for the texts that are searched."""
+        return cut_windows(texts, self.window, 1 if self.is_exact else self.window, self.at_words)
+
+    def item_windows(self, items: Sequence[Item]) -> Windows:
+        """As ``cut_windows``, with offsets counted from the start of each item."""
+        if self.is_exact:
+            return cut_windows([item.body for item in items], self.window, self.window)
+        cores = [item.body[item.core_start : item.core_end] for item in items]
+        windows, owners, offsets = cut_windows(cores, self.window, 1)
+        return windows, owners, offsets + np.array([item.core_start for item in items])[owners]
+
+
+class ItemIndex:
+    """One table of keys for each walk of a scheme."""
+
+    def __init__(self, items: Sequence[Item], scheme: Scheme) -> None:
+        self.items, self.scheme = items, scheme
+        windows, self._owners, self._offsets = scheme.item_windows(items)
+        self._tables = [_Table(walk, windows) for walk in scheme.walks]
 
     def search(self, texts: Sequence[bytes]) -> Iterator[tuple[int, int, int]]:
         """The positions of each text and item found in it, and their verified edit distance."""
-        windows, owners, offsets = cut_windows(texts, self.window, stride=self.window)
-        starts: dict[tuple[int, int], set[int]] = defaultdict(set)
-        for table in self.tables:
+        least: dict[tuple[int, int], int] = {}
+        for (text, item, _), (first, last) in self.candidates(texts).items():
+            body, edits, *_ = self.items[item]
+            slack = edits + MAX_WINDOW
+            stretch = texts[text][max(first - slack, 0) : last + len(body) + slack]
+            if (distance := bounded_distance(body, stretch, edits)) is not None:
+                least[text, item] = min(distance, least.get((text, item), edits))
+        return ((*pair, distance) for pair, distance in least.items())
+
+    def candidates(self, texts: Sequence[bytes]) -> dict[tuple[int, int, int], tuple[int, int]]:
+        """Per text, item and run of bytes, the first and last start that equal keys point to."""
+        windows, owners, offsets = self.scheme.text_windows(texts)
+        starts = {}
+        for table in self._tables:
             hits, entries = table.collisions(windows)
             columns = (owners[hits], self._owners[entries], offsets[hits] - self._offsets[entries])
             for text, item, start in zip(*(column.tolist() for column in columns)):
-                starts[text, item].add(start)
-        for (text, item), candidates in starts.items():
-            pattern, edits = self.items[item], self.edits[item]
-            regions = _regions(candidates, len(pattern), slack=edits + self.window)
-            distance = min(infix_distance(pattern, texts[text][region]) for region in regions)
-            if distance <= edits:
-                yield text, item, distance
-
-    def _trial_copy(self, item: int, rng: np.random.Generator) -> bytes:
-        original = self.items[item]
-        copy = bytearray(original)
-        for place in np.sort(rng.choice(len(copy), self.edits[item], replace=False))[::-1]:
-            removed, added = ((1, 0), (0, 1), (1, 1))[rng.integers(3)]
-            copy[place : place + removed] = [original[rng.integers(len(original))]] * added
-        return bytes(int(rng.integers(self.window))) + copy + bytes(self.window)
+                seen = (start, *starts.get(run := (text, item, start // START_RUN_BYTES), ()))
+                starts[run] = min(seen), max(seen)
+        return starts
+
+
+def _trial_copy(item: Item, window: int, rng: np.random.Generator) -> bytes:
+    copy = bytearray(item.body)
+    for place in np.sort(rng.choice(len(copy), item.edits, replace=False))[::-1]:
+        removed, added = ((1, 0), (0, 1), (1, 1))[rng.integers(3)]
+        copy[place : place + removed] = [item.body[rng.integers(len(item.body))]] * added
+    return bytes(int(rng.integers(window))) + copy + bytes(window)
 
 
 class _Table:
@@ -116,25 +160,15 @@ class _Table:
 
 
 def cut_windows(
-    texts: Sequence[bytes], window: int, stride: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    texts: Sequence[bytes], window: int, stride: int, at_words: bool = False
+) -> Windows:
     """Whole windows as the columns of a matrix, and the text and offset of each."""
     sizes = np.array([len(text) for text in texts])
     counts = np.maximum((sizes - window) // stride + 1, 0)
     owners = np.repeat(np.arange(len(texts)), counts)
     offsets = stride * ragged_range(np.zeros_like(counts), counts)
     data = np.frombuffer(b"".join([*texts, bytes(window)]), np.uint8)
-    every_window = np.lib.stride_tricks.sliding_window_view(data, window)
-    windows = every_window[(np.cumsum(sizes) - sizes)[owners] + offsets]
-    return np.ascontiguousarray(windows.T), owners, offsets
-
-
-def _regions(starts: set[int], size: int, slack: int) -> list[slice]:
-    """The stretches of ``size`` at ``starts``, widened by ``slack`` and joined where they meet."""
-    regions: list[slice] = []
-    for start in sorted(starts):
-        begin = max(start - slack, 0)
-        if regions and begin <= regions[-1].stop:
-            begin = regions.pop().start
-        regions.append(slice(begin, start + size + slack))
-    return regions
+    starts = (np.cumsum(sizes) - sizes)[owners] + offsets
+    wanted = data[starts] == ord(" ") if at_words else slice(None)
+    windows = np.lib.stride_tricks.sliding_window_view(data, window)[starts[wanted]]
+    return np.ascontiguousarray(windows.T), owners[wanted], offsets[wanted]

@@ -2,12 +2,12 @@
 
 The LSH tables are one table of keys that tasks build. Windows of the texts join it on their keys,
 and the stretch around each match joins its item to be compared exactly. The corpus is read twice,
-however large the benchmark is.
+however large the benchmark is. Keys and stretches are those of a scan, and so are the results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -16,86 +16,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.llm.batches import SLICE_BYTES, row_function, slices
-from tipoff.llm.cgk import Walk, infix_distance
+from tipoff.llm.cgk import bounded_distance
 from tipoff.llm.frames import ROW_KEY, sieved_join
-from tipoff.llm.item_index import CALIBRATION_COPIES, ItemIndex, cut_windows
+from tipoff.llm.item_index import MAX_WINDOW, START_RUN_BYTES, Item, Scheme, Windows
 
-# Matches that put an item's start into the same run of this many bytes are verified together.
-START_RUN_BYTES = 256
 
-Walks = dict[int, list[Walk]]
-
-
-def join_items(
-    texts: DataFrame, items: DataFrame, max_edit_rate: float, target_recall: float, seed: int
-) -> DataFrame:
+def join_items(texts: DataFrame, items: DataFrame, schemes: Mapping[int, Scheme]) -> DataFrame:
     """``ROW_KEY``, ``item_id`` and the verified ``edit_distance`` of each item found in a text.
 
-    ``texts`` has ``ROW_KEY`` and a ``body``. ``items`` is stored, and has ``item_id``, the
-    ``item``, the ``edits`` allowed and its ``window`` size.
+    ``texts`` has ``ROW_KEY`` and a normalised ``text``. ``items`` is stored, and has ``item_id``,
+    the fields of an ``Item`` and the ``kind`` that names its scheme.
     """
-    walks = _calibrated_walks(items, max_edit_rate, target_recall, seed)
     start = F.col("text_offset") - F.col("item_offset")
     candidates = (
-        sieved_join(_text_keys(texts, walks), _item_keys(items, walks), "key")
+        sieved_join(_text_keys(texts, schemes), _item_keys(items, schemes), "key")
         .groupBy("text_hash", "item_hash", F.floor(start / START_RUN_BYTES).alias("run"))
         .agg(F.min(start).alias("first"), F.max(start).alias("last"))
-        .join(items, F.col("item_hash") == F.xxhash64("item"))
+        .join(items, F.col("item_hash") == F.xxhash64("body"))
     )
-    slack = F.col("edits") + F.col("window")
+    slack = F.col("edits") + MAX_WINDOW
     begin = F.greatest(F.col("first") - slack, F.lit(0))
-    stretch = F.substr("body", begin + 1, F.col("last") + F.length("item") + slack - begin)
-    distance = row_function(texts.sparkSession, infix_distance, "int")(F.col("item"), stretch)
+    stretch = F.substr("text", begin + 1, F.col("last") + F.length("body") + slack - begin)
+    distance = row_function(texts.sparkSession, bounded_distance, "int")
     return (
         sieved_join(texts, candidates, "text_hash")
-        .select(*ROW_KEY, "item_id", "edits", distance.alias("distance"))
-        .groupBy(*ROW_KEY, "item_id")
-        .agg(F.expr("min(distance) FILTER (WHERE distance <= edits)").alias("edit_distance"))
+        .withColumn("distance", distance(F.col("body"), stretch, F.col("edits")))
+        .groupBy(*ROW_KEY, "item_id", "item_hash")
+        .agg(F.min("distance").alias("edit_distance"))
         .dropna(subset="edit_distance")
+        .drop("item_hash")
     )
 
 
-def _calibrated_walks(
-    items: DataFrame, max_edit_rate: float, target_recall: float, seed: int
-) -> Walks:
-    """Per window size, the walks that reach the recall on up to ``CALIBRATION_COPIES`` items."""
-    walks = {}
-    for (window,) in items.select("window").distinct().collect():
-        distinct = items.where(F.col("window") == window).select("item").distinct()
-        sample = distinct.orderBy(F.xxhash64("item")).limit(CALIBRATION_COPIES).collect()
-        index = ItemIndex([row.item for row in sample], max_edit_rate, target_recall, seed)
-        walks[window] = [table.walk for table in index.tables]
-    return walks
-
-
-def _text_keys(texts: DataFrame, walks: Walks) -> DataFrame:
+def _text_keys(texts: DataFrame, schemes: Mapping[int, Scheme]) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for window in walks:
-                yield from _keys(batch[0], batch[1], walks[window], window, stride=window)
+        for some in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            bodies = some["text"].to_pylist()
+            for scheme in schemes.values():
+                yield from _keys(some["text_hash"], scheme, scheme.text_windows(bodies))
 
-    return texts.select("text_hash", "body").mapInArrow(
+    return texts.select("text_hash", "text").mapInArrow(
         emit, "key long, text_hash long, text_offset int"
     )
 
 
-def _item_keys(items: DataFrame, walks: Walks) -> DataFrame:
+def _item_keys(items: DataFrame, schemes: Mapping[int, Scheme]) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for window in walks:
-                own = batch.filter(pc.field("window") == window)
-                yield from _keys(own[0], own[1], walks[window], window, stride=1)
+            for kind, scheme in schemes.items():
+                own = batch.filter(pc.field("kind") == kind)
+                for rows in slices(own["body"], SLICE_BYTES // scheme.window):
+                    some = list(map(Item, *(own[name][rows].to_pylist() for name in Item._fields)))
+                    yield from _keys(own["item_hash"][rows], scheme, scheme.item_windows(some))
 
-    distinct = items.select(F.xxhash64("item").alias("item_hash"), "item", "window").distinct()
+    distinct = items.select(F.xxhash64("body").alias("item_hash"), *Item._fields, "kind").distinct()
     return distinct.mapInArrow(emit, "key long, item_hash long, item_offset int")
 
 
-def _keys(
-    names: pa.Array, bodies: pa.Array, walks: Sequence[Walk], window: int, stride: int
-) -> Iterator[pa.RecordBatch]:
-    """Each walk's key for each window, with the name of its body and its offset there."""
-    for rows in slices(bodies, SLICE_BYTES * stride // window):
-        windows, owners, offsets = cut_windows(bodies[rows].to_pylist(), window, stride)
-        places = [names[rows].take(owners), offsets.astype(np.int32)]
-        for walk in walks:
-            yield pa.record_batch([walk.keys(windows), *places], ["key", "name", "offset"])
+def _keys(names: pa.Array, scheme: Scheme, cut: Windows) -> Iterator[pa.RecordBatch]:
+    """Each walk's key for each window, with the name of its text or item and its offset there."""
+    windows, owners, offsets = cut
+    places = [names.take(owners), offsets.astype(np.int32)]
+    for walk in scheme.walks:
+        yield pa.record_batch([walk.keys(windows), *places], ["key", "name", "offset"])
