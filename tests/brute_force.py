@@ -172,3 +172,18 @@ def boosted_trees(x: np.ndarray, y: np.ndarray, trees: int, depth: int) -> np.nd
         chance = sigmoid(total)
         total += 0.3 * newton_tree(x, chance - y, chance * (1 - chance), depth)
     return sigmoid(total)
+
+
+def nu_svc_margins(x: np.ndarray, y: np.ndarray, nu: float) -> np.ndarray:
+    """Each training row's margin in the exact machine, by moving weight between pairs of rows."""
+    sign, kernel = 2 * y - 1, np.exp(-((x[:, None] - x) ** 2).sum(axis=2) / (x.shape[1] * x.var()))
+    products, weights = kernel * np.outer(sign, sign), nu * len(y) / 2 / np.bincount(y)[y]
+    for label in [0, 1] * 5000:
+        slope = np.where(y == label, products @ weights, np.nan)
+        up = np.nanargmin(np.where(weights < 1, slope, np.nan))
+        down = np.nanargmax(np.where(weights > 0, slope, np.nan))
+        best = max(slope[down] - slope[up], 0) / max(2 - 2 * kernel[up, down], 1e-12)
+        weights[[up, down]] += np.array([1, -1]) * min(best, 1 - weights[up], weights[down])
+    outputs, is_free = kernel @ (weights * sign), (weights > 1e-9) & (weights < 1 - 1e-9)
+    low, high = (outputs[is_free & (y == label)].mean() for label in (0, 1))
+    return (2 * outputs - low - high) / (high - low)

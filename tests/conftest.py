@@ -25,7 +25,8 @@ def spark() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("tipoff-tests", "local[*]", settings)
+    # Each task gets a second attempt, as on a cluster.
+    return build_session("tipoff-tests", "local[*,2]", settings)
 
 
 @pytest.fixture

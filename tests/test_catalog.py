@@ -2,8 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.examples import as_table, chances, feature_names, noisy_problem
-from tipoff.ml import blocks
+from tests.examples import as_table, as_vectors, chances, feature_names, noisy_problem
 from tipoff.ml.blocks import Block
 from tipoff.ml.catalog import (
     CLASSIFIER_NAMES,
@@ -12,11 +11,12 @@ from tipoff.ml.catalog import (
     model_features,
     predict_where_possible,
 )
-from tipoff.ml.perceptron import loss_and_gradients
+from tipoff.ml.hashing import uniform
+from tipoff.ml.perceptron import Perceptron, loss_and_gradients
 from tipoff.ml.stages import LabelError
 from tipoff.sources.outputs import load_model, save_model
 
-ONE_OF_EACH_MODEL = ("bagging", "mlp", "knn", "adaboost", "logistic_cv", "svc", "boosted_trees")
+ONE_OF_EACH_MODEL = "bagging mlp knn adaboost logistic_cv nu_svc svc boosted_trees".split()
 
 
 @pytest.mark.parametrize("name", ONE_OF_EACH_MODEL)
@@ -57,17 +57,16 @@ def test_training_rows_with_one_label(spark, name):
         ("svc", {}, 1e-4),
     ],
 )
-def test_models_do_not_depend_on_the_partitioning(spark, monkeypatch, name, settings, tolerance):
+def test_models_do_not_depend_on_the_partitioning(spark, name, settings, tolerance):
     x, y = noisy_problem(12_000, 3)
     pipeline = Classifier(name).pipeline(feature_names(x))
     overrides = {pipeline.getStages()[-1].getParam(key): value for key, value in settings.items()}
 
-    def fitted(partitions, one_task_cells):
-        monkeypatch.setattr(blocks, "ONE_TASK_CELLS", one_task_cells)
+    def fitted(partitions):
         rows = as_table(spark, x, y, partitions)
         return chances(pipeline.fit(rows, overrides), rows)
 
-    assert np.ptp([fitted(2, 0), fitted(7, 0), fitted(7, x.size)], axis=0).max() <= tolerance
+    assert np.ptp([fitted(2), fitted(7)], axis=0).max() <= tolerance
 
 
 def test_network_gradients_equal_finite_differences():
@@ -80,6 +79,27 @@ def test_network_gradients_equal_finite_differences():
         assert slope == pytest.approx(gradients[index].flat[-1], rel=1e-4)
 
 
+def test_the_network_equals_plain_mini_batch_adam_averaged_over_two_groups(spark):
+    (x, y), ids = noisy_problem(500, 3), np.arange(500)
+    rows, network = as_vectors(spark, x, y), Perceptron(hiddenUnits=4, batchSize=100, stepSize=0.02)
+    start, fitted = (network.fit(rows, {network.maxIter: n})["weights"] for n in (0, 3))
+    state = np.concatenate(start, axis=None), 0, 0, 0
+    for epoch in range(3):
+        ends = []
+        for group in (ids[uniform(ids) < 0.5], ids[uniform(ids) >= 0.5]):
+            flat, mean, square, steps = state
+            shuffled = group[uniform(0, epoch, group).argsort()]
+            for batch in np.array_split(shuffled, -(-len(group) // 100)):
+                layers = [flat[:12].reshape(3, 4), *np.split(flat[12:], [4, 8])]
+                _, *gradients = loss_and_gradients(layers, Block(x[batch], y[batch], batch))
+                gradient, steps = np.concatenate(gradients, axis=None) / len(batch), steps + 1
+                mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+                flat = flat - 0.02 * mean / (1 - 0.9**steps) / np.sqrt(square / (1 - 0.999**steps))
+            ends.append([len(group) / 500 * part for part in (flat, mean, square, steps)])
+        state = list(map(sum, zip(*ends)))
+    assert np.concatenate(fitted, axis=None) == pytest.approx(state[0], abs=1e-4)
+
+
 def test_an_unknown_name_is_refused():
     with pytest.raises(ValueError, match="Unknown classifier"):
         Classifier("oracle")

@@ -2,14 +2,13 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.examples import as_vectors, chances
-from tipoff.ml.catalog import Classifier
+from tests.examples import as_vectors, chances, noisy_problem
+from tipoff.ml import nu_svm
 from tipoff.ml.kernel_svm import FourierMap, KernelSVC
+from tipoff.ml.nu_svm import NuSVC
 from tipoff.ml.stages import LabelError
-from tipoff.operators.splits import train_rows
-from tipoff.plans.classifiers import score_holdout
-from tipoff.plans.features import FEATURES
-from tipoff.plans.holdout import split_features
+from tipoff.plans.classifiers import clf_nu_svc
+from tipoff.sources.outputs import current_paths
 
 
 def ring(rows):
@@ -25,33 +24,63 @@ def test_fourier_features_estimate_the_radial_kernel():
     assert mapped @ mapped.T == pytest.approx(kernel, abs=0.03)
 
 
-@pytest.mark.parametrize("nu", [None, 0.5])
-def test_a_ring_is_learned_with_calibrated_probabilities(spark, nu):
+@pytest.mark.parametrize("machine", [KernelSVC, NuSVC])
+def test_a_ring_is_learned_with_calibrated_probabilities(spark, machine):
     x, y = ring(900)
-    model = KernelSVC(nu=nu).fit(as_vectors(spark, x[:600], y[:600]))
+    train = as_vectors(spark, x[:600], y[:600])
+    model = machine().fit(train)
     held_out = chances(model, as_vectors(spark, x[600:], y[600:]))
     assert brute_force.auc(held_out, y[600:]) > 0.98
     assert held_out.mean() == pytest.approx(y[600:].mean(), abs=0.03)
     assert model["gamma"] == pytest.approx(1 / (2 * x[:600].var()))
-    if nu:
-        assert model["marginShare"] == pytest.approx(nu, abs=0.01)
+    if machine is NuSVC:
+        assert_meets_nu(model, margins(model, train), y[:600], 0.5)
+
+
+def margins(model, rows):
+    return np.array([margin for _, margin in sorted(model.margins(rows).collect())])
+
+
+def assert_meets_nu(model, found, y, nu):
+    """The bounds must hold for the margins that the finished model gives its training rows."""
+    beyond = found * (2 * y - 1) - 1
+    inside, on_margin = np.mean(beyond < -1e-3), np.mean(np.abs(beyond) <= 1e-3)
+    assert inside - 0.01 <= nu <= inside + on_margin + 0.01
+    assert (model["insideShare"], model["onMarginShare"]) == pytest.approx((inside, on_margin))
 
 
 def test_nu_may_not_exceed_twice_the_rarer_share(spark):
     x, _ = ring(100)
     with pytest.raises(LabelError, match="exceeds twice"):
-        KernelSVC(nu=0.5).fit(as_vectors(spark, x, (np.arange(100) < 24).astype(int)))
+        NuSVC().fit(as_vectors(spark, x, (np.arange(100) < 24).astype(int)))
+
+
+def test_with_every_row_a_landmark_the_machine_is_the_exact_one(spark):
+    x, y = noisy_problem(90, 6)
+    rows = as_vectors(spark, x, y)
+    found = margins(NuSVC(nu=0.6).fit(rows), rows)
+    assert found == pytest.approx(brute_force.nu_svc_margins(x, y, 0.6), abs=2e-3)
+
+
+def test_nu_is_met_on_pure_noise_with_few_landmarks_and_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(nu_svm, "MAX_CELLS", 5)
+    (x, _), y = noisy_problem(6000, 20), np.arange(6000) % 2
+    x[::4] = x[0]
+    rows = as_vectors(spark, x, y)
+    model = NuSVC(nu=0.3, landmarks=8).fit(rows)
+    assert_meets_nu(model, margins(model, rows), y, 0.3)
+    assert model.table.count() > 15
 
 
-def test_half_of_the_training_games_lie_on_or_inside_the_margin(spark, sample_dir):
-    split = split_features(spark, sample_dir)
-    model = Classifier("nu_svc").fit(train_rows(split), FEATURES)
-    scores = score_holdout(model, split).toPandas()
-    assert model.stages[-1]["marginShare"] == pytest.approx(0.5, abs=0.01)
+def test_half_of_the_training_games_lie_on_or_inside_the_margin(spark, sample_dir, folder):
+    scores = clf_nu_svc(spark, sample_dir, folder.path).toPandas()
+    shares = spark.read.csv(current_paths(folder / "margin_shares"), header=True).first()
+    assert float(shares.inside_margin) - 0.01 <= 0.5 <= sum(map(float, shares)) + 0.01
     assert brute_force.auc(scores.probability.to_numpy(), scores.home_team_wins.to_numpy()) >= 0.63
 
 
-def test_a_share_that_is_out_of_reach_is_reported(spark, caplog):
-    x, _ = ring(600)
-    model = KernelSVC(nu=0.2, components=16).fit(as_vectors(spark, x, np.arange(600) % 2))
-    assert model["marginShare"] > 0.5 and "nearest to nu = 0.2" in caplog.text
+def test_a_share_that_no_kernel_can_reach_is_reported(spark, caplog):
+    rows = as_vectors(spark, np.arange(600)[:, None] % 3, np.arange(600) % 2)
+    model = NuSVC(nu=0.2).fit(rows)
+    assert "No margin meets nu = 0.2" in caplog.text
+    assert chances(model, rows) == pytest.approx([0.5] * 600, abs=0.01)

@@ -6,7 +6,7 @@ from tests.compare import run_sql
 from tests.examples import as_vectors, chances, noisy_problem
 from tipoff.ml import neighbours
 from tipoff.ml.catalog import Classifier
-from tipoff.ml.neighbours import NearestNeighbours
+from tipoff.ml.neighbours import NearestNeighbours, NeighboursModel
 from tipoff.ml.shard_search import Shard
 from tipoff.plans.features import FEATURES
 from tipoff.plans.holdout_sql import SPLIT_FEATURES
@@ -43,6 +43,37 @@ def test_exact_search_equals_comparing_all_pairs(spark, monkeypatch, problem):
     assert found.distance.tolist() == pytest.approx(np.concatenate(distances))
 
 
+def paired_teams(rows, seed):
+    """Games whose first two features are team ids that fix twelve more; one team plays a third."""
+    rng = np.random.default_rng(seed)
+    traits = np.random.default_rng(0).integers(-8, 9, size=(60, 6)) / 4
+    home = rng.integers(60, size=rows)
+    away = home // 3 * 3 + rng.integers(3, size=rows)
+    home[::3] = 0
+    varying = rng.integers(3, size=(rows, 2)) / 2
+    return np.column_stack([home / 64, away / 64, traits[home], traits[away], varying]), home % 2
+
+
+@pytest.mark.parametrize("page_bytes", [1 << 26, 10_000])
+def test_boxes_send_queries_to_few_shards_and_lose_no_tie(spark, monkeypatch, page_bytes):
+    monkeypatch.setattr(neighbours, "PAGE_BYTES", page_bytes)
+    (x, y), (queries, labels) = paired_teams(2000, 1), paired_teams(300, 2)
+    queries[:5, 2:] += 1
+    search, sent = NeighboursModel._search, []
+
+    def counted_search(model, asking, route):
+        sent.append(asking.count)
+        return search(model, asking, route)
+
+    monkeypatch.setattr(NeighboursModel, "_search", counted_search)
+    indexing = NearestNeighbours(rowsPerCell=100, groupFeatures=[0, 1])
+    index = indexing.fit(as_vectors(spark, x, y))
+    found = index.exact_neighbours(as_vectors(spark, queries, labels)).sort("id", "neighbour_rank")
+    expected = [row for q in queries for row in brute_force.nearest(x, np.arange(2000), q)[0]]
+    assert found.toPandas().neighbour_id.tolist() == expected
+    assert len(index["cellSizes"]) > 15 and 0 < sent[1] < 2 * len(queries)
+
+
 @pytest.mark.parametrize("labels", [[1], [1, 0, 1]])
 def test_fewer_than_five_training_rows_are_all_used(spark, labels):
     x, y = noisy_problem(10, 2)

@@ -5,7 +5,7 @@ import pytest
 
 from tests import brute_force
 from tests.examples import as_table, feature_names, noisy_problem, with_odd_features
-from tipoff.ml import selection, subset_scores
+from tipoff.ml import forest, groves, selection, subset_scores
 from tipoff.ml.catalog import ESTIMATORS, Classifier
 from tipoff.ml.selection import Search, Step, forward_search, next_step
 from tipoff.ml.stages import LabelError
@@ -25,20 +25,14 @@ def search(spark, x, y, name, progress):
 
 
 @pytest.mark.parametrize(
-    ("name", "learn", "can_broadcast"),
+    ("name", "learn"),
     [
-        ("linear_discriminant", brute_force.discriminant, False),
-        ("logistic", brute_force.logistic, False),
-        ("logistic", brute_force.logistic, True),
-        ("logistic_cv", brute_force.tuned_logistic, False),
-        ("logistic_cv", brute_force.tuned_logistic, True),
+        ("linear_discriminant", brute_force.discriminant),
+        ("logistic", brute_force.logistic),
+        ("logistic_cv", brute_force.tuned_logistic),
     ],
 )
-def test_search_equals_refitting_every_subset(
-    spark, folder, monkeypatch, name, learn, can_broadcast
-):
-    if not can_broadcast:
-        monkeypatch.setattr(subset_scores, "MAX_BROADCAST_BYTES", 0)
+def test_search_equals_refitting_every_subset(spark, folder, name, learn):
     x, y = noisy_problem(313, 2)
     x = with_odd_features(x)
     added, scores = search(spark, x, y, name, folder)
@@ -55,22 +49,17 @@ def test_candidates_that_separate_the_labels_still_converge(spark, folder):
 
 
 @pytest.mark.parametrize(
-    ("name", "settings", "can_broadcast"),
+    ("name", "settings"),
     [
-        ("logistic_cv", {}, False),
-        ("adaboost", {}, False),
-        ("adaboost", {}, True),
-        ("decision_tree", {}, True),
-        ("random_forest", {"numTrees": 3}, True),
-        ("boosted_trees", {"maxIter": 11, "maxDepth": 2}, True),
+        ("logistic_cv", {}),
+        ("adaboost", {}),
+        ("decision_tree", {}),
+        ("random_forest", {"numTrees": 3}),
+        ("boosted_trees", {"maxIter": 11, "maxDepth": 2}),
     ],
 )
-def test_refitting_gives_the_scores_of_the_shared_passes(
-    spark, monkeypatch, name, settings, can_broadcast
-):
+def test_refitting_gives_the_scores_of_the_shared_passes(spark, monkeypatch, name, settings):
     monkeypatch.setitem(ESTIMATORS, name, partial(ESTIMATORS[name], **settings))
-    if not can_broadcast:
-        monkeypatch.setattr(subset_scores, "MAX_BROADCAST_BYTES", 0)
     x, y = noisy_problem(400, 3)
     arguments = folds_of(spark, x, y), feature_names(x), Classifier(name)
     with subset_scorer(*arguments) as scorer:
@@ -78,6 +67,41 @@ def test_refitting_gives_the_scores_of_the_shared_passes(
     assert RefitScorer(*arguments)([1], [0], None).scores == pytest.approx(shared[1:])
 
 
+def step_scores(spark, x, y, name, steps):
+    with subset_scorer(folds_of(spark, x, y), feature_names(x), Classifier(name)) as scorer:
+        return [scorer(*step, None).scores for step in steps]
+
+
+def test_stumps_kept_from_the_last_step_change_no_score(spark):
+    x, y = noisy_problem(600, 5)
+    x[:, 4] = x[:, 4] > 2
+    later = ([1, 2], [0, 3, 4])
+    afresh, _, continued = step_scores(spark, x, y, "adaboost", [later, ([1], [0, 2, 3, 4]), later])
+    assert continued == pytest.approx(afresh, abs=1e-12)
+
+
+@pytest.mark.parametrize(
+    ("name", "settings"),
+    [("bagging", {"numTrees": 2}), ("boosted_trees", {"maxIter": 3, "maxDepth": 3})],
+)
+def test_models_that_do_not_fit_one_pass_get_the_same_scores(spark, monkeypatch, name, settings):
+    monkeypatch.setitem(ESTIMATORS, name, partial(ESTIMATORS[name], **settings))
+    x, y = noisy_problem(300, 3)
+    (together,) = step_scores(spark, x, y, name, [([1], [0, 2])])
+    monkeypatch.setattr(subset_scores, "BINS_PER_PASS", 512)
+    monkeypatch.setattr(forest, "LEAVES_PER_GROVE", 66)
+    monkeypatch.setattr(groves, "SUMMED_CELLS", 700)
+    assert (step_scores(spark, x, y, name, [([1], [0, 2])])[0] == together).all()
+
+
+def test_leaves_too_heavy_for_a_task_still_score_their_rows(spark):
+    x, y = noisy_problem(300, 2)
+    x = np.column_stack([np.ones(300), x[:, 1] > 0])
+    (scores,) = step_scores(spark, x, y, "decision_tree", [([], [0, 1])])
+    expected = brute_force.fold_aucs(brute_force.discriminant, x[:, 1:], y)
+    assert scores == pytest.approx(np.array([[0.5] * 5, expected]))
+
+
 def test_a_tree_finds_a_feature_that_no_line_can_use(spark, folder):
     x, _ = noisy_problem(200, 2)
     added, scores = search(spark, x, (np.abs(x[:, 1]) < 0.7).astype(int), "decision_tree", folder)

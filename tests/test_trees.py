@@ -6,7 +6,7 @@ import pytest
 
 from tests import brute_force
 from tests.examples import as_vectors, chances, noisy_problem
-from tipoff.ml import forest
+from tipoff.ml import forest, groves
 from tipoff.ml.adaboost import AdaBoost
 from tipoff.ml.binning import BINS, ValueRanges
 from tipoff.ml.boosting import BoostedTrees
@@ -60,6 +60,7 @@ def test_a_forest_does_not_depend_on_how_its_work_is_cut(spark, monkeypatch, ran
     expected = chances(whole, test).tolist()
     assert chances(reseeded, test).tolist() != expected
     monkeypatch.setattr(forest, "LEAVES_PER_GROVE", 14)
+    monkeypatch.setattr(groves, "SUMMED_CELLS", 0)
     monkeypatch.setattr(forest, "SCORED_ROWS_PER_TASK", 9)
     cut_up = fit(5, subtreeRows=150)
     assert cut_up["groveSizes"] == [2, 1]
@@ -77,6 +78,22 @@ def test_constant_features_give_the_share_of_wins(spark, estimator):
     assert not model.featureImportances.toArray().any()
 
 
+def test_bundles_share_rows_among_trees_without_changing_them(spark, monkeypatch):
+    rows, bundles, sizes = as_vectors(spark, *noisy_problem(900, 4)), groves.Grove._bundles, []
+
+    def counted_bundles(grove, crown):
+        bundle_of = bundles(grove, crown)
+        sizes.append(np.bincount(bundle_of[bundle_of >= 0]).mean())
+        return bundle_of
+
+    monkeypatch.setattr(groves.Grove, "_bundles", counted_bundles)
+    trees = Forest(numTrees=30, bootstrap=True, sampleFeatures=True)
+    bundled = chances(trees.fit(rows), rows).tolist()
+    monkeypatch.setattr(groves, "BUNDLE_WEIGHT", 0)
+    assert chances(trees.fit(rows), rows).tolist() == bundled
+    assert sizes[0] > 4 and sizes[1] == 1
+
+
 def test_adaboost_equals_boosting_with_stored_weights(spark):
     x, y = coarse_problem(800)
     rows = as_vectors(spark, x, y)

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
-from functools import lru_cache, partial
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 from pyspark.ml import Estimator, Model
@@ -16,60 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.functions.arrays import literal_array
-from tipoff.ml.binning import BINS, binned_blocks
-from tipoff.ml.blocks import Block, Blocks
-from tipoff.ml.row_sets import RowSet, all_rows
-from tipoff.ml.stages import Stage, param, shares, sigmoid
+from tipoff.ml.binning import BINS, binned_shards
+from tipoff.ml.blocks import Block
+from tipoff.ml.parcels import make_records
+from tipoff.ml.stages import HasIdCol, Stage, param, shares, sigmoid
 
 # How near a leaf's share of label 1 may come to 0 or 1, which keeps its vote finite.
 SHARE_FLOOR = np.finfo(float).eps
 
-
-class Stump(NamedTuple):
-    """Votes ``low`` where the feature's bin is at most ``threshold``, and ``high`` elsewhere."""
-
-    feature: int
-    threshold: int
-    low: float
-    high: float
-
-
-Ensemble = tuple[Stump, ...]
-
-
-class Ensembles(tuple[Ensemble, ...]):
-    """Several ensembles that are applied to the same binned rows."""
-
-    def log_odds(self, bins: np.ndarray) -> np.ndarray:
-        """One row per ensemble and one column per row of ``bins``."""
-        columns = np.ascontiguousarray(bins.T)
-        return np.array([2 * _total_vote(stumps, columns) / len(stumps) for stumps in self])
-
-
-def boost(
-    blocks: Blocks | Block, problems: Sequence[tuple[RowSet, Sequence[int]]], stump_count: int
-) -> list[Ensemble]:
-    """An ensemble for each row set and list of binned features; all gain a stump in each pass.
-
-    A row's weight follows from the stumps so far and is worked out afresh in every pass, so
-    there is no weight column to store and no lineage that grows. Problems that have had the same
-    rows and stumps so far share their sums.
-    """
-    ensembles: list[Ensemble] = [()] * len(problems)
-    for _ in range(stump_count):
-        sharing = defaultdict(list)
-        for index, (rows, _) in enumerate(problems):
-            sharing[rows, ensembles[index]].append(index)
-        requests = [
-            (rows, stumps, np.unique(np.concatenate([problems[index][1] for index in indices])))
-            for (rows, stumps), indices in sharing.items()
-        ]
-        sums = blocks.total(partial(_weigh_bins, requests))
-        for place, indices in enumerate(sharing.values()):
-            options = _best_stumps(sums[place], requests[place][2])
-            for index in indices:
-                ensembles[index] += (min(options[feature] for feature in problems[index][1])[1],)
-    return ensembles
+# A stump votes ``low`` where the feature's bin is at most ``threshold``, and ``high`` elsewhere.
+STUMP = np.dtype(
+    [("feature", "i4"), ("threshold", "u1"), ("low", "f8"), ("high", "f8"), ("impurity", "f8")]
+)
 
 
 class AdaBoostModel(Stage, Model):
@@ -96,79 +51,75 @@ class AdaBoostModel(Stage, Model):
         return self._with_probability(unpacked, sigmoid(2 * mean_vote)).drop("_x")
 
 
-class AdaBoost(Stage, HasMaxIter, Estimator):
-    """Adds ``maxIter`` weighted Gini stumps, each found in one pass."""
+class AdaBoost(Stage, HasIdCol, HasMaxIter, Estimator):
+    """Adds ``maxIter`` weighted Gini stumps, each found in one pass. Rows carry their weights."""
 
     defaults = {"maxIter": 50}
 
-    def score_subsets(
-        self, train: Block, test: np.ndarray, subsets: Sequence[Sequence[int]]
-    ) -> np.ndarray:
-        """For each subset of binned features, the test scores of a model fitted on it."""
-        problems = [(all_rows, subset) for subset in subsets]
-        return Ensembles(boost(train, problems, self.getMaxIter())).log_odds(test)
-
     def _fit(self, dataset: DataFrame) -> AdaBoostModel:
-        with binned_blocks(dataset, self.getFeaturesCol(), self.getLabelCol()) as (edges, blocks):
-            problems, count = [(all_rows, range(len(edges)))], self.getMaxIter()
-            (stumps,) = blocks.fitted(lambda rows: boost(rows, problems, count))
-
-        splitting = [stump.feature for stump in stumps if stump.low != stump.high]
+        columns, stumps = (self.getFeaturesCol(), self.getLabelCol(), self["idCol"]), []
+        with (
+            binned_shards(dataset, *columns) as (edges, binned),
+            binned.carrying(_with_equal_weights) as (rows, update),
+        ):
+            for _ in range(self.getMaxIter()):
+                options = best_stumps(rows.total(_weigh_features), np.arange(len(edges)))
+                best = options[options["impurity"].argmin()]
+                stumps.append(best.item())
+                update(partial(_reweighed, best))
+
+        splitting = [feature for feature, _, low, high, _ in stumps if low != high]
         model = AdaBoostModel(
             stumps=[
                 [feature, edges[feature][threshold] if low != high else 0.0, low, high]
-                for feature, threshold, low, high in stumps
+                for feature, threshold, low, high, _ in stumps
             ],
             importances=shares(np.bincount(np.array(splitting, int), None, len(edges))).tolist(),
         )
         return self._copyValues(model)
 
 
-def _total_vote(stumps: Ensemble, columns: np.ndarray) -> np.ndarray:
-    total = np.zeros(columns.shape[1])
-    for feature, votes in _votes_by_bin(stumps).items():
-        total += votes.take(columns[feature])
-    return total
-
-
-@lru_cache(maxsize=1_024)
-def _votes_by_bin(stumps: Ensemble) -> dict[int, np.ndarray]:
-    votes = defaultdict(lambda: np.zeros(BINS))
-    for stump in stumps:
-        votes[stump.feature][: stump.threshold + 1] += stump.low
-        votes[stump.feature][stump.threshold + 1 :] += stump.high
-    return votes
-
-
-def _weigh_bins(
-    requests: Sequence[tuple[RowSet, Ensemble, np.ndarray]], block: Block
-) -> dict[int, np.ndarray]:
-    """For each request, the current weight of its rows in each (feature, bin, label)."""
-    columns, labels = np.ascontiguousarray(block.features.T), block.labels
-    cells, against = 2 * columns.astype(np.intp) + labels, 1 - 2.0 * labels
-    masks = {rows: rows(block) for rows in {rows for rows, _, _ in requests}}
-    sums = {}
-    for place, (rows, stumps, features) in enumerate(requests):
-        if masks[rows].any():
-            weights = np.exp(against * _total_vote(stumps, columns) * masks[rows]) * masks[rows]
-            counts = [np.bincount(cells[feature], weights, 2 * BINS) for feature in features]
-            sums[place] = np.reshape(counts, (-1, BINS, 2))
-    return sums
-
-
-def _best_stumps(weights: np.ndarray, features: np.ndarray) -> dict[int, tuple[float, Stump]]:
-    """Per feature, the least weighted Gini impurity and its stump.
+def best_stumps(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The ``STUMP`` of least weighted Gini impurity for each row of weights by label and bin.
 
     A feature that cannot be split has an infinite impurity, and a stump that votes alike for all.
     """
-    low = np.cumsum(weights, axis=1)[:, :-1]
-    high = np.cumsum(weights[:, ::-1], axis=1)[:, ::-1][:, 1:]
-    leaves = np.stack([low, high], axis=2)
-    splits = (leaves.sum(axis=-1) > 0).all(axis=-1)
-    impurity = np.where(splits, (leaves[..., 0] * shares(leaves)[..., 1]).sum(axis=-1), np.inf)
-    best = np.arange(len(features)), impurity.argmin(axis=1)
-    chosen = np.where(splits[best][:, None, None], leaves[best], weights.sum(1, keepdims=True))
-    against, in_favour = np.maximum(shares(chosen), SHARE_FLOOR).T
-    votes = np.log(in_favour / against) / 2
-    stumps = map(Stump, features.tolist(), best[1].tolist(), *votes.tolist())
-    return {stump.feature: (least, stump) for least, stump in zip(impurity[best], stumps)}
+    by_bin = np.ascontiguousarray(weights.reshape(-1, 2, BINS).T)
+    # Running sums, bin by bin: NumPy's own are several times slower across the first axis.
+    low, high = by_bin[:-1].copy(), by_bin[1:].copy()
+    for cut in range(1, BINS - 1):
+        low[cut] += low[cut - 1]
+        high[-1 - cut] += high[-cut]
+    with np.errstate(invalid="ignore"):
+        impurity = sum(s[:, 0] * (s[:, 1] / (s[:, 0] + s[:, 1])) for s in (low, high))
+    impurity[np.isnan(impurity)] = np.inf
+    cut, each = impurity.argmin(axis=0), np.arange(len(features))
+    stumps = make_records(STUMP, feature=features, threshold=cut, impurity=impurity[cut, each])
+    can_split, whole = np.isfinite(stumps["impurity"])[:, None], (low[0] + high[0]).T
+    for name, side in (("low", low), ("high", high)):
+        leaf = np.where(can_split, side[cut, :, each], whole)
+        against, in_favour = np.maximum(shares(leaf), SHARE_FLOOR).T
+        stumps[name] = np.log(in_favour / against) / 2
+    return stumps
+
+
+def log_factors(stumps: np.ndarray) -> np.ndarray:
+    """What each stump adds to the logarithm of a row's weight, by label and bin."""
+    threshold, low, high = (stumps[name][..., None] for name in ("threshold", "low", "high"))
+    votes = np.where(np.arange(BINS) <= threshold, low, high)
+    return np.concatenate([votes, -votes], axis=-1)
+
+
+def _with_equal_weights(block: Block) -> Block:
+    """Rows with their weights as keys, and with the bins of label 1 after those of label 0."""
+    cells = block.features + (block.labels[:, None] * BINS).astype(np.uint8)
+    return Block(cells, block.labels, np.ones(len(block.keys)))
+
+
+def _weigh_features(block: Block) -> np.ndarray:
+    return np.array([np.bincount(cells, block.keys, 2 * BINS) for cells in block.features.T])
+
+
+def _reweighed(stump: np.void, block: Block) -> Block:
+    factors = np.exp(log_factors(stump))[block.features[:, stump["feature"]]]
+    return block._replace(keys=block.keys * factors)

@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame
 from tipoff.ml.blocks import Block, Blocks
 from tipoff.ml.parcels import run_starts
 from tipoff.ml.row_sets import RowSet, all_rows, members
+from tipoff.ml.shards import Change, Shards
 from tipoff.ml.stages import require_labels
 
 BINS = 32
 SUMMARY_RANGES = 1_024
+# Counting fewer binned rows than this takes less time than starting their task.
+ROWS_PER_LIGHT_TASK = 24_000
 
 Edges = list[list[float]]
 
@@ -94,21 +97,34 @@ def bin_edges(rows: Blocks, row_sets: Sequence[RowSet] = (all_rows,)) -> list[Ed
 
 @contextmanager
 def binned_blocks(
-    rows: DataFrame, features: str, label: str, key: str | None = None
+    rows: DataFrame, features: str, label: str, key: str
 ) -> Iterator[tuple[Edges, Blocks]]:
     """The thresholds of training rows, which need both labels, and the rows as bin numbers."""
+    with Blocks(rows, features, label, key) as raw:
+        edges, encode = _binning(raw)
+        binned = raw.mapped(encode, together=32)
+    with binned:
+        yield edges, binned
 
-    def encode(block: Block) -> Block:
-        return block._replace(features=to_bins(edges, block.features))
 
+@contextmanager
+def binned_shards(
+    rows: DataFrame, features: str, label: str, key: str
+) -> Iterator[tuple[Edges, Shards]]:
+    """As ``binned_blocks``, for a fit of many light passes."""
     with Blocks(rows, features, label, key) as raw:
-        require_labels(raw.label_counts)
-        (edges,) = bin_edges(raw)
-        binned = raw.mapped(encode, together=8)
+        edges, encode = _binning(raw)
+        binned = Shards.dealt(raw, 2 * ROWS_PER_LIGHT_TASK, ROWS_PER_LIGHT_TASK, encode)
     with binned:
         yield edges, binned
 
 
+def _binning(raw: Blocks) -> tuple[Edges, Change]:
+    require_labels(raw.label_counts)
+    (edges,) = bin_edges(raw)
+    return edges, lambda block: block._replace(features=to_bins(edges, block.features))
+
+
 def to_bins(edges: Sequence[Sequence[float]], features: np.ndarray) -> np.ndarray:
     """Bin numbers: a value is in bin ``b`` or lower exactly if it is at most ``edges[b]``."""
     columns = [np.searchsorted(cuts, values) for cuts, values in zip(edges, features.T)]

@@ -10,14 +10,14 @@ from __future__ import annotations
 import copy
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import islice
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,8 +27,6 @@ from tipoff.ml.tasks import settle_worker, ship_package
 BLOCK_BYTES = 512 * 1024
 # The most partial sums that one task, or the caller, has to add up.
 FAN_IN = 16
-# Up to this many values, starting a job takes longer than a light pass over all of them.
-ONE_TASK_CELLS = 1 << 21
 
 _PACKED = "data binary, n bigint, width bigint, positives bigint"
 
@@ -48,21 +46,9 @@ class Block(NamedTuple):
         """As ``Blocks.total``, so that a group small enough for one task is fitted the same way."""
         return measure(self)
 
-    def mapped(self, change: Callable[[Block], Block]) -> AbstractContextManager[Block]:
-        """As ``Blocks.mapped``."""
-        return nullcontext(change(self))
-
-
-class Pieces:
-    """Rows held by one task, summed in pieces that fit the processor's cache."""
-
-    def __init__(self, rows: Block):
-        step = max(2 * BLOCK_BYTES // rows.features[0].nbytes, 1)
-        self._pieces = [rows.take(slice(at, at + step)) for at in range(0, len(rows.keys), step)]
-
-    def total(self, measure: Callable[[Block], Any]) -> Any:
-        """As ``Blocks.total``."""
-        return reduce(_add, map(measure, self._pieces))
+    def totals(self, measures: Sequence[Callable[[Block], Any]]) -> list[Any]:
+        """As ``Blocks.totals``."""
+        return [measure(self) for measure in measures]
 
 
 class Blocks:
@@ -109,31 +95,32 @@ class Blocks:
     def total(self, measure: Callable[[Block], Any]) -> Any:
         """The sum of ``measure`` over all blocks, or None if there are none.
 
-        Tuples are added member by member and dicts key by key. Fits make hundreds of passes, so
-        this is a tree aggregate, as in MLlib, and no query has to be planned for it.
+        Tuples are added member by member and dicts key by key, and None adds nothing.
         """
-
-        def measured(row: tuple[bytes]) -> Any:
-            settle_worker()
-            return measure(pickle.loads(row[0]))
-
         if not self.count:
             return None
-        depth = max(math.ceil(math.log(self._rdd.getNumPartitions(), FAN_IN)), 1)
-        return self._rdd.map(measured).treeReduce(_add, depth)
+        return add_up(self._rdd, lambda _, row: measure(pickle.loads(row[0])))
 
-    def fitted(self, fit: Callable[[Blocks | Block], Any]) -> Any:
-        """What a ``fit`` of many light passes makes of all rows.
+    def totals(self, measures: Sequence[Callable[[Block], Any]]) -> list[Any]:
+        """The ``total`` of each measure, from one pass over at least one block."""
+        return list(self.total(lambda block: tuple(block.totals(measures))))
 
-        Each pass is a job, unless the rows are within ``ONE_TASK_CELLS``: one task then makes all.
-        """
-
-        def in_task(rows: Iterable[tuple[bytes]]) -> list[Any]:
-            return [fit(_joined(pickle.loads(row[0]) for row in rows))]
+    def summaries(
+        self,
+        emit: Callable[[Block], Iterable[tuple[int, Any]]],
+        summarise: Callable[[Iterable], Any],
+        tasks: int,
+        together: int = 1,
+    ) -> dict[int, Any]:
+        """One pass with a shuffle: ``summarise`` of the values that ``emit`` gives for each key."""
+
+        def run(rows: Iterable[tuple[bytes]]) -> Iterator[tuple[int, Any]]:
+            settle_worker()
+            blocks = (pickle.loads(row[0]) for row in rows)
+            while some := list(islice(blocks, together)):
+                yield from emit(join_blocks(some))
 
-        if not 0 < self.count * self.width <= ONE_TASK_CELLS:
-            return fit(self)
-        return self._rdd.coalesce(1).mapPartitions(in_task).collect()[0]
+        return self._rdd.mapPartitions(run).groupByKey(tasks).mapValues(summarise).collectAsMap()
 
     def map(
         self, emit: Callable[[Block], Iterable[pa.RecordBatch]], schema: str, together: int = 1
@@ -144,7 +131,7 @@ class Blocks:
             settle_worker()
             blocks = _unpickled(batches)
             while some := list(islice(blocks, together)):
-                yield from emit(_joined(some))
+                yield from emit(join_blocks(some))
 
         return self._packed.select("data").mapInArrow(run, schema)
 
@@ -154,12 +141,6 @@ class Blocks:
         result._cache(self.map(lambda block: [_packed(change(block))], _PACKED, together))
         return result
 
-    def gathered(self, max_cells: int) -> Block | None:
-        """All rows as one block to broadcast, or None if they hold more than ``max_cells``."""
-        if not 0 < self.count * self.width <= max_cells:
-            return None
-        return _joined(_unpickled(self._packed.select("data").toArrow().to_batches()))
-
     def _cache(self, packed: DataFrame) -> tuple[int, int]:
         """Cache and measure ``packed``. Returns its numbers of blocks and of used partitions."""
         self._packed = packed.persist()
@@ -176,6 +157,21 @@ class Blocks:
         return tuple(layout)
 
 
+def add_up(blocks: RDD, measure: Callable[[int, Any], Any]) -> Any:
+    """The sum of ``measure(partition, block)`` over the blocks, of which there is at least one.
+
+    Fits make hundreds of passes, so this is a tree aggregate, as in MLlib, and no query has to be
+    planned for it.
+    """
+
+    def measured(partition: int, own: Iterable) -> Iterator:
+        settle_worker()
+        return (measure(partition, block) for block in own)
+
+    depth = max(math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)), 1)
+    return blocks.mapPartitionsWithIndex(measured).treeReduce(_add, depth)
+
+
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a matrix with one row per list."""
     if isinstance(lists, pa.ChunkedArray):
@@ -188,7 +184,8 @@ def _packed(block: Block) -> pa.RecordBatch:
     return pa.record_batch([[value] for value in values], ["data", "n", "width", "positives"])
 
 
-def _joined(blocks: Iterable[Block]) -> Block:
+def join_blocks(blocks: Iterable[Block]) -> Block:
+    """The rows of at least one block, in order."""
     return Block(*map(np.concatenate, zip(*blocks)))
 
 
@@ -197,8 +194,8 @@ def _unpickled(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
 
 
 def _add(left: Any, right: Any) -> Any:
-    if left is None:
-        return right
+    if left is None or right is None:
+        return right if left is None else left
     if isinstance(left, dict):
         return left | {key: _add(left.get(key), value) for key, value in right.items()}
     if isinstance(left, tuple):

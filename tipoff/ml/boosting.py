@@ -1,8 +1,9 @@
 """Gradient-boosted trees with Newton leaves and an L2 penalty (Chen and Guestrin, 2016).
 
-Each level of each tree is one pass that sums gradients per node, feature and bin. Gradients and
-leaf values are rounded to fixed point, so every sum is exact and the model cannot depend on how
-the rows are partitioned.
+Each level of each tree is one pass that sums gradients per node, feature and bin. Only the lighter
+child of a node is counted, and its sibling's sums are what that leaves of the parent's. Rows carry
+their margins from tree to tree. Gradients and leaf values are rounded to fixed point, so every sum
+and difference is exact and the model cannot depend on how the rows are partitioned.
 """
 
 from __future__ import annotations
@@ -17,14 +18,14 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.ml.param.shared import HasMaxIter, HasStepSize
 from pyspark.sql import DataFrame
 
-from tipoff.ml.binning import BINS, binned_blocks, to_bins
-from tipoff.ml.blocks import Block, Blocks
-from tipoff.ml.stages import LogOdds, MatrixModel, Stage, chance_of, param, shares
+from tipoff.ml.binning import BINS, binned_shards, to_bins
+from tipoff.ml.blocks import Block
+from tipoff.ml.row_sets import Problem, all_rows
+from tipoff.ml.shards import Shards
+from tipoff.ml.stages import HasIdCol, LogOdds, MatrixModel, Stage, chance_of, param, shares
 
 GRADIENT_UNIT = 2.0**-20
 MARGIN_UNIT = 2.0**-32
-# Rows carry their margin as their key. It is brought up to date after this many trees.
-TREES_PER_REFRESH = 10
 
 
 class Tree(NamedTuple):
@@ -47,6 +48,29 @@ class Tree(NamedTuple):
         return at - len(self.features)
 
 
+class TreeSums(tuple[Sequence[Tree], ...]):
+    """Several boosted models that are applied to the same binned rows."""
+
+    def log_odds(self, bins: np.ndarray) -> np.ndarray:
+        """One row per model and one column per row of ``bins``."""
+        return np.array([_margins(trees, bins) for trees in self]) * MARGIN_UNIT
+
+
+class _Sapling(NamedTuple):
+    """A tree being grown, the ``sums`` of the level split last, and each split's lighter side."""
+
+    tree: Tree = Tree(*np.zeros((4, 0), int))
+    sums: np.ndarray | None = None
+    lighter: np.ndarray = np.zeros(1, int)
+
+    def with_siblings(self, counted: np.ndarray) -> np.ndarray:
+        """The sums of all leaves, given those of the lighter ones."""
+        if self.sums is None:
+            return counted
+        left = np.where(self.lighter[:, None, None], self.sums - counted, counted)
+        return np.stack([left, self.sums - left], axis=2).reshape(2, -1, *counted.shape[2:])
+
+
 class BoostedTreesModel(MatrixModel):
     """Scores rows by the sum of its trees."""
 
@@ -69,68 +93,85 @@ class BoostedTreesModel(MatrixModel):
         return lambda features: _margins(trees, to_bins(edges, features)) * MARGIN_UNIT
 
 
-class BoostedTrees(Stage, HasMaxIter, HasStepSize, Estimator):
+class BoostedTrees(Stage, HasIdCol, HasMaxIter, HasStepSize, Estimator):
     """Adds ``maxIter`` trees on the logistic loss, each from all rows and all features."""
 
     maxDepth = param("maxDepth", "depth of each tree")
     leafPenalty = param("leafPenalty", "positive weight of half the squared leaf values")
     defaults = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.3, "leafPenalty": 1.0}
 
-    def score_subsets(
-        self, train: Block, test: np.ndarray, subsets: Sequence[Sequence[int]]
-    ) -> np.ndarray:
-        """For each subset of binned features, the test scores of a model fitted on it."""
-        fits = (self._boost(train._replace(features=train.features[:, s])) for s in subsets)
-        return np.array([_margins(trees, test[:, s]) for trees, s in zip(fits, subsets)])
+    def boost(self, binned: Shards, problems: Sequence[Problem]) -> list[list[Tree]]:
+        """The trees of each problem. All of them gain a level in each pass."""
+
+        def start(block: Block) -> Block:
+            return block._replace(keys=np.zeros((len(block.keys), len(problems)), np.int64))
+
+        rounds: list[list[Tree]] = []
+        with binned.carrying(start) as (rows, update):
+            for _ in range(self.getMaxIter()):
+                saplings = [_Sapling()] * len(problems)
+                for _ in range(self["maxDepth"]):
+                    levels = [(sapling.tree, sapling.lighter) for sapling in saplings]
+                    counted = rows.total(partial(_sum_levels, problems, levels))
+                    saplings = list(map(self._split, problems, saplings, counted))
+                rounds.append([sapling.tree for sapling in saplings])
+                update(partial(_add_trees, rounds[-1]))
+        return [[trees[index] for trees in rounds] for index in range(len(problems))]
 
     def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
-        with binned_blocks(dataset, self.getFeaturesCol(), self.getLabelCol()) as (edges, blocks):
-            trees = [[field.tolist() for field in tree] for tree in blocks.fitted(self._boost)]
-        return self._copyValues(BoostedTreesModel(edges=edges, trees=trees))
-
-    def _boost(self, rows: Blocks | Block) -> list[Tree]:
-        trees: list[Tree] = []
-        while (settled := len(trees)) < self.getMaxIter():
-            with rows.mapped(partial(_with_margins, tuple(trees))) as current:
-                while len(trees) < min(settled + TREES_PER_REFRESH, self.getMaxIter()):
-                    trees.append(self._grow(current, trees[settled:]))
-        return trees
-
-    def _grow(self, rows: Blocks | Block, recent: Sequence[Tree]) -> Tree:
-        tree = Tree(*np.zeros((4, 0), int))
-        for _ in range(self["maxDepth"]):
-            left = rows.total(partial(_sum_gradients, recent, tree)).cumsum(axis=-1)
-            # Slope and curvature on each side of each cut; the last cut leaves the right empty.
-            slope, curvature = np.stack([left, left[..., -1:] - left], axis=-1)
-            steps = -slope / (curvature + self["leafPenalty"])
-            decrease = -(steps * slope).sum(axis=-1) / 2
-            gains = (decrease - decrease[..., -1:]).reshape(len(decrease), -1)
-            nodes = np.arange(len(gains))
-            best = np.where(gains.max(axis=1) > 0, gains.argmax(axis=1), BINS - 1)
-            feature, threshold = np.divmod(best, BINS)
-            values = self.getStepSize() * steps[nodes, feature, threshold] / MARGIN_UNIT
-            level = (feature, threshold, gains[nodes, best])
-            tree = Tree(*map(np.append, tree, level), np.rint(values).astype(np.int64).ravel())
-        return tree
+        columns = self.getFeaturesCol(), self.getLabelCol(), self["idCol"]
+        with binned_shards(dataset, *columns) as (edges, binned):
+            (trees,) = self.boost(binned, [Problem(all_rows, range(len(edges)))])
+        fields = [[field.tolist() for field in tree] for tree in trees]
+        return self._copyValues(BoostedTreesModel(edges=edges, trees=fields))
+
+    def _split(self, problem: Problem, sapling: _Sapling, counted: np.ndarray) -> _Sapling:
+        sums = sapling.with_siblings(counted)
+        left = sums.cumsum(axis=-1)
+        # Slope and curvature on each side of each cut; the last cut leaves the right empty.
+        slope, curvature = np.stack([left, left[..., -1:] - left], axis=1)
+        steps = -slope / (curvature + self["leafPenalty"])
+        decrease = -(steps * slope).sum(axis=0) / 2
+        gains = (decrease - decrease[..., -1:]).reshape(len(decrease), -1)
+        nodes = np.arange(len(gains))
+        best = np.where(gains.max(axis=1) > 0, gains.argmax(axis=1), BINS - 1)
+        slot, threshold = np.divmod(best, BINS)
+        values = np.rint(self.getStepSize() * steps[:, nodes, slot, threshold].T / MARGIN_UNIT)
+        level = (np.take(problem.columns, slot), threshold, gains[nodes, best])
+        tree = Tree(*map(np.append, sapling.tree, level), values.astype(np.int64).ravel())
+        return _Sapling(tree, sums, curvature[:, nodes, slot, threshold].argmin(axis=0))
 
 
 def _margins(trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:
     return sum((tree.values[tree.leaves(bins)] for tree in trees), np.zeros(len(bins), np.int64))
 
 
-def _with_margins(trees: Sequence[Tree], block: Block) -> Block:
-    return Block(np.asfortranarray(block.features), block.labels, _margins(trees, block.features))
+def _add_trees(trees: Sequence[Tree], block: Block) -> Block:
+    """Add one tree for each problem to the margins, which rows carry as their keys."""
+    added = np.column_stack([_margins([tree], block.features) for tree in trees])
+    return block._replace(keys=block.keys + added)
+
+
+def _sum_levels(
+    problems: Sequence[Problem], levels: Sequence[tuple[Tree, np.ndarray]], block: Block
+) -> tuple[np.ndarray, ...]:
+    return tuple(
+        _sum_gradients(problem, *level, block._replace(keys=margins))
+        for problem, level, margins in zip(problems, levels, block.keys.T)
+    )
 
 
-def _sum_gradients(recent: Sequence[Tree], tree: Tree, block: Block) -> np.ndarray:
-    """Slopes and curvatures, each summed per (leaf of ``tree``, feature, bin)."""
-    chance = chance_of((block.keys + _margins(recent, block.features)) * MARGIN_UNIT)
-    derivatives = np.array([chance - block.labels, chance * (1 - chance)])
+def _sum_gradients(problem: Problem, tree: Tree, lighter: np.ndarray, block: Block) -> np.ndarray:
+    """Slopes and curvatures, each summed per (lighter leaf of ``tree``, feature, bin)."""
+    parent, side = np.divmod(tree.leaves(block.features), 2)
+    rows = np.flatnonzero(problem.rows(block) & (side == lighter[parent]))
+    chance = chance_of(block.keys[rows] * MARGIN_UNIT)
+    derivatives = np.array([chance - block.labels[rows], chance * (1 - chance)])
     derivatives = np.rint(derivatives / GRADIENT_UNIT) * GRADIENT_UNIT
-    first_cell, leaves = tree.leaves(block.features) * BINS, len(tree.features) + 1
-    sums = np.empty((2, leaves, block.features.shape[1], BINS))
-    for feature, bins in enumerate(block.features.T):
-        cells = first_cell + bins
+    first_cell, leaves = parent[rows] * BINS, len(lighter)
+    sums = np.empty((2, leaves, len(problem.columns), BINS))
+    for slot, column in enumerate(problem.columns):
+        cells = first_cell + block.features[:, column][rows]
         for total, values in zip(sums, derivatives):
-            total[:, feature] = np.bincount(cells, values, leaves * BINS).reshape(leaves, BINS)
+            total[:, slot] = np.bincount(cells, values, leaves * BINS).reshape(leaves, BINS)
     return sums

@@ -18,6 +18,7 @@ from tipoff.ml.kernel_svm import KernelSVC
 from tipoff.ml.linear import LinearDiscriminant
 from tipoff.ml.logistic import Logistic, TunedLogistic
 from tipoff.ml.neighbours import NearestNeighbours
+from tipoff.ml.nu_svm import NuSVC
 from tipoff.ml.perceptron import Perceptron
 from tipoff.ml.stages import PROBABILITY, positive_probability
 from tipoff.ml.standardiser import feature_stages
@@ -38,7 +39,7 @@ ESTIMATORS: dict[str, Callable[[], Estimator]] = {
     "linear_discriminant": LinearDiscriminant,
     "logistic": partial(Logistic, strength=1.0),
     "logistic_cv": TunedLogistic,
-    "nu_svc": partial(KernelSVC, nu=0.5),
+    "nu_svc": partial(NuSVC, nu=0.5),
     "svc": partial(KernelSVC, strength=1.0),
     "boosted_trees": partial(BoostedTrees, maxIter=100, maxDepth=6, stepSize=0.3),
 }

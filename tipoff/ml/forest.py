@@ -2,10 +2,9 @@
 
 A tree that is grown until its leaves are pure has about as many nodes as there are rows. MLlib
 builds and broadcasts every node from one process, which such trees outgrow early. Here only the
-*crown* of each tree is grown that way, level by level from counts summed over the cluster. Once
-a node's rows fit into a task they are shuffled there, and its *subtree* is finished and stored
-by that task (Panda et al., "PLANET", 2009). Trees that prove small enough are broadcast for
-scoring; otherwise rows are sent to the subtrees in the same way.
+*crown* of each tree is known to one process, and its *subtrees* are grown and stored by tasks; see
+``tipoff.ml.groves``. Trees that prove small enough are broadcast for scoring; otherwise rows are
+sent to the subtrees.
 
 A crown has about one leaf per task's worth of rows. Trees are grown in *groves*, as many at a
 time as keeps their crowns together near ``LEAVES_PER_GROVE`` leaves.
@@ -15,8 +14,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -27,22 +26,13 @@ from pyspark.ml.param.shared import HasSeed
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipoff.ml.binning import BINS, binned_blocks, to_bins
+from tipoff.ml.binning import binned_blocks, to_bins
 from tipoff.ml.blocks import Block, Blocks
-from tipoff.ml.hashing import uniform
-from tipoff.ml.parcels import PARCELS, from_parcels, make_records, to_parcels, visit
+from tipoff.ml.groves import Grove, Subtree
+from tipoff.ml.parcels import from_parcels, make_records, visit
+from tipoff.ml.row_sets import Problem, all_rows
 from tipoff.ml.stages import HasIdCol, Stage, TableModel, param, shares
-from tipoff.ml.tree_nodes import (
-    NODE,
-    ROUTING_FIELDS,
-    TREE_STRIDE,
-    Cells,
-    Level,
-    SplitRule,
-    Splits,
-    count_cells,
-    descend,
-)
+from tipoff.ml.tree_nodes import ROUTING_FIELDS, TREE_STRIDE, SplitRule, descend
 from tipoff.sources.local import local_table
 from tipoff.sources.scratch import materialize
 
@@ -60,8 +50,8 @@ VOTE_SCALE = 2**48
 _CROWN = -1
 _PARTS = "key bigint, records binary, tree bigint, gains array<double>"
 _VOTES = "id bigint, vote bigint"
+_HELD_OUT_VOTES = "problem bigint, id bigint, label tinyint, vote bigint"
 _STORED_NODE = np.dtype(ROUTING_FIELDS)
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(20)])
 
 
 class ForestModel(TableModel):
@@ -145,16 +135,27 @@ class Forest(Stage, HasIdCol, HasSeed, Estimator):
         "seed": 0,
     }
 
-    def score_subsets(
-        self, train: Block, test: np.ndarray, subsets: Sequence[Sequence[int]]
-    ) -> np.ndarray:
-        """For each subset of binned features, the test scores of a forest grown on it."""
-        scores = np.zeros((len(subsets), len(test)), np.int64)
-        for score, subset in zip(scores, subsets):
-            grove = _Grove(range(self["numTrees"]), self._rule(len(subset)), self["bootstrap"], 0)
-            for nodes in grove.grow_here(train._replace(features=train.features[:, subset])):
-                score += _leaf_votes(nodes, 0, test[:, subset])
-        return scores
+    def held_out_votes(self, binned: Blocks, problems: Sequence[Problem]) -> DataFrame:
+        """Each ``problem``'s summed ``vote`` for every ``id`` and ``label`` outside its rows.
+
+        The problems have equally many columns, and their forests share all passes. A row is scored
+        by the task that grows its subtree, so no tree has to be stored.
+        """
+
+        def vote(subtree: Subtree) -> pa.RecordBatch:
+            rows = subtree.held_out
+            votes = _leaf_votes(subtree.nodes, 0, rows.features)
+            columns = [np.full(len(votes), subtree.problem), rows.keys, rows.labels, votes]
+            return pa.record_batch(columns, ["problem", "id", "label", "vote"])
+
+        def summed(votes: DataFrame) -> DataFrame:
+            return votes.groupBy("problem", "id", "label").agg(F.sum("vote").alias("vote"))
+
+        per_grove = [
+            materialize(summed(grove.finish(binned, grove.crown(binned), vote, _HELD_OUT_VOTES)))
+            for grove in self._groves(binned, problems)
+        ]
+        return summed(reduce(DataFrame.union, per_grove)) if per_grove[1:] else per_grove[0]
 
     def _rule(self, width: int) -> SplitRule:
         if self["maxDepth"] > MAX_DEPTH:
@@ -162,22 +163,23 @@ class Forest(Stage, HasIdCol, HasSeed, Estimator):
         slots = math.isqrt(width) if self["sampleFeatures"] else width
         return SplitRule(width, slots, self["randomThresholds"], self["maxDepth"], self.getSeed())
 
-    def _groves(self, blocks: Blocks) -> list[_Grove]:
-        rule, trees = self._rule(blocks.width), range(self["numTrees"])
+    def _groves(self, blocks: Blocks, problems: Sequence[Problem]) -> list[Grove]:
+        rule = self._rule(len(problems[0].columns))
+        trees = list(product(range(len(problems)), range(self["numTrees"])))
         subtree_rows = self["subtreeRows"] or min(
             CELLS_PER_TASK // rule.slots, math.ceil(blocks.count * MAX_SUBTREE_SHARE)
         )
         per_grove = max(LEAVES_PER_GROVE * subtree_rows // (2 * blocks.count), 1)
         return [
-            _Grove(trees[first : first + per_grove], rule, self["bootstrap"], subtree_rows)
-            for first in trees[::per_grove]
+            Grove(problems, trees[first : first + per_grove], rule, self["bootstrap"], subtree_rows)
+            for first in range(0, len(trees), per_grove)
         ]
 
     def _fit(self, dataset: DataFrame) -> ForestModel:
         columns = self.getFeaturesCol(), self.getLabelCol(), self["idCol"]
         with binned_blocks(dataset, *columns) as (edges, blocks):
-            groves = self._groves(blocks)
-            grown = [g.grow(blocks).withColumn("grove", F.lit(i)) for i, g in enumerate(groves)]
+            groves = self._groves(blocks, [Problem(all_rows, range(len(edges)))])
+            grown = [_grow(g, blocks).withColumn("grove", F.lit(i)) for i, g in enumerate(groves)]
         parts = reduce(DataFrame.union, grown)
         model = ForestModel(
             parts.where(F.col("records").isNotNull()).select("grove", "key", "records"),
@@ -188,114 +190,24 @@ class Forest(Stage, HasIdCol, HasSeed, Estimator):
         return self._copyValues(model)
 
 
-@dataclass(frozen=True)
-class _Grove:
-    """Trees that share their passes over the rows. Their roots are the crown's first nodes."""
-
-    trees: range
-    rule: SplitRule
-    bootstrap: bool
-    subtree_rows: int
-
-    def grow(self, blocks: Blocks) -> DataFrame:
-        """The grove's parts: its crown, its subtrees, and the gains that each tree made."""
-        roots = self._roots(blocks)
-        crown = self.rule.grow(roots, partial(self._split_level, blocks), self.subtree_rows)
-        subtrees = (
-            blocks.map(partial(self._send_to_subtrees, crown), PARCELS)
-            .groupBy("key")
-            .applyInArrow(lambda parcels: self._grow_subtree(crown, parcels), _PARTS)
-        )
-        crown_parts = [(_CROWN, _stored(crown), None, None)] + [
-            (None, None, tree, self._gains(crown[crown["path"] // TREE_STRIDE == tree]))
-            for tree in self.trees
-        ]
-        return materialize(subtrees.union(local_table(blocks.spark, crown_parts, _PARTS)))
-
-    def grow_here(self, block: Block) -> Iterator[np.ndarray]:
-        """The same trees, one by one, for rows that all lie in this task."""
-        roots = self._roots(block)
-        for root, (_, sample) in zip(np.split(roots, len(roots)), self._samples(roots, block)):
-            yield self._finish(root, sample)
-
-    def _roots(self, rows: Blocks | Block) -> np.ndarray:
-        weight, positives = rows.total(self._weigh_roots)
-        return make_records(
-            NODE,
-            path=np.array(self.trees) * TREE_STRIDE + 1,
-            weight=weight,
-            share=positives / np.maximum(weight, 1),
-        )
-
-    @property
-    def _row_layout(self) -> np.dtype:
-        return np.dtype([("bins", "u1", (self.rule.width,)), ("label", "u1"), ("weight", "u1")])
-
-    def _draws(self, tree: int, block: Block) -> np.ndarray:
-        if not self.bootstrap:
-            return np.ones(len(block.keys), np.int64)
-        return _POISSON_CDF.searchsorted(uniform(self.rule.seed, -1 - tree, block.keys), "right")
-
-    def _weigh_roots(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        draws = np.array([self._draws(tree, block) for tree in self.trees])
-        return draws.sum(axis=1), draws @ block.labels
-
-    def _samples(self, crown: np.ndarray, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each tree, the crown leaves that its sample of the block reaches, and the sample."""
-        rows = make_records(self._row_layout, bins=block.features, label=block.labels)
-        for root, tree in enumerate(self.trees):
-            rows["weight"] = self._draws(tree, block)
-            sample = rows.compress(rows["weight"] > 0)
-            yield descend(crown, np.full(len(sample), root), sample["bins"]), sample
-
-    def _split_level(self, blocks: Blocks, crown: np.ndarray, level: Level) -> Splits:
-        paths = crown["path"][level.nodes]
-
-        def count(block: Block) -> Iterator[pa.RecordBatch]:
-            for at, sample in self._samples(crown, block):
-                yield pa.record_batch(count_cells(level, at, sample)._asdict())
-
-        def choose(node: pa.Table) -> pa.Table:
-            ordered = node.sort_by("cell")
-            cells = Cells(*(ordered[name].to_numpy() for name in Cells._fields))
-            return pa.table(self.rule.best_splits(cells, paths)._asdict())
-
-        splits = (
-            blocks.map(count, _bigints(Cells._fields), together=8)
-            .groupBy("cell")
-            .agg(F.sum("weight").alias("weight"), F.sum("positives").alias("positives"))
-            .withColumn("place", F.expr(f"cell div {self.rule.slots * BINS}"))
-            .groupBy("place")
-            .applyInArrow(choose, _bigints(Splits._fields))
-            .toArrow()
-            .sort_by("place")
-        )
-        return Splits(*(splits[name].to_numpy() for name in Splits._fields))
-
-    def _send_to_subtrees(self, crown: np.ndarray, block: Block) -> Iterator[pa.RecordBatch]:
-        """A crown leaf that is still too heavy cannot be split, so its rows stay where they are."""
-        for at, sample in self._samples(crown, block):
-            fits = crown["weight"][at] <= self.subtree_rows
-            yield to_parcels(at[fits], sample.compress(fits))
+def _grow(grove: Grove, blocks: Blocks) -> DataFrame:
+    """A grove's parts: its crown, its subtrees, and the gains that each tree made."""
+    crown, width = grove.crown(blocks), grove.rule.width
 
-    def _finish(self, root: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        at = np.zeros(len(rows), np.int64)
+    def gains(nodes: np.ndarray) -> np.ndarray:
+        return np.bincount(nodes["feature"], nodes["gain"], width)
 
-        def find_splits(nodes: np.ndarray, level: Level) -> Splits:
-            cells = count_cells(level, descend(nodes, at, rows["bins"]), rows)
-            return self.rule.best_splits(cells, nodes["path"][level.nodes])
+    def store(subtree: Subtree) -> pa.RecordBatch:
+        nodes = subtree.nodes
+        values = subtree.leaf, _stored(nodes), nodes["path"][0] // TREE_STRIDE, gains(nodes)
+        return pa.record_batch([[value] for value in values], ["key", "records", "tree", "gains"])
 
-        return self.rule.grow(root, find_splits)
-
-    def _grow_subtree(self, crown: np.ndarray, parcels: pa.Table) -> pa.Table:
-        leaf = parcels["key"][0].as_py()
-        nodes = self._finish(crown[leaf : leaf + 1], from_parcels(parcels, self._row_layout))
-        tree = crown["path"][leaf] // TREE_STRIDE
-        part = {"key": leaf, "records": _stored(nodes), "tree": tree, "gains": self._gains(nodes)}
-        return pa.Table.from_pylist([part])
-
-    def _gains(self, nodes: np.ndarray) -> np.ndarray:
-        return np.bincount(nodes["feature"], nodes["gain"], self.rule.width)
+    crown_parts = [(_CROWN, _stored(crown), None, None)] + [
+        (None, None, tree, gains(crown[crown["path"] // TREE_STRIDE == tree]))
+        for _, tree in grove.trees
+    ]
+    subtrees = grove.finish(blocks, crown, store, _PARTS)
+    return materialize(subtrees.union(local_table(blocks.spark, crown_parts, _PARTS)))
 
 
 def _leaf_votes(nodes: np.ndarray, root: int, bins: np.ndarray) -> np.ndarray:
@@ -313,10 +225,6 @@ def _whole(parts: pa.Table) -> np.ndarray:
     return nodes
 
 
-def _bigints(names: tuple[str, ...]) -> str:
-    return ", ".join(f"{name} bigint" for name in names)
-
-
 def _stored(nodes: np.ndarray) -> bytes:
     return nodes[list(_STORED_NODE.names)].astype(_STORED_NODE).tobytes()
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 # Constants of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(20)])
+
 
 def uniform(*ids: int | np.ndarray) -> np.ndarray:
     """A number in [0, 1) for each combination of ``ids``, which broadcast against each other."""
@@ -18,3 +22,8 @@ def uniform(*ids: int | np.ndarray) -> np.ndarray:
         state = (state ^ (state >> np.uint64(27))) * _MULTIPLIERS[1]
         state ^= state >> np.uint64(31)
     return (state >> np.uint64(11)) * 2.0**-53
+
+
+def poisson(*ids: int | np.ndarray) -> np.ndarray:
+    """Like ``uniform``, a draw from the Poisson distribution with mean 1."""
+    return _POISSON_CDF.searchsorted(uniform(*ids), "right")

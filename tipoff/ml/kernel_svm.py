@@ -1,4 +1,4 @@
-"""Support-vector classifiers with an approximate radial kernel and calibrated probabilities.
+"""A support-vector classifier with an approximate radial kernel and calibrated probabilities.
 
 An exact kernel machine compares all pairs of rows. Here each row is mapped to random Fourier
 features, whose dot products estimate the kernel (Rahimi and Recht, 2007). A linear machine is
@@ -8,9 +8,7 @@ than the rows, so each pass maps them afresh instead of storing them.
 
 from __future__ import annotations
 
-import logging
 import math
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator
@@ -21,19 +19,13 @@ from tipoff.ml.blocks import Block, Blocks
 from tipoff.ml.logistic import fit_logistic_rules
 from tipoff.ml.moments import class_moments
 from tipoff.ml.row_sets import all_rows
-from tipoff.ml.stages import LabelError, LogOdds, MatrixModel, Stage, param
-
-logger = logging.getLogger(__name__)
+from tipoff.ml.stages import LogOdds, MatrixModel, Stage, param
 
 # The corner of the hinge is rounded over this distance on either side of the margin.
 SMOOTHING = 0.1
 # A fit has converged when its mean loss has about this much left to fall.
 LOSS_TOLERANCE = 1e-5
 MAX_PASSES = 500
-# The search for the C that gives a wanted share of margin rows: its stride, and when it stops.
-STRENGTH_STRIDE = 8
-SHARE_TOLERANCE = 0.005
-MAX_STRENGTHS = 20
 
 
 class FourierMap:
@@ -65,8 +57,6 @@ class KernelSVCModel(MatrixModel, HasSeed):
     centre = param("centre", "mean of the training rows")
     gamma = param("gamma", "width parameter of the radial kernel")
     weights = param("weights", "log odds per unit of each Fourier feature, then the intercept")
-    fittedStrength = param("fittedStrength", "the C that was used")
-    marginShare = param("marginShare", "share of the training rows on or inside the margin")
 
     def _log_odds(self) -> LogOdds:
         weights = np.array(self["weights"])
@@ -77,48 +67,25 @@ class KernelSVCModel(MatrixModel, HasSeed):
 class KernelSVC(Stage, HasSeed, Estimator):
     """Minimises ``C`` times the summed hinge loss plus half the squared norm of the weights.
 
-    The kernel's gamma is 1 / (number of features x variance of all training values). If ``nu``
-    is set, ``C`` is chosen to bring the share of rows on or inside the margin as near to it as
-    the approximate kernel allows, with a warning if that is not near. A share below that of the
-    best possible classifier takes a model that can learn noise, and so ``components`` in
-    proportion to the rows.
+    The kernel's gamma is 1 / (number of features x variance of all training values).
     """
 
     components = param("components", "number of random Fourier features")
     strength = param("strength", "C, the weight of the summed hinge loss against the penalty")
-    nu = param("nu", "wanted share of margin rows, or None to use the given strength")
-    defaults = {"components": 2_048, "strength": 1.0, "nu": None, "seed": 0}
+    defaults = {"components": 2_048, "strength": 1.0, "seed": 0}
 
     def _fit(self, dataset: DataFrame) -> KernelSVCModel:
-        nu = self["nu"]
         with Blocks(dataset, self.getFeaturesCol(), self.getLabelCol()) as blocks:
             moments = class_moments(blocks, [all_rows])[0].overall
-            if nu is not None and nu * blocks.count > 2 * min(blocks.label_counts):
-                raise LabelError(f"nu = {nu} exceeds twice the share of the rarer label")
             variance = np.diag(moments.scatter).mean() / moments.count + moments.mean.var()
             gamma = float(1 / (blocks.width * variance)) if variance else 1.0
             mapping = FourierMap(moments.mean, self["components"], gamma, self.getSeed())
-            problem = _HingeProblem(blocks, mapping)
-            machine = problem.solve(self["strength"], np.zeros(self["components"] + 1))
-            if nu is not None:
-                machine = problem.solve_for_share(nu, machine)
-            weights = _calibrated(blocks, mapping, machine.weights)
-        model = KernelSVCModel(
-            centre=moments.mean.tolist(),
-            gamma=gamma,
-            weights=weights.tolist(),
-            fittedStrength=machine.strength,
-            marginShare=machine.share,
-        )
+            machine = _HingeProblem(blocks, mapping).solve(self["strength"])
+            weights = _calibrated(blocks, mapping, machine)
+        model = KernelSVCModel(centre=moments.mean.tolist(), gamma=gamma, weights=weights.tolist())
         return self._copyValues(model)
 
 
-class _Machine(NamedTuple):
-    strength: float
-    weights: np.ndarray
-    share: float
-
-
 class _HingeProblem:
     """Fits by L-BFGS, starting from the mapped rows' second moments as the curvature."""
 
@@ -130,58 +97,43 @@ class _HingeProblem:
         self.blocks, self.mapping = blocks, mapping
         self.moments = blocks.total(products) / np.float64(blocks.count)
 
-    def solve(self, strength: float, weights: np.ndarray) -> _Machine:
-        """The machine for one ``C``, searched for from ``weights``."""
+    def solve(self, strength: float) -> np.ndarray:
+        """The weights of the machine for one ``C``."""
+        weights = np.zeros(len(self.moments))
         penalty = np.append(np.full(len(weights) - 1, 1 / (strength * self.blocks.count)), 0)
         # The small constant outweighs the rounding of the single-precision moments.
-        inverse = np.linalg.inv(self.moments / 2 + np.diag(penalty + 1e-6))
-        loss, slope, share = self._measure(weights, penalty)
+        # OpenBLAS can deadlock if a plain inverse is its first threaded call after a fork.
+        root = np.linalg.inv(np.linalg.cholesky(self.moments / 2 + np.diag(penalty + 1e-6)))
+        inverse = root.T @ root
+        loss, slope = self._measure(weights, penalty)
         history: list[tuple[np.ndarray, np.ndarray]] = []
         step = -inverse @ slope
         for _ in range(MAX_PASSES):
             if -step @ slope < 2 * LOSS_TOLERANCE:
                 break
-            new_loss, new_slope, new_share = self._measure(weights + step, penalty)
+            new_loss, new_slope = self._measure(weights + step, penalty)
             if new_loss > loss:
                 step = step / 4
                 continue
             if step @ (new_slope - slope) > 0:
                 history.append((step, new_slope - slope))
-            weights, loss, slope, share = weights + step, new_loss, new_slope, new_share
+            weights, loss, slope = weights + step, new_loss, new_slope
             step = -_apply_inverse_curvature(slope, history, inverse)
-        return _Machine(strength, weights, share)
-
-    def solve_for_share(self, nu: float, start: _Machine) -> _Machine:
-        """Stride through ``C`` until the weights settle or ``nu`` is bracketed, then close in."""
-        tried = [start]
-        while abs((last := tried[-1]).share - nu) > SHARE_TOLERANCE and len(tried) < MAX_STRENGTHS:
-            opposite = [machine for machine in tried if (machine.share > nu) != (last.share > nu)]
-            if opposite:
-                part = np.clip((nu - last.share) / (opposite[-1].share - last.share), 0.15, 0.85)
-                factor = float((opposite[-1].strength / last.strength) ** part)
-            elif len(tried) > 1 and last.weights is tried[-2].weights:
-                break
-            else:
-                factor = STRENGTH_STRIDE if last.share > nu else 1 / STRENGTH_STRIDE
-            tried.append(self.solve(last.strength * factor, last.weights))
-        best = min(tried, key=lambda machine: abs(machine.share - nu))
-        if abs(best.share - nu) > 2 * SHARE_TOLERANCE:
-            logger.warning("The margin share nearest to nu = %s is %.3f", nu, best.share)
-        return best
-
-    def _measure(self, weights: np.ndarray, penalty: np.ndarray) -> tuple[float, np.ndarray, float]:
-        """One pass: the objective per row, its gradient, and the share of margin rows."""
+        return weights
+
+    def _measure(self, weights: np.ndarray, penalty: np.ndarray) -> tuple[float, np.ndarray]:
+        """One pass: the objective per row, and its gradient."""
         mapping, single = self.mapping, weights.astype(np.float32)
 
-        def measure(block: Block) -> tuple[float, np.ndarray, int]:
+        def measure(block: Block) -> tuple[float, np.ndarray]:
             mapped, sign = mapping(block.features), 2.0 * block.labels - 1
             shortfall = 1 - sign * (mapped @ single[:-1] + single[-1])
             pull = np.clip((shortfall + SMOOTHING) / (2 * SMOOTHING), 0, 1)
             slope = np.append((-sign * pull).astype(np.float32) @ mapped, -sign @ pull)
-            return pull @ (shortfall + SMOOTHING * (1 - pull)), slope, (shortfall >= 0).sum()
+            return pull @ (shortfall + SMOOTHING * (1 - pull)), slope
 
-        loss, slope, share = (total / self.blocks.count for total in self.blocks.total(measure))
-        return loss + penalty @ weights**2 / 2, slope + penalty * weights, float(share)
+        loss, slope = (total / self.blocks.count for total in self.blocks.total(measure))
+        return loss + penalty @ weights**2 / 2, slope + penalty * weights
 
 
 def _apply_inverse_curvature(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +18,11 @@ from pyspark.ml import Estimator
 from pyspark.ml.param.shared import HasStandardization
 from pyspark.sql import DataFrame
 
-from tipoff.ml.blocks import Block, Blocks, Pieces
+from tipoff.ml.blocks import Block, Blocks
 from tipoff.ml.linear import LinearModel, LinearRules
 from tipoff.ml.moments import Scaling, class_moments
-from tipoff.ml.row_sets import RowSet, Stratified, all_rows, members
+from tipoff.ml.row_sets import RowSet, Stratified, all_rows
+from tipoff.ml.shards import Shards
 from tipoff.ml.stages import Stage, param
 from tipoff.operators.splits import FOLDS, LABEL_ORDINAL, assign_folds
 
@@ -35,6 +37,9 @@ WARM_PASSES = 3
 SHARED_PASSES = 15
 
 _FACTORS = 128
+_LARGEST_LOG_ODDS = 700
+
+Rows = Blocks | Shards | Block
 
 
 class _Curvature(NamedTuple):
@@ -85,7 +90,7 @@ class LogisticGrid:
 
     def fit(
         self,
-        rows: Blocks | Block | Pieces,
+        rows: Rows,
         start: np.ndarray | None = None,
         tolerance: float = TOLERANCE,
         first_curvature: _Curvature | None = None,
@@ -138,7 +143,7 @@ class LogisticGrid:
         )
 
     def _newton(
-        self, rows: Blocks | Block | Pieces, point: np.ndarray, known: _Curvature | None
+        self, rows: Rows, point: np.ndarray, known: _Curvature | None
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, _Curvature]:
         """One pass: each model's objective at ``point``, its Newton step and that step's size.
 
@@ -148,14 +153,9 @@ class LogisticGrid:
         # Before their first step, a set's candidates are all the same model: send it once.
         all_alike = not point[..., -1].any() and (point == point[:, :, :1]).all()
         models = point[:, :, :1].copy() if all_alike else point
-        sums = rows.total(
-            lambda block: {
-                index: self._derivatives(part, self.scalings[index], models[index], curved)
-                for index, part in members(block, self.row_sets)
-            }
-        )
-        by_set = zip(*(sums[index] for index in range(len(self.row_sets))))
-        count, loss, shared_slope, own_slope, *measured = map(np.array, by_set)
+        sets = zip(self.row_sets, self.scalings, models)
+        sums = rows.totals([partial(self._derivatives, *each, curved) for each in sets])
+        count, loss, shared_slope, own_slope, *measured = map(np.array, zip(*sums))
         curvature = known or _Curvature(*measured)
 
         ridge, penalised = 1 / np.array(self.strengths)[:, None], np.arange(point.shape[-1]) > 0
@@ -167,28 +167,42 @@ class LogisticGrid:
         size = np.sqrt(np.abs(np.vecdot(gradient, step)) / count[:, None, None])
         return loss, step, size, curvature
 
-    def _derivatives(self, rows: Block, scaling: Scaling, point: np.ndarray, curved: bool) -> tuple:
+    def _derivatives(
+        self, row_set: RowSet, scaling: Scaling, point: np.ndarray, curved: bool, block: Block
+    ) -> tuple | None:
         """Row count, log loss, slopes and, if ``curved``, curvature of one row set's models.
 
         Gradients are exact. Row curvatures are averaged over the candidates, whose models are
         close to one another; that can slow convergence but does not move the minimum.
         """
+        chosen, used = np.flatnonzero(row_set(block)), [*self.shared, *self.candidates]
+        if not len(chosen):
+            return None
         # With rows signed like this, a row's log odds are those of its label being missed.
-        sign = 1 - 2.0 * rows.labels
-        columns = scaling(rows.features).T[[*self.shared, *self.candidates]]
-        shared, own = np.split(np.vstack([sign, columns * sign]), [len(self.shared) + 1])
-        per_strength = []
+        sign = 1 - 2.0 * block.labels[chosen]
+        signed = np.ones((len(used) + 1, len(chosen)))
+        for row, column in zip(signed[1:], used):
+            np.subtract(block.features[chosen, column], scaling.mean[column], out=row)
+            row *= scaling.factor[column]
+        signed *= sign
+        shared, own = np.split(signed, [len(self.shared) + 1])
+        per_strength, (odds, outcomes) = [], np.empty((2, point.shape[1], len(sign)))
+        weighted = np.empty_like(signed)
         # One strength at a time, and in place, so that the arrays stay in the processor's cache.
         for models in point:
-            odds = models[:, :-1] @ shared
+            np.matmul(models[:, :-1], shared, out=odds)
             if models[:, -1].any():
-                odds += models[:, -1:] * own
-            np.exp(np.minimum(odds, 700, out=odds), out=odds)
-            outcomes = odds + 1
+                odds += np.multiply(models[:, -1:], own, out=outcomes)
+            if odds.max() > _LARGEST_LOG_ODDS:
+                np.minimum(odds, _LARGEST_LOG_ODDS, out=odds)
+            np.add(np.exp(odds, out=odds), 1, out=outcomes)
             miss = np.divide(odds, outcomes, out=odds)
-            curvature = _curvature(shared, own, (miss / outcomes).mean(axis=0)) if curved else ()
-            loss = _summed_logs(outcomes)
-            per_strength.append((loss, miss @ shared.T, np.vecdot(miss, own), *curvature))
+            sums = _summed_logs(outcomes), miss @ shared.T, np.vecdot(miss, own)
+            if curved:
+                variance = np.divide(miss, outcomes, out=outcomes).mean(axis=0)
+                np.multiply(signed, np.sqrt(variance), out=weighted)
+                sums += _curvature(*np.split(weighted, [len(shared)]))
+            per_strength.append(sums)
         return len(sign), *map(np.array, zip(*per_strength))
 
 
@@ -199,8 +213,7 @@ def _summed_logs(values: np.ndarray) -> np.ndarray:
     return np.log(products if np.isfinite(products).all() else values).sum(axis=1)
 
 
-def _curvature(shared: np.ndarray, own: np.ndarray, variance: np.ndarray) -> _Curvature:
-    shared, own = (columns * np.sqrt(variance) for columns in (shared, own))
+def _curvature(shared: np.ndarray, own: np.ndarray) -> _Curvature:
     return _Curvature(shared @ shared.T, own @ shared.T, np.vecdot(own, own))
 
 
@@ -212,7 +225,7 @@ class LogisticFits:
     coefficients: np.ndarray
     first_curvature: _Curvature
 
-    def refined(self, rows: Blocks, candidates: np.ndarray) -> LogisticFits:
+    def refined(self, rows: Rows, candidates: np.ndarray) -> LogisticFits:
         """The models of the candidates at these positions, solved to the full tolerance."""
         sets = np.arange(len(self.grid.row_sets))
         models = np.ix_(sets, range(len(self.grid.strengths)), candidates)
@@ -230,19 +243,20 @@ class LogisticFits:
         weights[candidates, self.grid.candidates] = chosen[:, -1]
         return LinearRules(scaling, weights, chosen[:, 0])
 
-    def accuracy(self, rows: Blocks, test_sets: Sequence[RowSet]) -> np.ndarray:
+    def accuracy(self, rows: Rows, test_sets: Sequence[RowSet]) -> np.ndarray:
         """The share of right calls of the models of row set ``i`` on ``test_sets[i]``."""
+        shared, own = list(self.grid.shared), list(self.grid.candidates)
 
-        def count_hits(index: int, block: Block) -> tuple[np.ndarray, int]:
-            scaled, models = self.grid.scalings[index](block.features).T, self.coefficients[index]
-            log_odds = models[..., :1] + models[..., 1:-1] @ scaled[list(self.grid.shared)]
-            log_odds += models[..., -1:] * scaled[list(self.grid.candidates)]
+        def count_hits(tested: RowSet, scaling: Scaling, models: np.ndarray, block: Block) -> tuple:
+            block = block.take(tested(block))
+            scaled = scaling(block.features).T
+            log_odds = models[..., :1] + models[..., 1:-1] @ scaled[shared]
+            log_odds += models[..., -1:] * scaled[own]
             return ((log_odds > 0) == (block.labels == 1)).sum(axis=-1), len(block.labels)
 
-        sums = rows.total(
-            lambda block: {i: count_hits(i, part) for i, part in members(block, test_sets)}
-        )
-        return np.array([np.divide(*sums[index]) for index in range(len(test_sets))])
+        sets = zip(test_sets, self.grid.scalings, self.coefficients)
+        sums = rows.totals([partial(count_hits, *each) for each in sets])
+        return np.array([hits / count for hits, count in sums])
 
 
 def fit_logistic_rules(rows: Blocks | Block, row_sets: Sequence[RowSet]) -> list[LinearRules]:

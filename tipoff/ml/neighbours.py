@@ -1,9 +1,10 @@
 """Nearest-neighbour search over k-means cells, and the classifier that votes with it.
 
 Training rows are stored by the cell of their nearest centroid, a crowded cell in several shards.
-A query is sent only to the cells it has to search, and each shard answers with those of its
-``k`` best rows that lie within the query's radius, so no list of all pairs is ever formed.
-``shard_search`` prunes the rows within a shard.
+A query first searches its own cell, which gives it a radius. A second table holds bounding boxes:
+a *page* of it covers many shards, each by the boxes around its groups of rows. The query goes to
+the pages that it can reach, and from there only to the shards that have a box within its radius.
+Each shard answers with its ``k`` best rows, so no list of all pairs is ever formed.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipoff.ml.blocks import Block, Blocks
+from tipoff.ml.clustering import nearest_cell, occupied_cells, squared_distances
 from tipoff.ml.hashing import uniform
-from tipoff.ml.parcels import PARCELS, from_parcels, make_records, to_parcels, visit
-from tipoff.ml.shard_search import Shard
+from tipoff.ml.parcels import PARCELS, from_parcels, make_records, run_starts, to_parcels, visit
+from tipoff.ml.shard_search import Boxes, Shard
 from tipoff.ml.stages import HasIdCol, Stage, TableModel, param
 from tipoff.sources.scratch import materialize
 
 # Every task holds all centroids, so their number is limited; cells grow and are sharded instead.
 MIN_CELLS, MAX_CELLS = 4, 16_384
-K_MEANS_PASSES = 4
-SAMPLED_ROWS_PER_CELL = 256
+PAGE_BYTES = 64 << 20
 QUERIES_PER_TASK = 8_192
 SHARDS_PER_BATCH = 64
 CALIBRATION_QUERIES = 1_000
@@ -40,16 +41,18 @@ DOUBLE_SLACK = 1e-13
 
 _FOUND = "id bigint, neighbour_id bigint, distance double, neighbour_label int, cell bigint"
 
-CellChoice = Callable[[Block, np.ndarray], np.ndarray]
+Route = Callable[[Block], Iterator[tuple[np.ndarray, np.ndarray]]]
 
 
 @dataclass(frozen=True)
 class _Cells:
-    """The centroids, and how many rows and shards each cell has."""
+    """The centroids over the grouping features, or else all, and each cell's rows and shards."""
 
     centroids: np.ndarray
     sizes: np.ndarray
     rows_per_cell: int
+    width: int
+    group_features: list[int]
 
     @property
     def shards(self) -> np.ndarray:
@@ -62,21 +65,38 @@ class _Cells:
 
     @property
     def layout(self) -> np.dtype:
-        return np.dtype([("id", "i8"), ("label", "i8"), ("x", "f8", (self.centroids.shape[1],))])
+        return np.dtype([("id", "i8"), ("label", "i8"), ("x", "f8", (self.width,))])
 
     @property
     def query_layout(self) -> np.dtype:
-        return np.dtype([("id", "i8"), ("radius", "f8"), ("x", self.layout["x"])])
+        return np.dtype([("id", "i8"), ("radius", "f8"), ("place", "i8"), ("x", self.layout["x"])])
 
     def queries(self, block: Block) -> np.ndarray:
-        """Records of queries. A query's radius follows its features, or else is infinite."""
-        points, beyond = np.hsplit(block.features, [self.centroids.shape[1]])
-        radius = beyond.min(axis=1, initial=np.inf)
-        return make_records(self.query_layout, id=block.keys, radius=radius, x=points)
+        """Records of queries, whose features may be followed by a radius and a cell or shard."""
+        points, beyond = np.hsplit(block.features, [self.width])
+        radius, place = beyond.T if beyond.size else (np.inf, -1)
+        return make_records(self.query_layout, id=block.keys, radius=radius, place=place, x=points)
+
+    def distances(self, points: np.ndarray) -> np.ndarray:
+        """Squared distances to the centroids."""
+        return squared_distances(points[:, self.group_features or slice(None)], self.centroids)
+
+    def to_shards(self, choose: Callable[[np.ndarray], np.ndarray]) -> Route:
+        """The route to all shards of the cells that ``choose`` marks, given ``distances``."""
+
+        def route(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            records = self.queries(block)
+            chosen = choose(self.distances(records["x"]))
+            visited = np.flatnonzero(chosen.any(axis=0)[self.cell_of_shard])
+            for shards in np.array_split(visited, len(visited) // SHARDS_PER_BATCH + 1):
+                place, row = np.nonzero(chosen.T[self.cell_of_shard[shards]])
+                yield shards[place], records.take(row)
+
+        return route
 
     def file(self, block: Block) -> Iterator[pa.RecordBatch]:
         """Parcels that put each training row into one shard of its cell."""
-        cell = squared_distances(block.features, self.centroids).argmin(axis=1)
+        cell = nearest_cell(block.features[:, self.group_features or slice(None)], self.centroids)
         first_shard = np.cumsum(self.shards) - self.shards
         shard = first_shard[cell] + (uniform(block.keys) * self.shards[cell]).astype(np.int64)
         rows = make_records(self.layout, id=block.keys, label=block.labels, x=block.features)
@@ -107,7 +127,8 @@ class NeighboursModel(TableModel):
     """An index of the training rows; as a classifier, the mean label of the exact ``k`` nearest.
 
     Both searches return ``id``, ``neighbour_rank`` (from 1, by distance and then by id),
-    ``neighbour_id``, the true ``distance`` and ``neighbour_label``.
+    ``neighbour_id``, the true ``distance`` and ``neighbour_label``. ``table`` holds parcels of rows
+    by shard, and each shard's ``boxes``.
     """
 
     k = param("k", "number of neighbours")
@@ -115,18 +136,30 @@ class NeighboursModel(TableModel):
     groupFeatures = param("groupFeatures", "indices of features, such as ids, that fix many others")
     centroids = param("centroids", "centre of each cell")
     cellSizes = param("cellSizes", "number of training rows in each cell")
+    width = param("width", "number of features")
 
     def exact_neighbours(self, queries: DataFrame) -> DataFrame:
         """The true ``k`` nearest training rows of each query.
 
-        The nearest cell gives a radius that holds ``k`` rows, and every cell that reaches into
-        that radius is then searched. The more clustered the rows, the fewer cells that leaves.
+        The more the grouping features fix, the flatter the boxes, and the fewer shards a query
+        has to visit after its own.
         """
-        cells, key = self._cells, self["idCol"]
-        radii = self._probe(queries, 1).groupBy("id").agg(F.max("distance")).toDF(key, "_radius")
-        point_and_radius = F.array_append(vector_to_array(self.getFeaturesCol()), F.col("_radius"))
-        with Blocks(queries.join(radii, key), point_and_radius, key=key) as blocks:
-            return self._search(blocks, lambda block, to: cells.within(to, block.features[:, -1]))
+        cells, key, first = self._cells, self["idCol"], self._probe(queries, 1)
+        radius_and_cell = F.array(F.max("distance"), F.min("cell"))
+        known = first.groupBy("id").agg(radius_and_cell).toDF(key, "_known")
+        point_and_known = F.concat(vector_to_array(self.getFeaturesCol()), "_known")
+
+        def to_named_shard(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            records = cells.queries(block)
+            yield records["place"], records
+
+        asking = materialize(queries.join(known, key).select(key, point_and_known.alias("x")))
+        with Blocks(asking, F.col("x"), key=key) as blocks:
+            sent = materialize(asking.join(self._further_shards(blocks).toDF(key, "shard"), key))
+        with_shard = F.concat(F.slice("x", 1, cells.width + 1), F.array("shard"))
+        with Blocks(sent, with_shard, key=key) as routed:
+            found = first.drop("neighbour_rank").union(self._search(routed, to_named_shard))
+            return self._best(found.dropDuplicates(["id", "neighbour_id"]))
 
     def approximate_neighbours(self, queries: DataFrame, recall: float) -> DataFrame:
         """``k`` near training rows of each query, about a share ``recall`` of them the true ones.
@@ -142,45 +175,75 @@ class NeighboursModel(TableModel):
 
     @property
     def _cells(self) -> _Cells:
-        return _Cells(np.array(self["centroids"]), np.array(self["cellSizes"]), self["rowsPerCell"])
+        layout = self["rowsPerCell"], self["width"], self["groupFeatures"]
+        return _Cells(np.array(self["centroids"]), np.array(self["cellSizes"]), *layout)
 
     def _probe(self, queries: DataFrame, probes: int) -> DataFrame:
-        cells, k = self._cells, self["k"]
+        route = self._cells.to_shards(partial(self._cells.nearest, probes=probes, k=self["k"]))
         with Blocks(queries, self.getFeaturesCol(), key=self["idCol"]) as blocks:
-            return self._search(blocks, lambda _, to: cells.nearest(to, probes, k))
+            return self._best(self._search(blocks, route))
 
     def _probes_needed(self, queries: DataFrame, recall: float) -> int:
-        key, centroids = self["idCol"], self._cells.centroids
+        key, cells = self["idCol"], self._cells
         drawn = F.pmod(F.xxhash64(key), F.lit(max(queries.count(), 1))) < CALIBRATION_QUERIES
 
         def rank_cells(block: Block) -> Iterator[pa.RecordBatch]:
-            order = squared_distances(block.features, centroids).argsort(axis=1)
+            order = cells.distances(block.features).argsort(axis=1)
             yield pa.record_batch({"id": block.keys, "cells": list(order)})
 
         with Blocks(queries.where(drawn), self.getFeaturesCol(), key=key) as blocks:
-            truth = self._search(blocks, lambda _, to: np.ones(to.shape, bool))
+            everywhere = cells.to_shards(lambda to: np.ones(to.shape, bool))
+            truth = self._best(self._search(blocks, everywhere))
             ranked = truth.join(blocks.map(rank_cells, "id bigint, cells array<bigint>"), "id")
             needed = F.percentile(F.array_position("cells", F.col("cell")), recall)
             return math.ceil(ranked.select(needed).first()[0] or 1)
 
-    def _search(self, queries: Blocks, choose_cells: CellChoice) -> DataFrame:
-        cells, k, group_features = self._cells, self["k"], self["groupFeatures"]
+    def _further_shards(self, queries: Blocks) -> DataFrame:
+        """Each query's ``id`` with each ``shard`` of another cell that has a box in its radius."""
+        cells, boxes = self._cells, self.table.where(F.col("boxes").isNotNull())
+        sizes = boxes.select("key", F.length("boxes").cast("bigint").alias("bytes")).toArrow()
+        shards, sizes = (column.to_numpy() for column in sizes.sort_by("key").columns)
+        page_of = np.unique(np.cumsum(sizes) // PAGE_BYTES, return_inverse=True)[1]
+        first_shards = run_starts(page_of)
+        pages = queries.spark.createDataFrame(pa.table({"shard": shards, "key": page_of}))
 
         def route(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             records = cells.queries(block)
-            chosen = choose_cells(block, squared_distances(records["x"], cells.centroids))
-            visited = np.flatnonzero(chosen.any(axis=0)[cells.cell_of_shard])
-            for shards in np.array_split(visited, len(visited) // SHARDS_PER_BATCH + 1):
-                place, row = np.nonzero(chosen.T[cells.cell_of_shard[shards]])
-                yield shards[place], records.take(row)
+            marks = cells.within(cells.distances(records["x"]), records["radius"])
+            marks[np.arange(len(records)), records["place"]] = False
+            for page, own in enumerate(np.split(cells.cell_of_shard[shards], first_shards[1:])):
+                asking = records[marks[:, own].any(axis=1)]
+                yield np.full(len(asking), page), asking
+
+        def meet(_: int, page: pa.Table, guests: pa.Table) -> dict[str, np.ndarray]:
+            asking, sent = from_parcels(guests, cells.query_layout), []
+            for shard, content in zip(page["shard"].to_pylist(), page["boxes"]):
+                edges = np.frombuffer(content.as_py()).reshape(2, -1, cells.width)
+                others = np.flatnonzero(asking["place"] != cells.cell_of_shard[shard])
+                near = Boxes(*edges).reached_by(asking["x"][others], asking["radius"][others])
+                sent.append((asking["id"][others[near]], np.full(len(near), shard)))
+            return dict(zip(("id", "shard"), map(np.concatenate, zip(*sent))))
+
+        # A page is copied for each task, so a task takes about as many queries as a page has boxes.
+        page_boxes = int(np.add.reduceat(sizes, first_shards).max()) // (16 * cells.width)
+        return visit(
+            queries,
+            boxes.select(F.col("key").alias("shard"), "boxes").join(pages, "shard"),
+            host_count=len(first_shards),
+            route=route,
+            meet=meet,
+            schema="id bigint, shard bigint",
+            visitors_per_task=max(QUERIES_PER_TASK, page_boxes),
+        )
+
+    def _search(self, queries: Blocks, route: Route) -> DataFrame:
+        cells, k = self._cells, self["k"]
 
         def meet(shard: int, stored: pa.Table, guests: pa.Table) -> dict[str, np.ndarray]:
             rows = from_parcels(stored, cells.layout)
             asking = from_parcels(guests, cells.query_layout)
-            index = Shard(rows["x"], rows["id"], k, group_features)
-            query, row, distance = index.nearest(asking["x"])
-            near = distance <= asking["radius"][query]
-            query, row, distance = query[near], row[near], distance[near]
+            index = Shard(rows["x"], rows["id"], k, cells.group_features)
+            query, row, distance = index.nearest(asking["x"], asking["radius"])
             return {
                 "id": asking["id"][query],
                 "neighbour_id": rows["id"][row],
@@ -189,72 +252,59 @@ class NeighboursModel(TableModel):
                 "cell": np.full(len(row), cells.cell_of_shard[shard]),
             }
 
-        found = visit(
+        return visit(
             queries,
-            self.table,
+            self.table.where(F.col("records").isNotNull()).drop("boxes"),
             host_count=len(cells.cell_of_shard),
             route=route,
             meet=meet,
             schema=_FOUND,
             visitors_per_task=QUERIES_PER_TASK,
         )
+
+    def _best(self, found: DataFrame) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
         ranked = found.withColumn("neighbour_rank", rank)
-        return materialize(ranked.where(F.col("neighbour_rank") <= k))
+        return materialize(ranked.where(F.col("neighbour_rank") <= self["k"]))
 
 
 class NearestNeighbours(Stage, HasIdCol, HasSeed, Estimator):
     """Indexes rows for Euclidean search. Only ``k`` affects exact results; the rest is speed.
 
-    Large cells suit exact search, which visits many of them; small ones suit approximate search.
+    Large cells suit exact search, as fewer queries leave their own; small ones approximate search.
     """
 
     k = param("k", "number of neighbours")
     rowsPerCell = param("rowsPerCell", "number of training rows that a cell is meant to hold")
     groupFeatures = param("groupFeatures", "indices of features, such as ids, that fix many others")
-    defaults = {"k": 5, "rowsPerCell": 16_384, "groupFeatures": [], "seed": 0}
+    defaults = {"k": 5, "rowsPerCell": 8_192, "groupFeatures": [], "seed": 0}
 
     def _fit(self, dataset: DataFrame) -> NeighboursModel:
         with Blocks(dataset, self.getFeaturesCol(), self.getLabelCol(), self["idCol"]) as blocks:
             if not blocks.count:
                 raise ValueError("There are no training rows to index")
             wanted = min(max(math.ceil(blocks.count / self["rowsPerCell"]), MIN_CELLS), MAX_CELLS)
-            centroids = _k_means(blocks, wanted, self.getSeed())
-            sizes, _ = blocks.total(lambda block: _sum_by_cell(block.features, centroids))
-            cells = _Cells(centroids[sizes > 0], sizes[sizes > 0], self["rowsPerCell"])
-            table = materialize(blocks.map(cells.file, PARCELS, together=16))
+            grouping = self["groupFeatures"]
+            found = occupied_cells(blocks, wanted, self.getSeed(), grouping or slice(None))
+            cells = _Cells(*found, self["rowsPerCell"], blocks.width, grouping)
+            rows = materialize(blocks.map(cells.file, PARCELS, together=16))
+        boxes = rows.groupBy("key").applyInArrow(
+            lambda parcels: _bound(cells, parcels), "key bigint, boxes binary"
+        )
         model = NeighboursModel(
-            table, centroids=cells.centroids.tolist(), cellSizes=cells.sizes.tolist()
+            rows.unionByName(materialize(boxes), allowMissingColumns=True),
+            centroids=cells.centroids.tolist(),
+            cellSizes=cells.sizes.tolist(),
+            width=cells.width,
         )
         return self._copyValues(model)
 
 
-def _k_means(blocks: Blocks, cells: int, seed: int) -> np.ndarray:
-    """Up to ``cells`` rough centroids. MLlib's ``KMeans`` fails when its seeds are all copies."""
-    cells_per_row = cells / blocks.count
-
-    def draw(block: Block, rows_per_cell: int) -> np.ndarray:
-        return block.features[uniform(seed, block.keys) < rows_per_cell * cells_per_row]
-
-    seeds = np.unique(blocks.total(lambda block: list(draw(block, 6))), axis=0)
-    centroids = np.random.default_rng(seed).permutation(seeds)[:cells]
-    for _ in range(K_MEANS_PASSES):
-        sizes, sums = blocks.total(
-            lambda block, old=centroids: _sum_by_cell(draw(block, SAMPLED_ROWS_PER_CELL), old)
-        )
-        centroids = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centroids
-
-
-def _sum_by_cell(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    cell, sums = squared_distances(points, centroids).argmin(axis=1), np.zeros_like(centroids)
-    np.add.at(sums, cell, points)
-    return np.bincount(cell, minlength=len(centroids)), sums
-
-
-def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """One row per point and one column per other point, by a matrix product."""
-    centre = others.mean(axis=0)
-    points, others = points - centre, others - centre
-    norms = (points**2).sum(axis=1)[:, None] + (others**2).sum(axis=1)
-    return np.maximum(norms - 2 * points @ others.T, 0)
+def _bound(cells: _Cells, parcels: pa.Table) -> pa.Table:
+    """The least, then the greatest values of each group of a shard, or else of all its rows."""
+    rows = from_parcels(parcels, cells.layout)
+    edges = rows["x"].min(axis=0), rows["x"].max(axis=0)
+    if cells.group_features:
+        boxes = Shard(rows["x"], rows["id"], 1, cells.group_features).boxes
+        edges = boxes.lows, boxes.highs
+    return pa.table({"key": parcels["key"][:1], "boxes": [np.array(edges).tobytes()]})

@@ -94,7 +94,8 @@ def visit(
     copies = (
         hosts.join(lane_counts.where("lanes > 0"), "key")
         .withColumn("lane", F.explode(F.expr("sequence(0, lanes - 1)")))
-        .select((F.col("key") + F.col("lane") * host_count).alias("key"), "records")
+        .withColumn("key", F.col("key") + F.col("lane") * host_count)
+        .drop("lane", "lanes")
     )
     arrivals = visitors.map(send, PARCELS)
     return copies.groupBy("key").cogroup(arrivals.groupBy("key")).applyInArrow(run, schema)

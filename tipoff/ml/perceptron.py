@@ -1,11 +1,14 @@
-"""A network with one hidden layer of rectified units, trained by Adam on all rows at once.
+"""A network with one hidden layer of rectified units, trained by Adam on mini-batches.
 
-Every step uses the gradient of the whole training set, so the model does not depend on how the
-rows are partitioned, beyond rounding.
+Rows are dealt into groups by a hash of their ids. In an epoch, every group takes the shared network
+through its own mini-batches, drawn by a hash of the epoch and the ids, and the results are averaged
+(McDonald, Hall and Mann, 2010). The groups depend on the number of rows alone, so the model depends
+neither on the partitioning nor on the number of cores.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -15,54 +18,57 @@ from pyspark.ml.param.shared import HasMaxIter, HasSeed, HasStepSize, HasTol
 from pyspark.sql import DataFrame
 
 from tipoff.ml.blocks import Block, Blocks
-from tipoff.ml.stages import LogOdds, MatrixModel, Stage, chance_of, param, require_labels
+from tipoff.ml.hashing import uniform
+from tipoff.ml.shards import Shards
+from tipoff.ml.stages import HasIdCol, LogOdds, MatrixModel, Stage, chance_of, param, require_labels
 
 # Decay rates of Adam (Kingma and Ba, 2015).
 MEAN_DECAY, SQUARE_DECAY = 0.9, 0.999
 PATIENCE = 10
+GROUP_ROWS = 8_192
 
 
 class PerceptronModel(MatrixModel):
     """Scores rows by a forward pass."""
 
     weights = param("weights", "hidden weights, hidden biases, output weights and output bias")
-    losses = param("losses", "mean training loss at each pass")
+    losses = param("losses", "mean training loss in each epoch")
 
     def _log_odds(self) -> LogOdds:
         weights = list(map(np.array, self["weights"]))
         return lambda features: _forward(weights, features)[1]
 
 
-class Perceptron(Stage, HasMaxIter, HasSeed, HasStepSize, HasTol, Estimator):
-    """Minimises log loss for ``maxIter`` passes, or until ten of them gain less than ``tol``."""
+class Perceptron(Stage, HasIdCol, HasMaxIter, HasSeed, HasStepSize, HasTol, Estimator):
+    """Minimises log loss for ``maxIter`` epochs, or until ten of them gain less than ``tol``."""
 
     hiddenUnits = param("hiddenUnits", "size of the hidden layer")
-    defaults = {"hiddenUnits": 100, "maxIter": 200, "stepSize": 1e-3, "tol": 1e-4, "seed": 0}
+    batchSize = param("batchSize", "most rows in a mini-batch")
+    defaults = {
+        "hiddenUnits": 100,
+        "batchSize": 200,
+        "maxIter": 200,
+        "stepSize": 1e-3,
+        "tol": 1e-4,
+        "seed": 0,
+    }
 
     def _fit(self, dataset: DataFrame) -> PerceptronModel:
-        with Blocks(dataset, self.getFeaturesCol(), self.getLabelCol()) as blocks:
+        with Blocks(dataset, self.getFeaturesCol(), self.getLabelCol(), self["idCol"]) as blocks:
             require_labels(blocks.label_counts)
-            weights, losses = blocks.fitted(partial(self._descend, blocks.count, blocks.width))
-        model = PerceptronModel(weights=[array.tolist() for array in weights], losses=losses)
-        return self._copyValues(model)
-
-    def _descend(
-        self, count: int, width: int, rows: Blocks | Block
-    ) -> tuple[list[np.ndarray], list[float]]:
-        weights = self._initial_weights(width)
-        moments, losses = [np.zeros((2, *array.shape)) for array in weights], []
-        for step in range(1, self.getMaxIter() + 1):
-            sums = rows.total(partial(loss_and_gradients, weights))
-            loss, *gradients = (total / count for total in sums)
-            losses.append(float(loss))
-            if min(losses[:-PATIENCE], default=np.inf) - min(losses) < self.getTol():
-                break
-            size = self.getStepSize() * np.sqrt(1 - SQUARE_DECAY**step) / (1 - MEAN_DECAY**step)
-            for array, gradient, (mean, square) in zip(weights, gradients, moments):
-                mean += (1 - MEAN_DECAY) * (gradient - mean)
-                square += (1 - SQUARE_DECAY) * (gradient**2 - square)
-                array -= size * mean / (np.sqrt(square) + 1e-8)
-        return weights, losses
+            groups = Shards.dealt(blocks, 2 * GROUP_ROWS, GROUP_ROWS, _in_single_precision)
+        flat = np.concatenate(self._initial_weights(blocks.width), axis=None)
+        state, steps, losses = np.array([flat, 0 * flat, 0 * flat], np.float32), 0.0, []
+        settings = self["batchSize"], self.getStepSize()
+        with groups:
+            for epoch in range(self.getMaxIter()):
+                train = partial(_train_epoch, state, steps, (self.getSeed(), epoch), *settings)
+                loss, steps, state = (total / groups.count for total in groups.total(train))
+                state, losses = state.astype(np.float32), [*losses, loss]
+                if min(losses[:-PATIENCE], default=np.inf) - min(losses) < self.getTol():
+                    break
+        weights = [array.tolist() for array in _layers(state[0], blocks.width)]
+        return self._copyValues(PerceptronModel(weights=weights, losses=losses))
 
     def _initial_weights(self, width: int) -> list[np.ndarray]:
         """Uniform within the bounds of Glorot and Bengio (2010)."""
@@ -82,6 +88,43 @@ def loss_and_gradients(weights: Sequence[np.ndarray], block: Block) -> tuple:
     return loss, *inner, error @ hidden, error.sum(keepdims=True)
 
 
+def _train_epoch(
+    state: np.ndarray,
+    steps: float,
+    draw: tuple[int, int],
+    batch_rows: int,
+    step_size: float,
+    group: Block,
+) -> tuple[float, float, np.ndarray]:
+    """A group's summed loss, and its rows times the steps taken and the state that it ends in.
+
+    A state holds the weights and Adam's running means of the gradients and of their squares.
+    """
+    flat, mean, square = state = state.copy()
+    weights, order = _layers(flat, group.features.shape[1]), uniform(*draw, group.keys).argsort()
+    group, loss = group._replace(features=np.ascontiguousarray(group.features)), 0.0
+    for rows in np.array_split(order, math.ceil(len(order) / batch_rows)):
+        batch_loss, *gradients = loss_and_gradients(weights, group.take(rows))
+        gradient = np.concatenate(gradients, axis=None) / len(rows)
+        loss, steps = loss + float(batch_loss), steps + 1
+        mean += (1 - MEAN_DECAY) * (gradient - mean)
+        square += (1 - SQUARE_DECAY) * (gradient**2 - square)
+        size = step_size * math.sqrt(1 - SQUARE_DECAY**steps) / (1 - MEAN_DECAY**steps)
+        flat -= size * mean / (np.sqrt(square) + 1e-8)
+    return loss, len(order) * steps, len(order) * state.astype(float)
+
+
+def _layers(flat: np.ndarray, width: int) -> list[np.ndarray]:
+    """Views of the hidden weights, hidden biases, output weights and output bias."""
+    units = (len(flat) - 1) // (width + 2)
+    inner, *others = np.split(flat, units * np.arange(width, width + 3))
+    return [inner.reshape(width, units), *others]
+
+
+def _in_single_precision(block: Block) -> Block:
+    return block._replace(features=block.features.astype(np.float32))
+
+
 def _forward(weights: Sequence[np.ndarray], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hidden = np.maximum(features @ weights[0] + weights[1], 0)
     return hidden, hidden @ weights[2] + weights[3]

@@ -4,16 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
 from tipoff.ml.blocks import Block, Blocks
+from tipoff.ml.shards import Shards
 from tipoff.ml.stages import require_labels
 from tipoff.operators.splits import FOLDS
 
 RowSet = Callable[[Block], np.ndarray]
 
 
+class Problem(NamedTuple):
+    """One of several models that share their passes: its training rows and its feature columns."""
+
+    rows: RowSet
+    columns: Sequence[int]
+
+
 def all_rows(block: Block) -> np.ndarray:
     """The row set that holds every row."""
     return np.ones(len(block.keys), bool)
@@ -49,7 +58,7 @@ class Stratified:
     cuts: tuple[tuple[int, bool], ...] = ()
 
     @classmethod
-    def of(cls, blocks: Blocks) -> Stratified:
+    def of(cls, blocks: Blocks | Shards) -> Stratified:
         """All rows of ``blocks``."""
         return cls(blocks.label_counts)
 

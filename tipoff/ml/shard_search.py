@@ -8,7 +8,8 @@ for the boxes that remain.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,6 +21,60 @@ PAIRS_PER_STEP = 2**11
 SLACK = 4e-6
 
 
+class Tile(NamedTuple):
+    """Queries from ``start`` on, and lower ``bounds`` on their squared distances in ``unit``."""
+
+    start: int
+    queries: np.ndarray
+    bounds: np.ndarray
+    unit: float
+
+
+class Boxes:
+    """Bounding boxes, arranged to find those that lie within a radius of each of many queries."""
+
+    def __init__(self, lows: np.ndarray, highs: np.ndarray):
+        self.lows, self.highs = lows, highs
+        self._fixed = (lows == highs).all(axis=0)
+        self._centre = lows[:, self._fixed].mean(axis=0)
+        self._corners = lows[:, self._fixed] - self._centre
+        self._lows, self._highs = (edges.compress(~self._fixed, axis=1) for edges in (lows, highs))
+
+    def reached_by(self, queries: np.ndarray, radius: np.ndarray) -> np.ndarray:
+        """The indices of the queries that have a box within their radius."""
+        outside = queries - queries.clip(self.lows.min(axis=0), self.highs.max(axis=0))
+        near = np.flatnonzero(np.vecdot(outside, outside) <= (1 + SLACK) * radius**2)
+        is_reaching = np.zeros(len(queries), bool)
+        for tile in self.tiles(queries[near], BOUNDS_PER_TILE):
+            own = near[tile.start : tile.start + len(tile.queries)]
+            is_reaching[own[self.within(tile, radius[own])[0]]] = True
+        return np.flatnonzero(is_reaching)
+
+    def tiles(self, queries: np.ndarray, max_queries: int) -> Iterator[Tile]:
+        """The queries, a few at a time, with their distances over the fixed features."""
+        fixed = queries[:, self._fixed] - self._centre
+        unit = max(np.abs(fixed).max(initial=0), np.abs(self._corners).max(initial=0)) or 1.0
+        fixed, corners = fixed / unit, self._corners / unit
+        # Shrinking both norms makes the product a lower bound in spite of its rounding.
+        shrink = 1 - SLACK * (corners.shape[1] + 2)
+        left = np.column_stack([fixed, np.ones(len(fixed)), shrink * np.vecdot(fixed, fixed)])
+        right = [*(-2 * corners.T), shrink * np.vecdot(corners, corners), np.ones(len(corners))]
+        left, right = left.astype(np.float32), np.array(right, np.float32)
+        step = max(min(BOUNDS_PER_TILE // len(corners), max_queries), 1)
+        for start in range(0, len(queries), step):
+            part = slice(start, start + step)
+            yield Tile(start, queries[part], left[part] @ right, unit)
+
+    def within(self, tile: Tile, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each query of a tile with each box that lies within its radius."""
+        reach = (1 + SLACK) * (radius / tile.unit) ** 2 + np.finfo(np.float32).tiny
+        query, box = _marked(tile.bounds <= reach[:, None])
+        varying = tile.queries.compress(~self._fixed, axis=1)[query]
+        outside = (varying - varying.clip(self._lows[box], self._highs[box])) / tile.unit
+        is_within = tile.bounds[query, box] + np.vecdot(outside, outside) <= reach[query]
+        return query[is_within], box[is_within]
+
+
 class Shard:
     """Rows arranged for search. ``compared`` counts the distances to rows worked out so far."""
 
@@ -34,42 +89,31 @@ class Shard:
         self._rows = useful[np.argsort(group_of[useful], kind="stable")]
         self._starts = run_starts(group_of[self._rows])
         self._sizes = np.diff(self._starts, append=len(self._rows))
-
         grouped = self._points[self._rows]
         lows, highs = (edge.reduceat(grouped, self._starts) for edge in (np.minimum, np.maximum))
-        self._fixed = (lows == highs).all(axis=0)
-        self._centre = lows[:, self._fixed].mean(axis=0)
-        self._corners = lows[:, self._fixed] - self._centre
-        self._lows, self._highs = (edges.compress(~self._fixed, axis=1) for edges in (lows, highs))
+        self.boxes = Boxes(lows, highs)
 
-    def nearest(self, queries: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Query index, row index and distance of each query's ``k`` nearest; small ids win ties."""
-        fixed = queries[:, self._fixed] - self._centre
-        unit = max(np.abs(fixed).max(initial=0), np.abs(self._corners).max(initial=0)) or 1.0
-        fixed, corners = fixed / unit, self._corners / unit
-        # Shrinking both norms makes the product a lower bound in spite of its rounding.
-        shrink = 1 - SLACK * (corners.shape[1] + 2)
-        left = np.column_stack([fixed, np.ones(len(fixed)), shrink * np.vecdot(fixed, fixed)])
-        right = [*(-2 * corners.T), shrink * np.vecdot(corners, corners), np.ones(len(corners))]
-        left, right = left.astype(np.float32), np.array(right, np.float32)
+    def nearest(self, queries: np.ndarray, limit: np.ndarray | float = np.inf) -> tuple:
+        """Query index, row index and distance of each query's ``k`` nearest within its ``limit``.
 
+        Small ids win ties.
+        """
         found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        step = max(min(BOUNDS_PER_TILE // len(corners), 8 * BOUNDS_PER_TILE // len(self._rows)), 1)
-        for start in range(0, len(queries), step):
-            tile, bounds = queries[start : start + step], left[start : start + step] @ right
-            opened = self._likeliest_groups(bounds)
-            first = self._best(*self._compare(tile, *_marked(opened)))
-            radius = np.maximum.reduceat(first[2], run_starts(first[0]))
-            reach = (1 + SLACK) * (radius / unit) ** 2 + np.finfo(np.float32).tiny
-            query, group = _marked((bounds <= reach[:, None]) & ~opened)
-            varying = tile.compress(~self._fixed, axis=1)[query]
-            outside = (varying - varying.clip(self._lows[group], self._highs[group])) / unit
-            within = bounds[query, group] + np.vecdot(outside, outside) <= reach[query]
-            query, row, distance = self._compare(tile, query[within], group[within])
+        limit = np.broadcast_to(limit, len(queries))
+        for tile in self.boxes.tiles(queries, 8 * BOUNDS_PER_TILE // len(self._rows)):
+            radius = limit[tile.start : tile.start + len(tile.queries)]
+            first, opened = found[0], np.zeros(tile.bounds.shape, bool)
+            if np.isinf(radius).any():
+                opened = self._likeliest_groups(tile.bounds)
+                first = self._best(*self._compare(tile.queries, *_marked(opened)))
+                radius = np.minimum(radius, np.maximum.reduceat(first[2], run_starts(first[0])))
+            query, group = self.boxes.within(tile, radius)
+            is_new = ~opened[query, group]
+            more = self._compare(tile.queries, query[is_new], group[is_new])
+            query, row, distance = map(np.append, first, more)
             near = distance <= radius[query]
-            more = (query[near], row[near], distance[near])
-            query, row, distance = self._best(*map(np.append, first, more))
-            found.append((start + query, row, distance))
+            query, row, distance = self._best(query[near], row[near], distance[near])
+            found.append((tile.start + query, row, distance))
         return tuple(map(np.concatenate, zip(*found)))
 
     def _likeliest_groups(self, bounds: np.ndarray) -> np.ndarray:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tipoff.ml.blocks import as_matrix
 from tipoff.ml.tasks import ship_package
+from tipoff.schemas import ROW_NO
 
 FEATURE_VECTOR = "features"
 PROBABILITY = "probability"
@@ -121,6 +122,10 @@ class HasIdCol(Params):
 
     idCol = param("idCol", "name of an integer column that is unique and never null")
 
+    def __init__(self) -> None:
+        super().__init__()
+        self._setDefault(idCol=ROW_NO)
+
 
 class TableModel(Stage, HasIdCol, Model):
     """A model that grows with its training data, and so is kept as a DataFrame in ``table``."""

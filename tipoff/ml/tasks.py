@@ -52,19 +52,6 @@ def settle_worker() -> None:
     gc.freeze()
 
 
-def deal_out(spark: SparkSession, job: Callable[[int], Result], count: int) -> list[Result]:
-    """``job(0)`` to ``job(count - 1)``, dealt like cards to one task per core."""
-    hands = min(count, spark.sparkContext.defaultParallelism)
-
-    def play(hand: int) -> list[Result]:
-        settle_worker()
-        return [job(index) for index in range(hand, count, hands)]
-
-    ship_package(spark)
-    results = spark.sparkContext.parallelize(range(hands), hands).map(play).collect()
-    return [results[index % hands][index // hands] for index in range(count)]
-
-
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -30,6 +30,12 @@ class Level(NamedTuple):
     nodes: np.ndarray
     features: np.ndarray
 
+    def places(self, node_count: int) -> np.ndarray:
+        """Each node's place in the level, or -1."""
+        places = np.full(node_count, -1)
+        places[self.nodes] = np.arange(len(self.nodes))
+        return places
+
 
 class Cells(NamedTuple):
     """Row weights by ``cell``, which numbers (place in the level, feature slot, bin), ascending."""
@@ -62,12 +68,10 @@ def descend(nodes: np.ndarray, at: np.ndarray, bins: np.ndarray) -> np.ndarray:
     return at
 
 
-def count_cells(level: Level, at: np.ndarray, rows: np.ndarray) -> Cells:
-    """Count the ``rows`` (bins, label and a weight below 128) that are ``at`` a level's nodes."""
-    place_of = np.full(max(level.nodes.max(), at.max(initial=0)) + 1, -1)
-    place_of[level.nodes] = np.arange(len(level.nodes))
-    active = np.flatnonzero(place_of[at] >= 0)
-    place, slots = place_of[at[active]], level.features.shape[1]
+def count_cells(level: Level, places: np.ndarray, rows: np.ndarray) -> Cells:
+    """Count the ``rows`` (bins, label and a weight below 128) that have a place in the level."""
+    active = np.flatnonzero(places >= 0)
+    place, slots = places[active], level.features.shape[1]
     bins = rows["bins"][active[:, None], level.features[place]]
     # Weight and label ride in the lowest byte, because a plain sort is much faster than argsort.
     tag = rows["weight"][active] * 2 + rows["label"][active]

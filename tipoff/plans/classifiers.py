@@ -5,6 +5,8 @@ Each returns ``row_no``, ``game_id``, the label, and the ``probability`` of a ho
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,11 @@ from tipoff.operators.splits import held_out_rows, train_rows
 from tipoff.plans.features import FEATURES
 from tipoff.plans.holdout import split_features, standardise
 from tipoff.schemas import LABEL, ROW_NO
+from tipoff.sources.local import local_table
+from tipoff.sources.outputs import write_csv_report
+from tipoff.sources.scratch import output_folder
+
+logger = logging.getLogger(__name__)
 
 # Approximate search aims above the 90% of true neighbours that it promises.
 AIMED_RECALL = 0.96
@@ -83,9 +90,18 @@ def clf_logistic_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_holdout(model, split).withColumn("chosen_c", F.lit(model.stages[-1]["strength"]))
 
 
-def clf_nu_svc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A radial support-vector classifier that aims to have half the train rows on its margin."""
-    return fit_and_score(Classifier("nu_svc"), split_features(spark, data_dir))
+def clf_nu_svc(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A radial support-vector classifier that leaves at most half the train rows in its margin.
+
+    The shares of them strictly inside the margin and on it are written as ``margin_shares``.
+    """
+    split = split_features(spark, data_dir)
+    model = Classifier("nu_svc").fit(train_rows(split), FEATURES)
+    shares = model.stages[-1]["insideShare"], model.stages[-1]["onMarginShare"]
+    logger.info("Of the train rows, %.4f lie strictly inside the margin and %.4f on it", *shares)
+    report = local_table(spark, [shares], "inside_margin double, on_margin double")
+    write_csv_report(report, output_folder(spark, output_dir) / "margin_shares")
+    return score_holdout(model, split)
 
 
 def clf_svc(spark: SparkSession, data_dir: str) -> DataFrame:
