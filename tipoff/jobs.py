@@ -69,6 +69,7 @@ JOBS_BY_TOPIC = {
         team_form.train_only_means,
         team_form.point_in_time_means,
         team_form.previous_season_means,
+        team_form.team_strength_ratings,
     ),
     "Splits and screening": (
         holdout.game_ordinals,
@@ -100,6 +101,7 @@ JOBS_BY_TOPIC = {
         studies.stratified_cv,
         studies.logistic_cv_grid,
         studies.tree_feature_importance,
+        studies.permutation_importance,
         feature_search.selection_on_train_only,
         studies.leakage_gap,
         studies.season_backtest,
@@ -111,6 +113,7 @@ JOBS_BY_TOPIC = {
         forecasts.roc_auc,
         forecasts.auc_by_home_team,
         forecasts.fold_auc_summary,
+        forecasts.model_vs_forecasters,
         forecasts.approx_roc_auc,
         forecasts.approx_roc_curve,
     ),

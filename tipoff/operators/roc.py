@@ -60,6 +60,42 @@ def area_under_roc(cases: DataFrame, by: Sequence[str], score: str, label: str)
     return auc_from_counts(count_by_score(cases, by, score, label), by)
 
 
+def compare_aucs(
+    cases: DataFrame, by: Sequence[str], scores: tuple[str, str], label: str
+) -> DataFrame:
+    """Per group, the AUCs of two scores of the same cases, and the error of their difference.
+
+    Returns ``cases``, each score's name with ``_auc``, and DeLong's ``std_err`` (1988). The doubles
+    are null unless the group has at least two cases of each label.
+    """
+    placed = cases.select(*by, *scores, label)
+    for score in scores:
+        placed = _as_placement(materialize(placed), by, score, label)
+    gap, is_label = F.col(scores[0]) - F.col(scores[1]), [F.col(label) == y for y in (0, 1)]
+    variance = sum(F.try_divide(F.var_samp(F.when(y, gap)), F.count_if(y)) for y in is_label)
+    aucs = {f"{score}_auc": F.avg(F.when(is_label[1], F.col(score))) for score in scores}
+    return placed.groupBy(*by).agg(
+        F.count("*").alias("cases"),
+        *(F.when(variance.isNotNull(), auc).alias(name) for name, auc in aucs.items()),
+        F.sqrt(variance).alias("std_err"),
+    )
+
+
+def _as_placement(cases: DataFrame, by: Sequence[str], score: str, label: str) -> DataFrame:
+    """Replace ``score`` by the share of the other label's cases that it orders rightly."""
+    steps = with_counts_above(count_by_score(cases, by, score, label), by)
+    totals = add_up_counts(steps, by)
+    shares = lookup_join(steps, totals, by, suffix="_in_all", match_nulls=True).selectExpr(
+        *by,
+        "score",
+        "1 - try_divide(negatives_above + negatives / 2, negatives_in_all) AS _if_won",
+        "try_divide(positives_above + positives / 2, positives_in_all) AS _if_lost",
+    )
+    placed = lookup_join(cases, shares, {**dict(zip(by, by)), score: "score"}, match_nulls=True)
+    placement = F.when(F.col(label) == 1, F.col("_if_won")).otherwise(F.col("_if_lost"))
+    return placed.withColumn(score, placement).drop("_if_won", "_if_lost")
+
+
 def roc_points(cases: DataFrame, by: Sequence[str], score: str, label: str) -> DataFrame:
     """Each group's ROC curve: ``threshold``, false and true positives, ``fpr`` and ``tpr``.
 

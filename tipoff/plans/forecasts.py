@@ -5,16 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipoff.ml.catalog import Classifier
+from tipoff.ml.stages import PROBABILITY
 from tipoff.operators.joins import lookup_join
 from tipoff.operators.ordering import number_rows, totals_before
-from tipoff.operators.roc import add_up_counts, area_under_roc, auc_from_counts, roc_points
+from tipoff.operators.roc import (
+    add_up_counts,
+    area_under_roc,
+    auc_from_counts,
+    compare_aucs,
+    roc_points,
+)
 from tipoff.operators.splits import FOLD, FOLDS, fold_statistics
 from tipoff.operators.summaries import estimate_auc, estimate_roc, summarise_scores
+from tipoff.plans.classifiers import fit_and_score
+from tipoff.plans.holdout import split_features
 from tipoff.schemas import LABEL, ROW_NO
 from tipoff.sources.inputs import read_input
 
 FORECASTER, SCORE = "forecaster", "score"
 CHART_POINTS = 100
+# Two-sided 95% quantile of the normal distribution.
+NORMAL_QUANTILE = 1.96
 
 
 def game_outcomes(games: DataFrame) -> DataFrame:
@@ -92,6 +104,38 @@ def _spread_over_folds(cases: DataFrame) -> DataFrame:
     )
 
 
+def model_vs_forecasters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the logistic model ranks held-out games better than each forecaster, beyond chance.
+
+    Both are judged on the games that the forecaster tipped, by the last tip for each.
+    """
+    scores = fit_and_score(Classifier("logistic"), split_features(spark, data_dir))
+    return compare_with_tips(scores, read_input(spark, data_dir, "forecasts"))
+
+
+def compare_with_tips(scores: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Per forecaster: both AUCs, the standard error of their gap, and who leads at the 5% level."""
+    games = scores.groupBy("game_id").agg(
+        F.max_by(LABEL, ROW_NO).alias(LABEL), F.max_by(PROBABILITY, ROW_NO).alias("model")
+    )
+    tips = (
+        forecasts.dropna(subset=[FORECASTER, SCORE, "game_id"])
+        .groupBy(FORECASTER, "game_id")
+        .agg(F.max(F.struct("issued_at", SCORE))[SCORE].alias("tip"))
+    )
+    cases = lookup_join(tips, games, ["game_id"], how="inner")
+    lead, chance = F.col("model_auc") - F.col("tip_auc"), NORMAL_QUANTILE * F.col("std_err")
+    verdict = F.when(lead > chance, "model").when(-lead > chance, "forecaster")
+    return compare_aucs(cases, [FORECASTER], ("model", "tip"), LABEL).select(
+        FORECASTER,
+        F.col("cases").alias("games"),
+        "model_auc",
+        F.col("tip_auc").alias("forecaster_auc"),
+        "std_err",
+        verdict.otherwise("undecided").alias("verdict"),
+    )
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecaster's AUC to within 0.002, from summaries instead of a sort of all scores."""
     summaries = summarise_scores(_read_cases(spark, data_dir), [FORECASTER], SCORE, LABEL)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipoff.functions.missing import all_finite
+from tipoff.operators.ratings import rate_teams
 from tipoff.operators.splits import SPLIT, split_in_order, train_rows
 from tipoff.operators.team_means import (
     MeanNames,
@@ -70,3 +72,19 @@ def previous_season_means(spark: SparkSession, data_dir: str) -> DataFrame:
     means = team_means(games, ["season"]).withColumn("season", F.expr("bigint(season) + 1"))
     described = attach_means(games, materialize(means), PREVIOUS_SEASON, ["season"])
     return described.select(ROW_NO, "game_id", "season", *PREVIOUS_SEASON.columns)
+
+
+def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's attack and defence per season, allowing for the strength of its opponents.
+
+    Of the clean rows of a game that have two different teams and finite points, the last counts.
+    """
+    points = ("pts_home", "pts_away")
+    result = F.struct("season", *(side.team_key for side in SIDES), *points)
+    games = (
+        clean_games(read_input(spark, data_dir, "games"))
+        .where((F.col("home_team_id") != F.col("visitor_team_id")) & all_finite(points))
+        .groupBy("game_id")
+        .agg(F.max_by(result, ROW_NO).alias("result"))
+    )
+    return rate_teams(games.select("result.*"))
