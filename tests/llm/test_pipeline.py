@@ -56,6 +56,20 @@ def test_each_stage_accepts_a_row_of_nulls(spark, documents, input_dir, name, st
     assert len(result) == (name != "language_id")
 
 
+def test_a_very_long_text_comes_through_whole_and_an_emptied_one_has_no_tokens(
+    spark, documents, input_dir
+):
+    rng = random.Random(3)
+    long_text = "\n".join(prose(rng, 100) for _ in range(1500))
+    texts = [NOTICE, long_text, f"{prose(rng, 150_000)} {ITEM}"]
+    texts += [f"{prose(rng, 60)}\n{NOTICE}" for _ in range(5)]
+    rows = [(i, text, "aa", "source", len(text)) for i, text in enumerate(texts)]
+    documents(rows, DOCUMENTS).write.parquet(f"{input_dir}/documents.parquet")
+    counts = dict(corpus_pipeline.run(spark, input_dir).select("doc_id", "n_tokens").collect())
+    assert sorted(counts) == [0, 1, 3, 4, 5, 6, 7] and counts[0] == 0
+    assert counts[1] == len(Tokenizer.from_file(tokenizer_path()).encode(long_text))
+
+
 def test_an_empty_corpus_gives_no_rows(spark, documents, input_dir):
     documents([], DOCUMENTS).write.parquet(f"{input_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, input_dir).collect() == []

@@ -50,6 +50,9 @@ def encode_documents(
     Nothing is truncated, padded or added, but special tokens that a text spells out get their own
     ids. A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD.
     ``cached_words`` trades each worker's memory against speed, and never changes the ids.
+
+    Rows are encoded one by one and whole, however long, so repeated rows get equal ids and an empty
+    table stays empty. Columns named like the two new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(_read(tokenizer_path), cached_words))
 
@@ -65,7 +68,8 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add the text that ``token_ids`` spell, special tokens included, as ``decoded``.
 
     Null ids give an empty text, and unknown ids are skipped. A vocabulary without a decoder gives
-    its tokens as they are written, joined by spaces.
+    its tokens as they are written, joined by spaces. Every row comes back once, whatever its
+    length, and a column named ``decoded`` is replaced.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(Decoder(_read(tokenizer_path)))
 

@@ -42,6 +42,9 @@ def drop_repeated_lines(
     Rows that share an id count as one document, and so do all rows without an id, which never
     keep a shared line. Bloom filters pick the lines that may repeat; only those are shuffled, and
     they are compared by their whole keys, so the result is exact.
+
+    Texts of any length are read whole. Every row comes back once, so an empty table stays empty.
+    Columns named like the two new ones are replaced.
     """
     if min_documents < 2 or keep not in _KEEPERS:
         raise ValueError("min_documents must be at least 2, and keep 'first' or 'last'")

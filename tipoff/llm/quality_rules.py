@@ -70,7 +70,8 @@ def build_ledger(docs: DataFrame) -> DataFrame:
 
     Words are runs of anything but ASCII white space, and only lines with a word count. A null or
     empty text measures zero throughout, and so fails the two rules on too few words. Rows are
-    judged one by one, whatever their ids.
+    judged one by one and whole, whatever their ids and length, so repeated rows get equal entries
+    and an empty table stays empty. Columns named like the new ones are replaced.
     """
     text = whole_text()
     words = F.array_remove(F.split(text, r"\s+"), "")
@@ -86,7 +87,7 @@ def fails(policy: Policy) -> Column:
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Add the verdict ``kept`` and the ``policy_version`` that gave it."""
+    """Add the verdict ``kept`` and the ``policy_version`` that gave it, replacing such columns."""
     return ledger.withColumns({"kept": ~fails(policy), "policy_version": F.lit(policy.version)})
 
 

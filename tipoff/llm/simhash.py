@@ -30,7 +30,8 @@ def near_duplicate_classes(
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a component is named
     for its smallest id (null if no member has one). A text with fewer words than a shingle is one
     shingle. A null or blank text has fingerprint zero and is linked like any other. Rows that
-    share an id are placed by their own texts.
+    share an id are placed by their own texts, which are read whole however long. No other column
+    is read, so none can clash, and an empty table gives no rows.
     """
     return _classified(docs, shingle_words, max_distance).select(
         "doc_id",
@@ -44,7 +45,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each class of ``near_duplicate_classes``: that of the smallest id.
 
-    Among rows that tie on the id, the hash of the text decides, and then the other columns.
+    Among rows that tie on the id, the hash of the text decides, and then the other columns. The
+    rows that stay are unchanged, whatever their columns are called.
     """
     is_keeper = _seniority().eqNullSafe(F.col("keeper")).alias("is_keeper")
     surplus = materialize(

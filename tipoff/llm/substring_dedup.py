@@ -65,7 +65,8 @@ def remove_repeated_passages(
     """Cut the ``repeated_spans`` out of ``text``; add them, ``n_words`` and ``n_removed``.
 
     Every occurrence goes, each with the white space that follows it; the rest keeps its layout. A
-    null text becomes empty.
+    null text becomes empty, and texts of any length are read whole. Every row comes back once, so
+    an empty table stays empty. Columns named like the three new ones are replaced.
     """
     name = spare_name(docs)
     marked = attach(docs, repeated_spans(docs, window_words, group_bytes), name)
