@@ -1,7 +1,9 @@
 """From raw documents to token ids: the stages that prepare a training corpus.
 
 Each stage takes a session, the documents that the stage before kept, and the input folder. All but
-the last return documents with the columns that they were given.
+the last return documents with the columns that they were given, whatever those are called. Every
+stage reads texts of any length whole, accepts nulls in any column, and turns an empty table into an
+empty one.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ CACHED_WORDS = 1 << 16
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null or have no letter, and those not mostly in one learned language.
 
-    If no row has a language to learn from, only the first kind goes.
+    If no row has a language to learn from, only the first kind goes. Repeated rows stay or go
+    together, and the rows that stay are unchanged.
     """
     model = fit_language_model(docs.where(~queries.is_held_out()))
     if not model.languages:
@@ -38,7 +41,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut widely shared lines out of the texts, and bring ``n_chars`` up to date.
 
-    Every row stays, even if its text ends up empty.
+    Every row stays, even if its text is null or ends up empty, and rows that share an id count as
+    one document. No other column changes.
     """
     packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
     updated = {"text": F.col("text"), "n_chars": F.length("text")}
@@ -50,17 +54,28 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group of near duplicates, or of repeated rows."""
+    """Keep the row with the smallest id of each group of near duplicates, or of repeated rows.
+
+    Null and blank texts form one group. The rows that stay are unchanged.
+    """
     return drop_near_duplicates(docs, **queries.SIMHASH)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the ``benchmark`` table. Null texts stay."""
+    """Drop the documents that contain an item of the ``benchmark`` table.
+
+    Null and empty texts stay, repeated rows stay or go together, and no column changes.
+    """
     return drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``. A null text has none."""
+    """Replace each text by its ``token_ids`` and ``n_tokens``.
+
+    Every row stays, so that each document that the filters kept can be accounted for. A null or
+    empty text has zero tokens, and adds nothing when ids are packed into sequences. Columns named
+    like the two new ones are replaced.
+    """
     return encode_documents(docs, queries.tokenizer_path(), CACHED_WORDS).drop("text")
 
 
