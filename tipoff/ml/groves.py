@@ -87,7 +87,8 @@ class Grove:
         A leaf that is still too heavy cannot be split, so its rows stay where they are. If some of
         them are held out, it is harvested there, once for each block.
         """
-        bundle_of = self._bundles(crown)
+        bundle_of, width = self._bundles(crown), blocks.width
+        is_needed = self._needed_columns(crown, bundle_of, width)
 
         def send(block: Block) -> Iterator[pa.RecordBatch]:
             size, wanted = len(block.keys), []
@@ -100,7 +101,8 @@ class Grove:
             bundle, rows = np.divmod(_distinct(wanted), size)
             keys, starts = np.unique(bundle, return_index=True)
             for key, own in zip(keys.tolist(), np.split(rows, starts[1:])):
-                content = _compressed(block.take(own))
+                some = block.take(own)
+                content = _compressed(some._replace(features=some.features * is_needed[key]))
                 yield pa.record_batch({"key": pa.array([key], pa.int32()), "rows": [content]})
 
         def grow(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,10 +115,10 @@ class Grove:
             subtrees = self._subtrees(crown, heavy, block)
             return (harvest(subtree) for subtree in subtrees if len(subtree.held_out.keys))
 
-        width, heavy = blocks.width, np.flatnonzero((crown["left"] == 0) & (bundle_of < 0))
+        heavy = np.flatnonzero((crown["left"] == 0) & (bundle_of < 0))
         grown = (
             blocks.map(send, "key int, rows binary")
-            .repartitionById(int(bundle_of.max(initial=0)) + 1, "key")
+            .repartitionById(len(is_needed), "key")
             .groupBy("key")
             .applyInArrow(grow, schema)
         )
@@ -212,6 +214,15 @@ class Grove:
                 region[crown["left"][parents] + side] = np.where(is_heavy[parents], own, split[0])
         return region
 
+    def _needed_columns(self, crown: np.ndarray, bundle_of: np.ndarray, width: int) -> np.ndarray:
+        """Per bundle, all columns but those that only the trees of other bundles use."""
+        columns, leaves = np.array([each.columns for each in self.problems]), bundle_of >= 0
+        problem = np.array(self.trees)[_roots_of(crown)[leaves], 0]
+        is_needed = np.ones((bundle_of.max(initial=0) + 1, width), bool)
+        is_needed[:, np.unique(columns)] = False
+        is_needed[bundle_of[leaves, None], columns[problem]] = True
+        return is_needed
+
     def _subtrees(self, crown: np.ndarray, leaves: np.ndarray, block: Block) -> Iterator[Subtree]:
         roots = _roots_of(crown)[leaves]
         for root in np.unique(roots):
