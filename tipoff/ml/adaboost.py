@@ -103,6 +103,11 @@ def best_stumps(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     return stumps
 
 
+def label_cells(block: Block) -> np.ndarray:
+    """The rows' bins, numbered so that those of label 1 follow those of label 0."""
+    return block.features + (block.labels[:, None] * BINS).astype(np.uint8)
+
+
 def log_factors(stumps: np.ndarray) -> np.ndarray:
     """What each stump adds to the logarithm of a row's weight, by label and bin."""
     threshold, low, high = (stumps[name][..., None] for name in ("threshold", "low", "high"))
@@ -111,9 +116,8 @@ def log_factors(stumps: np.ndarray) -> np.ndarray:
 
 
 def _with_equal_weights(block: Block) -> Block:
-    """Rows with their weights as keys, and with the bins of label 1 after those of label 0."""
-    cells = block.features + (block.labels[:, None] * BINS).astype(np.uint8)
-    return Block(cells, block.labels, np.ones(len(block.keys)))
+    """Rows as their ``label_cells``, with their weights as keys."""
+    return Block(label_cells(block), block.labels, np.ones(len(block.keys)))
 
 
 def _weigh_features(block: Block) -> np.ndarray:

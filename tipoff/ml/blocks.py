@@ -11,7 +11,6 @@ import copy
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
 from itertools import islice
 from typing import Any, NamedTuple
 

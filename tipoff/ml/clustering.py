@@ -35,8 +35,8 @@ def k_means(blocks: Blocks, cells: int, seed: int, columns: list[int] | slice) -
 def occupied_cells(
     blocks: Blocks, cells: int, seed: int, columns: list[int] | slice
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The centroids of ``k_means`` that are nearest to some row, and to how many."""
-    centroids = k_means(blocks, cells, seed, columns)
+    """The centroids of ``k_means`` that are nearest to some row, sorted, and to how many."""
+    centroids = np.unique(k_means(blocks, cells, seed, columns), axis=0)
     sizes = blocks.total(lambda block: _sum_by_cell(block.features[:, columns], centroids)[0])
     return centroids[sizes > 0], sizes[sizes > 0]
 
