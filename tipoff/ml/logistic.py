@@ -38,6 +38,8 @@ SHARED_PASSES = 15
 
 _FACTORS = 128
 _LARGEST_LOG_ODDS = 700
+# Strengths whose row curvatures differ by a smaller share than this use the same Hessian.
+_SAME_CURVATURE = 2e-3
 
 Rows = Blocks | Shards | Block
 
@@ -187,7 +189,7 @@ class LogisticGrid:
         signed *= sign
         shared, own = np.split(signed, [len(self.shared) + 1])
         per_strength, (odds, outcomes) = [], np.empty((2, point.shape[1], len(sign)))
-        weighted = np.empty_like(signed)
+        weighted, measured = np.empty_like(signed), 0
         # One strength at a time, and in place, so that the arrays stay in the processor's cache.
         for models in point:
             np.matmul(models[:, :-1], shared, out=odds)
@@ -200,8 +202,10 @@ class LogisticGrid:
             sums = _summed_logs(outcomes), miss @ shared.T, np.vecdot(miss, own)
             if curved:
                 variance = np.divide(miss, outcomes, out=outcomes).mean(axis=0)
-                np.multiply(signed, np.sqrt(variance), out=weighted)
-                sums += _curvature(*np.split(weighted, [len(shared)]))
+                if np.abs(variance - measured).sum() >= _SAME_CURVATURE * variance.sum():
+                    np.multiply(signed, np.sqrt(measured := variance), out=weighted)
+                    curvature = _curvature(weighted[: len(shared)], weighted[len(shared) :])
+                sums += curvature
             per_strength.append(sums)
         return len(sign), *map(np.array, zip(*per_strength))
 
