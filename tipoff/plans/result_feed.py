@@ -20,7 +20,7 @@ from tipoff.schemas import BOX_SCORE_COLUMNS, GAME_COLUMNS, ROW_NO
 from tipoff.sources.folders import Folder
 from tipoff.sources.inputs import read_input
 from tipoff.sources.outputs import StoredTable
-from tipoff.sources.partitioned import PartitionedTable, hash_bucket
+from tipoff.sources.partitioned import HashBuckets, PartitionedTable
 from tipoff.sources.scratch import materialize, output_folder
 
 GAME_KEY = ("game_id",)
@@ -71,7 +71,7 @@ class StoredMeans:
     def means(self) -> PartitionedTable:
         """The table of means."""
         team = ("team_id", *self.per)
-        return PartitionedTable(self.folder / "means", (*team, "side"), hash_bucket(*team))
+        return PartitionedTable(self.folder / "means", (*team, "side"), HashBuckets(team))
 
     @property
     def scores(self) -> PartitionedTable:
@@ -82,7 +82,7 @@ class StoredMeans:
     @property
     def games(self) -> PartitionedTable:
         """The current version of each game, kept so that a correction can withdraw it."""
-        return PartitionedTable(self.folder / "games", GAME_KEY, hash_bucket(*GAME_KEY))
+        return PartitionedTable(self.folder / "games", GAME_KEY, HashBuckets(GAME_KEY))
 
     def start_from(self, games: DataFrame) -> None:
         """Store exported ``games`` and their means."""

@@ -2,15 +2,18 @@
 
 Versions are published as in ``outputs``, each with one subfolder per partition. Besides full
 versions and change sets there are compactions, which are full for the partitions that they hold.
+Hash buckets multiply as a table grows, so what a batch reads follows the batch, not the history.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from posixpath import dirname
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,21 +22,44 @@ from pyspark.sql.types import StructType
 from tipoff.sources import outputs
 from tipoff.sources.folders import Folder, escape_glob
 
-BUCKETS = 16
+MIN_BUCKETS = 16
+BUCKET_ROWS = 250_000
 COMPACTED = "compacted"
 
 _PART = "part"
 _LAYOUT = "_layout.json"
+_UPSERTED = "_upserted_rows"
+# Up to this many partitions are looked up by name. For more, it is quicker to list all.
+_NAMED_PARTITIONS = 1_000
 
 
-def hash_bucket(*columns: str, buckets: int = BUCKETS) -> str:
-    """A partitioning that deals the values of ``columns`` evenly."""
-    return f"pmod(xxhash64({', '.join(columns)}), {buckets})"
+class HashBuckets(NamedTuple):
+    """A partitioning that deals the values of ``columns`` into buckets of about ``BUCKET_ROWS``.
+
+    Once upserts have brought as many rows again as the buckets were meant for, the table is dealt
+    anew. The mean bucket thus never doubles, and a rewrite costs at most two rows for each one
+    upserted. Only totals decide this, so a hot value cannot cause rewrite after rewrite.
+    """
+
+    columns: Sequence[str]
+
+    def sized_for(self, rows: int) -> tuple[str, int]:
+        """The SQL expression for a table of ``rows``, and the rows that its buckets are for."""
+        buckets = max(math.ceil(rows / BUCKET_ROWS), MIN_BUCKETS)
+        return f"pmod(xxhash64({', '.join(self.columns)}), {buckets})", buckets * BUCKET_ROWS
+
+
+class _Layout(NamedTuple):
+    """How a table is stored, and the upserted rows that it has ``room`` for, if that is limited."""
+
+    schema: dict
+    partitioning: str
+    room: int | None = None
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A keyed Parquet table, partitioned by an SQL expression that gives a non-null integer.
+    """A keyed Parquet table, in hash buckets or cut by an SQL expression for a non-null integer.
 
     A key must never move to another partition. An existing table keeps the ``partitioning`` that
     it was last replaced with.
@@ -41,7 +67,7 @@ class PartitionedTable:
 
     folder: Folder
     key: Sequence[str]
-    partitioning: str
+    partitioning: HashBuckets | str
 
     def exists(self) -> bool:
         """Whether a write to this table has ever finished."""
@@ -49,11 +75,14 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        layout = {"schema": rows.schema.jsonValue(), "partitioning": self.partitioning}
+        if isinstance(self.partitioning, HashBuckets):
+            layout = _Layout(rows.schema.jsonValue(), *self.partitioning.sized_for(rows.count()))
+        else:
+            layout = _Layout(rows.schema.jsonValue(), self.partitioning)
 
         def write(path: str) -> None:
-            _write(rows, self.partitioning, path)
-            (self._at(path) / _LAYOUT).write_bytes(json.dumps(layout).encode())
+            _write(rows, layout.partitioning, path)
+            (self._at(path) / _LAYOUT).write_bytes(json.dumps(layout._asdict()).encode())
 
         outputs.publish(self.folder, write)
 
@@ -63,25 +92,30 @@ class PartitionedTable:
         if not self.exists():
             self.replace(changes.where(~F.col(outputs.DELETED)).drop(outputs.DELETED))
             return
-        _, partitioning = self._layout()
-        outputs.publish(self.folder, lambda to: _write(changes, partitioning, to), outputs.CHANGES)
-        backlog = Counter(part for parts in self._live_folders()[1] for part in parts)
+        _, partitioning, room = self._layout()
+
+        def write(path: str) -> None:
+            _write(changes, partitioning, path)
+            if room is not None:
+                upserted = self._upserted_rows() + self._scan([path], changes.schema).count()
+                (self._at(path) / _UPSERTED).write_bytes(str(upserted).encode())
+
+        outputs.publish(self.folder, write, outputs.CHANGES)
+        if room is not None and self._upserted_rows() >= room:
+            self.replace(self.read())
+            return
+        touched = self._folders_in(outputs.required_paths(self.folder)[-1])
+        backlog = Counter(part for parts in self._live_folders(touched)[1] for part in parts)
         if due := {part for part, count in backlog.items() if count >= outputs.MAX_CHANGE_SETS}:
             self._compact(due, partitioning)
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The given partitions, by default all, as they stand now."""
-        schema, _ = self._layout()
-        spark = self.folder.spark
-
-        def scan(folders: dict[int, str], columns: StructType) -> DataFrame:
-            paths = [escape_glob(path) for path in folders.values()]
-            return spark.read.schema(columns).option("recursiveFileLookup", True).parquet(*paths)
-
+        schema = StructType.fromJson(self._layout().schema)
         full, change_sets = self._live_folders(partitions)
         flagged = StructType(list(schema)).add(outputs.DELETED, "boolean")
-        changes = [scan(folders, flagged) for folders in change_sets]
-        return outputs.apply_changes(scan(full, schema), changes, self.key)
+        changes = [self._scan(folders.values(), flagged) for folders in change_sets]
+        return outputs.apply_changes(self._scan(full.values(), schema), changes, self.key)
 
     def partitions(self) -> set[int]:
         """The partitions that anything has been stored in."""
@@ -89,8 +123,8 @@ class PartitionedTable:
         return set(full).union(*change_sets)
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that ``rows`` belong to."""
-        parts = rows.selectExpr(self._layout()[1]).distinct()
+        """The partitions that ``rows`` belong to, until the next write."""
+        parts = rows.selectExpr(self._layout().partitioning).distinct()
         return {part for (part,) in parts.collect()}
 
     def _compact(self, partitions: set[int], partitioning: str) -> None:
@@ -110,10 +144,7 @@ class PartitionedTable:
         """Each partition's newest full folder, and the later folders of each change set."""
         full, pending = {}, defaultdict(list)
         for version in outputs.required_paths(self.folder):
-            for path in self._at(version).glob(f"{_PART}=*"):
-                part = int(path.rpartition("=")[2])
-                if partitions is not None and part not in partitions:
-                    continue
+            for part, path in self._folders_in(version, partitions).items():
                 if version.endswith(outputs.CHANGES):
                     pending[part].append(path)
                 else:
@@ -124,10 +155,26 @@ class PartitionedTable:
                 change_sets[dirname(path)][part] = path
         return full, [change_sets[version] for version in sorted(change_sets)]
 
-    def _layout(self) -> tuple[StructType, str]:
+    def _folders_in(self, version: str, wanted: Collection[int] | None = None) -> dict[int, str]:
+        """The folders that one version has for the ``wanted`` partitions, by default for all."""
+        are_few = wanted and len(wanted) <= _NAMED_PARTITIONS
+        names = "{" + ",".join(map(str, wanted)) + "}" if are_few else "*"
+        paths = self._at(version).glob(f"{_PART}={names}")
+        found = {int(path.rpartition("=")[2]): path for path in paths}
+        return found if wanted is None else {part: found[part] for part in wanted if part in found}
+
+    def _scan(self, folders: Collection[str], columns: StructType) -> DataFrame:
+        reader = self.folder.spark.read.schema(columns).option("recursiveFileLookup", True)
+        return reader.parquet(*map(escape_glob, folders))
+
+    def _layout(self) -> _Layout:
         file = self._at(outputs.required_paths(self.folder)[0]) / _LAYOUT
-        layout = json.loads(file.read_bytes())
-        return StructType.fromJson(layout["schema"]), layout["partitioning"]
+        return _Layout(**json.loads(file.read_bytes()))
+
+    def _upserted_rows(self) -> int:
+        """The rows of all change sets since the last full version, which the newest records."""
+        files = (self._at(path) / _UPSERTED for path in outputs.required_paths(self.folder)[::-1])
+        return next((int(file.read_bytes()) for file in files if file.exists()), 0)
 
     def _at(self, path: str) -> Folder:
         return Folder(self.folder.spark, path)

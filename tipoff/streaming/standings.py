@@ -14,7 +14,7 @@ from tipoff.plans.game_context import TEAM_KEYS, attach_to_both_teams, records_b
 from tipoff.plans.loads import clean_standings
 from tipoff.schemas import GAME_DATE, RECORD, ROW_NO, SIDES
 from tipoff.sources.outputs import StoredTable
-from tipoff.sources.partitioned import PartitionedTable, hash_bucket
+from tipoff.sources.partitioned import HashBuckets, PartitionedTable
 from tipoff.sources.scratch import materialize, output_folder
 from tipoff.streaming.runner import CATCH_UP, Pace, no_rows
 
@@ -44,7 +44,7 @@ def stream_standings_lookup(
     folder = output_folder(spark, output_dir) / "stream_standings_lookup"
     year = f"floor({GAME_DATE} / {_DAYS_PER_PARTITION})"
     stored_games = PartitionedTable(folder / "games", [ROW_NO], year)
-    stored_standings = PartitionedTable(folder / "standings", [ROW_NO], hash_bucket("team_id"))
+    stored_standings = PartitionedTable(folder / "standings", [ROW_NO], HashBuckets(["team_id"]))
     games = drop_incomplete(pace.read(spark, data_dir, "games")).select(*_GAME)
     standings = clean_standings(pace.read(spark, data_dir, "ranking"))
 
