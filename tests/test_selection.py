@@ -5,8 +5,11 @@ import pytest
 
 from tests import brute_force
 from tests.examples import as_table, feature_names, noisy_problem, with_odd_features
-from tipoff.ml import forest, groves, selection, subset_scores
+from tipoff.functions.arrays import feature_array
+from tipoff.ml import forest, groves, perceptron, selection, subset_scores
+from tipoff.ml.blocks import Blocks
 from tipoff.ml.catalog import ESTIMATORS, Classifier
+from tipoff.ml.perceptron import Perceptron, training_groups
 from tipoff.ml.selection import Search, Step, forward_search, next_step
 from tipoff.ml.stages import LabelError
 from tipoff.ml.subset_scores import RefitScorer, Trials, subset_scorer
@@ -56,6 +59,7 @@ def test_candidates_that_separate_the_labels_still_converge(spark, folder):
         ("decision_tree", {}),
         ("random_forest", {"numTrees": 3}),
         ("boosted_trees", {"maxIter": 11, "maxDepth": 2}),
+        ("mlp", {"maxIter": 4, "batchSize": 20, "stepSize": 0.01}),
     ],
 )
 def test_refitting_gives_the_scores_of_the_shared_passes(spark, monkeypatch, name, settings):
@@ -72,6 +76,27 @@ def step_scores(spark, x, y, name, steps):
         return [scorer(*step, None).scores for step in steps]
 
 
+def test_networks_that_share_their_passes_each_stop_as_they_would_alone(spark, monkeypatch):
+    monkeypatch.setattr(perceptron, "PATIENCE", 1)
+    x, _ = noisy_problem(400, 2)
+    rows = as_table(spark, (x - x.mean(axis=0)) / x.std(axis=0), (x[:, 1] > 0).astype(int))
+    estimator = Perceptron(maxIter=12, batchSize=20, stepSize=0.005, tol=0.04)
+    with Blocks(rows, feature_array(feature_names(x)), LABEL, "row_no") as blocks:
+        with training_groups(blocks) as groups:
+            useless, useful = together = estimator.train(groups, [[0], [1]])
+            alone = [estimator.train(groups, [subset])[0] for subset in ([0], [1])]
+    assert len(useless.losses) < len(useful.losses) < 12
+    for shared, single in zip(together, alone):
+        assert shared.losses == single.losses and (shared.state == single.state).all()
+
+
+def test_refitted_scores_keep_their_candidate_and_fold(spark):
+    x, y = noisy_problem(200, 3)
+    scorer = RefitScorer(folds_of(spark, x, y), feature_names(x), Classifier("linear_discriminant"))
+    expected = [brute_force.fold_aucs(brute_force.discriminant, x[:, [i]], y) for i in (2, 0, 1)]
+    assert scorer([], [2, 0, 1], None).scores == pytest.approx(np.array(expected))
+
+
 def test_stumps_kept_from_the_last_step_change_no_score(spark):
     x, y = noisy_problem(600, 5)
     x[:, 4] = x[:, 4] > 2

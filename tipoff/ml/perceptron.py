@@ -3,14 +3,17 @@
 Rows are dealt into groups by a hash of their ids. In an epoch, every group takes the shared network
 through its own mini-batches, drawn by a hash of the epoch and the ids, and the results are averaged
 (McDonald, Hall and Mann, 2010). The groups depend on the number of rows alone, so the model depends
-neither on the partitioning nor on the number of cores.
+neither on the partitioning nor on the number of cores. Networks over different features of the same
+rows go through an epoch in one pass.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Estimator
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame
 
 from tipoff.ml.blocks import Block, Blocks
 from tipoff.ml.hashing import uniform
+from tipoff.ml.moments import Scaling
 from tipoff.ml.shards import Shards
 from tipoff.ml.stages import HasIdCol, LogOdds, MatrixModel, Stage, chance_of, param, require_labels
 
@@ -28,6 +32,44 @@ PATIENCE = 10
 GROUP_ROWS = 8_192
 
 
+class Network(NamedTuple):
+    """A network over some feature ``columns``, after ``steps`` of Adam and one loss per epoch.
+
+    Its ``state`` holds the weights and the running means of the gradients and of their squares.
+    """
+
+    columns: Sequence[int]
+    state: np.ndarray
+    steps: float = 0.0
+    losses: tuple[float, ...] = ()
+
+    @property
+    def weights(self) -> list[np.ndarray]:
+        """The hidden weights, hidden biases, output weights and output bias."""
+        return _layers(self.state[0], len(self.columns))
+
+    @property
+    def recent_gain(self) -> float:
+        """How far the last ``PATIENCE`` epochs have lowered the least loss."""
+        return min(self.losses[:-PATIENCE], default=np.inf) - min(self.losses)
+
+
+@dataclass(frozen=True)
+class Networks:
+    """Several networks that were trained on rows with the same ``scaling``."""
+
+    members: Sequence[Network]
+    scaling: Scaling
+
+    def __len__(self) -> int:
+        return len(self.members)
+
+    def log_odds(self, features: np.ndarray) -> np.ndarray:
+        """One row per network and one column per row of ``features``."""
+        scaled = self.scaling(features)
+        return np.array([_forward(net.weights, scaled[:, net.columns])[1] for net in self.members])
+
+
 class PerceptronModel(MatrixModel):
     """Scores rows by a forward pass."""
 
@@ -53,22 +95,33 @@ class Perceptron(Stage, HasIdCol, HasMaxIter, HasSeed, HasStepSize, HasTol, Esti
         "seed": 0,
     }
 
+    def train(self, groups: Shards, subsets: Sequence[Sequence[int]]) -> list[Network]:
+        """A network per subset of the features of ``training_groups``. Each stops by itself."""
+        networks, active = list(map(self._untrained, subsets)), range(len(subsets))
+        for epoch in range(self.getMaxIter()):
+            settings = (self.getSeed(), epoch), self["batchSize"], self.getStepSize()
+            epochs = [partial(_train_epoch, networks[index], *settings) for index in active]
+            for index, totals in zip(active, groups.totals(epochs)):
+                loss, steps, state = (total / groups.count for total in totals)
+                losses = (*networks[index].losses, loss)
+                networks[index] = Network(subsets[index], state.astype(np.float32), steps, losses)
+            active = [index for index in active if networks[index].recent_gain >= self.getTol()]
+            if not active:
+                break
+        return networks
+
     def _fit(self, dataset: DataFrame) -> PerceptronModel:
         with Blocks(dataset, self.getFeaturesCol(), self.getLabelCol(), self["idCol"]) as blocks:
             require_labels(blocks.label_counts)
-            groups = Shards.dealt(blocks, 2 * GROUP_ROWS, GROUP_ROWS, _in_single_precision)
-        flat = np.concatenate(self._initial_weights(blocks.width), axis=None)
-        state, steps, losses = np.array([flat, 0 * flat, 0 * flat], np.float32), 0.0, []
-        settings = self["batchSize"], self.getStepSize()
+            groups = training_groups(blocks)
         with groups:
-            for epoch in range(self.getMaxIter()):
-                train = partial(_train_epoch, state, steps, (self.getSeed(), epoch), *settings)
-                loss, steps, state = (total / groups.count for total in groups.total(train))
-                state, losses = state.astype(np.float32), [*losses, loss]
-                if min(losses[:-PATIENCE], default=np.inf) - min(losses) < self.getTol():
-                    break
-        weights = [array.tolist() for array in _layers(state[0], blocks.width)]
-        return self._copyValues(PerceptronModel(weights=weights, losses=losses))
+            (network,) = self.train(groups, [range(blocks.width)])
+        weights = [array.tolist() for array in network.weights]
+        return self._copyValues(PerceptronModel(weights=weights, losses=list(network.losses)))
+
+    def _untrained(self, columns: Sequence[int]) -> Network:
+        flat = np.concatenate(self._initial_weights(len(columns)), axis=None)
+        return Network(columns, np.array([flat, 0 * flat, 0 * flat], np.float32))
 
     def _initial_weights(self, width: int) -> list[np.ndarray]:
         """Uniform within the bounds of Glorot and Bengio (2010)."""
@@ -78,6 +131,11 @@ class Perceptron(Stage, HasIdCol, HasMaxIter, HasSeed, HasStepSize, HasTol, Esti
         return [rng.uniform(-bound, bound, shape) for bound, shape in shapes]
 
 
+def training_groups(blocks: Blocks) -> Shards:
+    """Rows whose keys are their ids, dealt into the groups that train side by side."""
+    return Shards.dealt(blocks, 2 * GROUP_ROWS, GROUP_ROWS, _in_single_precision)
+
+
 def loss_and_gradients(weights: Sequence[np.ndarray], block: Block) -> tuple:
     """The summed log loss of some rows, and its gradient for each array of ``weights``."""
     hidden, log_odds = _forward(weights, block.features)
@@ -89,20 +147,13 @@ def loss_and_gradients(weights: Sequence[np.ndarray], block: Block) -> tuple:
 
 
 def _train_epoch(
-    state: np.ndarray,
-    steps: float,
-    draw: tuple[int, int],
-    batch_rows: int,
-    step_size: float,
-    group: Block,
+    network: Network, draw: tuple[int, int], batch_rows: int, step_size: float, group: Block
 ) -> tuple[float, float, np.ndarray]:
-    """A group's summed loss, and its rows times the steps taken and the state that it ends in.
-
-    A state holds the weights and Adam's running means of the gradients and of their squares.
-    """
-    flat, mean, square = state = state.copy()
-    weights, order = _layers(flat, group.features.shape[1]), uniform(*draw, group.keys).argsort()
-    group, loss = group._replace(features=np.ascontiguousarray(group.features)), 0.0
+    """A group's summed loss, and its rows times the steps taken and the state that it ends in."""
+    flat, mean, square = state = network.state.copy()
+    weights, order = _layers(flat, len(network.columns)), uniform(*draw, group.keys).argsort()
+    group = group._replace(features=np.ascontiguousarray(group.features[:, network.columns]))
+    loss, steps = 0.0, network.steps
     for rows in np.array_split(order, math.ceil(len(order) / batch_rows)):
         batch_loss, *gradients = loss_and_gradients(weights, group.take(rows))
         gradient = np.concatenate(gradients, axis=None) / len(rows)
