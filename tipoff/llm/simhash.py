@@ -79,6 +79,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, crowd: int = CROWD)
     A segment value that more than ``crowd`` fingerprints share enters only one side of that join,
     so no variant meets more than twice ``crowd`` others. The pairs that this passes over, those
     between two crowded values, are found by ``_halfway_pairs``.
+
+    Variants are never broadcast: the planner takes them to be as few as the rows they come from.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
@@ -93,9 +95,8 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, crowd: int = CROWD)
     probes, index = _blanks(segments, "a"), _blanks(segments.where(~is_crowded), "b")
     same_variant = "a_blank = b_blank AND a & ({0})[a_blank] = b & ({0})[b_blank]"
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    sparse = probes.join(index, F.expr(same_variant.format(_variant_masks(spans)))).where(
-        distance.between(1, max_distance)
-    )
+    met = probes.join(index.hint("merge"), F.expr(same_variant.format(_variant_masks(spans))))
+    sparse = met.where(distance.between(1, max_distance))
     dense = _halfway_pairs(segments.where(is_crowded).select("bits").distinct(), max_distance)
     pairs = sparse.select("a", "b").union(dense)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -171,4 +172,5 @@ def _halfway_pairs(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         return flipped.selectExpr(f"bits AS {name}", "bits ^ flip AS halfway")
 
     near, far = max_distance // 2, (max_distance + 1) // 2
-    return around("a", near).join(around("b", far), "halfway").where("a < b").select("a", "b")
+    met = around("a", near).join(around("b", far).hint("merge"), "halfway")
+    return met.where("a < b").select("a", "b")
