@@ -10,15 +10,18 @@ from __future__ import annotations
 import copy
 import math
 import pickle
+import threading
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import islice
 from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.ml.tasks import settle_worker, ship_package
@@ -28,6 +31,11 @@ BLOCK_BYTES = 512 * 1024
 FAN_IN = 16
 
 _PACKED = "data binary, n bigint, width bigint, positives bigint"
+_CACHE_BATCH_SETTING = "spark.sql.inMemoryColumnarStorage.batchSize"
+
+# Per session, its own value of that setting, once for each cache that is being filled.
+_batch_sizes: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_batch_sizes_lock = threading.Lock()
 
 
 class Block(NamedTuple):
@@ -142,14 +150,15 @@ class Blocks:
 
     def _cache(self, packed: DataFrame) -> tuple[int, int]:
         """Cache and measure ``packed``. Returns its numbers of blocks and of used partitions."""
-        self._packed = packed.persist()
         sums = ("sum(n)", "sum(positives)", "max(width)", "sum(length(data))")
-        self.count, positives, self.width, size, *layout = (
-            packed.withColumn("part", F.spark_partition_id())
-            .selectExpr(*sums, "count(*)", "count(DISTINCT part)")
-            .fillna(0)
-            .first()
-        )
+        with _cached_one_by_one(self.spark):
+            self._packed = packed.persist()
+            self.count, positives, self.width, size, *layout = (
+                packed.withColumn("part", F.spark_partition_id())
+                .selectExpr(*sums, "count(*)", "count(DISTINCT part)")
+                .fillna(0)
+                .first()
+            )
         self.label_counts = (self.count - positives, positives)
         # A task for less than a block's worth of rows costs more than it saves.
         self._rdd = packed.select("data").coalesce(size // BLOCK_BYTES + 1).rdd
@@ -178,6 +187,26 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+@contextmanager
+def _cached_one_by_one(spark: SparkSession) -> Iterator[None]:
+    """Cache each row in a batch of its own, until the last thread that asked for it is done.
+
+    Spark builds and reads a batch whole, outside its memory accounting. At the usual 10,000 rows,
+    that would be all the blocks of a partition.
+    """
+    with _batch_sizes_lock:
+        sizes = _batch_sizes.setdefault(spark, [])
+        sizes.append(sizes[0] if sizes else spark.conf.get(_CACHE_BATCH_SETTING))
+        spark.conf.set(_CACHE_BATCH_SETTING, 1)
+    try:
+        yield
+    finally:
+        with _batch_sizes_lock:
+            original = sizes.pop()
+            if not sizes:
+                spark.conf.set(_CACHE_BATCH_SETTING, original)
+
+
 def _packed(block: Block) -> pa.RecordBatch:
     values = (pickle.dumps(block), *block.features.shape, int(block.labels.sum()))
     return pa.record_batch([[value] for value in values], ["data", "n", "width", "positives"])
