@@ -24,7 +24,7 @@ from tipoff.ml.moments import Scaling, class_moments
 from tipoff.ml.row_sets import RowSet, Stratified, all_rows
 from tipoff.ml.shards import Shards
 from tipoff.ml.stages import Stage, param
-from tipoff.operators.splits import FOLDS, LABEL_ORDINAL, assign_folds
+from tipoff.operators.splits import FOLDS, LABEL_ORDINAL, fold_start
 
 # The ten values of C that cross-validation chooses from, 1e-4 to 1e4.
 STRENGTH_GRID = tuple(10 ** (-4 + 8 * index / 9) for index in range(10))
@@ -305,7 +305,8 @@ class TunedLogistic(Stage, HasStandardization, Estimator):
 
     def _fit(self, dataset: DataFrame) -> TunedLogisticModel:
         features, label, order = self.getFeaturesCol(), self.getLabelCol(), self["orderCol"]
-        numbered = assign_folds(dataset.select(features, label, order), label, [order])
+        # Folds are not cut again here, so a fold's first ordinal can stand for all its rows.
+        numbered = dataset.withColumn(LABEL_ORDINAL, fold_start(dataset, label, order))
         with Blocks(numbered, features, label, LABEL_ORDINAL) as blocks:
             moments = class_moments(blocks, [all_rows])[0]
             rows = Stratified((moments.negative.count, moments.positive.count))

@@ -60,6 +60,20 @@ def assign_folds(rows: DataFrame, label: str, order: Sequence[str]) -> DataFrame
     )
 
 
+def fold_start(rows: DataFrame, label: str, order: str) -> Column:
+    """The least ``label_ordinal`` of the fold that ``assign_folds`` gives each of ``rows``.
+
+    Only the label and the unique ``order`` column are sorted, so wide rows stay where they are.
+    """
+    folds = assign_folds(rows.select(label, order), label, [order])
+    firsts = folds.groupBy(label, FOLD).agg(F.min(order), F.min(LABEL_ORDINAL)).collect()
+    start = F.lit(0)
+    for value, _, first, ordinal in sorted(firsts, key=lambda row: row[FOLD]):
+        is_reached = F.col(label).eqNullSafe(value) & (F.col(order) >= first)
+        start = F.when(is_reached, ordinal).otherwise(start)
+    return start.cast("bigint")
+
+
 def fold_statistics(scores: Column) -> dict[str, Column]:
     """Mean, population deviation, standard error and 95% bound of an array of fold scores."""
     mean = F.aggregate(scores, F.lit(0.0), lambda total, score: total + score) / FOLDS
