@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.functions.calendar import CALENDAR_FEATURES, calendar_columns, serial_to_date
+from tipoff.operators.broadcasts import is_broadcastable
 from tipoff.operators.cleaning import drop_incomplete
 from tipoff.operators.team_means import (
     MEANS,
@@ -121,18 +123,33 @@ class LeagueHistory:
     standings: DataFrame
     matched: DataFrame
     form: DataFrame
+    is_form_broadcast: bool
 
     @classmethod
     def of(cls, exports: Exports) -> LeagueHistory:
         """Match the games and average them. Both are stored, as both are read more than once."""
         matched = materialize(matched_games(exports.games, exports.teams, exports.ranking))
         form = _team_form(matched, clean_recent_games(exports.games_recent))
-        return cls(clean_teams(exports.teams), clean_standings(exports.ranking), matched, form)
+        is_small = all(is_broadcastable(form.where(F.col("side") == side.name)) for side in SIDES)
+        teams, standings = clean_teams(exports.teams), clean_standings(exports.ranking)
+        return cls(teams, standings, matched, F.broadcast(form) if is_small else form, is_small)
 
     def played(self) -> DataFrame:
         """The matched games with their ``FEATURES``."""
         return _add_features(self.matched, self.form)
 
+    def arranged(self, games: DataFrame, arrange: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``arrange(games)``, for a step that adds columns to played games and reads no means.
+
+        The means are most of a game's bytes. Where attaching them takes no shuffle, they are left
+        out of what that step sorts and stores, and attached again afterwards.
+        """
+        if not self.is_form_broadcast:
+            return arrange(games)
+        placed = arrange(games.drop(*HISTORY.columns, *RECENT.columns))
+        added = [name for name in placed.columns if name not in games.columns]
+        return _add_features(placed, self.form).selectExpr(*games.columns, *added)
+
     def describe(self, planned: DataFrame) -> DataFrame:
         """The ``FEATURES`` of the complete planned games whose teams are known and ranked."""
         context = _context_by_day(planned, self.teams, self.standings)

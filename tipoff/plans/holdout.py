@@ -24,7 +24,14 @@ from tipoff.operators.splits import (
     split_in_order,
     train_rows,
 )
-from tipoff.plans.features import FALLIBLE_FEATURES, FEATURES, matchup_features
+from tipoff.plans.features import (
+    FALLIBLE_FEATURES,
+    FEATURES,
+    Exports,
+    LeagueHistory,
+    feature_table,
+    matchup_features,
+)
 from tipoff.plans.loads import clean_games
 from tipoff.schemas import GAME_DATE, LABEL, ROW_NO
 from tipoff.sources.folders import Folder
@@ -45,7 +52,20 @@ def usable_rows(games: DataFrame, features: Sequence[str] = FALLIBLE_FEATURES) -
 
 def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable feature rows with their ``ordinal`` in time and their ``split_name``."""
-    return split_in_order(usable_rows(matchup_features(spark, data_dir)), TIME_ORDER)
+    return split_history(LeagueHistory.of(Exports.read(spark, data_dir)))
+
+
+def split_history(history: LeagueHistory) -> DataFrame:
+    """``split_features`` for exports that have been matched already."""
+    games = usable_rows(feature_table(history.played()))
+    return history.arranged(games, lambda rows: split_in_order(rows, TIME_ORDER))
+
+
+def fold_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable feature rows with their ``label_ordinal`` in time and their ``fold``."""
+    history = LeagueHistory.of(Exports.read(spark, data_dir))
+    games = usable_rows(feature_table(history.played()))
+    return history.arranged(games, lambda rows: assign_folds(rows, LABEL, TIME_ORDER))
 
 
 def report_split(features: DataFrame, split: DataFrame, output: Folder) -> None:
