@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -22,6 +23,15 @@ from tipoff.operators.summaries import (
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
+def test_probes_are_reduced_to_their_stretches_before_snapshots_are_inherited(spark, capsys):
+    probes = spark.range(100).selectExpr("id % 2 AS team", "id AS asked")
+    snapshots = spark.range(10).selectExpr("id % 2 AS team", "id * 9 AS taken")
+    times = {"probe_time": "asked", "snapshot_time": "taken"}
+    asof_lookup(probes, snapshots, key="team", span=50, **times).explain()
+    reduced = r"HashAggregate\(keys=\[team#\w+, _stretch#\w+\], functions=\[\]"
+    assert re.search(reduced, capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("span", [None, 1, 7, 1000])
 def test_asof_lookup_finds_the_last_strictly_earlier_snapshot(spark, span):
     rng = random.Random(1)

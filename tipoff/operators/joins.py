@@ -59,16 +59,21 @@ def asof_lookup(
     each stretch starts from the last snapshot of those before it.
     """
     values = [name for name in snapshots.columns if name != key]
-    questions = probes.select(key, F.col(probe_time).alias("_time")).dropna().distinct()
+    questions = probes.select(key, F.col(probe_time).alias("_time")).dropna()
     answers = (
         snapshots.dropna(subset=[key, snapshot_time])
         .groupBy(key, F.col(snapshot_time).alias("_time"))
         .agg(F.max_by(F.struct(*values), F.struct(snapshot_time, *tie_break)).alias("_snapshot"))
     )
-    timeline = questions.unionByName(answers, allowMissingColumns=True)
+    timeline = questions.distinct().unionByName(answers, allowMissingColumns=True)
     partition = [key]
     if span:
-        timeline = _cut_into_stretches(timeline, key, span)
+        timeline, questions, answers = (
+            rows.withColumn("_stretch", F.expr(f"_time div {span}"))
+            for rows in (timeline, questions, answers)
+        )
+        inherited = _inherited_snapshots(questions, answers, key)
+        timeline = timeline.unionByName(inherited, allowMissingColumns=True)
         partition.append("_stretch")
     is_probe = F.col("_snapshot").isNull()
     earlier = (
@@ -83,14 +88,17 @@ def asof_lookup(
     )
 
 
-def _cut_into_stretches(timeline: DataFrame, key: str, span: int) -> DataFrame:
-    """Add ``_stretch``, and to each stretch a timeless row with the snapshot it inherits."""
-    timeline = timeline.withColumn("_stretch", F.expr(f"_time div {span}"))
+def _inherited_snapshots(questions: DataFrame, answers: DataFrame, key: str) -> DataFrame:
+    """For each ``_stretch``, a timeless row with the last snapshot of those before it.
+
+    Picking a snapshot takes a sort, so the questions enter it with one row per stretch.
+    """
+    asked = questions.select(key, "_stretch").distinct()
+    timeline = asked.unionByName(answers, allowMissingColumns=True)
     closing = timeline.groupBy(key, "_stretch").agg(
         F.max_by("_snapshot", F.when(F.col("_snapshot").isNotNull(), F.col("_time"))).alias("_last")
     )
     before = Window.partitionBy(key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = closing.select(
+    return closing.select(
         key, "_stretch", F.last("_last", ignorenulls=True).over(before).alias("_snapshot")
     ).where(F.col("_snapshot").isNotNull())
-    return timeline.unionByName(inherited, allowMissingColumns=True)
