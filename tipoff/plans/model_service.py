@@ -12,10 +12,10 @@ from tipoff.ml.tasks import run_concurrently
 from tipoff.operators.cleaning import drop_incomplete
 from tipoff.operators.joins import lookup_join
 from tipoff.operators.roc import area_under_roc
-from tipoff.operators.splits import split_in_order, train_rows
+from tipoff.operators.splits import train_rows
 from tipoff.plans.classifiers import clf_logistic
-from tipoff.plans.features import FEATURES, Exports, LeagueHistory, feature_table
-from tipoff.plans.holdout import TIME_ORDER, usable_rows
+from tipoff.plans.features import FEATURES, Exports, LeagueHistory
+from tipoff.plans.holdout import split_history, usable_rows
 from tipoff.plans.result_feed import GAME_KEY, current_results
 from tipoff.plans.scoring import PLANNED_GAME
 from tipoff.schemas import LABEL
@@ -66,7 +66,7 @@ def retrain_and_promote(
     """
     output, exports = output_folder(spark, output_dir), Exports.read(spark, data_dir)
     history = LeagueHistory.of(exports)
-    split = split_in_order(usable_rows(feature_table(history.played())), TIME_ORDER)
+    split = split_history(history)
     new_games = _new_games(history, exports.games, read_input(spark, data_dir, "game_updates"))
     training = {INCUMBENT: train_rows(split), CHALLENGER: split}
 
