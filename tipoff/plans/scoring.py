@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tipoff.ml.catalog import Classifier, predict_where_possible
 from tipoff.operators.cleaning import drop_incomplete
-from tipoff.operators.splits import split_in_order, train_rows
-from tipoff.plans.features import FEATURES, Exports, LeagueHistory, feature_table
-from tipoff.plans.holdout import TIME_ORDER, usable_rows
+from tipoff.operators.splits import train_rows
+from tipoff.plans.features import FEATURES, Exports, LeagueHistory
+from tipoff.plans.holdout import split_history
 from tipoff.schemas import INPUT_SCHEMAS
 from tipoff.sources.folders import Folder
 from tipoff.sources.inputs import read_input
@@ -21,8 +21,7 @@ PLANNED_GAME = INPUT_SCHEMAS["upcoming_games"]
 
 def fit_and_save(classifier: Classifier, history: LeagueHistory, model_folder: Folder) -> None:
     """Fit ``classifier`` on all features of the earlier 70% of played games, and save it."""
-    split = split_in_order(usable_rows(feature_table(history.played())), TIME_ORDER)
-    save_model(classifier.fit(train_rows(split), FEATURES), model_folder)
+    save_model(classifier.fit(train_rows(split_history(history)), FEATURES), model_folder)
 
 
 def score_planned(model: PipelineModel, history: LeagueHistory, planned: DataFrame) -> DataFrame:
