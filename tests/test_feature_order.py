@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 from tipoff.operators import broadcasts, ordering
+from tipoff.plans import studies
 from tipoff.plans.features import HISTORY, RECENT
 from tipoff.plans.holdout import split_features
 
@@ -32,3 +33,14 @@ def test_means_are_sorted_along_only_if_too_many_to_broadcast(
     split = split_features(spark, league_dir).toPandas().sort_values("ordinal", ignore_index=True)
     pd.testing.assert_frame_equal(split, league_split[split.columns], check_dtype=False, rtol=1e-12)
     assert sorted_columns & MEANS == (set() if few_teams else MEANS)
+
+
+def test_only_the_means_per_day_shuffle_the_games_of_the_leakage_study(
+    spark, league_dir, configure, monkeypatch, capsys
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    store = studies.materialize
+    monkeypatch.setattr(studies, "materialize", lambda rows: rows.explain() or store(rows))
+    studies.leakage_gap(spark, league_dir)
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 2 and plan.count("BroadcastHashJoin") == 4

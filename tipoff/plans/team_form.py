@@ -10,6 +10,7 @@ from tipoff.operators.ratings import rate_teams
 from tipoff.operators.splits import SPLIT, split_in_order, train_rows
 from tipoff.operators.team_means import (
     MeanNames,
+    are_sides_broadcastable,
     attach_means,
     team_means,
     team_means_before_each_day,
@@ -28,9 +29,16 @@ PREVIOUS_SEASON = MeanNames(
 )
 
 
-def with_train_only_history(split: DataFrame, names: MeanNames = HISTORY) -> DataFrame:
-    """Add long-term means to which only the box scores of the train rows contribute."""
-    return attach_means(split, team_means(train_rows(split)).drop("games"), names)
+def with_train_only_history(
+    split: DataFrame, names: MeanNames = HISTORY, games: DataFrame | None = None
+) -> DataFrame:
+    """Add long-term means to which only the box scores of the train rows contribute.
+
+    They are added to ``games``, by default to ``split`` itself.
+    """
+    means = materialize(team_means(train_rows(split)).drop("games"))
+    means = F.broadcast(means) if are_sides_broadcastable(means) else means
+    return attach_means(split if games is None else games, means, names)
 
 
 def with_point_in_time_history(
