@@ -1,5 +1,9 @@
 """Cached blocks take bounded memory, and passes over them leave nothing behind."""
 
+import weakref
+
+import numpy as np
+
 from tipoff.functions.arrays import feature_array
 from tipoff.ml.blocks import Blocks
 
@@ -15,3 +19,15 @@ def test_each_block_is_cached_in_a_batch_of_its_own(spark, configure):
         batches = cache.head().cacheBuilder().cachedColumnBuffers().count()
         assert batches == blocks.total(lambda _: 1) == 3 * cores
     assert spark.conf.get(BATCH_SETTING) == "5000"
+
+
+def test_a_task_sends_its_values_on_as_it_goes(spark):
+    def emit(_):
+        held = weakref.WeakValueDictionary()
+        for index in range(1_000):
+            held[index] = value = np.array([len(held)])
+            yield index % 2, value
+
+    with Blocks(spark.range(1), feature_array(["id"])) as blocks:
+        most_held = blocks.summaries(emit, lambda values: max(values).item(), 2)
+    assert most_held.keys() == {0, 1} and max(most_held.values()) < 500
