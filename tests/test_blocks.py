@@ -1,6 +1,7 @@
 """Cached blocks take bounded memory, and passes over them leave nothing behind."""
 
 import weakref
+from pathlib import Path
 
 import numpy as np
 
@@ -31,3 +32,16 @@ def test_a_task_sends_its_values_on_as_it_goes(spark):
     with Blocks(spark.range(1), feature_array(["id"])) as blocks:
         most_held = blocks.summaries(emit, lambda values: max(values).item(), 2)
     assert most_held.keys() == {0, 1} and max(most_held.values()) < 500
+
+
+def test_a_pass_with_a_shuffle_leaves_no_files(spark):
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {file for top in manager.localDirsString() for file in Path(top).rglob("shuffle_*")}
+
+    with Blocks(spark.range(100), feature_array(["id"])) as blocks:
+        before = shuffle_files()
+        assert blocks.summaries(lambda block: [(0, len(block.keys))], sum, 2) == {0: 100}
+        assert shuffle_files() <= before
+        assert blocks.total(lambda block: len(block.keys)) == 100
