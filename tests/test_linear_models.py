@@ -12,7 +12,7 @@ from tipoff.ml.linear import LinearDiscriminant, LinearRules
 from tipoff.ml.logistic import Logistic, TunedLogistic
 from tipoff.ml.moments import Moments, Scaling
 from tipoff.ml.row_sets import all_rows, keys_below
-from tipoff.ml.rule_auc import rule_aucs
+from tipoff.ml.rule_auc import _range_bounds, rule_aucs
 from tipoff.ml.stages import LabelError
 from tipoff.operators.splits import split_in_order
 
@@ -92,6 +92,14 @@ def test_rule_aucs_are_exact_however_scores_are_cut(spark, rows_per_range):
     np.testing.assert_allclose(aucs, expected, atol=1e-12)
 
 
+def test_ranges_are_cut_evenly_without_reading_blocks_in_large_batches(spark, monkeypatch):
+    rules = LinearRules(Scaling(np.zeros(1), np.ones(1)), np.array([[1.0], [-1.0]]), np.zeros(2))
+    monkeypatch.delattr(Blocks, "map")
+    with Blocks(spark.range(400), feature_array(["id"])) as blocks:
+        bounds = _range_bounds(blocks, [all_rows], [rules], 4)
+    assert bounds.tolist() == [[[100, 200, 300], [-299, -199, -99]]]
+
+
 def test_rule_aucs_with_more_equal_scores_than_one_run_holds(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 60_000)
     rows = spark.range(60_000, numPartitions=1).selectExpr("id < 9 AS y", "id < 3 AS x")
