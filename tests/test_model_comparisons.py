@@ -7,6 +7,7 @@ import pytest
 from tests import brute_force
 from tests.compare import run_sql
 from tests.examples import as_table, feature_names, noisy_problem
+from tipoff.ml import permutation
 from tipoff.ml.catalog import Classifier
 from tipoff.ml.permutation import scrambled_aucs
 from tipoff.ml.stages import LabelError
@@ -89,6 +90,17 @@ def test_permutation_importance_equals_scrambling_arrays(spark, league_dir, hold
     assert read_csv_report(folder / "permutation_importance", table.schema).collect() == rows
 
 
+def test_a_linear_model_is_scrambled_without_a_row_per_variant(spark, monkeypatch):
+    x, y = noisy_problem(3_077, 3)
+    rows = as_table(spark, x, y)
+    model, plain = Classifier("logistic").fit(rows, feature_names(x)), brute_force.logistic(x, y)
+    monkeypatch.delattr(permutation, "predict")
+    baseline, aucs = scrambled_aucs(model, rows, [["f1"], ["f0", "f2"]])
+    expected = [plain_scrambled_aucs(plain, x, y, some) for some in ([1], [0, 2])]
+    assert aucs == pytest.approx(np.array(expected))
+    assert baseline == pytest.approx(brute_force.auc(plain(x), y))
+
+
 def test_a_model_without_importances_can_be_scrambled_too(spark):
     x, y = noisy_problem(200, 3)
     rows = as_table(spark, x, y)
