@@ -11,6 +11,7 @@ from tipoff.ml import permutation
 from tipoff.ml.catalog import Classifier
 from tipoff.ml.permutation import scrambled_aucs
 from tipoff.ml.stages import LabelError
+from tipoff.operators import ratings
 from tipoff.operators.ratings import rate_teams
 from tipoff.plans.features import FEATURE_FAMILIES, FEATURES
 from tipoff.plans.forecasts import compare_with_tips, model_vs_forecasters
@@ -64,6 +65,21 @@ def test_a_constant_added_to_all_points_moves_only_the_bases(spark):
     assert rate_teams(local_table(spark, [], RESULTS)).collect() == []
 
 
+def test_seasons_cut_across_parts_are_rated_without_storing_each_step(spark, monkeypatch):
+    rng = np.random.default_rng(0)
+    games = [
+        (season, *rng.choice(9, 2, replace=False).tolist(), *rng.normal(100, 9, 2).tolist())
+        for season in [2004, 2005] * 40
+    ]
+    stored, store = [], ratings.materialize
+    monkeypatch.setattr(ratings, "materialize", lambda rows: stored.append(rows) or store(rows))
+    monkeypatch.setattr(ratings, "PAIRS_PER_PART", 25, raising=False)
+    table = local_table(spark, games, RESULTS)
+    found = np.array(sorted(rate_teams(table).collect()))
+    assert found == pytest.approx(plain_ratings(table.toPandas()), abs=1e-4)
+    assert len(stored) == 2
+
+
 def plain_scrambled_aucs(model, x, y, columns):
     aucs = []
     for repeat in range(1, 6):

@@ -1,26 +1,100 @@
 """Attack and defence ratings that allow for the strength of a team's opponents.
 
 Each season is one ridge regression with two unknowns per team. There can be more teams than one
-process should hold, so it is solved by conjugate gradients on tables: a step joins the unknowns to
-the pairs of teams that met, and only a few sums per season leave the cluster. All seasons take
-their steps together, in the arrangement of Chronopoulos and Gear (1989), which needs one such sum.
+process should hold, so it is solved by conjugate gradients on *parts*: ranges of teams that stay on
+the executors as arrays, with the links to their opponents. A step shuffles one sum per part and
+opponent, and only a few sums per season leave the cluster. All seasons take their steps together,
+in the arrangement of Chronopoulos and Gear (1989), which needs one such sum.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import count
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipoff.ml.tasks import settle_worker, ship_package
 from tipoff.operators.joins import lookup_join
-from tipoff.sources.scratch import materialize
+from tipoff.operators.ordering import number_rows
+from tipoff.sources.scratch import checkpoint_root, materialize
 
 # The penalty gives the system no eigenvalue below 1, so no error exceeds the residual's norm.
 TOLERANCE = 2e-5
+PAIRS_PER_PART, MIN_PARTS = 500_000, 2
+# Checkpoints keep the lineage short however many steps it takes.
+STEPS_PER_CHECKPOINT = 16
+
+_SUMS = ["error", "fit", "product", "home", "away", "home_value", "away_value"]
+_RATED = "season int, team_id bigint, games bigint, attack double, defence double"
+
 
-_UNKNOWN = ["season", "team_id", "sign"]
+class _Links(NamedTuple):
+    """The ``games`` of each own ``team`` against the ``opponent``-th of some ascending places."""
+
+    team: np.ndarray
+    opponent: np.ndarray
+    games: np.ndarray
+    places: np.ndarray
+
+
+class _Part(NamedTuple):
+    """Teams in order of season. Arrays after ``games`` have a row for attacks and one for defences.
+
+    ``at_home`` and ``away`` count the home and away scores that an unknown enters, negatively for a
+    defence. ``product`` is that of the uncentred normal matrix with the vector in ``guess``.
+    """
+
+    links: _Links
+    season: np.ndarray
+    team_id: np.ndarray
+    games: np.ndarray
+    at_home: np.ndarray
+    away: np.ndarray
+    residual: np.ndarray
+    value: np.ndarray
+    direction: np.ndarray
+    image: np.ndarray
+    product: np.ndarray
+
+    @property
+    def guess(self) -> np.ndarray:
+        return self.residual / (self.games + 1)
+
+    def messages(self, size: int) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+        """Per part of ``size`` teams: those that met these teams, and the guesses they faced."""
+        links = self.links
+        faced = [np.bincount(links.opponent, links.games * own[links.team]) for own in self.guess]
+        parts, starts = np.unique(links.places // size, return_index=True)
+        teams, sums = links.places % size, np.array(faced[::-1])
+        return zip(parts.tolist(), zip(np.split(teams, starts[1:]), np.hsplit(sums, starts[1:])))
+
+    def sums(self) -> np.ndarray:
+        """One row per season: that season and its ``_SUMS``."""
+        factors = (self.residual, self.product, self.at_home, self.away)
+        terms = [self.residual**2, *(factors * self.guess), *(factors[2:] * self.value)]
+        seasons, starts = np.unique(self.season, return_index=True)
+        return np.column_stack([seasons, np.add.reduceat(np.sum(terms, axis=1).T, starts)])
+
+    def advanced(self, step: pd.DataFrame) -> _Part:
+        turn, length, home_shift, away_shift = step.loc[self.season].to_numpy().T
+        direction = self.guess + turn * self.direction
+        centred = self.product - self.at_home * home_shift - self.away * away_shift
+        image = centred + turn * self.image
+        residual, value = self.residual - length * image, self.value + length * direction
+        return self._replace(residual=residual, value=value, direction=direction, image=image)
+
+    def rated(self) -> Iterator[tuple]:
+        return zip(*(x.tolist() for x in (self.season, self.team_id, self.games, *self.value)))
 
 
 def rate_teams(games: DataFrame) -> DataFrame:
@@ -40,102 +114,122 @@ def rate_teams(games: DataFrame) -> DataFrame:
         *(F.expr(f"sum(n * pts_{side}) / sum(n) AS mean_{side}") for side in ("home", "away")),
     )
     seasons = seasons.toPandas().set_index("season")
-    terms = materialize(_terms(_with_figures(pairs, seasons)))
-    solved = _solve(terms, seasons.season_games)
+    teams = _teams(_with_figures(pairs, seasons))
+    solved, sums = _solve(*_cut_into_parts(teams, pairs), seasons.season_games)
+    rows = solved.values().flatMap(_Part.rated)
+    rated = materialize(games.sparkSession.createDataFrame(rows, _RATED))
+    solved.unpersist()
 
     # A base is its side's mean score, less what the teams account for on average.
-    explained = _sums(solved, home="at_home * value", away="away * value")
     bases = pd.DataFrame(
         {
-            f"{side}_base": seasons[f"mean_{side}"] - explained[side] / seasons.season_games
-            for side in explained
+            f"{side}_base": seasons[f"mean_{side}"] - sums[f"{side}_value"] / seasons.season_games
+            for side in ("home", "away")
         }
     )
-    rated = solved.groupBy("season", "team_id").agg(
-        F.max("games").alias("games"),
-        F.max_by("value", "sign").alias("attack"),
-        F.min_by("value", "sign").alias("defence"),
-        F.sum("value").alias("rating"),
-    )
-    return _with_figures(rated, bases)
+    return _with_figures(rated.withColumn("rating", F.col("attack") + F.col("defence")), bases)
 
 
-def _terms(pairs: DataFrame) -> DataFrame:
-    """How each unknown enters the scores against each ``opponent``.
+def _teams(pairs: DataFrame) -> DataFrame:
+    """Each season's teams, numbered by ``place``, with their games ``at_home`` and ``away``.
 
-    An attack has the ``sign`` 1 and a defence -1. ``at_home`` and ``away`` count, with that sign,
-    the home and away scores that it enters, and ``pull`` sums their excess over the mean.
+    ``scored`` and ``conceded`` sum the excess of those points over the mean.
     """
     home, away = "n * (pts_home - mean_home)", "n * (pts_away - mean_away)"
-    return pairs.selectExpr(
+    sides = pairs.selectExpr(
         "season",
-        "n",
-        f"""stack(4,
-            home_team_id, visitor_team_id, 1, n, 0L, {home},
-            visitor_team_id, home_team_id, -1, -n, 0L, -{home},
-            visitor_team_id, home_team_id, 1, 0L, n, {away},
-            home_team_id, visitor_team_id, -1, 0L, -n, -{away}
-        ) AS (team_id, opponent, sign, at_home, away, pull)""",
+        f"""stack(2,
+            home_team_id, n, 0L, {home}, {away},
+            visitor_team_id, 0L, n, {away}, {home}
+        ) AS (team_id, at_home, away, scored, conceded)""",
+    )
+    key, figures = sides.columns[:2], sides.columns[2:]
+    teams = sides.groupBy(*key).agg(*(F.sum(name).alias(name) for name in figures))
+    return number_rows(teams, key, name="place")
+
+
+def _cut_into_parts(teams: DataFrame, pairs: DataFrame) -> tuple[RDD, int]:
+    """The parts by their numbers, one in each partition, and the number of teams in a full one."""
+    parts = max(math.ceil(pairs.count() / PAIRS_PER_PART), MIN_PARTS)
+    size = max(math.ceil(teams.count() / parts), 1)
+    places = teams.select("season", "team_id", "place")
+    for side in ("home", "visitor"):
+        keys = {"season": "season", f"{side}_team_id": "team_id"}
+        pairs = lookup_join(pairs, places, keys, suffix=f"_{side}", how="inner")
+    both_ways = "stack(2, place_home, place_visitor, place_visitor, place_home) AS (place, other)"
+
+    def pack(own: pa.Table, met: pa.Table) -> pa.Table:
+        number, part = own["place"][0].as_py() // size, _first_state(own.sort_by("place"), met)
+        return pa.table({"number": [number], "part": [pickle.dumps(part)]})
+
+    ship_package(teams.sparkSession)
+    checkpoint_root(teams.sparkSession)
+    own, met = (
+        rows.withColumn("number", F.expr(f"place div {size}")).groupBy("number")
+        for rows in (teams, pairs.selectExpr("n", both_ways))
     )
+    packed = own.cogroup(met).applyInArrow(pack, "number bigint, part binary")
+    return packed.rdd.map(tuple).partitionBy(parts).mapValues(pickle.loads), size
 
 
-def _solve(terms: DataFrame, season_games: pd.Series) -> DataFrame:
-    """The ``value`` of each unknown. The bases are eliminated, which centres both sides' scores."""
-    sums = {"games": "n", "at_home": "at_home", "away": "away", "residual": "pull"}
-    unknowns = terms.groupBy(*_UNKNOWN).agg(*(F.sum(of).alias(name) for name, of in sums.items()))
-    unknowns = unknowns.withColumns(dict.fromkeys(("value", "direction", "image"), F.lit(0.0)))
-    scaled = "residual / (games + 1)"
-    last_fit = last_curvature = tolerance = None
-    while True:
-        unknowns = materialize(_with_product(unknowns.withColumn("guess", F.expr(scaled)), terms))
-        sums = _sums(
-            unknowns,
-            error="residual * residual",
-            fit="residual * guess",
-            product="product * guess",
-            home="at_home * guess",
-            away="away * guess",
-        )
+def _first_state(teams: pa.Table, met: pa.Table) -> _Part:
+    """Consecutive ``teams`` and their links, with all values zero."""
+    season, team_id, home, away, scored, conceded = (
+        teams[name].to_numpy()
+        for name in ("season", "team_id", "at_home", "away", "scored", "conceded")
+    )
+    places, opponent = np.unique(met["other"].to_numpy(), return_inverse=True)
+    team = met["place"].to_numpy() - teams["place"][0].as_py()
+    links = _Links(team.astype(np.int32), opponent.astype(np.int32), met["n"].to_numpy(), places)
+    known = np.array([[home, -away], [away, -home], [scored, -conceded]], float)
+    return _Part(links, season, team_id, home + away, *known, *np.zeros((4, 2, len(teams))))
+
+
+def _solve(parts: RDD, size: int, season_games: pd.Series) -> tuple[RDD, pd.DataFrame]:
+    """The cached parts with the ``value`` of each unknown, and each season's last ``_SUMS``.
+
+    The bases are eliminated, which centres both sides' scores.
+    """
+    kept = last_fit = last_curvature = tolerance = None
+    for steps in count():
+        earlier, kept = kept, _with_product(parts, size).persist(StorageLevel.MEMORY_AND_DISK)
+        if steps % STEPS_PER_CHECKPOINT == 0:
+            kept.checkpoint()
+        sums = _sums(kept).reindex(season_games.index)
+        if earlier is not None:
+            earlier.unpersist()
         if tolerance is None:
             tolerance = np.maximum(TOLERANCE**2, np.finfo(float).eps ** 2 * sums.error)
         if not (is_open := sums.error > tolerance).any():
-            return unknowns
+            return kept, sums
         curvature = sums["product"] - (sums.home**2 + sums.away**2) / season_games
         turn = 0 * sums.fit if last_fit is None else sums.fit / last_fit
         curvature -= 0 if last_fit is None else turn**2 * last_curvature
         last_fit, last_curvature = sums.fit, curvature
         shifts = {f"{side}_shift": sums[side] / season_games for side in ("home", "away")}
         step = pd.DataFrame({"turn": turn, "length": sums.fit / curvature, **shifts})
-        unknowns = _advance(unknowns, step.where(is_open, 0.0, axis=0))
-
-
-def _with_product(unknowns: DataFrame, terms: DataFrame) -> DataFrame:
-    """Add the ``product`` of the uncentred normal matrix with the vector in ``guess``."""
-    opposed = unknowns.selectExpr("season", "team_id AS opponent", "-sign AS sign", "guess")
-    met = lookup_join(terms, opposed, ["season", "opponent", "sign"], how="inner")
-    against = met.groupBy(*_UNKNOWN).agg(F.expr("sum(n * guess) AS against"))
-    product = F.col("residual") - F.col("against")
-    return unknowns.join(against, _UNKNOWN).withColumn("product", product).drop("against")
-
-
-def _advance(unknowns: DataFrame, step: pd.DataFrame) -> DataFrame:
-    direction = "(guess + turn * direction)"
-    image = "(product - at_home * home_shift - away * away_shift + turn * image)"
-    return _with_figures(unknowns, step).selectExpr(
-        *_UNKNOWN,
-        "games",
-        "at_home",
-        "away",
-        f"residual - length * {image} AS residual",
-        f"value + length * {direction} AS value",
-        f"{direction} AS direction",
-        f"{image} AS image",
-    )
+        parts = kept.mapValues(partial(_Part.advanced, step=step.where(is_open, 0.0, axis=0)))
+
+
+def _with_product(parts: RDD, size: int) -> RDD:
+    """Bring each part's ``product`` up to date. Only the messages are shuffled."""
+
+    def receive(arrived: tuple[Iterable[_Part], Iterable[tuple]]) -> _Part:
+        settle_worker()
+        (part,), messages = arrived
+        product = part.residual.copy()
+        for teams, faced in messages:
+            product[:, teams] -= faced
+        return part._replace(product=product)
+
+    tasks = parts.getNumPartitions()
+    sent = parts.values().flatMap(partial(_Part.messages, size=size))
+    return parts.cogroup(sent.partitionBy(tasks), tasks).mapValues(receive)
 
 
-def _sums(rows: DataFrame, **terms: str) -> pd.DataFrame:
-    totals = (F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
-    return rows.groupBy("season").agg(*totals).toPandas().set_index("season").sort_index()
+def _sums(parts: RDD) -> pd.DataFrame:
+    rows = pd.DataFrame(parts.values().flatMap(_Part.sums).collect(), columns=["season", *_SUMS])
+    return rows.astype(float).astype({"season": int}).groupby("season").sum()
 
 
 def _with_figures(rows: DataFrame, per_season: pd.DataFrame) -> DataFrame:
