@@ -16,6 +16,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tipoff.ml.blocks import as_matrix
 from tipoff.ml.hashing import uniform
 from tipoff.ml.stages import PROBABILITY
 from tipoff.ml.tasks import ship_package
@@ -30,9 +31,12 @@ from tipoff.sources.scratch import materialize
 # 16,384 seasons give a standard error below 0.004. They are played in series to keep rows short.
 SERIES, SEASONS_PER_SERIES = 16, 1_024
 GAMES_PER_STEP = 256
+# A league within both bounds is played out by one task, so that its wins are never shuffled.
+TEAMS_PER_TASK, SIDES_PER_TASK = 256, 50_000
 
 _TEAM = ("season", "team_id", "league_id")
-_RACE = ("season", "league_id", "series")
+_LEAGUE = ("season", "league_id")
+_RACE = (*_LEAGUE, "series")
 
 
 def season_outlook(
@@ -58,10 +62,41 @@ def outlook(predictions: DataFrame, teams: DataFrame, seed: int = 0) -> DataFram
         F.count("*").alias("games"),
         F.sum(F.abs(F.col("is_visitor") - F.col(PROBABILITY))).alias("expected_wins"),
     )
-    chances = _first_place_chances(_wins(sides, seed))
+    is_large = (F.count("*") > TEAMS_PER_TASK) | (F.sum("games") > SIDES_PER_TASK)
+    sizes = expected.groupBy(*_LEAGUE).agg(is_large.alias("is_large"))
+    large = materialize(sizes.where("is_large").select(*_LEAGUE))
+    in_small, in_large = (
+        lookup_join(sides, large, _LEAGUE, how=how, match_nulls=True)
+        for how in ("left_anti", "left_semi")
+    )
+    chances = _chances_in_tasks(in_small, seed)
+    if not large.isEmpty():
+        chances = chances.unionByName(_first_place_chances(_wins(in_large, seed)))
     return lookup_join(expected, chances, ["season", "team_id"])
 
 
+def _chances_in_tasks(sides: DataFrame, seed: int) -> DataFrame:
+    """The ``first_place_chance`` of the teams of leagues that each fit into a task."""
+
+    def race(league: pa.Table) -> pa.Table:
+        league = league.sort_by("team_id")
+        teams, firsts = np.unique(league["team_id"].to_numpy(), return_index=True)
+        wins = np.zeros((SERIES, len(teams), SEASONS_PER_SERIES))
+        for played in _play(seed, league.to_batches()):
+            own = teams.searchsorted(played["team_id"].to_numpy())
+            wins[played["series"].to_numpy(), own] += as_matrix(played["wins"])
+        leads = wins == wins.max(axis=1, keepdims=True)
+        # Added season by season, as in large leagues, so that both ways round alike.
+        per_series = (leads / leads.sum(axis=1, keepdims=True)).cumsum(axis=2)[..., -1]
+        chances = per_series.sum(axis=0) / (SERIES * SEASONS_PER_SERIES)
+        named = league.select(["season", "team_id"]).take(firsts)
+        return named.append_column("first_place_chance", pa.array(chances))
+
+    ship_package(sides.sparkSession)
+    schema = sides.select("season", "team_id").schema.add("first_place_chance", "double")
+    return sides.groupBy(*_LEAGUE).applyInArrow(race, schema)
+
+
 def _wins(sides: DataFrame, seed: int) -> DataFrame:
     """Per team and series, its ``wins`` in each season played. Ranges split a busy team's games."""
     ship_package(sides.sparkSession)
