@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tipoff.functions.calendar import CALENDAR_FEATURES, calendar_columns, serial_to_date
 from tipoff.operators.cleaning import drop_incomplete
+from tipoff.operators.partitioning import Step, as_they_are, bounded_tasks, kept_together
 from tipoff.operators.team_means import (
     MEANS,
     TEAM_SIDE,
@@ -86,10 +87,16 @@ class Exports:
         return cls(*(read_input(spark, data_dir, table) for table in tables))
 
 
-def matched_games(games: DataFrame, teams: DataFrame, ranking: DataFrame) -> DataFrame:
-    """The clean games between known, already ranked teams, with all features but the means."""
+def matched_games(
+    games: DataFrame, teams: DataFrame, ranking: DataFrame, by_day: Step = as_they_are
+) -> DataFrame:
+    """The clean games between known, already ranked teams, with all features but the means.
+
+    Repeats and both teams' records share a game's day. If ``by_day`` deals rows into tasks by it,
+    one shuffle of the games therefore serves all three.
+    """
     context = _context_by_day(games, clean_teams(teams), clean_standings(ranking))
-    return _match(clean_games(games), context, GAME_DATE)
+    return _match(clean_games(by_day(games)), by_day(context), GAME_DATE)
 
 
 def games_with_features(exports: Exports) -> DataFrame:
@@ -128,7 +135,9 @@ class LeagueHistory:
     @classmethod
     def of(cls, exports: Exports) -> LeagueHistory:
         """Match the games and average them. Both are stored, as both are read more than once."""
-        matched = materialize(matched_games(exports.games, exports.teams, exports.ranking))
+        with kept_together(exports.games, GAME_DATE) as by_day:
+            games = matched_games(exports.games, exports.teams, exports.ranking, by_day)
+            matched = materialize(games)
         form = _team_form(matched, clean_recent_games(exports.games_recent))
         is_small = are_sides_broadcastable(form)
         teams, standings = clean_teams(exports.teams), clean_standings(exports.ranking)
@@ -148,9 +157,10 @@ class LeagueHistory:
         The means are most of a game's bytes. Where attaching them takes no shuffle, they are left
         out of what that step sorts and stores, and attached again afterwards.
         """
-        if not self.is_form_broadcast:
-            return arrange(games)
-        placed = arrange(games.drop(*HISTORY.columns, *RECENT.columns))
+        with bounded_tasks(games.sparkSession, self.matched.count()):
+            if not self.is_form_broadcast:
+                return arrange(games)
+            placed = arrange(games.drop(*HISTORY.columns, *RECENT.columns))
         added = [name for name in placed.columns if name not in games.columns]
         return self.with_means(placed).selectExpr(*games.columns, *added)
 
