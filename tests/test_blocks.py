@@ -45,3 +45,11 @@ def test_a_pass_with_a_shuffle_leaves_no_files(spark):
         assert blocks.summaries(lambda block: [(0, len(block.keys))], sum, 2) == {0: 100}
         assert shuffle_files() <= before
         assert blocks.total(lambda block: len(block.keys)) == 100
+
+
+def test_blocks_reach_a_pass_without_being_recoded_as_rows(spark, monkeypatch):
+    rows = spark.range(100)
+    monkeypatch.setattr(type(rows), "rdd", property(lambda _: 1 / 0))
+    with Blocks(rows, feature_array(["id"])) as blocks:
+        assert blocks.total(lambda block: block.features.sum()) == 4950
+        assert blocks.total(lambda block: [block.features.sum()], together=100) == [4950]

@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.ml.functions import vector_to_array
+from pyspark.serializers import CPickleSerializer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,14 +100,19 @@ class Blocks:
     def __exit__(self, *_: object) -> None:
         self._packed.unpersist()
 
-    def total(self, measure: Callable[[Block], Any]) -> Any:
-        """The sum of ``measure`` over all blocks, or None if there are none.
+    def total(self, measure: Callable[[Block], Any], together: int = 1) -> Any:
+        """The sum of ``measure`` over all blocks, ``together`` at a time; None if there are none.
 
         Tuples are added member by member and dicts key by key, and None adds nothing.
         """
         if not self.count:
             return None
-        return add_up(self._rdd, lambda _, row: measure(pickle.loads(row[0])))
+
+        def joined(blocks: Iterator[Block]) -> Iterator[Block]:
+            while some := list(islice(blocks, together)):
+                yield join_blocks(some) if some[1:] else some[0]
+
+        return add_up(self._rdd.mapPartitions(joined), lambda _, block: measure(block))
 
     def totals(self, measures: Sequence[Callable[[Block], Any]]) -> list[Any]:
         """The ``total`` of each measure, from one pass over at least one block."""
@@ -120,8 +126,7 @@ class Blocks:
         together: int = 1,
     ) -> dict[int, Any]:
         """One pass with a shuffle: ``summarise`` of the values that ``emit`` gives for each key."""
-        blocks = self._rdd.map(lambda row: pickle.loads(row[0]))
-        return summarise_blocks(blocks, emit, summarise, tasks, together)
+        return summarise_blocks(self._rdd, emit, summarise, tasks, together)
 
     def map(
         self, emit: Callable[[Block], Iterable[pa.RecordBatch]], schema: str, together: int = 1
@@ -155,7 +160,7 @@ class Blocks:
             )
         self.label_counts = (self.count - positives, positives)
         # A task for less than a block's worth of rows costs more than it saves.
-        self._rdd = packed.select("data").coalesce(size // BLOCK_BYTES + 1).rdd
+        self._rdd = _as_objects(packed.select("data").coalesce(size // BLOCK_BYTES + 1))
         return tuple(layout)
 
 
@@ -227,6 +232,16 @@ def _cached_one_by_one(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(_CACHE_BATCH_SETTING, original)
 
 
+def _as_objects(pickles: DataFrame) -> RDD:
+    """The objects in a column of pickles, whose bytes are handed to Python as they are.
+
+    ``DataFrame.rdd`` would recode every byte as text, which takes longer than most passes do.
+    """
+    context = pickles.sparkSession.sparkContext
+    frames = getattr(pickles._jdf, "as")(context._jvm.org.apache.spark.sql.Encoders.BINARY())
+    return RDD(frames.javaRDD(), context, CPickleSerializer())
+
+
 def _packed(block: Block) -> pa.RecordBatch:
     values = (pickle.dumps(block), *block.features.shape, int(block.labels.sum()))
     return pa.record_batch([[value] for value in values], ["data", "n", "width", "positives"])
