@@ -10,6 +10,8 @@ from tipoff.ml.hashing import uniform
 K_MEANS_PASSES = 4
 SAMPLED_ROWS_PER_CELL = 256
 DISTANCES_PER_STEP = 1 << 19
+# A pass returns sums for every cell, so it measures many blocks at a time.
+BLOCKS_PER_STEP = 32
 
 
 def k_means(blocks: Blocks, cells: int, seed: int, columns: list[int] | slice) -> np.ndarray:
@@ -26,7 +28,8 @@ def k_means(blocks: Blocks, cells: int, seed: int, columns: list[int] | slice) -
     centroids = np.random.default_rng(seed).permutation(seeds)[:cells]
     for _ in range(K_MEANS_PASSES):
         sizes, sums = blocks.total(
-            lambda block, old=centroids: _sum_by_cell(draw(block, SAMPLED_ROWS_PER_CELL), old)
+            lambda block, old=centroids: _sum_by_cell(draw(block, SAMPLED_ROWS_PER_CELL), old),
+            BLOCKS_PER_STEP,
         )
         centroids = sums[sizes > 0] / sizes[sizes > 0, None]
     return centroids
@@ -37,14 +40,26 @@ def occupied_cells(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The centroids of ``k_means`` that are nearest to some row, sorted, and to how many."""
     centroids = np.unique(k_means(blocks, cells, seed, columns), axis=0)
-    sizes = blocks.total(lambda block: _sum_by_cell(block.features[:, columns], centroids)[0])
+
+    def count(block: Block) -> np.ndarray:
+        cell = nearest_cell(block.features[:, columns], centroids)
+        return np.bincount(cell, minlength=len(centroids))
+
+    sizes = blocks.total(count, BLOCKS_PER_STEP)
     return centroids[sizes > 0], sizes[sizes > 0]
 
 
 def nearest_cell(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """The index of each point's nearest centroid."""
+    """The index of each point's nearest centroid.
+
+    A point's own norm is the same for all centroids, so one matrix product ranks them.
+    """
+    centre = centroids.mean(axis=0)
+    centred = centroids - centre
+    ranking = np.vstack([-2 * centred.T, np.vecdot(centred, centred)])
+    points = np.column_stack([points - centre, np.ones(len(points))])
     parts = np.array_split(points, len(points) * len(centroids) // DISTANCES_PER_STEP + 1)
-    return np.concatenate([squared_distances(part, centroids).argmin(axis=1) for part in parts])
+    return np.concatenate([(part @ ranking).argmin(axis=1) for part in parts])
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
