@@ -112,3 +112,22 @@ def test_few_training_games_are_compared_with_each_test_game(sample_dir):
     _, rows, _ = shard.nearest(queries)
     assert rows.tolist() == [row for q in queries for row in brute_force.nearest(train, ids, q)[0]]
     assert shard.compared < 0.05 * len(train) * len(queries)
+
+
+def searched_in_waves(spark, monkeypatch, wave_bytes, search):
+    """The neighbours found in one go, those found in waves, and the number of waves."""
+    (x, y), (points, labels), waves = clustered(200, 1), clustered(50, 2), []
+    index = NearestNeighbours(rowsPerCell=30).fit(as_vectors(spark, x, y))
+    queries = as_vectors(spark, points, labels)
+    at_once = sorted(search(index, queries).collect())
+    monkeypatch.setattr(neighbours, "WAVE_BYTES", wave_bytes)
+    monkeypatch.setattr(neighbours, "release_shuffles", waves.append)
+    return at_once, sorted(search(index, queries).collect()), len(waves)
+
+
+def test_approximate_search_in_waves_finds_the_same_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(NeighboursModel, "_probes_needed", lambda *_: 2)
+    at_once, in_waves, waves = searched_in_waves(
+        spark, monkeypatch, 3_000, lambda index, rows: index.approximate_neighbours(rows, 0.9)
+    )
+    assert in_waves == at_once and len(at_once) == 250 and waves == 2
