@@ -131,3 +131,9 @@ def test_approximate_search_in_waves_finds_the_same_neighbours(spark, monkeypatc
         spark, monkeypatch, 3_000, lambda index, rows: index.approximate_neighbours(rows, 0.9)
     )
     assert in_waves == at_once and len(at_once) == 250 and waves == 2
+
+
+def test_exact_search_in_waves_finds_the_same_neighbours(spark, monkeypatch):
+    search = NeighboursModel.exact_neighbours
+    at_once, in_waves, waves = searched_in_waves(spark, monkeypatch, 4_000, search)
+    assert in_waves == at_once and len(at_once) == 250 and waves == 2
