@@ -28,6 +28,7 @@ from tipoff.ml.tree_nodes import (
     TREE_STRIDE,
     Cells,
     Level,
+    Sample,
     SplitRule,
     Splits,
     count_cells,
@@ -135,27 +136,29 @@ class Grove:
         """The rows' bins in one tree's columns, the crown leaves that they reach, and its draws."""
         columns = self.problems[self.trees[root][0]].columns
         is_whole = len(columns) == block.features.shape[1]
-        bins = block.features if is_whole else block.features[:, columns]
+        bins = np.ascontiguousarray(block.features if is_whole else block.features[:, columns])
         return bins, descend(crown, np.full(len(bins), root), bins), *self._draws(root, block)
 
-    def _sample(self, bins: np.ndarray, labels: np.ndarray, draws: np.ndarray) -> np.ndarray:
-        layout = [("bins", "u1", (self.rule.width,)), ("label", "u1"), ("weight", "u1")]
-        return make_records(np.dtype(layout), bins=bins, label=labels, weight=draws)
-
     def _weigh_roots(self, block: Block) -> np.ndarray:
         draws = (self._draws(root, block)[0] for root in range(len(self.trees)))
         return np.array([(each.sum(), each @ block.labels) for each in draws])
 
     def _split_level(self, blocks: Blocks, crown: np.ndarray, level: Level) -> Splits:
         paths, node_cells = crown["path"][level.nodes], self.rule.slots * BINS
-        open_roots, size = np.unique(_roots_of(crown)[level.nodes]), len(paths) * node_cells
-        place_of = level.places(len(crown))
+        roots, size = _roots_of(crown)[level.nodes], len(paths) * node_cells
+        places = {root: np.flatnonzero(roots == root) for root in np.unique(roots)}
+        place_in_tree = np.full(len(crown), -1)
+        for own in places.values():
+            place_in_tree[level.nodes[own]] = np.arange(len(own))
 
         def count(block: Block) -> Iterator[Cells]:
-            for root in open_roots:
+            for root, own in places.items():
                 bins, at, draws, _ = self._place(crown, root, block)
-                places = np.where(draws > 0, place_of[at], -1)
-                yield count_cells(level, places, self._sample(bins, block.labels, draws))
+                rows = np.flatnonzero((draws > 0) & (place_in_tree[at] >= 0))
+                sample, place = Sample(bins, block.labels, draws), place_in_tree[at[rows]]
+                cell, *counts = count_cells(level.features[own], sample, rows, place)
+                moved = (own - np.arange(len(own))) * node_cells
+                yield Cells(cell + moved[cell // node_cells], *counts)
 
         def tally(block: Block) -> np.ndarray:
             sums = np.zeros((2, size), np.int64)
@@ -227,22 +230,15 @@ class Grove:
         roots = _roots_of(crown)[leaves]
         for root in np.unique(roots):
             bins, at, draws, is_held_out = self._place(crown, root, block)
-            sample, rows = self._sample(bins, block.labels, draws), block._replace(features=bins)
+            rows = block._replace(features=bins)
             for leaf in leaves[roots == root].tolist():
-                nodes, is_below = crown[leaf : leaf + 1], at == leaf
+                nodes, below = crown[leaf : leaf + 1], np.flatnonzero(at == leaf)
                 if nodes["weight"][0] <= self.subtree_rows:
-                    nodes = self._grow_subtree(nodes, sample.compress(is_below & (draws > 0)))
-                yield Subtree(leaf, self.trees[root][0], nodes, rows.take(is_below & is_held_out))
-
-    def _grow_subtree(self, root: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        at = np.zeros(len(rows), np.int64)
-
-        def find_splits(nodes: np.ndarray, level: Level) -> Splits:
-            places = level.places(len(nodes))[descend(nodes, at, rows["bins"])]
-            cells = count_cells(level, places, rows)
-            return self.rule.best_splits(cells, nodes["path"][level.nodes])
-
-        return self.rule.grow(root, find_splits)
+                    drawn = below[draws[below] > 0]
+                    sample = Sample(bins[drawn], block.labels[drawn], draws[drawn].astype(np.uint8))
+                    nodes = self.rule.grow_from(nodes, sample)
+                held_out = rows.take(below[is_held_out[below]])
+                yield Subtree(leaf, self.trees[root][0], nodes, held_out)
 
 
 def _levels(crown: np.ndarray) -> Iterator[np.ndarray]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,8 @@ from tipoff.ml.parcels import make_records, run_starts
 
 # A path is the tree's number times TREE_STRIDE, plus 1 for the root and 2i, 2i + 1 below node i.
 TREE_STRIDE = 2**32
+# So many (row, feature) pairs are worked on at a time, which keeps them in the processor's cache.
+CELLS_PER_STEP = 1 << 16
 
 # ``left`` is the index of the left child, which the right one follows; it is 0 in a leaf.
 ROUTING_FIELDS = [("feature", "i2"), ("threshold", "u1"), ("left", "i4"), ("share", "f8")]
@@ -37,6 +40,14 @@ class Level(NamedTuple):
         return places
 
 
+class Sample(NamedTuple):
+    """The ``bins`` of some rows, their labels, and how often a tree draws each, below 128 times."""
+
+    bins: np.ndarray
+    labels: np.ndarray
+    draws: np.ndarray
+
+
 class Cells(NamedTuple):
     """Row weights by ``cell``, which numbers (place in the level, feature slot, bin), ascending."""
 
@@ -59,29 +70,44 @@ class Splits(NamedTuple):
 
 def descend(nodes: np.ndarray, at: np.ndarray, bins: np.ndarray) -> np.ndarray:
     """Move each row from its node in ``at`` down to a leaf, in place."""
-    left, feature, threshold = nodes["left"], nodes["feature"], nodes["threshold"]
+    left, bins = nodes["left"], np.ascontiguousarray(bins)
     moving = np.flatnonzero(left[at])
+    here = at[moving]
     while len(moving):
-        here = at[moving]
-        at[moving] = left[here] + (bins[moving, feature[here]] > threshold[here])
-        moving = moving[left[at[moving]] > 0]
+        at[moving] = here = _children(nodes, here, bins, moving)
+        inner = np.flatnonzero(left[here] > 0)
+        if len(inner) < len(moving):
+            moving, here = moving[inner], here[inner]
     return at
 
 
-def count_cells(level: Level, places: np.ndarray, rows: np.ndarray) -> Cells:
-    """Count the ``rows`` (bins, label and a weight below 128) that have a place in the level."""
-    active = np.flatnonzero(places >= 0)
-    place, slots = places[active], level.features.shape[1]
-    bins = rows["bins"][active[:, None], level.features[place]]
+def count_cells(features: np.ndarray, sample: Sample, rows: np.ndarray, place: np.ndarray) -> Cells:
+    """Count some drawn ``rows`` by the ``features`` of the node that has each one's ``place``.
+
+    Nodes with many rows are tallied in a table of all their cells. The cells of light nodes are
+    mostly empty, so theirs are sorted instead.
+    """
+    slots, size = features.shape[1], features.size * BINS
+    labels, draws = sample.labels[rows], sample.draws[rows]
+    if size <= 2 * len(rows) * slots:
+        sums, step = np.zeros(2 * size), max(CELLS_PER_STEP, size) // slots + 1
+        for start in range(0, len(rows), step):
+            part = slice(start, start + step)
+            cell = _cells_of(features, sample.bins, rows[part], place[part], np.intp)
+            cell += labels[part, None] * np.intp(size)
+            sums += np.bincount(cell.ravel(), draws[part].astype(float).repeat(slots), 2 * size)
+        weight = sums[:size] + sums[size:]
+        used = np.flatnonzero(weight > 0)
+        return Cells(used, weight[used].astype(np.int64), sums[size:][used].astype(np.int64))
     # Weight and label ride in the lowest byte, because a plain sort is much faster than argsort.
-    tag = rows["weight"][active] * 2 + rows["label"][active]
-    first_cell = place * (slots * BINS)
-    tagged = (first_cell << 8 | tag)[:, None] + ((np.arange(slots) * BINS + bins) << 8)
+    kind = np.int32 if size < 1 << 23 else np.int64
+    tagged = _cells_of(features, sample.bins, rows, place, kind) << 8
+    tagged += (draws.astype(kind) * 2 + labels)[:, None]
     tagged = np.sort(tagged, axis=None)
     cell, weight = tagged >> 8, (tagged & 255) >> 1
-    starts = run_starts(cell)
-    weights = (np.add.reduceat(values, starts) for values in (weight, weight * (tagged & 1)))
-    return Cells(cell[starts], *weights)
+    ends = np.flatnonzero(np.diff(cell, append=kind(size)) > 0)
+    totals = (values.cumsum()[ends] for values in (weight, weight * (tagged & 1)))
+    return Cells(cell[ends].astype(np.int64), *(np.diff(each, prepend=0) for each in totals))
 
 
 @dataclass(frozen=True)
@@ -96,27 +122,58 @@ class SplitRule:
 
     def best_splits(self, cells: Cells, paths: np.ndarray) -> Splits:
         """Choose splits from the complete counts of some nodes; ``paths`` is indexed by place."""
-        column, bins = np.divmod(cells.cell, BINS)
-        starts = run_starts(column)
-        ends = np.append(starts[1:], len(column))
-        cuts = np.flatnonzero(column[:-1] == column[1:])
-        start, end = (np.repeat(edges, ends - starts - 1) for edges in (starts, ends))
-        threshold = (bins[cuts] + bins[cuts + 1]) // 2
+        column = cells.cell // BINS
+        bins, is_cut = cells.cell - column * BINS, column[:-1] == column[1:]
+        cuts = np.flatnonzero(is_cut)
+        if not len(cuts):
+            return Splits(*np.zeros((len(Splits._fields), 0), np.int64))
+        # A run is the cells of one column. All its cells but the last are followed by a cut.
+        edges = np.concatenate([[0], np.flatnonzero(~is_cut) + 1, [len(column)]])
+        run = cuts - np.arange(len(cuts))
         if self.random_thresholds:
-            place, slot = np.divmod(column[cuts], self.slots)
+            place, slot = np.divmod(column[edges[:-1]], self.slots)
+            low, high = bins[edges[:-1]], bins[edges[1:] - 1]
             draw = uniform(self.seed, paths[place], -1 - slot)
-            threshold = bins[start] + (draw * (bins[end - 1] - bins[start])).astype(np.int64)
-            drawn = (bins[cuts] <= threshold) & (threshold < bins[cuts + 1])
-            cuts, start, end, threshold = cuts[drawn], start[drawn], end[drawn], threshold[drawn]
-
-        weight, positives = (np.append(0, np.cumsum(counts)) for counts in cells[1:])
-        left = weight[cuts + 1] - weight[start], positives[cuts + 1] - positives[start]
-        right = weight[end] - weight[cuts + 1], positives[end] - positives[cuts + 1]
-        purity = _purity(*left) + _purity(*right)
+            drawn = (low + (draw * (high - low)).astype(np.int64))[run]
+            kept = np.flatnonzero((bins[cuts] <= drawn) & (drawn < bins[cuts + 1]))
+            cuts, run, drawn = cuts[kept], run[kept], drawn[kept]
+
+        left, right = [], []
+        for counts in cells[1:]:
+            total = np.append(0, np.cumsum(counts))
+            at_cut, at_edge = total[1:][cuts], total[edges]
+            left.append(at_cut - at_edge[run])
+            right.append(at_edge[1:][run] - at_cut)
         place = column[cuts] // self.slots
-        best = _first_maxima(purity, place)
-        counts = (values[best] for values in (*left, *right))
-        return Splits(place[best], column[cuts[best]] % self.slots, threshold[best], *counts)
+        best = _first_maxima(_purity(*left) + _purity(*right), place)
+        cut, counts = cuts[best], (values[best] for values in (*left, *right))
+        threshold = drawn[best] if self.random_thresholds else (bins[cut] + bins[cut + 1]) // 2
+        return Splits(place[best], column[cut] % self.slots, threshold, *counts)
+
+    def grow_from(self, root: np.ndarray, sample: Sample) -> np.ndarray:
+        """The whole tree below one node, all of whose drawn rows are in ``sample``.
+
+        Rows are kept in the order of their nodes, so a level can be split a few nodes at a time.
+        """
+        rows, at = np.arange(len(sample.bins)), np.zeros(len(sample.bins), np.intp)
+
+        def find_splits(nodes: np.ndarray, level: Level) -> Splits:
+            nonlocal rows, at
+            at = np.where(nodes["left"][at] > 0, _children(nodes, at, sample.bins, rows), at)
+            ordered = np.sort(level.places(len(nodes))[at] << 32 | rows)
+            ordered = ordered[ordered.searchsorted(0) :]
+            place, rows = ordered >> 32, ordered & (2**32 - 1)
+            at, paths, found = level.nodes[place], nodes["path"][level.nodes], []
+            firsts = [*np.unique(place[:: CELLS_PER_STEP // self.slots + 1]), len(paths)]
+            for first, stop in pairwise(firsts):
+                own = slice(*place.searchsorted([first, stop]))
+                features = level.features[first:stop]
+                cells = count_cells(features, sample, rows[own], place[own] - first)
+                splits = self.best_splits(cells, paths[first:stop])
+                found.append(splits._replace(place=splits.place + first))
+            return Splits(*map(np.concatenate, zip(*found)))
+
+        return self.grow(root, find_splits)
 
     def grow(
         self,
@@ -144,9 +201,35 @@ class SplitRule:
             tried = np.append(np.delete(tried, splits.place) + self.slots, np.zeros_like(children))
 
     def _draw_features(self, paths: np.ndarray, tried: np.ndarray) -> np.ndarray:
-        order = uniform(self.seed, paths[:, None], np.arange(self.width)).argsort(axis=1)
-        positions = (tried[:, None] + np.arange(self.slots)) % self.width
-        return np.take_along_axis(order, positions, axis=1)
+        features = (tried[:, None] + np.arange(self.slots)) % self.width
+        for start in range(0, len(paths), step := CELLS_PER_STEP // (4 * self.width) + 1):
+            part = slice(start, start + step)
+            order = uniform(self.seed, paths[part, None], np.arange(self.width)).argsort(axis=1)
+            features[part] = np.take_along_axis(order, features[part], axis=1)
+        return features
+
+
+def _children(nodes: np.ndarray, at: np.ndarray, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The child that each of ``rows`` goes to from its node in ``at``."""
+    values = bins.take(rows * bins.shape[1] + nodes["feature"][at])
+    return np.add(nodes["left"][at], values > nodes["threshold"][at], dtype=np.intp)
+
+
+def _cells_of(
+    features: np.ndarray, bins: np.ndarray, rows: np.ndarray, place: np.ndarray, kind: type
+) -> np.ndarray:
+    """Each row's cells, in any order. Where a node draws all features, its rows are read whole."""
+    slots, width = features.shape[1], bins.shape[1]
+    if slots == width:
+        slot, values = np.empty_like(features), bins.take(rows, axis=0)
+        np.put_along_axis(slot, features, np.arange(slots), axis=1)
+    else:
+        slot = np.arange(slots)
+        values = bins.take(features.take(place, axis=0) + (rows * width)[:, None])
+    first_cells = (np.arange(len(features))[:, None] * slots + slot) * BINS
+    cells = first_cells.astype(kind).take(place, axis=0)
+    cells += values
+    return cells
 
 
 def _purity(weight: np.ndarray, positives: np.ndarray) -> np.ndarray:
@@ -173,7 +256,7 @@ def _with_children(nodes: np.ndarray, level: Level, splits: Splits) -> np.ndarra
         weight=weight.ravel(),
         share=(positives / weight).ravel(),
     )
-    grown = np.concatenate([nodes, children])
+    grown = np.concatenate([nodes.view(np.uint8), children.view(np.uint8)]).view(NODE)
     grown["feature"][parents] = level.features[splits.place, splits.slot]
     grown["threshold"][parents] = splits.threshold
     grown["left"][parents] = len(nodes) + 2 * np.arange(len(parents))
