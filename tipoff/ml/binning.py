@@ -127,5 +127,9 @@ def _binning(raw: Blocks) -> tuple[Edges, Change]:
 
 def to_bins(edges: Sequence[Sequence[float]], features: np.ndarray) -> np.ndarray:
     """Bin numbers: a value is in bin ``b`` or lower exactly if it is at most ``edges[b]``."""
-    columns = [np.searchsorted(cuts, values) for cuts, values in zip(edges, features.T)]
-    return np.column_stack(columns).astype(np.uint8)
+    bins = np.zeros((len(edges), len(features)), np.uint8)
+    # With so few thresholds, comparing with all of them is faster than a search that branches.
+    for own, cuts, values in zip(bins, edges, features.T):
+        is_below = np.ascontiguousarray(values) <= np.array(cuts)[:, None]
+        own[:] = len(cuts) - is_below.view(np.uint8).sum(axis=0, dtype=np.uint8)
+    return np.ascontiguousarray(bins[: features.shape[1]].T)
