@@ -17,6 +17,7 @@ from tipoff.ml.rule_auc import pairs_won, rule_aucs
 from tipoff.ml.tasks import ship_package
 from tipoff.operators.joins import lookup_join
 from tipoff.operators.ordering import number_rows
+from tipoff.operators.partitioning import Step, as_they_are, task_count
 from tipoff.operators.splits import is_held_out
 from tipoff.sources.local import local_table
 from tipoff.sources.scratch import materialize
@@ -40,18 +41,27 @@ def auc_per_group(
     features: Sequence[str],
     label: str,
     rows_per_task: int = ROWS_PER_TASK,
+    complete: Step = as_they_are,
 ) -> DataFrame:
     """``train_rows``, ``test_rows`` and the holdout ``auc`` of each group's own model.
 
     A group of up to ``rows_per_task`` rows is fitted inside one task. Larger ones stay spread
     over the cluster and share their passes. ``auc`` is null if either part lacks a label.
+    ``complete`` derives the features that ``split`` lacks from the others, after all shuffles.
     """
+
+    def with_features(members: DataFrame) -> DataFrame:
+        others = members.drop("x").columns
+        whole = complete(members.select("x.*", *(F.col(name).alias(f"_{name}") for name in others)))
+        restored = (F.col(f"_{name}").alias(name) for name in others)
+        return whole.select(*restored, feature_array(features).alias("x"))
+
     # Splitting ends in a join on the group, and Spark splits a hot key in neither of two such
     # joins that follow each other directly.
     rows = materialize(
         split.select(
             F.col(group).alias("group"),
-            feature_array(features).alias("x"),
+            F.struct(*(name for name in features if name in split.columns)).alias("x"),
             F.col(label).alias("label"),
             is_held_out().cast("int").alias("held_out"),
         )
@@ -67,18 +77,19 @@ def auc_per_group(
     is_small = F.col("train_rows") + F.col("test_rows") <= rows_per_task
     fittable = sizes.where("has_labels")
     small, large = (fittable.where(size).select("group") for size in (is_small, ~is_small))
-    aucs = _fit_in_tasks(rows, small)
+    aucs = _fit_in_tasks(rows, small, with_features)
     if not large.isEmpty():
-        aucs = aucs.unionByName(_fit_across_tasks(rows, large))
+        aucs = aucs.unionByName(_fit_across_tasks(rows, large, with_features))
     judged = lookup_join(sizes.drop("has_labels"), aucs, ["group"], match_nulls=True)
     return judged.withColumnRenamed("group", group)
 
 
-def _fit_in_tasks(rows: DataFrame, groups: DataFrame) -> DataFrame:
+def _fit_in_tasks(rows: DataFrame, groups: DataFrame, with_features: Step) -> DataFrame:
     ship_package(rows.sparkSession)
     schema = groups.withColumn("auc", F.lit(0.0)).schema
     members = lookup_join(rows, groups, ["group"], how="left_semi", match_nulls=True)
-    return members.groupBy("group").applyInArrow(_fit_group, schema)
+    members = members.repartition(task_count(rows.sparkSession, rows.count()), "group")
+    return with_features(members).groupBy("group").applyInArrow(_fit_group, schema)
 
 
 def _fit_group(rows: pa.Table) -> pa.Table:
@@ -90,12 +101,12 @@ def _fit_group(rows: pa.Table) -> pa.Table:
     return pa.table({"group": rows["group"][:1], "auc": [auc]})
 
 
-def _fit_across_tasks(rows: DataFrame, groups: DataFrame) -> DataFrame:
+def _fit_across_tasks(rows: DataFrame, groups: DataFrame, with_features: Step) -> DataFrame:
     numbered = number_rows(groups, ["group"], name="place")
     members = lookup_join(rows, numbered, ["group"], how="inner", match_nulls=True)
     members = members.withColumn("key", 2 * F.col("place") + F.col("held_out"))
     keys = range(0, 2 * numbered.count(), 2)
-    with Blocks(members, F.col("x"), "label", "key") as blocks:
+    with Blocks(with_features(members), F.col("x"), "label", "key") as blocks:
         aucs = holdout_aucs(blocks, [(keys_equal(key), keys_equal(key + 1)) for key in keys])
     by_place = local_table(rows.sparkSession, enumerate(aucs), "place bigint, auc double")
     return numbered.join(by_place, "place").drop("place")
