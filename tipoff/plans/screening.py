@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -11,15 +13,22 @@ from pyspark.sql import functions as F
 from tipoff.functions.arrays import feature_array
 from tipoff.ml.blocks import Blocks
 from tipoff.ml.moments import Moments
-from tipoff.operators.roc import add_up_counts, area_under_roc, auc_from_counts, count_by_score
+from tipoff.operators.roc import (
+    COUNTS,
+    add_up_counts,
+    area_under_roc,
+    auc_from_counts,
+    count_by_score,
+)
 from tipoff.operators.splits import SPLIT, train_rows
 from tipoff.operators.summaries import estimate_percentiles, summarise
-from tipoff.plans.features import FEATURES
+from tipoff.plans.features import FEATURES, HISTORY, RECENT, Exports, LeagueHistory
 from tipoff.plans.game_context import games_with_standings
-from tipoff.plans.holdout import split_features
-from tipoff.schemas import LABEL
+from tipoff.plans.holdout import split_features, split_history
+from tipoff.schemas import LABEL, SIDES
 from tipoff.sources.inputs import read_input
 from tipoff.sources.local import local_table
+from tipoff.sources.scratch import materialize
 
 # Scores are rounded so that means and differences that are equal on paper also tie.
 TIE_DECIMALS = 9
@@ -41,13 +50,37 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC of each feature taken as a score on the train rows; below 0.5 means inverse."""
-    values = train_rows(split_features(spark, data_dir)).select(_feature_values(), LABEL)
-    counts = count_by_score(values, ["feature_idx"], "value", LABEL)
+    history = LeagueHistory.of(Exports.read(spark, data_dir))
+    counts = _count_feature_values(history, train_rows(split_history(history)))
     rounded = counts.withColumn("score", F.round("score", TIE_DECIMALS))
     areas = auc_from_counts(add_up_counts(rounded, ["feature_idx", "score"]), ["feature_idx"])
     return areas.select("feature_idx", _feature_name(), "auc")
 
 
+def _count_feature_values(history: LeagueHistory, games: DataFrame) -> DataFrame:
+    """Partial ``COUNTS`` of the games for each ``feature_idx`` and its value as ``score``.
+
+    Means are looked up by the two teams, so games are counted per pairing before they get them.
+    """
+    home, away = (side.box_score_key for side in SIDES)
+    pairings = count_by_score(games, [home], away, LABEL).withColumnRenamed("score", away)
+    pairings = history.with_means(materialize(pairings))
+    own = [name for name in FEATURES if name not in HISTORY.columns + RECENT.columns]
+    parts = [
+        count_by_score(games.select(_scores(own), LABEL), ["feature_idx"], "score", LABEL),
+        pairings.select(_scores(HISTORY.difference + RECENT.difference), *COUNTS),
+    ]
+    for means in (HISTORY.home + RECENT.home, HISTORY.away + RECENT.away):
+        parts.append(add_up_counts(pairings, means).select(_scores(means), *COUNTS))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _scores(features: Sequence[str]) -> Column:
+    """One row for each of some features, with its ``feature_idx`` and its value as ``score``."""
+    rows = (f"struct({FEATURES.index(f)} AS feature_idx, double({f}) AS score)" for f in features)
+    return F.expr(f"inline(array({', '.join(rows)}))")
+
+
 def standings_baseline_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per season, how well the gap in win shares alone predicts games: the mark to beat."""
     games = games_with_standings(
