@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.functions.calendar import CALENDAR_FEATURES, calendar_columns, serial_to_date
+from tipoff.operators.broadcasts import is_broadcastable
 from tipoff.operators.cleaning import drop_incomplete
-from tipoff.operators.partitioning import Step, as_they_are, bounded_tasks, kept_together
+from tipoff.operators.partitioning import Step, as_they_are, bounded_tasks, dealt_by, kept_together
 from tipoff.operators.team_means import (
     MEANS,
     TEAM_SIDE,
@@ -21,6 +22,7 @@ from tipoff.operators.team_means import (
     team_means,
 )
 from tipoff.plans.game_context import (
+    GAME_POSITION,
     RECORD_COLUMNS,
     TEAM_COLUMNS,
     attach_standings_by_position,
@@ -112,9 +114,14 @@ def games_with_features(exports: Exports) -> DataFrame:
 def games_with_positional_features(exports: Exports) -> DataFrame:
     """``games_with_features`` with repeated games kept and standings matched by row position."""
     games = drop_incomplete(exports.games).drop(*UNUSED_GAME_COLUMNS)
-    games = attach_standings_by_position(games, exports.ranking, "inner")
-    matched = materialize(_match(games, clean_teams(exports.teams)))
-    return _add_features(matched, _team_form(matched, drop_incomplete(exports.games_recent)))
+    teams = clean_teams(exports.teams)
+    teams = F.broadcast(teams) if is_broadcastable(teams) else teams
+    rows = max(exports.games.count(), exports.ranking.count())
+    with dealt_by(games.sparkSession, rows, GAME_POSITION) as by_position:
+        games = attach_standings_by_position(games, exports.ranking, "inner", by_position)
+        matched = materialize(_match(games, teams))
+        form = _team_form(matched, drop_incomplete(exports.games_recent))
+    return _add_features(matched, F.broadcast(form) if are_sides_broadcastable(form) else form)
 
 
 def feature_table(games: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tipoff.functions.missing import is_complete
 from tipoff.operators.cleaning import drop_incomplete
 from tipoff.operators.joins import asof_lookup, lookup_join
 from tipoff.operators.ordering import ORDINAL, number_rows
+from tipoff.operators.partitioning import Step, as_they_are
 from tipoff.plans.loads import clean_games, clean_standings, clean_teams
 from tipoff.schemas import GAME_DATE, RECORD, ROW_NO, SIDES, TEAM_ATTRIBUTES
 from tipoff.sources.inputs import read_input
@@ -54,12 +55,13 @@ def games_with_standings(games: DataFrame, ranking: DataFrame) -> DataFrame:
 
 
 def attach_standings_by_position(
-    games: DataFrame, ranking: DataFrame, how: str = "left"
+    games: DataFrame, ranking: DataFrame, how: str = "left", by_position: Step = as_they_are
 ) -> DataFrame:
     """Match on places in the exports instead of dates, adding ``game_position`` too.
 
     A game gets its team's last complete standings row that sits higher up in ``ranking`` than the
-    game does in ``games``. Standings are numbered before the incomplete ones are dropped.
+    game does in ``games``. Standings are numbered before the incomplete ones are dropped. If
+    ``by_position`` deals rows into tasks by ``game_position``, both teams share one shuffle.
     """
     games = number_rows(games, [ROW_NO], name=GAME_POSITION)
     kept = ("team_id", "standingsdate", *RECORD)
@@ -72,7 +74,7 @@ def attach_standings_by_position(
         snapshot_time=ORDINAL,
         span=POSITIONS_PER_STRETCH,
     ).drop(ORDINAL)
-    return attach_to_both_teams(games, records, GAME_POSITION, how)
+    return attach_to_both_teams(by_position(games), by_position(records), GAME_POSITION, how)
 
 
 def _appearances(games: DataFrame, time: str) -> DataFrame:
