@@ -13,12 +13,14 @@ from tipoff.plans.features import Exports, LeagueHistory, matched_games
 def test_box_scores_are_shuffled_once_unless_a_day_is_too_large(
     spark, league_dir, monkeypatch, capsys, rows_per_task, shuffles
 ):
+    monkeypatch.setattr(partitioning, "MIN_DEALT_ROWS", 0)
     monkeypatch.setattr(partitioning, "ROWS_PER_TASK", rows_per_task)
     monkeypatch.setattr(partitioning, "task_count", lambda *_: 4)
     store, exports = features.materialize, Exports.read(spark, league_dir)
     monkeypatch.setattr(features, "materialize", lambda x: x.explain("formatted") or store(x))
     matched = LeagueHistory.of(exports).matched
-    assert len(re.findall(r"\) Exchange\nInput .*pts_home", capsys.readouterr().out)) == shuffles
+    plan = capsys.readouterr().out.split("== Physical Plan ==")[1]
+    assert len(re.findall(r"\) Exchange\nInput .*pts_home", plan)) == shuffles
     expected = matched_games(exports.games, exports.teams, exports.ranking)
     assert matched.sort("row_no").collect() == expected.sort("row_no").collect()
 
@@ -32,3 +34,9 @@ def test_tasks_multiply_with_the_rows_and_settings_are_restored_after_an_error(s
         assert int(spark.conf.get("spark.sql.files.maxPartitionBytes")) == 1 << 20
         raise KeyError
     assert spark.conf.getAll == before
+
+
+def test_small_tables_are_left_to_the_planner(spark):
+    rows = spark.range(10)
+    with partitioning.kept_together(rows, "id") as deal:
+        assert deal(rows) is rows

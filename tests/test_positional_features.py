@@ -1,12 +1,16 @@
 """Matching by position runs in small tasks, and sorts the games only to give them standings."""
 
+from tests.compare import assert_matches_sql
+from tipoff.operators import partitioning
 from tipoff.plans import features
+from tipoff.plans.features_sql import MATCHUP_FEATURES_BY_POSITION
 
 
 def test_teams_and_means_are_attached_without_sorting_the_games(
     spark, league_dir, configure, monkeypatch, capsys
 ):
     configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    monkeypatch.setattr(partitioning, "MIN_DEALT_ROWS", 0)
     store, plans, task_bytes = features.materialize, [], set()
 
     def record(rows):
@@ -16,6 +20,8 @@ def test_teams_and_means_are_attached_without_sorting_the_games(
         return store(rows)
 
     monkeypatch.setattr(features, "materialize", record)
-    features.matchup_features_by_position(spark, league_dir).explain()
+    table = features.matchup_features_by_position(spark, league_dir)
+    table.explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
     assert plans[0].count("SortMergeJoin") == 2 and task_bytes == {str(16 << 20)}
+    assert_matches_sql(table, MATCHUP_FEATURES_BY_POSITION, league_dir, 1e-9)

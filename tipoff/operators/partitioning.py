@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = 250_000
 COMPRESSED_BYTES_PER_TASK = 16 << 20
+# Smaller tables are left to the planner, which can broadcast them or merge their tasks.
+MIN_DEALT_ROWS = 100_000
 
 _SIZE_SETTINGS = (
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
@@ -62,8 +64,11 @@ def dealt_by(spark: SparkSession, rows: int, key: str) -> Iterator[Step]:
     Groupings and joins whose keys include ``key`` then need no shuffle of their own. No value of
     it may be hot.
     """
-    with bounded_tasks(spark, rows), _settings(spark, {_ALL_KEYS_SETTING: False}):
-        yield lambda table: table.repartition(task_count(spark, rows), key)
+    if rows < MIN_DEALT_ROWS:
+        yield as_they_are
+    else:
+        with bounded_tasks(spark, rows), _settings(spark, {_ALL_KEYS_SETTING: False}):
+            yield lambda table: table.repartition(task_count(spark, rows), key)
 
 
 @contextmanager
