@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tipoff.ml import tree_nodes
+from tipoff.ml import hashing, tree_nodes
 from tipoff.ml.binning import BINS
 from tipoff.ml.parcels import make_records
 from tipoff.ml.tree_nodes import NODE, Sample, SplitRule, count_cells, descend
@@ -56,3 +56,18 @@ def test_a_level_never_holds_a_number_for_each_row_and_feature():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 4 * sample.bins.size
+
+
+def test_copying_rows_into_the_order_of_their_nodes_changes_no_tree(monkeypatch):
+    sample, rule, trees = random_sample(3_000, 9), SplitRule(9, 3, False, 30, 0), set()
+    for levels in (1, tree_nodes.LEVELS_PER_COPY, 1_000):
+        monkeypatch.setattr(tree_nodes, "LEVELS_PER_COPY", levels)
+        trees.add(rule.grow_from(root_of(sample), sample).tobytes())
+    assert len(trees) == 1
+
+
+def test_bootstrap_draws_invert_the_poisson_distribution_up_to_its_rare_values():
+    ids = np.arange(100_000)
+    expected = hashing._POISSON_CDF.searchsorted(hashing.uniform(3, ids), "right")
+    assert expected.max() > hashing._COMPARED_STEPS
+    assert np.array_equal(hashing.poisson(3, ids), expected)
