@@ -133,7 +133,7 @@ class Perceptron(Stage, HasIdCol, HasMaxIter, HasSeed, HasStepSize, HasTol, Esti
 
 def training_groups(blocks: Blocks) -> Shards:
     """Rows whose keys are their ids, dealt into the groups that train side by side."""
-    return Shards.dealt(blocks, 2 * GROUP_ROWS, GROUP_ROWS, _in_single_precision)
+    return Shards.dealt(blocks, 2 * GROUP_ROWS, GROUP_ROWS, _in_single_precision, order="C")
 
 
 def loss_and_gradients(weights: Sequence[np.ndarray], block: Block) -> tuple:
@@ -141,7 +141,8 @@ def loss_and_gradients(weights: Sequence[np.ndarray], block: Block) -> tuple:
     hidden, log_odds = _forward(weights, block.features)
     loss = np.logaddexp(0, log_odds * (1 - 2 * block.labels)).sum()
     error = chance_of(log_odds) - block.labels
-    hidden_error = np.outer(error, weights[2]) * (hidden > 0)
+    hidden_error = (hidden > 0).astype(error.dtype)
+    hidden_error *= np.einsum("r,u->ru", error, weights[2])
     inner = block.features.T @ hidden_error, hidden_error.sum(axis=0)
     return loss, *inner, error @ hidden, error.sum(keepdims=True)
 
@@ -152,11 +153,12 @@ def _train_epoch(
     """A group's summed loss, and its rows times the steps taken and the state that it ends in."""
     flat, mean, square = state = network.state.copy()
     weights, order = _layers(flat, len(network.columns)), uniform(*draw, group.keys).argsort()
-    group = group._replace(features=np.ascontiguousarray(group.features[:, network.columns]))
-    loss, steps = 0.0, network.steps
-    for rows in np.array_split(order, math.ceil(len(order) / batch_rows)):
-        batch_loss, *gradients = loss_and_gradients(weights, group.take(rows))
-        gradient = np.concatenate(gradients, axis=None) / len(rows)
+    if list(network.columns) != list(range(group.features.shape[1])):
+        group = group._replace(features=group.features.take(network.columns, axis=1))
+    loss, steps, batches = 0.0, network.steps, math.ceil(len(order) / batch_rows)
+    for batch in map(Block, *(np.array_split(x.take(order, axis=0), batches) for x in group)):
+        batch_loss, *gradients = loss_and_gradients(weights, batch)
+        gradient = np.concatenate(gradients, axis=None) / len(batch.keys)
         loss, steps = loss + float(batch_loss), steps + 1
         mean += (1 - MEAN_DECAY) * (gradient - mean)
         square += (1 - SQUARE_DECAY) * (gradient**2 - square)
@@ -177,5 +179,7 @@ def _in_single_precision(block: Block) -> Block:
 
 
 def _forward(weights: Sequence[np.ndarray], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    hidden = np.maximum(features @ weights[0] + weights[1], 0)
+    hidden = features @ weights[0]
+    hidden += weights[1]
+    np.maximum(hidden, 0, out=hidden)
     return hidden, hidden @ weights[2] + weights[3]

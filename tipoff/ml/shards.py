@@ -44,7 +44,7 @@ class Shards:
     """One block per group, its rows in key order. Use it in a ``with`` statement to release them.
 
     ``group_of`` gives each row of ``blocks`` a number below ``groups``, and ``encode`` turns the
-    rows into what is kept of them.
+    rows into what is kept of them. Features are stored by column, or by row if ``order`` is "C".
     """
 
     def __init__(
@@ -54,6 +54,7 @@ class Shards:
         groups: int,
         encode: Change = unchanged,
         max_tasks: int | None = None,
+        order: str = "F",
     ):
         sample = encode(Block(np.zeros((1, blocks.width)), np.zeros(1, "i1"), np.zeros(1, "i8")))
         layout = np.dtype([(name, x.dtype, x.shape[1:]) for name, x in sample._asdict().items()])
@@ -64,11 +65,14 @@ class Shards:
         def gather(group: tuple[int, list[bytes]]) -> Block:
             rows = np.frombuffer(b"".join(group[1]), layout)
             rows = rows[np.argsort(rows["keys"], kind="stable")]
-            return Block(*(np.array(rows[name], order="F") for name in Block._fields))
+            return Block(*(np.array(rows[name], order=order) for name in Block._fields))
 
         self.spark, self.count, self.label_counts = blocks.spark, blocks.count, blocks.label_counts
-        wanted = min(self.spark.sparkContext.defaultParallelism, max_tasks or groups)
-        self.tasks = min(groups, max(wanted, MIN_TASKS, self.count * layout.itemsize // TASK_BYTES))
+        cores = self.spark.sparkContext.defaultParallelism
+        by_size = self.count * layout.itemsize // TASK_BYTES
+        # Every pass waits for its last task, so each core gets equally many.
+        by_size += -by_size % cores if by_size > cores else 0
+        self.tasks = min(groups, max(min(cores, max_tasks or groups), MIN_TASKS, by_size))
         grouped = (
             blocks.map(send, PARCELS, together=32)
             .withColumn("key", F.col("key").cast("int"))
@@ -83,7 +87,12 @@ class Shards:
 
     @classmethod
     def dealt(
-        cls, blocks: Blocks, group_rows: int, task_rows: int, encode: Change = unchanged
+        cls,
+        blocks: Blocks,
+        group_rows: int,
+        task_rows: int,
+        encode: Change = unchanged,
+        order: str = "F",
     ) -> Shards:
         """Rows with unique keys, dealt by a hash into groups of at most about ``group_rows``.
 
@@ -95,7 +104,7 @@ class Shards:
         def group_of(block: Block) -> np.ndarray:
             return (uniform(block.keys) * groups).astype(np.int64)
 
-        return cls(blocks, group_of, groups, encode, tasks)
+        return cls(blocks, group_of, groups, encode, tasks, order)
 
     def __enter__(self) -> Shards:
         return self
