@@ -113,7 +113,11 @@ def fingerprint(shingle_words: int, body: bytes) -> int:
 
 
 def _classified(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's key and fingerprint ``bits``, with the most senior row of its class."""
+    """Each row's key and fingerprint ``bits``, with the most senior row of its class.
+
+    The tables joined here grow with the corpus and are never broadcast. The planner would go by
+    their compressed size, and have the driver build hash tables several times as large.
+    """
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
     simhash = row_function(docs.sparkSession, partial(fingerprint, shingle_words), "long")
@@ -122,12 +126,13 @@ def _classified(docs: DataFrame, shingle_words: int, max_distance: int) -> DataF
     nodes = materialize(rows.groupBy("bits").agg(F.min(_seniority()).alias("senior")))
     roots = connected_components(close_pairs(nodes.select("bits"), max_distance))
     members = materialize(
-        nodes.join(roots.toDF("bits", "root"), "bits", "left").withColumn(
+        nodes.join(roots.toDF("bits", "root").hint("merge"), "bits", "left").withColumn(
             "root", F.coalesce("root", "bits")
         )
     )
     keepers = materialize(members.groupBy("root").agg(F.min("senior").alias("keeper")))
-    return rows.join(members.join(keepers, "root").select("bits", "keeper"), "bits")
+    classes = members.join(keepers.hint("merge"), "root").select("bits", "keeper")
+    return rows.join(classes.hint("merge"), "bits")
 
 
 def _seniority() -> Column:
