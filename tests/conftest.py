@@ -8,7 +8,8 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.compare import run_sql
 from tests.league import build_league, write_tables
@@ -49,6 +50,20 @@ def many_partitions(configure) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
+@pytest.fixture
+def cached(spark, monkeypatch) -> list[tuple[StorageLevel, DataFrame]]:
+    """Each DataFrame that is cached during the test, after its storage level."""
+    found, frame = [], type(spark.range(0))
+    persist = frame.persist
+
+    def record(rows: DataFrame, *level: StorageLevel) -> DataFrame:
+        found.append((persist(rows, *level).storageLevel, rows))
+        return rows
+
+    monkeypatch.setattr(frame, "persist", record)
+    return found
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path))
