@@ -103,6 +103,18 @@ def test_grouping_rows_changes_no_neighbour_and_no_tie(problem, group_features):
     assert rows.tolist() == [row for q in queries for row in brute_force.nearest(x, ids, q)[0]]
 
 
+@pytest.mark.parametrize("limit", [np.inf, 1e9])
+def test_queries_beyond_the_rows_in_a_wide_feature_are_compared_with_few(limit):
+    rng, ids = np.random.default_rng(0), np.arange(4_000)
+    x = np.column_stack([rng.integers(1_000, size=4_100), 3e10 + 50 * np.arange(4_100)])
+    x = np.column_stack([x, rng.normal(size=4_100)])
+    train, queries = x[50:-50], np.vstack([x[:50], x[-50:]])
+    shard = Shard(train, ids, 5, [0])
+    _, rows, _ = shard.nearest(queries, limit)
+    assert rows.tolist() == [row for q in queries for row in brute_force.nearest(train, ids, q)[0]]
+    assert shard.compared < 0.05 * len(train) * len(queries)
+
+
 def test_few_training_games_are_compared_with_each_test_game(sample_dir):
     games = run_sql(SPLIT_FEATURES, sample_dir).to_pandas()
     x, is_train = games[list(FEATURES)].to_numpy(float), (games.split_name == "train").to_numpy()
