@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -24,6 +26,19 @@ def test_fourier_features_estimate_the_radial_kernel():
     assert mapped @ mapped.T == pytest.approx(kernel, abs=0.03)
 
 
+@pytest.mark.parametrize("spread", [0, 1, 1_000])
+def test_margins_keep_double_precision_without_holding_all_angles(spread):
+    x, weights = spread * ring(1_001)[0], np.random.default_rng(0).normal(size=2_049)
+    mapping = FourierMap(np.zeros(2), components=2_048, gamma=0.5, seed=0)
+    angles = x @ mapping.frequencies + mapping.phases
+    tracemalloc.start()
+    found, (_, peak) = mapping.margins(x, weights), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    expected = np.cos(angles) @ weights[:-1] / 32 + weights[-1]
+    assert found == pytest.approx(expected, rel=0, abs=2e-14 * (1 + spread))
+    assert peak < angles.nbytes / 4
+
+
 @pytest.mark.parametrize("machine", [KernelSVC, NuSVC])
 def test_a_ring_is_learned_with_calibrated_probabilities(spark, machine):
     x, y = ring(900)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from numpy.polynomial import Chebyshev, Polynomial
 from pyspark.ml import Estimator
 from pyspark.ml.param.shared import HasSeed
 from pyspark.sql import DataFrame
@@ -26,6 +27,15 @@ SMOOTHING = 0.1
 # A fit has converged when its mean loss has about this much left to fall.
 LOSS_TOLERANCE = 1e-5
 MAX_PASSES = 500
+# So many angles are worked on at a time, which keeps them in the processor's cache.
+ANGLES_PER_PRODUCT, ANGLES_PER_STEP = 1 << 18, 1 << 14
+
+# The cosine of up to half a turn, as a polynomial in the square of the turns; highest power first.
+_COSINE = (
+    Chebyshev.interpolate(lambda square: np.cos(math.tau * np.sqrt(square)), 10, [0, 0.25])
+    .convert(kind=Polynomial)
+    .coef[::-1]
+)
 
 
 class FourierMap:
@@ -47,8 +57,11 @@ class FourierMap:
 
     def margins(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """A machine's output, in double precision. Its last weight is the intercept."""
-        angles = (features - self.centre) * self.scale @ self.frequencies + self.phases
-        return math.sqrt(2 / len(self.phases)) * (np.cos(angles) @ weights[:-1]) + weights[-1]
+        points = np.column_stack([(features - self.centre) * self.scale, np.ones(len(features))])
+        to_turns = np.vstack([self.frequencies, self.phases], dtype=float) / math.tau
+        parts = np.array_split(points, len(points) * len(self.phases) // ANGLES_PER_PRODUCT + 1)
+        sums = np.concatenate([_cosines(part @ to_turns) @ weights[:-1] for part in parts])
+        return math.sqrt(2 / len(self.phases)) * sums + weights[-1]
 
 
 class KernelSVCModel(MatrixModel, HasSeed):
@@ -136,6 +149,24 @@ class _HingeProblem:
         return loss + penalty @ weights**2 / 2, slope + penalty * weights
 
 
+def _cosines(turns: np.ndarray) -> np.ndarray:
+    """Replace angles, given in turns, by their cosines to within 1e-14.
+
+    In double precision ``np.cos`` takes one value at a time, where sums and products take several.
+    """
+    values = turns.ravel()
+    for start in range(0, len(values), ANGLES_PER_STEP):
+        part = values[start : start + ANGLES_PER_STEP]
+        part -= np.rint(part)
+        squares = np.square(part)
+        np.multiply(squares, _COSINE[0], out=part)
+        for coefficient in _COSINE[1:-1]:
+            part += coefficient
+            part *= squares
+        part += _COSINE[-1]
+    return values.reshape(turns.shape)
+
+
 def _apply_inverse_curvature(
     vector: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]], initial: np.ndarray
 ) -> np.ndarray:
