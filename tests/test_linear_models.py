@@ -124,3 +124,11 @@ def test_group_models_are_the_same_in_one_task_and_across_tasks(spark, rows_per_
     found = {row.league: row[1:] for row in result.collect()}
     assert found.pop(1)[:2] == (139, 60)
     assert found == expected
+
+
+def test_a_discriminant_keeps_no_copy_of_its_rows(spark, cached):
+    x, y = noisy_problem(200, 3)
+    rows = as_vectors(spark, x, y)
+    expected = brute_force.sigmoid(brute_force.discriminant(x, y)(x))
+    assert chances(LinearDiscriminant().fit(rows), rows) == pytest.approx(expected)
+    assert not cached

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipoff.functions.arrays import literal_array
-from tipoff.ml.blocks import Blocks
+from tipoff.ml.blocks import Scan
 from tipoff.ml.moments import ClassMoments, Moments, Scaling, class_moments
 from tipoff.ml.row_sets import all_rows
 from tipoff.ml.stages import Stage, param, shares, sigmoid
@@ -109,7 +109,7 @@ class LinearDiscriminant(Stage, Estimator):
     """Gaussian classes with a shared covariance; constant and collinear features are harmless."""
 
     def _fit(self, dataset: DataFrame) -> LinearModel:
-        with Blocks(dataset, self.getFeaturesCol(), self.getLabelCol()) as blocks:
-            (moments,) = class_moments(blocks, [all_rows])
+        rows = Scan(dataset, self.getFeaturesCol(), self.getLabelCol())
+        (moments,) = class_moments(rows, [all_rows])
         rules = discriminant_rules(moments, [range(len(moments.overall.mean))])
         return self._copyValues(LinearModel.of(rules, moments.overall))
