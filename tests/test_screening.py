@@ -21,3 +21,12 @@ def test_means_are_not_counted_game_by_game(spark, league_dir, league_split, mon
     expected = {name: brute_force.auc(scores[name].to_numpy(), labels) for name in FEATURES}
     assert found == pytest.approx(expected)
     assert sum(counted) < len(train) * len(FEATURES) / 2
+
+
+def test_correlations_keep_no_copy_of_the_games(spark, league_split, monkeypatch, cached):
+    monkeypatch.setattr(screening, "split_features", lambda *_: spark.createDataFrame(league_split))
+    found = {(a, b): value for a, b, value in screening.feature_correlations(spark, "").collect()}
+    train = league_split[league_split.split_name == "train"]
+    first, second = FEATURES[-2:]
+    assert found[first, second] == pytest.approx(train[first].corr(train[second]))
+    assert len(found) == 1_770 and not cached

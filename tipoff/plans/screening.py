@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tipoff.functions.arrays import feature_array
-from tipoff.ml.blocks import Blocks
+from tipoff.ml.blocks import Scan
 from tipoff.ml.moments import Moments
 from tipoff.operators.roc import (
     COUNTS,
@@ -37,8 +37,8 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's coefficient of every pair of features on the train rows; null for a constant."""
-    with Blocks(train_rows(split_features(spark, data_dir)), feature_array(FEATURES)) as blocks:
-        moments = blocks.total(lambda block: Moments.of(block.features))
+    rows = Scan(train_rows(split_features(spark, data_dir)), feature_array(FEATURES))
+    moments = rows.total(lambda block: Moments.of(block.features))
     matrix = moments.correlations() if moments else np.full((len(FEATURES),) * 2, np.nan)
     pairs = combinations(range(len(FEATURES)), 2)
     return local_table(
